@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Apache Commons Math ships with Spark, which has no distribution functions of its own.
 BETA_CLASS = "org.apache.commons.math3.special.Beta"
+# Beyond these degrees of freedom the F distribution changes less than doubles can resolve.
+LIMITING_DF = 1e9
 
 
 def finite(number: Column) -> Column:
@@ -38,10 +40,10 @@ def ordered_list(value: Column, order: Column) -> Column:
 def f_tail_probability(f_value: Column, between_df: Column, within_df: Column) -> Column:
     """The chance that an F-distributed variable exceeds `f_value`.
 
-    Small values go through the complement: with billions of rows, the argument of the direct
-    form is too close to 1 for a double to hold.
+    Small values go through the complement: on large tables, the argument of the direct form is
+    too close to 1 for a double to hold.
     """
-    between_df, within_df = between_df.cast("double"), within_df.cast("double")
+    between_df, within_df = between_df.cast("double"), F.least(within_df, F.lit(LIMITING_DF))
     scaled = between_df * f_value
     below = _regularized_beta(scaled / (within_df + scaled), between_df / 2, within_df / 2)
     above = _regularized_beta(within_df / (within_df + scaled), within_df / 2, between_df / 2)

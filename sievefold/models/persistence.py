@@ -13,6 +13,7 @@ from sievefold.models.forest.splitting import Growth
 from sievefold.models.forest.storage import StoredTrees, append_pieces
 from sievefold.models.forest.trees import Binning
 from sievefold.models.logistic import LogisticModel, LogisticRegression
+from sievefold.models.softmax import SoftmaxModel
 from sievefold.operators.preparation import Input, Preparation
 from sievefold.session import small_table
 from sievefold.sources.folders import exists, publishing
@@ -26,37 +27,44 @@ def has_model(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/description")
 
 
-def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Write a logistic model or a forest as a JSON description and, for a forest, its trees."""
-    learner = model.trial.learner
-    kinds = [kind for kind, learner_type in LEARNERS.items() if type(learner) is learner_type]
-    if not kinds:
-        raise TypeError(f"models of {type(learner).__name__} cannot be saved")
-    description = {
-        "kind": kinds[0],
-        "options": asdict(learner),
-        "inputs": [asdict(model_input) for model_input in model.trial.preparation.inputs],
-    }
-    if isinstance(model, ForestModel):
-        with publishing(spark, f"{folder}/trees") as staging:
-            append_pieces(model.pieces(), staging)
-        sizes = model.stored.sizes[: learner.n_estimators]
-        description |= {"forest": model.stored.forest, "sizes": sizes, "growth": asdict(model.growth)}
-    else:
-        description["weights"] = model.weights
+def save_model(spark: SparkSession, model: Model | SoftmaxModel, folder: str) -> None:
+    """Write a model as a JSON description and, for a forest, a table of its trees."""
+    match model:
+        case SoftmaxModel():
+            description = {"kind": "softmax", "weights": model.weights}
+        case LogisticModel():
+            description = {"kind": "logistic", "weights": model.weights, **_describe(model.trial)}
+        case ForestModel():
+            with publishing(spark, f"{folder}/trees") as staging:
+                append_pieces(model.pieces(), staging)
+            description = {
+                "kind": "forest",
+                "forest": model.stored.forest,
+                "sizes": model.stored.sizes[: model.trial.learner.n_estimators],
+                "growth": asdict(model.growth),
+                **_describe(model.trial),
+            }
+        case _:
+            raise TypeError(f"a {type(model).__name__} cannot be saved here")
     text = json.dumps(description, default=lambda array: array.tolist())
     write_parquet(small_table(spark, [(text,)], "json string"), f"{folder}/description")
 
 
-def load_model(spark: SparkSession, folder: str) -> Model:
+def load_model(spark: SparkSession, folder: str) -> Model | SoftmaxModel:
     """Read back what `save_model` wrote."""
-    description = json.loads(spark.read.parquet(f"{folder}/description").first().json)
-    inputs = [Input(**i | {"feature": Feature(**i["feature"])}) for i in description["inputs"]]
-    trial = Trial(LEARNERS[description["kind"]](**description["options"]), Preparation(tuple(inputs)))
-    if "weights" in description:
-        return LogisticModel(trial, np.array(description["weights"]))
-    stored = StoredTrees(f"{folder}/trees", description["forest"], np.array(description["sizes"]))
-    return ForestModel(trial, spark, stored, _growth(description["growth"]))
+    saved = json.loads(spark.read.schema("json string").parquet(f"{folder}/description").first().json)
+    if saved["kind"] == "softmax":
+        return SoftmaxModel(np.array(saved["weights"]))
+    inputs = tuple(Input(**i | {"feature": Feature(**i["feature"])}) for i in saved["inputs"])
+    trial = Trial(LEARNERS[saved["kind"]](**saved["options"]), Preparation(inputs))
+    if saved["kind"] == "logistic":
+        return LogisticModel(trial, np.array(saved["weights"]))
+    stored = StoredTrees(f"{folder}/trees", saved["forest"], np.array(saved["sizes"]))
+    return ForestModel(trial, spark, stored, _growth(saved["growth"]))
+
+
+def _describe(trial: Trial) -> dict:
+    return {"options": asdict(trial.learner), "inputs": list(map(asdict, trial.preparation.inputs))}
 
 
 def _growth(saved: dict) -> Growth:

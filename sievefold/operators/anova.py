@@ -25,9 +25,10 @@ def anova_screen(dataset: Dataset, weak_above: float = WEAK_P_VALUE) -> DataFram
     numeric = dataset.numeric()
     medians = fill_medians(numeric)
     median = F.get(F.lit([medians.get(n) for n in numeric.names]).cast("array<double>"), "position")
+    # Centring leaves F as it is, and keeps small differences between large means accurate.
     cells = (
         numeric.cells(column(dataset.label).alias("label"))
-        .withColumn("value", F.coalesce("value", median))
+        .withColumn("value", F.coalesce("value", median) - F.zeroifnull(median))
         .dropna(subset=["label", "value"])
     )
     p_value = f_tail_probability(F.col("f_value"), F.col("classes") - 1, F.col("n") - F.col("classes"))

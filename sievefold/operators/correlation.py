@@ -52,7 +52,8 @@ def pair_correlations(dataset: Dataset) -> DataFrame:
         parts = (_moments(as_matrix(batch.column(0))) for batch in batches)
         yield _upper_triangle(reduce(_merge, parts, nothing))
 
-    partials = numeric.rows.select(numeric.vector()).mapInArrow(reduce_partition, PARTIAL_SCHEMA)
+    vectors = numeric.rows.select(numeric.vector().alias("values"))
+    partials = vectors.mapInArrow(reduce_partition, PARTIAL_SCHEMA)
     n, pair = F.col("n"), Window.partitionBy(*PAIR)
 
     def offset(mean: str) -> Column:

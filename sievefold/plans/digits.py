@@ -2,29 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievefold.models.softmax import DEFAULT_EPOCHS, SoftmaxModel, train_softmax
+from sievefold.models.softmax import DEFAULT_EPOCHS, train_softmax
 from sievefold.options import DEFAULT_SEED
+from sievefold.plans.report import Report
 from sievefold.sources.lines import read_lines
 from sievefold.sources.pixel_csv import DIGITS, PIXELS, parse_pixel_lines
-from sievefold.sources.tables import write_csv
 
 
 def train_on_lines(
-    lines: DataFrame, output: str, epochs: int = DEFAULT_EPOCHS, seed: int = DEFAULT_SEED
-) -> tuple[SoftmaxModel, DataFrame]:
-    """Return the model and its learning curve; write the curve and the bad lines under `output`."""
-    pictures = parse_pixel_lines(lines).quarantine(f"{output}/quarantine")
+    lines: DataFrame, quarantine: str, epochs: int = DEFAULT_EPOCHS, seed: int = DEFAULT_SEED
+) -> Report:
+    """Report losses and holdout accuracy after each epoch. Bad lines are written to `quarantine`."""
+    pictures = parse_pixel_lines(lines).quarantine(quarantine)
     model, curve = train_softmax(pictures, "line_id", "digit", "pixels", PIXELS, DIGITS, epochs, seed)
-    write_csv(curve.coalesce(1), f"{output}/learning_curve")
-    return model, curve
+    return Report(curve, {"learning_curve": curve.coalesce(1)}, model)
 
 
 def train_on_folder(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    epochs: int = DEFAULT_EPOCHS,
-    seed: int = DEFAULT_SEED,
-) -> tuple[SoftmaxModel, DataFrame]:
+    spark: SparkSession, folder: str, quarantine: str, epochs: int = DEFAULT_EPOCHS, seed: int = DEFAULT_SEED
+) -> Report:
     """`train_on_lines` for a folder of headed CSV files."""
-    return train_on_lines(read_lines(spark, folder), output, epochs, seed)
+    return train_on_lines(read_lines(spark, folder), quarantine, epochs, seed)

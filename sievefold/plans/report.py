@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from sievefold.models.base import Model
+from sievefold.models.softmax import SoftmaxModel
 from sievefold.session import concurrently
 from sievefold.sources.tables import write_csv
 
@@ -18,7 +19,7 @@ class Report:
 
     result: DataFrame
     tables: Mapping[str, DataFrame]
-    model: Model | None = None
+    model: Model | SoftmaxModel | None = None
 
     def write(self, folder: str) -> Self:
         """Write each table as headed CSV to `<folder>/<name>`, in place of earlier output."""

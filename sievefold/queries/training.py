@@ -39,8 +39,7 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
 def train_digit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train a linear digit classifier from raw pixel lines; losses and accuracy after each epoch."""
     lines = read_table(spark, folder, "digit_csv_lines")
-    _, curve = digits.train_on_lines(lines, output_folder(spark, "digits"))
-    return curve
+    return digits.train_on_lines(lines, output_folder(spark, "quarantine")).result
 
 
 def cross_validate_logistic(spark: SparkSession, folder: str) -> DataFrame:
