@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 
 from sievefold.functions.columns import array_of, column, name_at, quoted, require_columns
 from sievefold.functions.numbers import finite
-from sievefold.session import materialize, small_table
+from sievefold.session import materialize, small_table, spread
 
 FLOAT_TYPES = (FloatType, DoubleType)
 
@@ -116,9 +116,13 @@ class Dataset:
         require_columns(self.rows, [self.label], "the training data")
         return self.with_rows(self.rows.where(column(self.label).try_cast("double").isin(0, 1)))
 
+    def outcome(self) -> Column:
+        """The label of `labelled` rows as the integer 0 or 1, whatever its type."""
+        return column(self.label).try_cast("double").try_cast("int")
+
     def materialized(self) -> Self:
         """Compute the features once, for jobs that pass over them several times."""
-        return self.with_rows(materialize(self.table()))
+        return self.with_rows(materialize(spread(self.table())))
 
     def table(self) -> DataFrame:
         """The id, the label if there is one, and the features in order."""

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sievefold.dataset import Dataset, Feature
-from sievefold.models.base import Model
+from sievefold.dataset import Dataset
+from sievefold.models.base import Grid, Model
 from sievefold.models.training import TrainingSet
 from sievefold.operators.profile import BINARY_VALUES
 from sievefold.operators.quantiles import exact_quantiles
@@ -13,8 +13,8 @@ from sievefold.session import concurrently, small_table
 
 GRID_POINTS = 100
 GRID_RANGE = (0.05, 0.95)
-
-Grid = dict[Feature, list[float]]
+POINT_SCHEMA = "feature string, point_no int, probe double"
+CURVE_SCHEMA = f"{POINT_SCHEMA}, mean_probability double"
 
 
 def probe_grid(dataset: Dataset, points: int = GRID_POINTS) -> Grid:
@@ -49,19 +49,16 @@ def probe_grid(dataset: Dataset, points: int = GRID_POINTS) -> Grid:
 
 
 def grid_table(spark: SparkSession, grid: Grid) -> DataFrame:
-    """One row per probe: `probe_no` over all features, then `feature, point_no, probe`."""
-    points = [
-        (feature.name, point_no, probe)
-        for feature, probes in grid.items()
-        for point_no, probe in enumerate(probes, start=1)
-    ]
-    rows = [(number, *point) for number, point in enumerate(points)]
-    return small_table(spark, rows, "probe_no int, feature string, point_no int, probe double")
+    """One row per probe: `feature, point_no, probe`."""
+    return small_table(spark, _points(grid), POINT_SCHEMA)
 
 
 def partial_dependence(training: TrainingSet, model: Model, grid: Grid) -> DataFrame:
     """Per probe, the `mean_probability` over all training rows with the feature set to it."""
-    probes = [(feature, probe) for feature, values in grid.items() for probe in values]
-    points = F.broadcast(grid_table(training.dataset.spark, grid))
-    curves = model.mean_probabilities(training, probes).join(points, "probe_no")
-    return curves.select("feature", "point_no", "probe", "mean_probability")
+    means = model.mean_probabilities(training, grid)
+    rows = [(*point, mean) for point, mean in zip(_points(grid), means, strict=True)]
+    return small_table(training.dataset.spark, rows, CURVE_SCHEMA)
+
+
+def _points(grid: Grid) -> list[tuple[str, int, float]]:
+    return [(feature.name, *point) for feature in grid for point in enumerate(grid[feature], start=1)]

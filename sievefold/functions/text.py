@@ -1,12 +1,14 @@
 """Expressions that pull features out of free text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sievefold.functions.numbers import finite
 
 NON_BLANK_RUN = r"\P{IsWhite_Space}+"
-LETTER_RUN = "[A-Za-z]+"
+LETTER_RUN = "[a-z]+"
 # Spark's own casts also accept forms such as '12D', '0x1p3' and 'NaN'.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
@@ -39,8 +41,9 @@ def whitespace_pieces(text: Column) -> Column:
 
 def letter_tokens(text: Column) -> Column:
     """The distinct runs of ASCII letters, lower-cased; null text has none."""
-    runs = F.regexp_extract_all(fill_constant(text, ""), F.lit(LETTER_RUN), 0)
-    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
+    # Unlike `lower`, this does not turn other characters, such as the Kelvin sign, into ASCII.
+    lowered = F.translate(fill_constant(text, ""), ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(LETTER_RUN), 0))
 
 
 def decimal_number(text: Column) -> Column:

@@ -22,7 +22,9 @@ from sievefold.operators.metrics import EVEN_ODDS, OUT_OF_BAG, TRAIN, VALID
 from sievefold.operators.preparation import Preparation
 from sievefold.options import check_choice
 
+# The values to try for each option, and the values at which to probe each feature.
 SearchSpace = Mapping[str, Sequence]
+Grid = Mapping[Feature, Sequence[float]]
 
 SIDES = (TRAIN, VALID, OUT_OF_BAG)
 SCORE_SCHEMA = "trial int, side tinyint, outcome int, score double, n bigint"
@@ -55,26 +57,20 @@ class Model(ABC):
     def importances(self) -> np.ndarray:
         """How much the model relies on each of its inputs."""
 
-    def mean_probabilities(
-        self, training: TrainingSet, probes: Sequence[tuple[Feature, float]]
-    ) -> DataFrame:
-        """Per zero-based `probe_no`: the `mean_probability` with its feature set on every row.
+    def mean_probabilities(self, training: TrainingSet, grid: Grid) -> list[float]:
+        """For each probe of the grid in turn, the mean probability with its value set on every row.
 
         The varied rows are scored and averaged as they are made, and never stored or shuffled.
         """
-        rows = training.dataset.rows.select(
-            "*", F.posexplode(F.lit(np.array([value for _, value in probes]))).alias("_no", "_value")
-        )
-        varied = {}
-        for feature in dict.fromkeys(feature for feature, _ in probes):
-            numbers = [number for number, probe in enumerate(probes) if probe[0] == feature]
-            is_probed = F.col("_no").between(numbers[0], numbers[-1])
+        values = np.concatenate([*grid.values()])
+        rows = training.dataset.rows.select("*", F.posexplode(F.lit(values)).alias("_probe", "_value"))
+        varied, first = {}, 0
+        for feature, probes in grid.items():
+            is_probed = F.col("_probe").between(first, first + len(probes) - 1)
             varied[feature.column] = F.when(is_probed, F.col("_value")).otherwise(column(feature.column))
-        return (
-            self.transform(rows.withColumns(varied))
-            .groupBy(F.col("_no").alias("probe_no"))
-            .agg(F.avg("probability").alias("mean_probability"))
-        )
+            first += len(probes)
+        means = self.transform(rows.withColumns(varied)).groupBy("_probe").agg(F.avg("probability"))
+        return [mean for _, mean in sorted(means.collect())]
 
 
 @dataclass(frozen=True)

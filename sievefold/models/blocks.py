@@ -42,12 +42,20 @@ class Blocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, count: int, width: int, element: str = "f8") -> Self:
-        """Cache `count` rows that have the four fields as columns, `values` being an array."""
+        """Cache `count` materialized rows that have the four fields as columns.
+
+        The rows are only shuffled if they lie in far too few partitions.
+        """
         dtype = np.dtype([("key", "u8"), ("label", "i4"), ("fold", "i4"), ("values", element, (width,))])
         fewest, most = PARTITION_VALUES
         cores = rows.sparkSession.sparkContext.defaultParallelism
         needed = max(min(cores, count * width / fewest), count * width / most, count / PARTITION_ROWS)
-        partitions = max(1, math.ceil(needed))
+        partitions, present = max(1, math.ceil(needed)), rows.rdd.getNumPartitions()
+        if 2 * present <= partitions:
+            rows = rows.repartition(partitions, "key")
+        else:
+            partitions = min(partitions, present)
+            rows = rows.coalesce(partitions)
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -57,8 +65,7 @@ class Blocks:
                 block["values"] = as_matrix(batch["values"])
                 yield _packed(block)
 
-        packed = rows.repartition(partitions, "key").mapInArrow(pack_partition, PACKED_SCHEMA)
-        return cls(packed.persist(), dtype, partitions)
+        return cls(rows.mapInArrow(pack_partition, PACKED_SCHEMA).persist(), dtype, partitions)
 
     def release(self) -> None:
         """Free the cache. Anything that still reads the blocks packs them again."""

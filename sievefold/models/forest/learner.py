@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.dataset import Feature
-from sievefold.models.base import Learner, Model, Trial, with_side_names
+from sievefold.models.base import Grid, Learner, Model, Trial, with_side_names
 from sievefold.models.forest.growing import grow_forests
 from sievefold.models.forest.splitting import Growth, tree_keys
 from sievefold.models.forest.storage import StoredTrees, read_pieces
@@ -20,7 +19,6 @@ from sievefold.models.forest.voting import Poll, probed_probabilities, score_pol
 from sievefold.models.training import TrainingSet
 from sievefold.operators.splits import balanced_weights
 from sievefold.options import DEFAULT_SEED, check_choice, check_integer, is_integer
-from sievefold.session import small_table
 
 # The standard search spaces.
 SEARCH_SPACES = {
@@ -207,18 +205,9 @@ class ForestModel(Model):
         shares = np.bincount(place.to_numpy(), gain / np.bincount(tree, gain)[tree], width)
         return shares / (shares.sum() or 1.0)
 
-    def mean_probabilities(
-        self, training: TrainingSet, probes: Sequence[tuple[Feature, float]]
-    ) -> DataFrame:
+    def mean_probabilities(self, training: TrainingSet, grid: Grid) -> list[float]:
         """Gives the same means as scoring every varied row, with one descent per feature."""
-        preparation = self.trial.preparation
-        places = {i.feature: place for place, i in enumerate(preparation.inputs)}
-        means = probed_probabilities(
-            training.blocks,
-            self.stored,
-            training.projection(preparation).columns,
-            self.growth.binning,
-            self.trial.learner.pruning,
-            [(places[feature], value) for feature, value in probes],
-        )
-        return small_table(self.spark, enumerate(means), "probe_no int, mean_probability double")
+        preparation, pruning = self.trial.preparation, self.trial.learner.pruning
+        probes = [(preparation.place_of(feature), value) for feature in grid for value in grid[feature]]
+        columns = training.projection(preparation).columns
+        return probed_probabilities(training.blocks, self.stored, columns, self.growth.binning, pruning, probes)

@@ -110,7 +110,7 @@ def probed_probabilities(
     binning: Binning,
     pruning: Pruning,
     probes: Sequence[tuple[int, float]],
-) -> np.ndarray:
+) -> list[float]:
     """Per probe, an input's place and a value: the mean probability with it set on all rows."""
     spark, forest = blocks.packed.sparkSession, stored.forest
     places = np.array([place for place, _ in probes])
@@ -134,7 +134,7 @@ def probed_probabilities(
         shard = broadcast_shard(spark, [stored], run)
         totals += blocks.sum(partial(measure, shard), len(totals))
         shard.destroy()
-    return totals[:-1] / totals[-1]
+    return (totals[:-1] / totals[-1]).tolist()
 
 
 def _count_votes(

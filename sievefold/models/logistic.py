@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sievefold.models.base import (
     SCORE_SCHEMA,
+    Grid,
     Learner,
     Model,
     Scored,
@@ -126,6 +127,23 @@ class LogisticModel(Model):
     def importances(self) -> np.ndarray:
         return np.abs(self.weights[:-1])
 
+    def mean_probabilities(self, training: TrainingSet, grid: Grid) -> list[float]:
+        """Setting a feature only shifts a row's margin, so the rest of it is computed once."""
+        preparation, weights = self.trial.preparation, self.weights
+        projection = training.projection(preparation)
+        probed = [(preparation.place_of(feature), np.array(values)) for feature, values in grid.items()]
+
+        def measure(block: np.ndarray) -> np.ndarray:
+            terms, sums = projection.prepared(block) * weights[:-1], []
+            margin = terms.sum(axis=1) + weights[-1]
+            for place, values in probed:
+                shifts = weights[place] * (values - projection.centre[place]) / projection.scale[place]
+                rest = margin - terms[:, place]
+                sums += [_sigmoid(rest + shift).sum() for shift in shifts]
+            return np.array(sums)
+
+        return (training.blocks.sum(measure, sum(map(len, grid.values()))) / training.size()).tolist()
+
     def coefficients(self, spark: SparkSession, also: Sequence[str] = ()) -> DataFrame:
         """One `term, coefficient` row per input and for the intercept. Terms in `also` default to 0."""
         terms = [i.term for i in self.trial.preparation.inputs]
@@ -226,8 +244,8 @@ def _lasso_step(
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    small = np.exp(-np.abs(margin))
-    return np.where(margin >= 0, 1, small) / (1 + small)
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margin))
 
 
 def _total(terms: Sequence[Column]) -> Column:

@@ -43,7 +43,7 @@ class TrainingSet:
 
     def __init__(self, dataset: Dataset, fold: Column) -> None:
         self.dataset, self.fold = dataset, fold
-        self.outcome = column(dataset.label).try_cast("double").cast("int")
+        self.outcome = dataset.outcome()
         sizes = dataset.rows.groupBy(fold.alias("fold"), self.outcome.alias("outcome")).count()
         self._sizes, self.statistics = concurrently(
             dataset.spark, [lambda: sizes.collect(), lambda: FeatureStatistics(dataset, fold)]

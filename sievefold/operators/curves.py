@@ -6,7 +6,6 @@ which leaves one scan and next to nothing to shuffle.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +14,14 @@ from sievefold.functions.numbers import population_std
 from sievefold.operators.metrics import (
     COUNT_METRICS,
     EVEN_ODDS,
-    binary_metrics,
+    confusion_counts,
     metric_values,
     precision_recall_f1,
+    predicted_class,
     rows_where,
+    with_count_metrics,
 )
-from sievefold.operators.ordering import BUCKET, fit_number_buckets, running_totals
+from sievefold.operators.ordering import BUCKET, number_buckets, running_totals, sample_boundaries, up_to_row
 from sievefold.options import check_choice
 
 METRICS = (*COUNT_METRICS, "roc_auc")
@@ -37,12 +38,14 @@ def precision_recall_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: `n_pos`, `n_neg` and the exact `roc_auc`, null if a class is absent."""
-    return _area(_exact_sweep(scores, by), by)
+    return _exact_area(scores, by).select(*by, "n_pos", "n_neg", "roc_auc")
 
 
 def estimated_roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like `roc_auc`, except that probabilities in the same thousandth count as tied."""
-    return _area(_grid_sweep(scores, by, F.rint(F.col("score") * GRID_STEPS)), by)
+    bands = _tally(scores, by, F.rint(F.col("score") * GRID_STEPS))
+    tied = bands.withColumn("won", F.col("pos") / 2 * F.col("neg"))
+    return _area(tied, by, F.desc("threshold")).select(*by, "n_pos", "n_neg", "roc_auc")
 
 
 def best_f1_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -86,11 +89,8 @@ def check_metrics(metrics: Sequence[str]) -> None:
 def evaluate(scores: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """The named metrics per group, as rows of `metric, value`."""
     check_metrics(metrics)
-    counted = [metric for metric in COUNT_METRICS if metric in metrics]
-    parts = [metric_values(binary_metrics(scores, by), by, counted)] if counted else []
-    if "roc_auc" in metrics:
-        parts.append(metric_values(roc_auc(scores, by), by, ["roc_auc"]))
-    return reduce(DataFrame.unionByName, parts)
+    counts = _exact_area(scores, by) if "roc_auc" in metrics else confusion_counts(scores, by)
+    return metric_values(with_count_metrics(counts), by, list(dict.fromkeys(metrics)))
 
 
 def _tally(scores: DataFrame, by: Sequence[str], threshold: Column) -> DataFrame:
@@ -100,10 +100,13 @@ def _tally(scores: DataFrame, by: Sequence[str], threshold: Column) -> DataFrame
     )
 
 
+def _bucketed_tally(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    tallies = _tally(scores, by, F.col("score"))
+    return number_buckets(tallies, "threshold", sample_boundaries(scores, "score"), descending=True)
+
+
 def _exact_sweep(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    buckets = fit_number_buckets(scores, "score").setInputCol("threshold")
-    tallies = buckets.transform(_tally(scores, by, F.col("score"))).withColumn(BUCKET, -F.col(BUCKET))
-    return _as_counts(running_totals(tallies, by, [F.desc("threshold")], ["pos", "neg"]))
+    return _as_counts(running_totals(_bucketed_tally(scores, by), by, [F.desc("threshold")], ["pos", "neg"]))
 
 
 def _grid_sweep(scores: DataFrame, by: Sequence[str], snapped: Column) -> DataFrame:
@@ -120,12 +123,34 @@ def _as_counts(totals: DataFrame) -> DataFrame:
     return totals.withColumnsRenamed(names).withColumn("fn", F.col("n_pos") - F.col("tp"))
 
 
-def _area(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each negative is outranked by the positives above it and by half of those it ties with."""
-    won = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
-    n_pos, n_neg = F.sum("pos"), F.sum("neg")
-    area = F.try_divide(won, n_pos.cast("double") * n_neg)
-    return sweep.groupBy(*by).agg(n_pos.alias("n_pos"), n_neg.alias("n_neg"), area.alias("roc_auc"))
+def _exact_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join single scores into buckets, and buckets into groups. The confusion counts come along."""
+    said_yes, pos, neg = predicted_class(F.col("threshold")), F.col("pos"), F.col("neg")
+    single = _bucketed_tally(scores, by).withColumns(
+        {"won": pos / 2 * neg, "tp": said_yes * pos, "fp": said_yes * neg}
+    )
+    buckets = _join_bands(single, [*by, BUCKET], F.desc("threshold"), "tp", "fp")
+    return _area(buckets, by, F.col(BUCKET), "tp", "fp").withColumns(
+        {"fn": F.col("n_pos") - F.col("tp"), "tn": F.col("n_neg") - F.col("fp")}
+    )
+
+
+def _join_bands(bands: DataFrame, by: Sequence[str], downwards: Column, *also: str) -> DataFrame:
+    """Add up bands of scores. `won` counts the pairs in which the positive is higher, ties as half.
+
+    To the pairs won inside the bands come those of each negative with the positives above its band.
+    """
+    higher = F.sum("pos").over(up_to_row(by, [downwards])) - F.col("pos")
+    return (
+        bands.withColumn("won", F.col("won") + higher.cast("double") * F.col("neg"))
+        .groupBy(*by)
+        .agg(*(F.sum(name).alias(name) for name in ("pos", "neg", "won", *also)))
+    )
+
+
+def _area(bands: DataFrame, by: Sequence[str], downwards: Column, *also: str) -> DataFrame:
+    groups = _join_bands(bands, by, downwards, *also).withColumnsRenamed({"pos": "n_pos", "neg": "n_neg"})
+    return groups.withColumn("roc_auc", F.try_divide("won", F.col("n_pos").cast("double") * F.col("n_neg")))
 
 
 def _best_point(sweep: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,21 +6,31 @@ totals, which are few, supply what lies before each of them.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sievefold.session import materialize, shuffle_partitions
+from sievefold.session import materialize, shuffle_partitions, small_table
 
 BUCKET = "bucket"
 BUCKETS_PER_TASK = 16
-MAX_BUCKET_BITS = 16
+MAX_BUCKETS = 1 << 16
 # Statistics that differ by no more than this are equal but for floating-point error.
 TIE_TOLERANCE = 1e-9
 
 
+class Selection(NamedTuple):
+    """The size of a group, and its values at the wanted ranks."""
+
+    n: int
+    values: list
+
+
 def shuffle_key(row_id: Column, seed: int | Column) -> Column:
     """A row's place in a seeded shuffle: a 64-bit hash that does not depend on the table's layout."""
     return F.xxhash64(F.lit(seed).cast("bigint"), row_id)
@@ -28,20 +38,30 @@ def shuffle_key(row_id: Column, seed: int | Column) -> Column:
 
 def hash_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Add buckets along a `shuffle_key`, whose leading bits are evenly spread already."""
-    return rows.withColumn(BUCKET, F.shiftright(key, 64 - _bucket_bits(rows.sparkSession)))
+    bits = math.ceil(math.log2(_bucket_count(rows.sparkSession)))
+    return rows.withColumn(BUCKET, F.shiftright(key, 64 - bits))
 
 
-def fit_number_buckets(rows: DataFrame, number: str) -> Bucketizer:
-    """Learn buckets of about equal size along a finite number; `transform` adds them to a table.
+def sample_boundaries(rows: DataFrame, number: str, most: int = MAX_BUCKETS) -> list[float]:
+    """Random values of a finite number, which cut it into buckets of about equal size.
 
-    The boundaries come from a small sample. They balance the work and never affect a result.
+    They only balance the work and never affect a result.
     """
     numbers = rows.select(number)
-    wanted = 1 << _bucket_bits(rows.sparkSession)
+    wanted = min(most, _bucket_count(rows.sparkSession))
     sample = numbers.sample(wanted / max(numbers.count(), wanted), seed=0)
-    boundaries = {row[0] for row in sample.collect()} or {0.0}
-    splits = [-math.inf, *sorted(boundaries), math.inf]
-    return Bucketizer(splits=splits, inputCol=number, outputCol=BUCKET)
+    return sorted({value for (value,) in sample.collect()})
+
+
+def number_buckets(
+    rows: DataFrame, number: str, boundaries: Sequence[float], descending: bool = False
+) -> DataFrame:
+    """Add buckets along a number that is never null."""
+    splits = [-math.inf, *(boundaries or [0.0]), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=number, outputCol=BUCKET).transform(rows)
+    # A bucket that cannot be null adds no filters to joins, so both sides can reuse one shuffle.
+    bucket = F.zeroifnull(F.col(BUCKET).cast("int"))
+    return bucketed.withColumn(BUCKET, -bucket if descending else bucket)
 
 
 def sorted_buckets(rows: DataFrame, *order: str) -> DataFrame:
@@ -67,45 +87,41 @@ def running_totals(
             for name in amounts
         ),
     )
-    inside = _up_to_row([*by, BUCKET], order)
+    inside = up_to_row([*by, BUCKET], order)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(inside) for name in amounts}
     return rows.join(offsets, [*by, BUCKET]).withColumns(so_far).drop(BUCKET)
 
 
 def values_at_ranks(
-    rows: DataFrame, group: str, value: str, ranks: Callable[[Column], Column]
-) -> DataFrame:
-    """Select exact order statistics from bucketed rows: `group, n, target, value`.
+    rows: DataFrame, group: str, value: str, ranks: Callable[[int], Sequence[int]]
+) -> dict[int, Selection]:
+    """Select exact order statistics from bucketed rows, for each of a few integer groups.
 
-    `ranks` turns a group's size `n` into an array of ranks counted from 1, and `target` is the
-    position in that array. One pass counts the buckets; a second sorts only the buckets that hold
-    a wanted rank. The groups must be few, like features or classes, because the list of wanted
-    ranks is broadcast.
+    `ranks` says which ranks, from 1, are wanted of a group of a given size. One pass counts the
+    buckets; a second sorts only the buckets that hold a wanted rank.
     """
-    whole = Window.partitionBy(group)
-    size = F.col("count")
-    wanted = materialize(
-        rows.groupBy(group, BUCKET)
-        .count()
-        .withColumns(
-            {"n": F.sum(size).over(whole), "before": F.sum(size).over(whole.orderBy(BUCKET)) - size}
-        )
-        .select("*", F.posexplode(ranks(F.col("n"))).alias("target", "rank"))
-        .withColumn("rank", F.col("rank") - F.col("before"))
-        .where(F.col("rank").between(1, size))
-        .select(group, BUCKET, "n", "target", "rank")
-    )
-    candidates = (
-        rows.join(F.broadcast(wanted), [group, BUCKET], "left_semi")
+    counts = rows.groupBy(group, BUCKET).count().toArrow().sort_by(BUCKET).to_pandas()
+    sizes, wanted = {}, []
+    for key, buckets in counts.groupby(group):
+        starts = [0, *accumulate(buckets["count"])]
+        sizes[key] = starts[-1]
+        for rank in set(ranks(sizes[key])):
+            place = bisect_left(starts, rank) - 1
+            wanted.append((key, buckets[BUCKET].iloc[place], rank, rank - starts[place]))
+    schema = f"{group} int, {BUCKET} bigint, rank bigint, rank_inside bigint"
+    targets = F.broadcast(small_table(rows.sparkSession, wanted, schema))
+    ties, last = F.col("count"), F.col("last")
+    selected = (
+        rows.join(targets, [group, BUCKET], "left_semi")
         .groupBy(group, BUCKET, value)
         .count()
-        .withColumn("last_rank", F.sum(size).over(_up_to_row([group, BUCKET], [value])))
-    )
-    return (
-        candidates.join(F.broadcast(wanted), [group, BUCKET])
-        .where(F.col("rank").between(F.col("last_rank") - size + 1, F.col("last_rank")))
-        .select(group, "n", "target", value)
+        .withColumn("last", F.sum(ties).over(up_to_row([group, BUCKET], [value])))
+        .join(targets, [group, BUCKET])
+        .where(F.col("rank_inside").between(last - ties + 1, last))
+        .select(group, "rank", value)
     )
+    found = {(key, rank): value for key, rank, value in selected.collect()}
+    return {key: Selection(n, [found[key, rank] for rank in ranks(n)]) for key, n in sizes.items()}
 
 
 def rank_statistics(
@@ -128,10 +144,11 @@ def rank_statistics(
     )
 
 
-def _bucket_bits(spark: SparkSession) -> int:
-    return min(MAX_BUCKET_BITS, math.ceil(math.log2(BUCKETS_PER_TASK * shuffle_partitions(spark))))
-
-
-def _up_to_row(partition: Sequence[str], order: Sequence[Column | str]) -> Window:
+def up_to_row(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window from the start of a partition to the current row."""
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return min(MAX_BUCKETS, BUCKETS_PER_TASK * shuffle_partitions(spark))

@@ -76,6 +76,10 @@ class Preparation:
     def names(self) -> list[str]:
         return [model_input.name for model_input in self.inputs]
 
+    def place_of(self, feature: Feature) -> int:
+        """The position of a numeric feature's input."""
+        return [model_input.feature for model_input in self.inputs].index(feature)
+
     def without(self, *features: str) -> Self:
         """Leave out features. Inputs are fitted one by one, so the others need no refit."""
         return type(self)(tuple(i for i in self.inputs if i.feature.name not in features))

@@ -1,15 +1,19 @@
 """Quantiles of numeric features, exact or sketched. Missing values are ignored; repeats count."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
-from sievefold.operators.ordering import fit_number_buckets, values_at_ranks
+from sievefold.operators.ordering import number_buckets, sample_boundaries, values_at_ranks
 
 # A sketch misplaces a quantile by at most one in this many values.
 SKETCH_ACCURACY = 5_000
+# Bounds the features times the buckets, for each of which a count is fetched.
+MAX_BUCKET_COUNTS = 1 << 22
 
 
 def exact_quantiles(dataset: Dataset, fractions: Sequence[float]) -> dict[str, list[float]]:
@@ -23,28 +27,17 @@ def exact_quantiles(dataset: Dataset, fractions: Sequence[float]) -> dict[str, l
         return {}
     cells = numeric.cells().where(F.col("value").isNotNull())
 
-    def neighbours(n: Column) -> Column:
-        def both(fraction: Column) -> Column:
-            place = (n - 1) * fraction
-            return F.array(F.floor(place) + 1, F.ceil(place) + 1)
+    def neighbours(n: int) -> list[int]:
+        return [1 + side((n - 1) * fraction) for fraction in fractions for side in (math.floor, math.ceil)]
 
-        return F.flatten(F.transform(F.lit([float(f) for f in fractions]), both))
+    def interpolated(n: int, values: list[float]) -> Iterator[float]:
+        for fraction, (below, above) in zip(fractions, batched(values, 2), strict=True):
+            weight = (n - 1) * fraction % 1
+            yield below if below == above else below * (1 - weight) + above * weight
 
-    bucketed = fit_number_buckets(cells, "value").transform(cells)
-    selected = values_at_ranks(bucketed, "position", "value", neighbours).collect()
-    sizes = {row.position: row.n for row in selected}
-    values = {(row.position, row.target): row.value for row in selected}
-
-    def interpolate(position: int, index: int) -> float:
-        below, above = values[position, 2 * index], values[position, 2 * index + 1]
-        weight = (sizes[position] - 1) * fractions[index] % 1
-        return below if below == above else below * (1 - weight) + above * weight
-
-    return {
-        name: [interpolate(position, index) for index in range(len(fractions))]
-        for position, name in enumerate(numeric.names)
-        if position in sizes
-    }
+    boundaries = sample_boundaries(cells, "value", most=MAX_BUCKET_COUNTS // len(numeric.features))
+    selected = values_at_ranks(number_buckets(cells, "value", boundaries), "position", "value", neighbours)
+    return {numeric.names[position]: list(interpolated(*found)) for position, found in selected.items()}
 
 
 def fill_medians(dataset: Dataset) -> dict[str, float]:

@@ -5,7 +5,7 @@ of the input. A split of exact size only needs the hashes at which it cuts the s
 are known it is a plain expression, and the rows themselves never move.
 """
 
-from collections import defaultdict
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -18,7 +18,7 @@ from sievefold.dataset import Dataset
 from sievefold.functions.columns import column
 from sievefold.operators.ordering import hash_buckets, shuffle_key, values_at_ranks
 from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, check_integer
-from sievefold.session import collect_at_most
+from sievefold.session import collect_at_most, shuffle_partitions
 
 HOLDOUT_SHARE = Fraction(1, 5)
 ROWS_PER_RING = 256
@@ -39,23 +39,17 @@ def stratified_fold(
 ) -> Column:
     """The fold, from 1, of each labelled row. Sizes differ by at most 1, per class and in total."""
     check_integer("folds", folds, least=2)
-    key, label = shuffle_key(column(dataset.id), seed), column(dataset.label).try_cast("double")
-    keyed = dataset.labelled().rows.select(label.alias("label"), key.alias("key"))
+    key, outcome = shuffle_key(column(dataset.id), seed), dataset.outcome()
+    keyed = dataset.labelled().rows.select(outcome.alias("outcome"), key.alias("key"))
 
-    def last_ranks(n: Column) -> Column:
-        smallest = F.call_function("div", n, F.lit(folds))
-        parts = F.sequence(F.lit(1), F.lit(folds - 1))
-        return F.transform(parts, lambda part: part * smallest + F.least(part, n % folds))
-
-    cuts = defaultdict(list)
-    for row in values_at_ranks(hash_buckets(keyed, "key"), "label", "key", last_ranks).collect():
-        cuts[row.label, row.n].append(row.key)
+    def last_ranks(n: int) -> list[int]:
+        return [part * (n // folds) + min(part, n % folds) for part in range(1, folds)]
 
     # A class's larger parts come first. Starting where the last class stopped evens out the totals.
     fold, dealt = F.lit(None).cast("int"), 0
-    for (value, n), keys in sorted(cuts.items()):
-        part = reduce(add, ((key > cut).cast("int") for cut in keys))
-        fold = F.when(label == value, (part + dealt % folds) % folds + 1).otherwise(fold)
+    for label, (n, cuts) in values_at_ranks(hash_buckets(keyed, "key"), "outcome", "key", last_ranks).items():
+        part = reduce(add, ((key > cut).cast("int") for cut in cuts))
+        fold = F.when(outcome == label, (part + dealt % folds) % folds + 1).otherwise(fold)
         dealt += n
     return fold
 
@@ -72,16 +66,13 @@ def holdout(
         raise ValueError(f"the holdout share must lie between 0 and 1, got {share}")
     key = shuffle_key(column(row_id), seed)
     keyed = rows.select(F.lit(0).alias("whole"), key.alias("key"))
-    extra = share.denominator - 1 if ceiling else 0
 
-    def last_rank(n: Column) -> Column:
-        size = F.call_function("div", n * share.numerator + extra, F.lit(share.denominator))
-        return F.array(F.greatest(size, F.lit(1)))
+    def size_of(n: int) -> int:
+        return math.ceil(n * share) if ceiling else math.floor(n * share)
 
-    cuts = values_at_ranks(hash_buckets(keyed, "key"), "whole", "key", last_rank).collect()
-    total = cuts[0].n if cuts else 0
-    size = (total * share.numerator + extra) // share.denominator
-    return Holdout(key <= cuts[0].key if size else F.lit(False), size, total)
+    found = values_at_ranks(hash_buckets(keyed, "key"), "whole", "key", lambda n: [max(1, size_of(n))])
+    total, cuts = found.get(0, (0, []))
+    return Holdout(key <= cuts[0] if size_of(total) else F.lit(False), size_of(total), total)
 
 
 def with_donors(
@@ -96,12 +87,15 @@ def with_donors(
     check_integer("repeats", repeats, least=1)
     rings = max(1, rows.count() // ROWS_PER_RING)
     whole_row = F.struct(*map(column, rows.columns))
-    ring = Window.partitionBy("repeat", F.pmod("_key", F.lit(rings))).orderBy("_key")
+    ring = Window.partitionBy("repeat", "_ring").orderBy("_key")
     return (
         rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
         .withColumn("_key", F.xxhash64(shuffle_key(column(row_id), seed), "repeat"))
+        .withColumn("_ring", F.pmod("_key", F.lit(rings)))
+        # A fixed number of tasks: scoring the pairs costs far more than their size suggests.
+        .repartition(shuffle_partitions(rows.sparkSession), "repeat", "_ring")
         .withColumn("donor", F.coalesce(F.lead(whole_row).over(ring), F.first(whole_row).over(ring)))
-        .drop("_key")
+        .drop("_key", "_ring")
     )
 
 

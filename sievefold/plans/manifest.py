@@ -28,7 +28,7 @@ from sievefold.operators.encoding import (
     with_indicators,
 )
 from sievefold.operators.lookup import group_frequency, key_counts, stored_frequency
-from sievefold.session import materialize
+from sievefold.session import materialize, spread
 from sievefold.sources.headed_csv import CsvField
 
 ID, LABEL = "passenger_id", "survived"
@@ -154,7 +154,7 @@ class ManifestRecipe:
             "deck_u": equality_flag(first_character(known_cabin()), UNKNOWN_CABIN[0]),
         }
         return (
-            with_surname(manifest)
+            with_surname(spread(manifest))
             .withColumns(direct)
             .withColumn("ticket_number", code_number(F.col("ticket_pieces")))
             .withColumn("ticket_number_length", positive_log10(F.col("ticket_number")))

@@ -93,4 +93,4 @@ def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def dependence_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The values at which partial dependence probes each non-binary numeric booking feature."""
-    return grid_table(spark, probe_grid(bookings(spark, folder))).drop("probe_no")
+    return grid_table(spark, probe_grid(bookings(spark, folder)))

@@ -13,10 +13,17 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
+# Spark's smallest split of a file, and the smallest share of one that is worth a task of its own.
+SPLIT_BYTES = 4 << 20
+SPREAD_BYTES = 128 << 10
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM does not compile longer methods, and plans with dozens of features generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job runs hundreds of small stages, many of them with the same generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every expression triples the time taken to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,9 +71,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are left alone."""
+    """Share out a small input, which Spark would scan in a task or two, before costly row work.
+
+    Inputs that are large enough to give every core a split are left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // SPREAD_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (1 + size // SPLIT_BYTES) else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
