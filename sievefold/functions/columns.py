@@ -1,4 +1,4 @@
-"""Naming columns safely, whatever characters their names hold."""
+"""Naming columns and quoting constants safely, whatever characters they hold."""
 
 from collections.abc import Iterable, Sequence
 
@@ -16,15 +16,29 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_literal(text: str) -> str:
+    """Text from data as a SQL constant. In hexadecimal, nothing in it can be read as SQL."""
+    return f"CAST(X'{text.encode().hex()}' AS string)"
+
+
+def sql_array(elements: Sequence[str], element_type: str) -> Column:
+    """An array of SQL expressions. One parse is much faster than hundreds of `Column` calls."""
+    return F.expr(f"array({', '.join(elements)})" if elements else f"CAST(array() AS array<{element_type}>)")
+
+
 def array_of(names: Iterable[str], element_type: str) -> Column:
     """The named columns as one array of `element_type`."""
-    elements = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in names)
-    return F.expr(f"array({elements})" if elements else f"CAST(array() AS array<{element_type}>)")
+    return sql_array([f"CAST({quoted(name)} AS {element_type})" for name in names], element_type)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return sql_array([text_literal(text) for text in texts], "string")
 
 
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The element of `names` at a zero-based position."""
-    return F.get(F.lit(list(names)).cast("array<string>"), position)
+    return F.get(text_array(names), position)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

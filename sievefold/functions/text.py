@@ -48,7 +48,7 @@ def letter_tokens(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The text as a finite double if it is written as an ASCII decimal number, otherwise null."""
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(DECIMAL_NUMBER), text).cast("double"))
 
 
 def whole_number(text: Column, integer_type: str) -> Column:

@@ -11,11 +11,16 @@ def scale_vector(vector: Column, divisor: float) -> Column:
     return F.transform(vector, lambda element: (element / divisor).cast("float"))
 
 
+def has_null(vector: Column) -> Column:
+    """Whether an array holds a null, which makes the search for an absent value inconclusive."""
+    return F.array_contains(F.array_remove(vector, 0), 0).isNull()
+
+
 def is_complete(vector: Column, length: int) -> Column:
     """Whether the array has exactly `length` elements, all of them finite. Never null."""
     complete = (
         (F.size(vector) == length)
-        & (F.size(F.array_compact(vector)) == length)
+        & ~has_null(vector)
         & (F.array_min(vector) > -math.inf)
         & (F.array_max(vector) < math.inf)
     )

@@ -7,7 +7,6 @@ trials, which lets a learner serve them together instead of scanning the table f
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
-from functools import reduce
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
@@ -109,6 +108,7 @@ class Learner(ABC):
         """Fit one model per trial, all with learners of this class."""
 
     @classmethod
+    @abstractmethod
     def score_many(
         cls, training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
     ) -> DataFrame:
@@ -118,18 +118,6 @@ class Learner(ABC):
         just how many rows it predicts as 0 and as 1.
         """
 
-        def scores(number: int, model: Model) -> DataFrame:
-            side = F.when(training.fold.eqNullSafe(model.trial.held_out), VALID).otherwise(TRAIN)
-            return model.transform(training.dataset.rows.where(side.isin(*sides))).select(
-                F.lit(number).alias("trial"),
-                side.alias("side"),
-                training.outcome.alias("outcome"),
-                F.col("probability").alias("score"),
-                F.lit(1).alias("n"),
-            )
-
-        return reduce(DataFrame.unionByName, map(scores, range(len(models)), models))
-
 
 class Scored(NamedTuple):
     """One model's scores for the rows of one block that lie on one side."""

@@ -53,9 +53,10 @@ class Blocks:
         partitions, present = max(1, math.ceil(needed)), rows.rdd.getNumPartitions()
         if 2 * present <= partitions:
             rows = rows.repartition(partitions, "key")
-        else:
-            partitions = min(partitions, present)
+        elif present >= 2 * partitions:
             rows = rows.coalesce(partitions)
+        else:
+            partitions = present
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

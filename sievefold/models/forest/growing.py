@@ -25,6 +25,7 @@ from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import (
     GROWING_NODE,
     MAX_TALLIED_ROWS,
+    BinnedRows,
     Growth,
     as_tree_nodes,
     bootstrap,
@@ -42,8 +43,10 @@ from sievefold.session import new_folder
 HISTOGRAM_CELL = np.dtype([("cell", "i8"), ("counts", "i8", (3,))])
 # Histograms are summed and decided in parts of about this many cells.
 PART_CELLS = 1 << 16
-# A task works on about this many rows, counted once per tree, at a time.
-BATCH_ROWS = 1 << 17
+# A task works on about this many rows at a time, counted once per tree and drawn input.
+BATCH_VALUES = 3 << 18
+# Nodes that together hold less than this share of a tree's rows are not worth a pass over all.
+STRAGGLER_SHARE = 1 / 8
 # Per partition, a node's histogram takes about as much room in a shuffle as this many rows.
 HISTOGRAM_ROWS = 16
 BRANCHES_PER_BUNDLE = 4
@@ -108,9 +111,11 @@ class _Grower:
         """Per forest that has any, the places of the open nodes that no single task may finish."""
         due = {}
         for forest, crown in crowns.items():
-            growth = self.forests[forest]
-            small = self._branch_rows(growth, crown["depth"], growth.max_depth[crown["tree"]])
-            places = np.flatnonzero((crown["feature"] == OPEN) & (crown["counts"][:, 0] > small))
+            growth, tree, rows = self.forests[forest], crown["tree"], crown["counts"][:, 0]
+            small = self._branch_rows(growth, crown["depth"], growth.max_depth[tree])
+            is_large = (crown["feature"] == OPEN) & (rows > small)
+            straggles = np.bincount(tree, rows * is_large)[tree] < STRAGGLER_SHARE * rows.max()
+            places = np.flatnonzero(is_large & ~(straggles & (rows <= self._task_rows(growth))))
             if len(places):
                 due[forest] = places
         return due
@@ -209,9 +214,9 @@ def _part_nodes(growth: Growth) -> int:
     return max(1, PART_CELLS // (growth.features_per_split * BINS))
 
 
-def _tree_batches(trees: np.ndarray, rows: int) -> list[np.ndarray]:
+def _tree_batches(trees: np.ndarray, rows: int, growth: Growth) -> list[np.ndarray]:
     distinct = np.unique(trees)
-    size = max(1, BATCH_ROWS // max(rows, 1))
+    size = math.ceil(BATCH_VALUES / (growth.features_per_split * max(rows, 1)))
     return np.split(distinct, range(size, len(distinct), size))
 
 
@@ -219,19 +224,18 @@ def _partial_histograms(
     block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, places: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One block's histograms for the crown's nodes at `places`, cut into parts."""
-    rows = block[block["fold"] != growth.held_out]
-    bins, grove, nodes = growth.bins(rows), Grove(crown), crown[places]
-    number = np.full(len(crown), -1)
-    number[places] = np.arange(len(places))
+    rows, grove, nodes = BinnedRows.of(growth.records(block)), Grove(crown), crown[places]
     node_cells, part_nodes = growth.features_per_split * BINS, _part_nodes(growth)
-    for trees in _tree_batches(nodes["tree"], len(rows)):
+    number = np.full(len(crown), -1)
+    for trees in _tree_batches(nodes["tree"], len(rows.keys), growth):
         first, stop = np.searchsorted(nodes["tree"], [trees[0], trees[-1] + 1])
-        starts, stops = np.zeros(len(trees), np.intp), np.full(len(trees), len(rows))
-        sample = bootstrap(rows, bins.shape[1], growth.tree_keys[trees], starts, stops)
+        number[places[first:stop]] = np.arange(stop - first)
         roots = grove.roots[trees - crown["tree"][0]]
-        reached = grove.walk(bins, sample.offset, roots.take(sample.node))
-        features = draw_features(nodes[first:stop], growth)
-        cells, counts = histogram(sample.moved_to(number.take(reached) - first), bins, features)
+        samples = (
+            sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
+            for sample in bootstrap(rows, growth.tree_keys[trees], [range(len(rows.keys))] * len(trees))
+        )
+        cells, counts = histogram(samples, rows.bins, draw_features(nodes[first:stop], growth))
         records = np.empty(len(cells), HISTOGRAM_CELL)
         part_of, records["cell"] = np.divmod(cells + first * node_cells, part_nodes * node_cells)
         records["counts"] = counts.T
@@ -262,23 +266,17 @@ def _plan_branches(crown: np.ndarray, bundle_rows: int, first_bundle: int) -> np
     return plan
 
 
-def _shipped_row(growth: Growth) -> np.dtype:
-    return np.dtype([("key", "u8"), ("label", "u1"), ("bins", "u1", (len(growth.columns),))])
-
-
 def _shipments(
     block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, plan: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One block's rows for each shipment, found by walking the tree of the shipment's first node."""
-    rows = block[block["fold"] != growth.held_out]
-    bins, grove = growth.bins(rows), Grove(crown)
-    records = np.empty(len(rows), _shipped_row(growth))
-    records["key"], records["label"], records["bins"] = rows["key"], rows["label"], bins
+    rows, grove = growth.records(block), Grove(crown)
+    bins = np.ascontiguousarray(rows["bins"])
     firsts = plan[run_bounds(plan["shipment"])[:-1]]
     shipment_at = np.full(len(crown), -1)
     shipment_at[firsts["place"]] = firsts["shipment"]
     offsets = np.arange(len(rows)) * bins.shape[1]
-    for trees in _tree_batches(crown["tree"][firsts["place"]], len(rows)):
+    for trees in _tree_batches(crown["tree"][firsts["place"]], len(rows), growth):
         roots = grove.roots[trees - crown["tree"][0]]
         bound_for = shipment_at.take(grove.walk(bins, offsets, roots[:, None])).ravel()
         sent = np.flatnonzero(bound_for >= 0)
@@ -290,7 +288,7 @@ def _shipments(
                 "forest": np.full(len(shipments), forest),
                 "bundle": firsts["bundle"][shipments],
                 "shipment": shipments,
-                "records": pack_slices(records.take(sent % max(len(rows), 1)), bounds),
+                "records": pack_slices(rows.take(sent % max(len(rows), 1)), bounds),
             }
         )
 
@@ -301,21 +299,17 @@ def _grow_bundle(
     """Finish a bundle's nodes, a cache-sized batch at a time, from the rows shipped to it."""
     group = group.sort_by("shipment")
     parcels = group["records"].to_pylist()
-    rows = unpack_slices(parcels, _shipped_row(growth))
-    bins = np.ascontiguousarray(rows["bins"])
-    ends = np.cumsum([0, *map(len, parcels)]) // rows.dtype.itemsize
+    rows = BinnedRows.of(unpack_slices(parcels, growth.record_type))
+    ends = np.cumsum([0, *map(len, parcels)]) // growth.record_type.itemsize
     plan = plan[plan["bundle"] == group["bundle"][0].as_py()]
     starts, stops = (
         ends[np.searchsorted(group["shipment"].to_numpy(), plan["shipment"], side)]
         for side in ("left", "right")
     )
-    batches = run_bounds(np.cumsum(stops - starts) // BATCH_ROWS)
+    batches = run_bounds(np.cumsum(stops - starts) * growth.features_per_split // BATCH_VALUES)
     for batch in map(slice, batches[:-1], batches[1:]):
-        nodes, first = crown[plan["place"][batch]], starts[batch.start]
-        span = slice(first, stops[batch.stop - 1])
-        keys = growth.tree_keys[nodes["tree"]]
-        sample = bootstrap(rows[span], bins.shape[1], keys, starts[batch] - first, stops[batch] - first)
-        yield grow_branches(nodes, sample, bins[span], growth)
+        spans = map(range, starts[batch], stops[batch])
+        yield grow_branches(crown[plan["place"][batch]], rows, spans, growth)
 
 
 def _pieces(forest: int, nodes: np.ndarray, growth: Growth) -> pa.RecordBatch:

@@ -181,8 +181,7 @@ class ForestModel(Model):
         return pieces.where((F.col("forest") == self.stored.forest) & is_used)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        inputs = F.array(*(i.raw() for i in self.trial.preparation.inputs))
-        pruning = self.trial.learner.pruning
+        inputs, pruning = self.trial.preparation.raw_vector(), self.trial.learner.pruning
         return with_probability(rows, inputs, self.stored, self.growth.binning, pruning)
 
     def importances(self) -> np.ndarray:

@@ -5,6 +5,7 @@ the same way whether one task holds its rows or its histogram is summed over the
 """
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -20,6 +21,8 @@ from sievefold.models.forest.trees import (
     TREE_NODE,
     WHOLE_VOTE,
     Binning,
+    step,
+    switches,
 )
 
 # `counts` are the distinct sampled rows, and the draws of class 0 and of class 1. `region` is a
@@ -42,10 +45,18 @@ GROWING_NODE = np.dtype(
 # A tally packs the three counts into one integer, so one addition per row updates them all.
 TALLY_BITS = 21
 MAX_TALLIED_ROWS = 1 << (TALLY_BITS - 1)
+MAX_DRAWS = 9
+# A sampled row's tally, at twice its draws plus its label.
+TALLIES = np.array(
+    [(1 << 2 * TALLY_BITS) + (draws << shift) for draws in range(MAX_DRAWS + 1) for shift in (TALLY_BITS, 0)]
+)
 
 # How often a row is drawn into a sample is Poisson(1), looked up by the top bits of a hash.
 DRAW_BITS = 16
-DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(9)])
+DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
+DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS) + 0.5).astype(np.uint8)
+# Samples are worked on in slices of about this many rows, whose arrays stay in the CPU's cache.
+SLICE_ROWS = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,6 +77,31 @@ class Growth:
         """The binned inputs of a block of the training set."""
         return self.binning.apply(block["values"][:, self.columns])
 
+    @property
+    def record_type(self) -> np.dtype:
+        """All that growth needs of a row, in the compact form in which rows are shuffled."""
+        return np.dtype([("key", "u8"), ("label", "u1"), ("bins", "u1", (len(self.columns),))])
+
+    def records(self, block: np.ndarray) -> np.ndarray:
+        """The rows of a block that this forest learns from, as `record_type`."""
+        rows = block[block["fold"] != self.held_out]
+        records = np.empty(len(rows), self.record_type)
+        records["key"], records["label"], records["bins"] = rows["key"], rows["label"], self.bins(rows)
+        return records
+
+
+class BinnedRows(NamedTuple):
+    """Training rows as contiguous arrays."""
+
+    keys: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, records: np.ndarray) -> Self:
+        """Take apart records of `Growth.record_type`."""
+        return cls(*(np.ascontiguousarray(records[field]) for field in records.dtype.names))
+
 
 class Sample(NamedTuple):
     """Sampled rows, once per tree: where each begins in the flattened bins, its node, its tally."""
@@ -98,31 +134,37 @@ def tree_keys(seed: int, trees: int) -> np.ndarray:
 
 def times_drawn(row_keys: np.ndarray, keys_of_trees: np.ndarray) -> np.ndarray:
     """How often each row is in each tree's bootstrap sample; the arguments broadcast."""
-    widths = np.diff(np.rint(DRAW_LIMITS * (1 << DRAW_BITS)).astype(np.intp), prepend=0)
-    draws = np.arange(len(widths), dtype=np.uint8).repeat(widths)
-    return draws.take(((row_keys * keys_of_trees) >> (64 - DRAW_BITS)).view(np.intp))
+    return DRAWS.take(((row_keys * keys_of_trees) >> (64 - DRAW_BITS)).view(np.intp))
 
 
-def plant(trees: range) -> np.ndarray:
+def plant(trees: Sequence[int]) -> np.ndarray:
     """Open roots for the given trees."""
     roots = np.zeros(len(trees), GROWING_NODE)
     roots["tree"], roots["path"], roots["feature"] = trees, 1, OPEN
     return roots
 
 
-def bootstrap(
-    rows: np.ndarray, width: int, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> Sample:
-    """Sample `rows[starts[i]:stops[i]]` into node i, for the tree with the key `keys[i]`."""
-    row_keys = np.ascontiguousarray(rows["key"])
-    unit = np.where(rows["label"] == 0, 1 << TALLY_BITS, 1)
-    sizes = stops - starts
-    row = np.arange(sizes.sum()) + np.repeat(stops - np.cumsum(sizes), sizes)
-    draws = times_drawn(row_keys.take(row), keys.repeat(sizes))
-    kept = np.flatnonzero(draws > 0)
-    row = row.take(kept)
-    node = np.arange(len(sizes)).repeat(np.diff(np.searchsorted(kept, np.cumsum(sizes)), prepend=0))
-    return Sample(row * width, node, unit.take(row) * draws.take(kept) + (1 << 2 * TALLY_BITS))
+def bootstrap(rows: BinnedRows, keys: np.ndarray, spans: Iterable[range]) -> Iterator[Sample]:
+    """Sample the i-th span of rows into node i, for the tree with the i-th key, slice by slice."""
+
+    def joined(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Sample:
+        nodes, places, draws = zip(*parts, strict=True)
+        row = np.concatenate(places)
+        tally = TALLIES.take(2 * np.concatenate(draws) + rows.labels.take(row))
+        return Sample(row * rows.bins.shape[1], np.repeat(nodes, list(map(len, places))), tally)
+
+    pending, size = [], 0
+    for node, (key, span) in enumerate(zip(keys, spans, strict=True)):
+        for start in span[::SLICE_ROWS]:
+            draws = times_drawn(rows.keys[start : min(start + SLICE_ROWS, span.stop)], key)
+            kept = np.flatnonzero(draws > 0)
+            pending.append((node, start + kept, draws.take(kept)))
+            size += len(draws)
+            if size >= SLICE_ROWS:
+                yield joined(pending)
+                pending, size = [], 0
+    if pending:
+        yield joined(pending)
 
 
 def draw_features(nodes: np.ndarray, growth: Growth) -> np.ndarray:
@@ -134,15 +176,18 @@ def draw_features(nodes: np.ndarray, growth: Growth) -> np.ndarray:
     return np.take_along_axis(order, slots, axis=1)
 
 
-def histogram(sample: Sample, bins: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def histogram(
+    samples: Iterable[Sample], bins: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells, numbered by node, then drawn input, then bin, and their three counts."""
     nodes, slots = features.shape
-    tallies = np.zeros(nodes * slots * BINS, np.int64)
-    first_cell = sample.node * (slots * BINS)
-    for slot, drawn in enumerate(np.ascontiguousarray(features.T)):
-        place = drawn.take(sample.node)
-        place += sample.offset
-        np.add.at(tallies[slot * BINS :], first_cell + bins.take(place), sample.tally)
+    tallies, by_slot = np.zeros(nodes * slots * BINS, np.int64), np.ascontiguousarray(features.T)
+    for sample in samples:
+        first_cell = sample.node * (slots * BINS)
+        for slot, drawn in enumerate(by_slot):
+            place = drawn.take(sample.node)
+            place += sample.offset
+            np.add.at(tallies[slot * BINS :], first_cell + bins.take(place), sample.tally)
     cells = np.flatnonzero(tallies != 0)
     shifts = np.array([[2 * TALLY_BITS], [TALLY_BITS], [0]])
     return cells, (tallies.take(cells) >> shifts) & ((1 << TALLY_BITS) - 1)
@@ -185,22 +230,16 @@ def split(
     return decided, successors.ravel()
 
 
-def grow_branches(nodes: np.ndarray, sample: Sample, bins: np.ndarray, growth: Growth) -> np.ndarray:
-    """Finish open nodes whose rows are all at hand, and return them with their descendants."""
-    finished = []
+def grow_branches(nodes: np.ndarray, rows: BinnedRows, spans: Iterable[range], growth: Growth) -> np.ndarray:
+    """Finish open nodes that each have all their rows in a span; return them with their descendants."""
+    samples, finished = list(bootstrap(rows, growth.tree_keys[nodes["tree"]], spans)), []
     while len(nodes):
         features = draw_features(nodes, growth)
-        decided, successors = split(nodes, features, *histogram(sample, bins, features), growth)
+        decided, successors = split(nodes, features, *histogram(samples, rows.bins, features), growth)
         is_open = successors["feature"] == OPEN
         finished += [decided[decided["feature"] != ABSENT], successors[successors["feature"] == LEAF]]
         nodes = successors[is_open]
-        if len(nodes):
-            place = np.maximum(decided["feature"], 0).astype(np.intp).take(sample.node)
-            place += sample.offset
-            turn = ((np.arange(len(decided)) << 9) + NO_CUT - decided["cut"]).take(sample.node)
-            turn += bins.take(place)
-            turn >>= 8
-            sample = sample.moved_to(np.where(is_open, np.cumsum(is_open) - 1, -1).take(turn))
+        samples = _descend(samples, rows.bins, decided, is_open) if len(nodes) else []
     return np.concatenate(finished)
 
 
@@ -216,6 +255,17 @@ def as_tree_nodes(nodes: np.ndarray, growth: Growth) -> np.ndarray:
     return stored
 
 
+def _descend(
+    samples: Iterable[Sample], bins: np.ndarray, decided: np.ndarray, is_open: np.ndarray
+) -> list[Sample]:
+    """Move rows from decided nodes to their successors, and drop those whose successor is not open."""
+    tested = np.maximum(decided["feature"], 0).astype(np.intp)
+    switch = switches(2 * np.arange(len(decided)), decided["cut"])
+    number = np.where(is_open, np.cumsum(is_open) - 1, -1)
+    moved = (s.moved_to(number.take(step(s.node, s.offset, bins, tested, switch))) for s in samples)
+    return [sample for sample in moved if len(sample.node)]
+
+
 def _best_cuts(
     cells: np.ndarray,
     running: np.ndarray,

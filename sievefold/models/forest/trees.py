@@ -68,6 +68,23 @@ def bin_edges(quantiles: Sequence[float], fill: float) -> np.ndarray:
     return np.union1d(values, np.nextafter(values[repeats > 1], -np.inf))
 
 
+def switches(left: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Pack each node's left child and cut so that adding a bin above the cut carries into the child."""
+    return (left << 8) + (NO_CUT - cut)
+
+
+def step(
+    node: np.ndarray, offsets: np.ndarray, bins: np.ndarray, tested: np.ndarray, switch: np.ndarray
+) -> np.ndarray:
+    """Move rows one level down. `offsets` say where the rows begin in the flattened `bins`."""
+    cell = tested.take(node)
+    cell += offsets
+    child = switch.take(node)
+    child += bins.take(cell)
+    child >>= 8
+    return child
+
+
 class Grove:
     """Several whole trees end to end, each sorted by `path`, ready for rows to walk through."""
 
@@ -79,19 +96,14 @@ class Grove:
         first_child = np.cumsum(is_root + 2 * self._splits) - 2
         self._left = np.where(self._splits, first_child, np.arange(len(nodes)))
         self._feature = np.maximum(nodes["feature"], 0).astype(np.intp)
-        # Adding a bin to this carries into the upper bits exactly when the bin exceeds the cut.
-        self._switch = (self._left << 8) + np.where(self._splits, NO_CUT - nodes["cut"], 0)
+        self._switch = switches(self._left, np.where(self._splits, nodes["cut"], NO_CUT))
 
     def walk(self, bins: np.ndarray, offsets: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The node where each row ends up. `offsets` say where the rows begin in flattened `bins`."""
-        place = np.broadcast_to(start, np.broadcast_shapes(start.shape, offsets.shape))
+        """The node where each row, given by its offset, ends up from its `start`; the two broadcast."""
+        node = np.broadcast_to(start, np.broadcast_shapes(start.shape, offsets.shape))
         for _ in range(self.depth):
-            cell = self._feature.take(place)
-            cell += offsets
-            place = self._switch.take(place)
-            place += bins.take(cell)
-            place >>= 8
-        return place
+            node = step(node, offsets, bins, self._feature, self._switch)
+        return node
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree, as a matrix of trees by rows."""

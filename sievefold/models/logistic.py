@@ -118,8 +118,8 @@ class LogisticModel(Model):
         """The probability of class 1 as a plain expression, which needs no Python to evaluate."""
         *coefficients, intercept = self.weights.tolist()
         inputs = self.trial.preparation.inputs
-        terms = [i.prepared() * w for i, w in zip(inputs, coefficients, strict=True) if w]
-        return 1 / (1 + F.exp(-_total([F.lit(intercept), *terms])))
+        terms = [f"{i.prepared_sql} * {w!r}D" for i, w in zip(inputs, coefficients, strict=True) if w]
+        return 1 / (1 + F.exp(-F.expr(_total([f"{intercept!r}D", *terms]))))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("probability", self.probability())
@@ -248,7 +248,7 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margin))
 
 
-def _total(terms: Sequence[Column]) -> Column:
+def _total(terms: Sequence[str]) -> str:
     """A balanced sum, whose expression stays shallow for any number of terms."""
     half = len(terms) // 2
-    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]

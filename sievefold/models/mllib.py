@@ -1,29 +1,28 @@
 """Any probabilistic classifier of `pyspark.ml` as a learner for validation, search and explanation."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sievefold.models.base import Learner, Model, Trial
 from sievefold.models.training import TrainingSet
+from sievefold.operators.metrics import TRAIN, VALID
 from sievefold.operators.preparation import Preparation
 from sievefold.options import check_choice
-from sievefold.session import concurrently, spread
+from sievefold.session import concurrently
 
 INPUTS, OUTCOME, PROBABILITIES = "_inputs", "_outcome", "_probabilities"
-WIRING = {
-    "featuresCol": INPUTS,
-    "labelCol": OUTCOME,
-    "probabilityCol": PROBABILITIES,
-    "rawPredictionCol": "_margins",
-    "predictionCol": "_prediction",
-}
+OUTPUTS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "_margins", "predictionCol": "_prediction"}
+WIRING = {"featuresCol": INPUTS, "labelCol": OUTCOME, **OUTPUTS}
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,46 @@ class SparkClassifier(Learner):
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[Model]:
-        """Each fit is distributed by MLlib, and a few are submitted at a time."""
+        """Each training side is prepared and cached once for all its trials; a few run at a time."""
+        sides = defaultdict(list)
+        for trial in trials:
+            sides[trial.preparation, trial.held_out].append(trial)
+
+        def fit_side(preparation: Preparation, held_out: int | None) -> list[Model]:
+            rows = _with_inputs(training.fitted_rows(held_out), preparation)
+            examples = rows.select(INPUTS, training.outcome.cast("double").alias(OUTCOME)).persist()
+            try:
+                return [
+                    SparkModel(trial, trial.learner.with_options(**WIRING).estimator.fit(examples))
+                    for trial in sides[preparation, held_out]
+                ]
+            finally:
+                examples.unpersist()
+
+        fitted = concurrently(training.dataset.spark, [partial(fit_side, *side) for side in sides])
+        models = {model.trial: model for side in fitted for model in side}
+        return [models[trial] for trial in trials]
 
-        def fit(trial: Trial) -> Model:
-            rows = _with_inputs(spread(training.fitted_rows(trial.held_out)), trial.preparation)
-            examples = rows.select(INPUTS, training.outcome.cast("double").alias(OUTCOME))
-            return SparkModel(trial, trial.learner.with_options(**WIRING).estimator.fit(examples))
-
-        return concurrently(training.dataset.spark, [partial(fit, trial) for trial in trials])
+    @classmethod
+    def score_many(
+        cls, training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
+    ) -> DataFrame:
+        """Models that share a training side are applied in one scan."""
+        groups = defaultdict(dict)
+        for number, model in enumerate(models):
+            groups[model.trial.preparation, model.trial.held_out][number] = model
+
+        def scores(preparation: Preparation, held_out: int | None) -> DataFrame:
+            side = F.when(training.fold.eqNullSafe(held_out), VALID).otherwise(TRAIN)
+            rows = _with_inputs(training.dataset.rows.where(side.isin(*sides)), preparation)
+            rows = rows.select(INPUTS, side.alias("side"), training.outcome.alias("outcome"))
+            entries = []
+            for number, model in groups[preparation, held_out].items():
+                rows = model.apply(rows, f"score_{number}")
+                entries.append(F.struct(F.lit(number).alias("trial"), F.col(f"score_{number}").alias("score")))
+            return rows.select(F.inline(F.array(*entries)), "side", "outcome", F.lit(1).alias("n"))
+
+        return reduce(DataFrame.unionByName, starmap(scores, groups))
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,9 +95,12 @@ class SparkModel(Model):
     fitted: ProbabilisticClassificationModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.fitted.transform(_with_inputs(rows, self.trial.preparation))
-        probability = 1 - vector_to_array(scored[PROBABILITIES])[0]
-        return scored.withColumn("probability", probability).drop(*WIRING.values())
+        return self.apply(_with_inputs(rows, self.trial.preparation), "probability").drop(INPUTS)
+
+    def apply(self, prepared: DataFrame, output: str) -> DataFrame:
+        """Add the probability of class 1, as `output`, to rows whose inputs are prepared already."""
+        probability = 1 - vector_to_array(F.col(PROBABILITIES))[0]
+        return self.fitted.transform(prepared).withColumn(output, probability).drop(*OUTPUTS.values())
 
     def importances(self) -> np.ndarray:
         for name in ("featureImportances", "coefficients"):

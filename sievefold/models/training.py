@@ -51,7 +51,7 @@ class TrainingSet:
         if not self._sizes:
             raise ValueError(f"no row has {dataset.label} 0 or 1 to learn from")
         self.folds: list[int] = sorted({row.fold for row in self._sizes})
-        self._layout = self.statistics.preparation(keep_empty=True).inputs
+        self._layout = self.statistics.preparation(keep_empty=True)
         self._quantiles: dict[int, dict[str, list[float]]] = {}
 
     @classmethod
@@ -118,13 +118,13 @@ class TrainingSet:
             F.xxhash64(column(self.dataset.id)).alias("key"),
             self.outcome.alias("label"),
             self.fold.alias("fold"),
-            F.array(*(i.raw() for i in self._layout)).cast("array<double>").alias("values"),
+            self._layout.raw_vector().alias("values"),
         )
-        return Blocks.pack(rows, self.size(), len(self._layout))
+        return Blocks.pack(rows, self.size(), len(self._layout.inputs))
 
     def projection(self, preparation: Preparation) -> Projection:
         """How to get a preparation's inputs from `blocks`."""
-        places = {(i.feature, i.level): place for place, i in enumerate(self._layout)}
+        places = {(i.feature, i.level): place for place, i in enumerate(self._layout.inputs)}
         inputs = preparation.inputs
         return Projection(
             columns=np.array([places[i.feature, i.level] for i in inputs], np.intp),

@@ -93,24 +93,25 @@ def full_matrix(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), "n", "r")
 
 
-def _moments(values: np.ndarray) -> _Moments:
+def _moments(rows: np.ndarray) -> _Moments:
     """Centred moments of one batch. All features without gaps share their rows and one pass."""
-    width = values.shape[1]
-    moments = _Moments(*np.zeros((len(_Moments._fields), width, width)))
-    missing = np.isnan(values)
-    has_gaps = missing.any(axis=0)
+    features = np.ascontiguousarray(rows.T)
+    moments = _Moments(*np.zeros((len(_Moments._fields), len(features), len(features))))
+    missing = np.isnan(features)
+    has_gaps = missing.any(axis=1)
     for partners in [np.flatnonzero(~has_gaps), *np.argwhere(has_gaps)]:
-        rows = values[~missing[:, partners].any(axis=1)]
-        present = ~np.isnan(rows)
-        n = present.sum(axis=0)
-        mean = np.where(present, rows, 0.0).sum(axis=0) / np.maximum(n, 1)
-        centred = np.where(present, rows - mean, 0.0)
-        moments.products[:, partners] = centred.T @ centred[:, partners]
-        moments.n.T[partners] = n
-        moments.mean.T[partners] = mean
-        moments.squares.T[partners] = np.einsum("ij,ij->j", centred, centred)
-        moments.low.T[partners] = np.fmin.reduce(rows, axis=0, initial=np.inf)
-        moments.high.T[partners] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
+        values = features.take(np.flatnonzero(~missing[partners].any(axis=0)), axis=1)
+        moments.low.T[partners] = np.fmin.reduce(values, axis=1, initial=np.inf)
+        moments.high.T[partners] = np.fmax.reduce(values, axis=1, initial=-np.inf)
+        gaps = np.flatnonzero(np.isnan(values))
+        n = values.shape[1] - np.bincount(gaps // max(values.shape[1], 1), minlength=len(values))
+        values.put(gaps, 0)
+        mean = values.sum(axis=1) / np.maximum(n, 1)
+        values -= mean[:, None]
+        values.put(gaps, 0)
+        moments.n.T[partners], moments.mean.T[partners] = n, mean
+        moments.squares.T[partners] = np.einsum("ij,ij->i", values, values)
+        moments.products[:, partners] = values @ values[partners].T
     return moments
 
 

@@ -21,7 +21,7 @@ from sievefold.operators.metrics import (
     rows_where,
     with_count_metrics,
 )
-from sievefold.operators.ordering import BUCKET, number_buckets, running_totals, sample_boundaries, up_to_row
+from sievefold.operators.ordering import BUCKET, NumberBuckets, running_totals, up_to_row
 from sievefold.options import check_choice
 
 METRICS = (*COUNT_METRICS, "roc_auc")
@@ -101,8 +101,8 @@ def _tally(scores: DataFrame, by: Sequence[str], threshold: Column) -> DataFrame
 
 
 def _bucketed_tally(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    tallies = _tally(scores, by, F.col("score"))
-    return number_buckets(tallies, "threshold", sample_boundaries(scores, "score"), descending=True)
+    buckets = NumberBuckets.fit(scores, "score", by)
+    return buckets.assign(_tally(scores, by, F.col("score")), "threshold", descending=True)
 
 
 def _exact_sweep(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset, Feature
-from sievefold.functions.columns import column
+from sievefold.functions.columns import column, text_array
 from sievefold.functions.text import equality_flag
 from sievefold.operators.ordering import running_totals, sorted_buckets
 from sievefold.session import collect_at_most
@@ -71,12 +71,14 @@ def level_flags(prefix: str, text: Column, levels: Sequence[str]) -> list[tuple[
     return [(f"{prefix}_{level}", equality_flag(text, level)) for level in levels]
 
 
-def token_flags(prefix: str, found: Column, tokens: Sequence[str]) -> list[tuple[str, Column]]:
-    """An indicator `<prefix>_<token>` for each token, set where the array `found` holds it."""
-    return [
-        (f"{prefix}_{token}", F.array_contains(found, token).eqNullSafe(True).cast("int"))
-        for token in tokens
-    ]
+def token_text(tokens: Column) -> Column:
+    """An array of words as one text with blanks around each, which is cheaper to move and search."""
+    return F.concat_ws(" ", F.lit(""), tokens, F.lit(""))
+
+
+def token_flags(prefix: str, text: Column, tokens: Sequence[str]) -> list[tuple[str, Column]]:
+    """An indicator `<prefix>_<token>` for each token, set where the `token_text` holds it."""
+    return [(f"{prefix}_{token}", text.contains(f" {token} ").cast("int")) for token in tokens]
 
 
 def text_levels(dataset: Dataset) -> dict[str, list[str]]:
@@ -103,7 +105,6 @@ def dummy_encode(dataset: Dataset, levels: Mapping[str, Sequence[str]] | None =
     return with_indicators(dataset.numeric(), flags)
 
 
-def names_set(names: Sequence[str], flags: Column) -> Column:
-    """The names whose element in the array `flags` is 1, in order."""
-    every_name = F.lit(list(names)).cast("array<string>")
-    return F.filter(every_name, lambda _, position: F.get(flags, position) == 1)
+def names_set(names: Sequence[str], vector: str, first: int = 0) -> Column:
+    """The names, in order, whose flag is 1. The flags start at `first` in the array column `vector`."""
+    return F.filter(text_array(names), lambda _, position: F.get(vector, first + position) == 1)

@@ -8,8 +8,9 @@ totals, which are few, supply what lies before each of them.
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -42,26 +43,33 @@ def hash_buckets(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(BUCKET, F.shiftright(key, 64 - bits))
 
 
-def sample_boundaries(rows: DataFrame, number: str, most: int = MAX_BUCKETS) -> list[float]:
-    """Random values of a finite number, which cut it into buckets of about equal size.
+@dataclass(frozen=True)
+class NumberBuckets:
+    """Buckets of about equal size along a finite number, cut at the values of a small sample.
 
-    They only balance the work and never affect a result.
+    A group that the sample misses is no larger than a bucket, and stays in one piece. The sample
+    only balances the work and never affects a result.
     """
-    numbers = rows.select(number)
-    wanted = min(most, _bucket_count(rows.sparkSession))
-    sample = numbers.sample(wanted / max(numbers.count(), wanted), seed=0)
-    return sorted({value for (value,) in sample.collect()})
 
-
-def number_buckets(
-    rows: DataFrame, number: str, boundaries: Sequence[float], descending: bool = False
-) -> DataFrame:
-    """Add buckets along a number that is never null."""
-    splits = [-math.inf, *(boundaries or [0.0]), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol=number, outputCol=BUCKET).transform(rows)
-    # A bucket that cannot be null adds no filters to joins, so both sides can reuse one shuffle.
-    bucket = F.zeroifnull(F.col(BUCKET).cast("int"))
-    return bucketed.withColumn(BUCKET, -bucket if descending else bucket)
+    splits: list[float]
+    is_large_group: Column
+
+    @classmethod
+    def fit(cls, rows: DataFrame, number: str, by: Sequence[str] = (), most: int = MAX_BUCKETS) -> Self:
+        """Choose about `most` boundaries, or fewer if the session has few shuffle partitions."""
+        group = F.xxhash64(F.lit(0), *by)
+        wanted = min(most, _bucket_count(rows.sparkSession))
+        sample = rows.select(group, number).sample(wanted / max(rows.count(), wanted), seed=0).collect()
+        boundaries = sorted({value for _, value in sample}) or [0.0]
+        large_groups = sorted({digest for digest, _ in sample})
+        return cls([-math.inf, *boundaries, math.inf], group.isin(large_groups))
+
+    def assign(self, rows: DataFrame, number: str, descending: bool = False) -> DataFrame:
+        """Add the buckets to rows whose `number` is never null."""
+        bucketed = Bucketizer(splits=self.splits, inputCol=number, outputCol=BUCKET).transform(rows)
+        # A bucket that cannot be null adds no filter to a join, so both sides can reuse one shuffle.
+        bucket = F.zeroifnull(F.when(self.is_large_group, F.col(BUCKET).cast("int")))
+        return bucketed.withColumn(BUCKET, -bucket if descending else bucket)
 
 
 def sorted_buckets(rows: DataFrame, *order: str) -> DataFrame:

@@ -14,17 +14,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset, Feature
-from sievefold.functions.columns import column
+from sievefold.functions.columns import quoted, sql_array, text_literal
 from sievefold.operators.encoding import MAX_LEVELS, TOO_MANY_LEVELS
 from sievefold.session import collect_at_most, concurrently, small_table
 
 
-def raw_value(feature: Feature, level: str | None) -> Column:
-    """A numeric feature, or whether a text feature has the level, as a double; null for a gap."""
-    value = column(feature.column)
-    return (value if level is None else value == level).cast("double")
-
-
 @dataclass(frozen=True)
 class Input:
     """One model input: a standardised numeric feature, or the indicator of a text `level`."""
@@ -51,14 +45,17 @@ class Input:
         """The raw value that stands in for a gap: the mean, or whether the level is the mode."""
         return self.centre if self.level is None else float(self.level == self.mode)
 
-    def raw(self) -> Column:
-        """The input before filling and scaling."""
-        return raw_value(self.feature, self.level)
+    @property
+    def raw_sql(self) -> str:
+        """The number, or whether the text has the level, as a double; null for a gap."""
+        test = "" if self.level is None else f" = {text_literal(self.level)}"
+        return f"CAST({quoted(self.feature.column)}{test} AS double)"
 
-    def prepared(self) -> Column:
+    @property
+    def prepared_sql(self) -> str:
         """The input as a model sees it; never null."""
-        filled = F.coalesce(self.raw(), F.lit(self.fill))
-        return (filled - self.centre) / self.scale if self.level is None else filled
+        filled = f"coalesce({self.raw_sql}, {self.fill!r}D)"
+        return f"(({filled} - {self.centre!r}D) / {self.scale!r}D)" if self.level is None else filled
 
 
 @dataclass(frozen=True)
@@ -90,7 +87,11 @@ class Preparation:
 
     def vector(self) -> Column:
         """A row's prepared inputs as one array of doubles."""
-        return F.array(*(i.prepared() for i in self.inputs)).cast("array<double>")
+        return sql_array([i.prepared_sql for i in self.inputs], "double")
+
+    def raw_vector(self) -> Column:
+        """A row's inputs before filling and scaling."""
+        return sql_array([i.raw_sql for i in self.inputs], "double")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per input, with its name, source feature and learned values."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
-from sievefold.operators.ordering import number_buckets, sample_boundaries, values_at_ranks
+from sievefold.operators.ordering import NumberBuckets, values_at_ranks
 
 # A sketch misplaces a quantile by at most one in this many values.
 SKETCH_ACCURACY = 5_000
@@ -35,8 +35,8 @@ def exact_quantiles(dataset: Dataset, fractions: Sequence[float]) -> dict[str, l
             weight = (n - 1) * fraction % 1
             yield below if below == above else below * (1 - weight) + above * weight
 
-    boundaries = sample_boundaries(cells, "value", most=MAX_BUCKET_COUNTS // len(numeric.features))
-    selected = values_at_ranks(number_buckets(cells, "value", boundaries), "position", "value", neighbours)
+    buckets = NumberBuckets.fit(cells, "value", most=MAX_BUCKET_COUNTS // len(numeric.features))
+    selected = values_at_ranks(buckets.assign(cells, "value"), "position", "value", neighbours)
     return {numeric.names[position]: list(interpolated(*found)) for position, found in selected.items()}
 
 

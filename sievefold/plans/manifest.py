@@ -25,6 +25,7 @@ from sievefold.operators.encoding import (
     small_vocabulary,
     terms,
     token_flags,
+    token_text,
     with_indicators,
 )
 from sievefold.operators.lookup import group_frequency, key_counts, stored_frequency
@@ -146,19 +147,7 @@ class ManifestRecipe:
     def _row_features(self, manifest: DataFrame) -> DataFrame:
         sources = [field.column for field in RECORD_FIELDS] if self.wide else ACTIVE_SOURCES
         require_columns(manifest, [self.row_id, *sources], "the manifest")
-        direct = {
-            "male": equality_flag(F.col("sex"), "male"),
-            "name_length": F.length("full_name"),
-            "ticket_pieces": whitespace_pieces(F.col("ticket")),
-            "cabin_count": F.size(whitespace_pieces(known_cabin())),
-            "deck_u": equality_flag(first_character(known_cabin()), UNKNOWN_CABIN[0]),
-        }
-        return (
-            with_surname(spread(manifest))
-            .withColumns(direct)
-            .withColumn("ticket_number", code_number(F.col("ticket_pieces")))
-            .withColumn("ticket_number_length", positive_log10(F.col("ticket_number")))
-        )
+        return with_row_features(spread(manifest))
 
     def _dataset(self, rows: DataFrame) -> Dataset:
         features = WIDE_FEATURES if self.wide else ACTIVE_FEATURES
@@ -174,16 +163,32 @@ def indicator_vocabularies(*manifests: DataFrame) -> tuple[list[str], list[str]]
     return vocabulary.get("ticket_token", []), vocabulary.get("deck", [])
 
 
-def with_ticket_and_deck_indicators(
-    dataset: Dataset, tokens: Sequence[str], decks: Sequence[str]
-) -> Dataset:
-    """Append the features `ticket_token_<token>` and `deck_<deck>`. Unseen values set none."""
-    found = {"ticket_tokens": letter_tokens(F.col("ticket")), "deck": first_character(known_cabin())}
+def with_row_features(manifest: DataFrame) -> DataFrame:
+    """Add everything that can be derived from one passenger's record alone."""
+    parts = {
+        "male": equality_flag(F.col("sex"), "male"),
+        "name_length": F.length("full_name"),
+        "ticket_pieces": whitespace_pieces(F.col("ticket")),
+        "ticket_tokens": token_text(letter_tokens(F.col("ticket"))),
+        "cabin_count": F.size(whitespace_pieces(known_cabin())),
+        "deck": first_character(known_cabin()),
+    }
+    return (
+        with_surname(manifest)
+        .withColumns(parts)
+        .withColumn("deck_u", equality_flag(F.col("deck"), UNKNOWN_CABIN[0]))
+        .withColumn("ticket_number", code_number(F.col("ticket_pieces")))
+        .withColumn("ticket_number_length", positive_log10(F.col("ticket_number")))
+    )
+
+
+def with_ticket_and_deck_indicators(dataset: Dataset, tokens: Sequence[str], decks: Sequence[str]) -> Dataset:
+    """Append `ticket_token_<token>` and `deck_<deck>` to the row features. Unseen values set none."""
     flags = [
         *token_flags("ticket_token", F.col("ticket_tokens"), tokens),
         *level_flags("deck", F.col("deck"), decks),
     ]
-    return with_indicators(dataset.with_rows(dataset.rows.withColumns(found)), flags)
+    return with_indicators(dataset, flags)
 
 
 def _stacked(manifests: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:

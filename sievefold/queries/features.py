@@ -19,6 +19,7 @@ from sievefold.plans.manifest import (
     known_cabin,
     manifest_terms,
     surname_counts,
+    with_row_features,
     with_surname,
     with_ticket_and_deck_indicators,
 )
@@ -54,7 +55,7 @@ def wide_features(spark: SparkSession, folder: str) -> DataFrame:
     dataset = wide_passengers(spark, folder)
     indicators = dataset.without(WIDE_FEATURES)
     rows = dataset.rows.select(ID, LABEL, *WIDE_FEATURES, indicators.vector("int").alias("indicators"))
-    return rows.withColumn("indicators_set", names_set(indicators.names, F.col("indicators")))
+    return rows.withColumn("indicators_set", names_set(indicators.names, "indicators"))
 
 
 def scoring_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def scoring_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """
     training, scoring = manifests(spark, folder)
     tokens, decks = indicator_vocabularies(training)
-    dataset = with_ticket_and_deck_indicators(Dataset(scoring, ID, LABEL, ()), tokens, decks)
+    dataset = with_ticket_and_deck_indicators(Dataset(with_row_features(scoring), ID, LABEL, ()), tokens, decks)
     groups = {
         "token_flags": dataset.with_features(dataset.features[: len(tokens)]),
         "deck_flags": dataset.with_features(dataset.features[len(tokens) :]),

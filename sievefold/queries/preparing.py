@@ -19,12 +19,9 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each booking's numbers and text indicators as one array, whose metadata lists the `names`."""
     dataset = bookings(spark, folder)
     encoded = encoding.dummy_encode(dataset)
-    indicators = encoded.with_features(encoded.features[len(dataset.numeric().features) :])
-    return encoded.rows.select(
-        encoded.id,
-        encoded.vector().alias("encoded", metadata={"names": encoded.names}),
-        encoding.names_set(indicators.names, indicators.vector("int")).alias("levels_set"),
-    )
+    numbers = len(dataset.numeric().features)
+    rows = encoded.rows.select(encoded.id, encoded.vector().alias("encoded", metadata={"names": encoded.names}))
+    return rows.withColumn("levels_set", encoding.names_set(encoded.names[numbers:], "encoded", first=numbers))
 
 
 def impute_mean_mode(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries that train, cross-validate, compare and tune models."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +10,6 @@ from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
 from sievefold.models.training import TrainingSet
 from sievefold.operators.curves import METRICS
-from sievefold.options import DEFAULT_SEED
 from sievefold.plans import digits, modelling
 from sievefold.plans.report import Report
 from sievefold.queries.tables import bookings, delivered, output_folder, passengers
@@ -122,17 +121,18 @@ def random_search_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_custom_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Tune a plugged-in MLlib decision tree on the bookings, then cross-validate the winner.
+    """Tune a plugged-in MLlib elastic net on the bookings, then cross-validate the winner.
 
     One row per metric, with the winning `params`. Next to the five standard metrics stand two
-    custom ones: the Brier score of each validation fold, and the size of each fold's tree.
+    custom ones: the Brier score of each validation fold, and how many inputs its model uses.
     """
     dataset = bookings(spark, folder)
-    tree = SparkClassifier(DecisionTreeClassifier(minInstancesPerNode=20, seed=DEFAULT_SEED))
-    tuning = modelling.search(dataset, tree, {"maxDepth": [3, 6], "impurity": ["gini", "entropy"]})
+    elastic_net = SparkClassifier(classification.LogisticRegression())
+    space = {"regParam": [0.001, 0.03], "elasticNetParam": [0.2, 0.8]}
+    tuning = modelling.search(dataset, elastic_net, space, metric="roc_auc")
     extras = {
         "brier": F.avg((F.col("score") - F.col("outcome")) ** 2),
-        "tree_nodes": lambda model: model.fitted.numNodes,
+        "inputs_used": lambda model: model.fitted.coefficients.numNonzeros(),
     }
     report = modelling.cross_validate(
         dataset, tuning.model.trial.learner, metrics=METRICS, extra_metrics=extras

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 6
 # Spark's smallest split of a file, and the smallest share of one that is worth a task of its own.
 SPLIT_BYTES = 4 << 20
 SPREAD_BYTES = 128 << 10

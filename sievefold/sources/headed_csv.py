@@ -47,15 +47,12 @@ def parse_headed_lines(lines: DataFrame, fields: Sequence[CsvField]) -> ParsedLi
     field that is not a number of its type.
     """
     require_columns(lines, LINE_COLUMNS, "the table of lines")
-    with_layout = lookup(spread(body_lines(lines)), _layouts(lines, fields), "file_name", "line_id")
-    split = with_layout.withColumn("content", line_content()).withColumn(
-        "cells", _split(F.col("content"))
-    )
-    texts = split.withColumns(
-        {f"text_{i}": _cell_text(F.get("cells", F.col("places")[i])) for i in range(len(fields))}
-    )
-    typed = texts.withColumns(
-        {field.column: _typed(F.col(f"text_{i}"), field.type) for i, field in enumerate(fields)}
+    typed = (
+        lookup(spread(body_lines(lines)), _layouts(lines, fields), "file_name", "line_id")
+        .withColumn("content", line_content())
+        .withColumn("cells", _split(F.col("content")))
+        .withColumn("texts", F.transform("places", lambda place: _cell_text(F.get("cells", place))))
+        .withColumns({field.column: _typed(F.col("texts")[i], field.type) for i, field in enumerate(fields)})
     )
     columns = ["line_id", "file_name", *(field.column for field in fields)]
     return ParsedLines.divide(typed.withColumn("reason", _rejection(fields)), columns)
@@ -120,7 +117,7 @@ def _rejection(fields: Sequence[CsvField]) -> Column:
         .when(F.size("cells") > F.col("width"), "more fields than the header")
     )
     for i, field in enumerate(fields):
-        text = F.col(f"text_{i}")
+        text = F.col("texts")[i]
         if field.required:
             reason = reason.when(text.isNull(), f"{field.header} is missing")
         if field.type != "string":

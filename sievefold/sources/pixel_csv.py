@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import require_columns
-from sievefold.functions.vectors import scale_vector
+from sievefold.functions.vectors import has_null, scale_vector
 from sievefold.session import spread
-from sievefold.sources.lines import LINE_COLUMNS, ParsedLines, body_lines, line_content
+from sievefold.sources.lines import LINE_COLUMNS, ParsedLines, body_lines
 
 # A picture shows one of ten digits in 28 by 28 pixels, each from 0 (paper) to 255 (ink).
 DIGITS = 10
 PIXELS = 784
 FULL_INK = 255
 
-# The patterns accept a number only within its range, with spaces and leading zeros allowed.
-DIGIT_FIELD = " *+0*[0-9] *+"
-PIXEL_FIELD = " *+(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?+ *+"
-PICTURE_LINE = rf"\A{DIGIT_FIELD}(?:,{PIXEL_FIELD}){{{PIXELS}}}+\r?\z"
+# With these characters only, Spark's cast accepts just digits that have spaces around them.
+PLAIN_INTEGERS = r"\A[0-9, ]*+\r?\z"
 
 
 def parse_pixel_lines(lines: DataFrame) -> ParsedLines:
@@ -25,19 +23,16 @@ def parse_pixel_lines(lines: DataFrame) -> ParsedLines:
     Each file's first line is a header and is skipped unread.
     """
     require_columns(lines, LINE_COLUMNS, "the table of lines")
-    text = F.col("line_text")
+    numbers = F.col("numbers")
+    are_integers = F.col("line_text").rlike(PLAIN_INTEGERS) & ~has_null(numbers)
     reason = (
-        F.when(text.rlike(PICTURE_LINE), None)
-        .when(F.size(F.split(text, ",")) != PIXELS + 1, f"not {PIXELS + 1} fields")
-        .when(~text.rlike(rf"\A{DIGIT_FIELD},"), "the label is not a digit")
-        .otherwise(f"a pixel is not an integer from 0 to {FULL_INK}")
+        F.when(F.size(numbers) != PIXELS + 1, f"not {PIXELS + 1} fields")
+        .when(~are_integers, "a field is not an unsigned integer")
+        .when(numbers[0] >= DIGITS, "the label is not a digit")
+        .when(F.array_max(numbers) > FULL_INK, f"a pixel exceeds {FULL_INK}")
     )
-    numbers = F.when(F.col("reason").isNull(), F.split(line_content(), ",").cast("array<int>"))
-    pixels = scale_vector(F.slice("numbers", 2, PIXELS), FULL_INK)
-    judged = (
-        spread(body_lines(lines))
-        .withColumn("reason", reason)
-        .withColumn("numbers", numbers)
-        .withColumns({"digit": F.get("numbers", 0), "pixels": pixels})
-    )
-    return ParsedLines.divide(judged, ["line_id", "digit", "pixels"])
+    split = spread(body_lines(lines)).withColumn("numbers", F.split("line_text", ",").try_cast("array<int>"))
+    parsed = ParsedLines.divide(split.withColumn("reason", reason), ["line_id", "numbers"])
+    pixels = scale_vector(F.slice(numbers, 2, PIXELS), FULL_INK)
+    pictures = parsed.records.select("line_id", numbers[0].alias("digit"), pixels.alias("pixels"))
+    return ParsedLines(pictures, parsed.rejected)

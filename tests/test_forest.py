@@ -31,10 +31,10 @@ def trees_of(spark, stored) -> list[np.ndarray]:
 
 def binned_rows(training, model):
     """Keys, labels, folds and bins of all rows, read without the packed cache."""
-    inputs = [i.raw() for i in model.trial.preparation.inputs]
-    rows = training.dataset.rows.select(F.xxhash64("id"), "label", training.fold, *inputs).collect()
+    inputs = model.trial.preparation.raw_vector()
+    rows = training.dataset.rows.select(F.xxhash64("id"), "label", training.fold, inputs).collect()
     keys, labels, folds = np.array([row[:3] for row in rows]).T
-    return keys.astype(np.uint64), labels, folds, model.growth.binning.apply(np.array([r[3:] for r in rows], float))
+    return keys.astype(np.uint64), labels, folds, model.growth.binning.apply(np.array([r[3] for r in rows], float))
 
 
 def leaf_shares(tree: np.ndarray, bins: np.ndarray) -> list[float]:
@@ -154,7 +154,7 @@ def test_votes_match_walking_each_tree_in_one_shard_or_many(spark, training, sha
         for side in sides:
             assert sorted(scores.score[scores.side == side]) == pytest.approx(sorted(expected[side]))
         assert scores.outcome[scores.side == "valid"].sum() == labels[folds == 3].sum()
-    inputs = F.array(*(i.raw() for i in model.trial.preparation.inputs))
+    inputs = model.trial.preparation.raw_vector()
     rows = with_probability(
         training.dataset.rows, inputs, model.stored, model.growth.binning, forest.pruning, shard_nodes
     )

@@ -57,12 +57,17 @@ def test_very_long_fields_are_parsed_whole_and_headless_files_rejected(spark):
 
 def test_pixel_lines_are_scaled_or_rejected_with_a_reason(spark, tmp_path):
     blank = ",0" * 783
-    (tmp_path / "a.csv").write_text(f"header\n7, 255{blank}\n7{blank}\n10,0{blank}\n7,256{blank}\n")
+    (tmp_path / "a.csv").write_text(f"header\n7, 255{blank}\n7{blank}\n10,0{blank}\n7,256{blank}\n7,{blank}\n")
     parsed = parse_pixel_lines(read_lines(spark, str(tmp_path)))
     assert_rows(parsed.records, [(2, 7, [1.0] + [0.0] * 783)])
     assert_rows(
         parsed.rejected.select("line_no", "reason"),
-        [(3, "not 785 fields"), (4, "the label is not a digit"), (5, "a pixel is not an integer from 0 to 255")],
+        [
+            (3, "not 785 fields"),
+            (4, "the label is not a digit"),
+            (5, "a pixel exceeds 255"),
+            (6, "a field is not an unsigned integer"),
+        ],
     )
 
 

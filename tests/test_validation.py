@@ -111,7 +111,7 @@ def test_a_search_writes_its_results_and_refits_the_winner(planted, tmp_path):
 
 def test_a_plugged_in_classifier_is_tuned_and_validated(spark, small_tables):
     found = training.cross_validate_custom_model(spark, small_tables).toPandas().set_index("metric")
-    assert set(found.index) == {*METRICS, "brier", "tree_nodes"}
+    assert set(found.index) == {*METRICS, "brier", "inputs_used"}
     assert (found.valid_scores.map(len) == 5).all()
     assert found.valid_mean["accuracy"] > 0.8
     assert 0 < found.valid_mean["brier"] < 0.25
