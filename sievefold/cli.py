@@ -20,11 +20,10 @@ from sievefold.operators.curves import METRICS
 from sievefold.operators.encoding import dummy_encode
 from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_THRESHOLD
 from sievefold.plans import digits, explanation, exploration, modelling, submission
-from sievefold.plans.manifest import DEFAULT_EXCLUSIONS, ID, MANIFEST_FIELDS, ManifestRecipe
+from sievefold.plans.manifest import DEFAULT_EXCLUSIONS, ID, ManifestRecipe, read_manifest_csv
 from sievefold.plans.report import Report
 from sievefold.session import build_session
-from sievefold.sources.headed_csv import parse_headed_lines, read_inferred_csv
-from sievefold.sources.lines import read_lines
+from sievefold.sources.headed_csv import read_inferred_csv
 
 SHOWN_ROWS = 20
 
@@ -75,8 +74,7 @@ class Inputs:
             return self.spark.read.parquet(path)
         if not self.is_manifest:
             return read_inferred_csv(self.spark, path)
-        parsed = parse_headed_lines(read_lines(self.spark, path), MANIFEST_FIELDS)
-        return parsed.quarantine(f"{self.args.output}/quarantine/{name}")
+        return read_manifest_csv(self.spark, path, f"{self.args.output}/quarantine/{name}")
 
 
 def inspect(inputs: Inputs) -> Report:

@@ -14,7 +14,7 @@ from sievefold.models.base import Learner, Model
 from sievefold.models.training import TrainingSet
 from sievefold.operators.curves import evaluate
 from sievefold.operators.metrics import COUNT_METRICS, metric_values, validation_side
-from sievefold.session import materialize, small_table
+from sievefold.session import small_table
 
 # An aggregate over a fold's validation rows (`outcome`, `score`), or a function of its model.
 ExtraMetric = Column | Callable[[Model], float]
@@ -24,7 +24,7 @@ def score_models(
     training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
 ) -> DataFrame:
     """`trial, side, outcome, score, n` for models of one kind, computed once for any later use."""
-    return materialize(models[0].trial.learner.score_many(training, models, sides, exact))
+    return models[0].trial.learner.score_many(training, models, sides, exact)
 
 
 def measure_models(

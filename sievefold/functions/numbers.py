@@ -26,6 +26,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def comparable_mean(score: Column) -> Column:
+    """Aggregate: a mean of scores cut to a precision at which the order of additions cannot split a tie."""
+    return F.avg(score).cast("decimal(20, 13)").cast("double")
+
+
 def population_std(number: Column) -> Column:
     """Aggregate: the population standard deviation, exactly 0 when all values are equal."""
     return F.when(F.min(number) == F.max(number), 0.0).otherwise(F.stddev_pop(number))

@@ -115,7 +115,7 @@ class Learner(ABC):
         """Score the training set with every model: `trial, side, outcome, score, n`.
 
         `trial` is the model's position. Unless `exact` scores are asked for, a learner may report
-        just how many rows it predicts as 0 and as 1.
+        just how many rows it predicts as 0 and as 1. The result is materialized.
         """
 
 

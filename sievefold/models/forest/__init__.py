@@ -5,9 +5,10 @@ split; and it must refit for every candidate of a search. This forest follows th
 design (Panda et al., "PLANET", 2009) without those gaps:
 
 - `splitting` holds the arithmetic that tasks run on their share of the rows.
-- `growing` splits large nodes from histograms summed over all partitions, and then shuffles the
-  rows of each small node to a task that finishes its branch.
-- `trees` and `voting` store the trees as a table and score rows with them.
+- `crowns` splits large nodes from histograms that are summed over all partitions.
+- `branches` shuffles the rows of each small node to a task that finishes it.
+- `growing` chooses between the two, by size.
+- `trees`, `storage` and `voting` lay the trees out, keep them as a table, and score rows with them.
 - `learner` holds the options, and lets the candidates of a search share trees.
 """
 

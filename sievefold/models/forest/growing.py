@@ -1,58 +1,30 @@
-"""The Spark jobs that grow forests, many of them at once.
+"""Growing forests, many at once, and choosing for each node the cheaper way to split it.
 
-The top of each tree, its crown, is grown level by level: every partition counts its rows into
-histograms, Spark sums them per node, and the best cuts are chosen. Rows do not move for this, and
-on a large table it is all there is to a tree of moderate depth.
-
-Deeper down, histograms become larger than the rows they describe. Such nodes are left open. Their
-rows are then shuffled once, to tasks that finish whole branches. Nodes of different trees that
-cover the same rows share one copy of them.
+Roots and large nodes are split from histograms, level by level; on a large table that is all there
+is to a tree of moderate depth. Further down, histograms become larger than the rows that they
+describe. Such nodes are left open until the end, when tasks finish them as whole branches.
 """
 
-import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.arrays import pack_slices, run_bounds, unpack_slices
-from sievefold.models.blocks import Blocks
-from sievefold.models.forest.splitting import (
-    GROWING_NODE,
-    MAX_TALLIED_ROWS,
-    BinnedRows,
-    Growth,
-    as_tree_nodes,
-    bootstrap,
-    draw_features,
-    grow_branches,
-    histogram,
-    plant,
-    split,
-)
-from sievefold.models.forest.storage import PIECE_SCHEMA, StoredTrees, append_pieces, read_pieces
-from sievefold.models.forest.trees import ABSENT, BINS, OPEN, Grove
+from sievefold.models.forest.branches import store_finished_trees
+from sievefold.models.forest.crowns import Crowns, split_level
+from sievefold.models.forest.splitting import MAX_TALLIED_ROWS, Growth, plant
+from sievefold.models.forest.storage import StoredTrees, read_pieces
+from sievefold.models.forest.trees import OPEN
 from sievefold.models.training import TrainingSet
 from sievefold.session import new_folder
 
-HISTOGRAM_CELL = np.dtype([("cell", "i8"), ("counts", "i8", (3,))])
-# Histograms are summed and decided in parts of about this many cells.
-PART_CELLS = 1 << 16
-# A task works on about this many rows at a time, counted once per tree and drawn input.
-BATCH_VALUES = 3 << 18
-# Nodes that together hold less than this share of a tree's rows are not worth a pass over all.
-STRAGGLER_SHARE = 1 / 8
 # Per partition, a node's histogram takes about as much room in a shuffle as this many rows.
 HISTOGRAM_ROWS = 16
-BRANCHES_PER_BUNDLE = 4
-BUNDLES_PER_CORE = 2
-
-Crowns = dict[int, np.ndarray]
+# Nodes that together hold less than this share of a tree's rows are not worth a pass over all rows.
+STRAGGLER_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -70,15 +42,16 @@ class Limits:
 def grow_forests(
     training: TrainingSet, growths: Sequence[Growth], limits: Limits = Limits()
 ) -> list[StoredTrees]:
-    """Grow one forest per growth into a table in the shared folder."""
-    spark = training.dataset.spark
+    """Grow one forest per growth into a new table in the shared folder."""
+    spark, blocks = training.dataset.spark, training.blocks
     path = new_folder(spark, "trees")
-    forests = {uuid.uuid4().int >> 65: growth for growth in growths}
-    grower = _Grower(training.blocks, training.size(), forests, limits)
-    for crowns in grower.waves():
-        while due := grower.due_for_histograms(crowns):
-            crowns |= grower.split_level(crowns, due)
-        append_pieces(grower.finish(crowns), path)
+    forests = {uuid.uuid4().int % (1 << 63): growth for growth in growths}
+    sizing = _Sizing(training.size(), blocks.partitions, limits)
+    for crowns in sizing.waves(forests):
+        while due := sizing.large_nodes(forests, crowns):
+            crowns = split_level(blocks, forests, crowns, due)
+        store_finished_trees(blocks, forests, crowns, path)
+
     sizes = read_pieces(spark, [path]).groupBy("forest", "tree").agg(F.sum("size").alias("size"))
     found = sizes.toArrow().sort_by("tree")
     forest_of, size_of = found["forest"].to_numpy(), found["size"].to_numpy()
@@ -86,32 +59,34 @@ def grow_forests(
 
 
 @dataclass(frozen=True)
-class _Grower:
-    blocks: Blocks
+class _Sizing:
+    """What counts as large on a training set of this many rows and partitions."""
+
     rows: int
-    forests: dict[int, Growth]
+    partitions: int
     limits: Limits
 
-    def waves(self) -> Iterator[Crowns]:
+    def waves(self, growths: Mapping[int, Growth]) -> Iterator[Crowns]:
         """The roots of all trees, in groups whose crowns are certain to stay within the limit."""
-        wave, room = {}, self.limits.crown_nodes
-        for forest, growth in self.forests.items():
+        limit = self.limits.crown_nodes
+        wave, room = {}, limit
+        for forest, growth in growths.items():
             size = self._largest_crown(growth)
-            if size > self.limits.crown_nodes:
+            if size > limit:
                 raise ValueError("trees this deep on this many rows are too large; lower max_depth")
-            for trees in batched(range(len(growth.tree_keys)), self.limits.crown_nodes // size):
+            for trees in batched(range(len(growth.tree_keys)), limit // size):
                 if len(trees) * size > room:
                     yield wave
-                    wave, room = {}, self.limits.crown_nodes
+                    wave, room = {}, limit
                 wave[forest] = plant(trees)
                 room -= len(trees) * size
         yield wave
 
-    def due_for_histograms(self, crowns: Crowns) -> dict[int, np.ndarray]:
-        """Per forest that has any, the places of the open nodes that no single task may finish."""
+    def large_nodes(self, growths: Mapping[int, Growth], crowns: Crowns) -> dict[int, np.ndarray]:
+        """Per forest that has any, the places of the open nodes that need another histogram."""
         due = {}
         for forest, crown in crowns.items():
-            growth, tree, rows = self.forests[forest], crown["tree"], crown["counts"][:, 0]
+            growth, tree, rows = growths[forest], crown["tree"], crown["counts"][:, 0]
             small = self._branch_rows(growth, crown["depth"], growth.max_depth[tree])
             is_large = (crown["feature"] == OPEN) & (rows > small)
             straggles = np.bincount(tree, rows * is_large)[tree] < STRAGGLER_SHARE * rows.max()
@@ -120,76 +95,8 @@ class _Grower:
                 due[forest] = places
         return due
 
-    def split_level(self, crowns: Crowns, due: dict[int, np.ndarray]) -> Crowns:
-        """Split the nodes that are due with one pass over the rows, and return the changed crowns."""
-        forests = self.forests
-        context = self.blocks.packed.sparkSession.sparkContext
-        shared = context.broadcast({forest: (crowns[forest], due[forest]) for forest in due})
-
-        def count(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                for forest, (crown, places) in shared.value.items():
-                    yield from _partial_histograms(block, forest, forests[forest], crown, places)
-
-        def decide(group: pa.Table) -> pa.Table:
-            forest, part = group["forest"][0].as_py(), group["part"][0].as_py()
-            growth, (crown, places) = forests[forest], shared.value[forest]
-            size = _part_nodes(growth)
-            nodes = crown[places[part * size : (part + 1) * size]]
-            total = np.frombuffer(_add_histograms(group["partial"].to_pylist()), HISTOGRAM_CELL)
-            features = draw_features(nodes, growth)
-            outcome = np.concatenate(split(nodes, features, total["cell"], total["counts"].T, growth))
-            present = outcome[outcome["feature"] != ABSENT]
-            return pa.table({"forest": [forest], "nodes": [present.tobytes()]})
-
-        keys = ["forest", "part"]
-        partials = self.blocks.map(count, "forest bigint, part bigint, partial binary", MAX_TALLIED_ROWS)
-        merged = self.blocks.merge_partials(
-            partials, keys, _add_histograms, PART_CELLS * HISTOGRAM_CELL.itemsize
-        )
-        decided = merged.groupBy(*keys).applyInArrow(decide, "forest bigint, nodes binary").collect()
-        shared.destroy()
-        grown = {}
-        for forest, places in due.items():
-            new = unpack_slices((row.nodes for row in decided if row.forest == forest), GROWING_NODE)
-            crown = np.concatenate([np.delete(crowns[forest], places), new])
-            grown[forest] = crown[np.lexsort([crown["path"], crown["tree"]])]
-        return grown
-
-    def finish(self, crowns: Crowns) -> DataFrame:
-        """The pieces of the whole trees: their crowns, and branches grown from the open nodes."""
-        forests, spark = self.forests, self.blocks.packed.sparkSession
-        tops = [_pieces(f, crown[crown["feature"] != OPEN], forests[f]) for f, crown in crowns.items()]
-        pieces = spark.createDataFrame(pa.Table.from_batches(tops), PIECE_SCHEMA).coalesce(1)
-        cores = spark.sparkContext.defaultParallelism
-        work = sum(crown["counts"][crown["feature"] == OPEN, 0].sum() for crown in crowns.values())
-        plans, bundles = {}, 0
-        for forest, crown in crowns.items():
-            if (crown["feature"] == OPEN).any():
-                most = BRANCHES_PER_BUNDLE * self._task_rows(forests[forest])
-                size = min(most, math.ceil(work / (BUNDLES_PER_CORE * cores)))
-                plans[forest] = (crown, _plan_branches(crown, size, bundles))
-                bundles = int(plans[forest][1]["bundle"][-1]) + 1
-        if not plans:
-            return pieces
-        shared = spark.sparkContext.broadcast(plans)
-
-        def ship(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                for forest, (crown, plan) in shared.value.items():
-                    yield from _shipments(block, forest, forests[forest], crown, plan)
-
-        def grow(group: pa.Table) -> pa.Table:
-            forest = group["forest"][0].as_py()
-            nodes = _grow_bundle(group, forests[forest], *shared.value[forest])
-            return pa.Table.from_batches([_pieces(forest, part, forests[forest]) for part in nodes])
-
-        schema = "forest bigint, bundle int, shipment bigint, records binary"
-        shipments = self.blocks.map(ship, schema, MAX_TALLIED_ROWS).repartitionById(bundles, "bundle")
-        return shipments.groupBy("bundle").applyInArrow(grow, PIECE_SCHEMA).unionByName(pieces)
-
     def _task_rows(self, growth: Growth) -> int:
-        return max(1, min(MAX_TALLIED_ROWS // 2, self.limits.branch_values // len(growth.columns)))
+        return min(MAX_TALLIED_ROWS // 2, self.limits.branch_values // len(growth.columns))
 
     def _branch_rows(self, growth: Growth, depth: np.ndarray, max_depth: np.ndarray) -> np.ndarray:
         """The most sampled rows for which a node is handed to one task. A root never is.
@@ -197,7 +104,7 @@ class _Grower:
         Just below the roots, trees share their rows, so any node that fits is worth moving. Further
         down, its rows must also be smaller than the histograms that it would still need.
         """
-        histograms = HISTOGRAM_ROWS * self.blocks.partitions * 2.0 ** (max_depth - depth)
+        histograms = HISTOGRAM_ROWS * self.partitions * 2.0 ** (max_depth - depth)
         worthwhile = np.select([depth == 0, depth == 1], [-1, np.inf], histograms)
         return np.minimum(worthwhile, self._task_rows(growth))
 
@@ -208,120 +115,3 @@ class _Grower:
         small = np.maximum(self._branch_rows(growth, depths, shallowest), 0)
         splits = np.minimum(2.0**depths, self.rows // (small + 1))
         return 1 + 2 * int((splits * np.cumprod(splits > 0)).sum())
-
-
-def _part_nodes(growth: Growth) -> int:
-    return max(1, PART_CELLS // (growth.features_per_split * BINS))
-
-
-def _tree_batches(trees: np.ndarray, rows: int, growth: Growth) -> list[np.ndarray]:
-    distinct = np.unique(trees)
-    size = math.ceil(BATCH_VALUES / (growth.features_per_split * max(rows, 1)))
-    return np.split(distinct, range(size, len(distinct), size))
-
-
-def _partial_histograms(
-    block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, places: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One block's histograms for the crown's nodes at `places`, cut into parts."""
-    rows, grove, nodes = BinnedRows.of(growth.records(block)), Grove(crown), crown[places]
-    node_cells, part_nodes = growth.features_per_split * BINS, _part_nodes(growth)
-    number = np.full(len(crown), -1)
-    for trees in _tree_batches(nodes["tree"], len(rows.keys), growth):
-        first, stop = np.searchsorted(nodes["tree"], [trees[0], trees[-1] + 1])
-        number[places[first:stop]] = np.arange(stop - first)
-        roots = grove.roots[trees - crown["tree"][0]]
-        samples = (
-            sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
-            for sample in bootstrap(rows, growth.tree_keys[trees], [range(len(rows.keys))] * len(trees))
-        )
-        cells, counts = histogram(samples, rows.bins, draw_features(nodes[first:stop], growth))
-        records = np.empty(len(cells), HISTOGRAM_CELL)
-        part_of, records["cell"] = np.divmod(cells + first * node_cells, part_nodes * node_cells)
-        records["counts"] = counts.T
-        parts = np.arange(first // part_nodes, (stop - 1) // part_nodes + 2)
-        partials = pack_slices(records, np.searchsorted(part_of, parts))
-        forests = np.full(len(partials), forest)
-        yield pa.record_batch({"forest": forests, "part": parts[:-1], "partial": partials})
-
-
-def _add_histograms(partials: Sequence[bytes]) -> bytes:
-    records = unpack_slices(partials, HISTOGRAM_CELL)
-    dense = np.stack([np.bincount(records["cell"], counts) for counts in records["counts"].T], axis=1)
-    cells = np.flatnonzero(dense[:, 0])
-    total = np.empty(len(cells), HISTOGRAM_CELL)
-    total["cell"], total["counts"] = cells, dense[cells]
-    return total.tobytes()
-
-
-def _plan_branches(crown: np.ndarray, bundle_rows: int, first_bundle: int) -> np.ndarray:
-    """Deal the open nodes into bundles, a task each. Nodes of one region there share a shipment."""
-    places = np.flatnonzero(crown["feature"] == OPEN)
-    places = places[np.argsort(crown["region"][places], kind="stable")]
-    rows, regions = crown["counts"][places, 0], crown["region"][places]
-    bundles = np.unique((np.cumsum(rows) - rows) // bundle_rows, return_inverse=True)[1]
-    is_new = np.append(True, (np.diff(bundles) > 0) | (regions[1:] != regions[:-1]))
-    plan = np.empty(len(places), [("place", "i8"), ("shipment", "i8"), ("bundle", "i4")])
-    plan["place"], plan["shipment"], plan["bundle"] = places, np.cumsum(is_new) - 1, first_bundle + bundles
-    return plan
-
-
-def _shipments(
-    block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, plan: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One block's rows for each shipment, found by walking the tree of the shipment's first node."""
-    rows, grove = growth.records(block), Grove(crown)
-    bins = np.ascontiguousarray(rows["bins"])
-    firsts = plan[run_bounds(plan["shipment"])[:-1]]
-    shipment_at = np.full(len(crown), -1)
-    shipment_at[firsts["place"]] = firsts["shipment"]
-    offsets = np.arange(len(rows)) * bins.shape[1]
-    for trees in _tree_batches(crown["tree"][firsts["place"]], len(rows), growth):
-        roots = grove.roots[trees - crown["tree"][0]]
-        bound_for = shipment_at.take(grove.walk(bins, offsets, roots[:, None])).ravel()
-        sent = np.flatnonzero(bound_for >= 0)
-        sent = sent[np.argsort(bound_for[sent], kind="stable")]
-        bounds = run_bounds(bound_for[sent])
-        shipments = bound_for[sent[bounds[:-1]]]
-        yield pa.record_batch(
-            {
-                "forest": np.full(len(shipments), forest),
-                "bundle": firsts["bundle"][shipments],
-                "shipment": shipments,
-                "records": pack_slices(rows.take(sent % max(len(rows), 1)), bounds),
-            }
-        )
-
-
-def _grow_bundle(
-    group: pa.Table, growth: Growth, crown: np.ndarray, plan: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Finish a bundle's nodes, a cache-sized batch at a time, from the rows shipped to it."""
-    group = group.sort_by("shipment")
-    parcels = group["records"].to_pylist()
-    rows = BinnedRows.of(unpack_slices(parcels, growth.record_type))
-    ends = np.cumsum([0, *map(len, parcels)]) // growth.record_type.itemsize
-    plan = plan[plan["bundle"] == group["bundle"][0].as_py()]
-    starts, stops = (
-        ends[np.searchsorted(group["shipment"].to_numpy(), plan["shipment"], side)]
-        for side in ("left", "right")
-    )
-    batches = run_bounds(np.cumsum(stops - starts) * growth.features_per_split // BATCH_VALUES)
-    for batch in map(slice, batches[:-1], batches[1:]):
-        spans = map(range, starts[batch], stops[batch])
-        yield grow_branches(crown[plan["place"][batch]], rows, spans, growth)
-
-
-def _pieces(forest: int, nodes: np.ndarray, growth: Growth) -> pa.RecordBatch:
-    """Finished nodes under `PIECE_SCHEMA`, one row per tree."""
-    order = np.argsort(nodes["tree"], kind="stable")
-    trees = nodes["tree"][order]
-    bounds = run_bounds(trees)
-    return pa.record_batch(
-        {
-            "forest": np.full(len(bounds) - 1, forest),
-            "tree": trees[bounds[:-1]],
-            "size": np.diff(bounds),
-            "nodes": pack_slices(as_tree_nodes(nodes, growth).take(order), bounds),
-        }
-    )

@@ -138,7 +138,7 @@ class RandomForest(Learner):
         polls: dict[StoredTrees, Poll] = {}
         for number, model in enumerate(models):
             poll = polls.setdefault(model.stored, Poll(model.stored, model.growth, {}))
-            poll.prunings[number] = model.trial.learner.pruning
+            poll.prunings.setdefault(model.trial.learner.pruning, []).append(number)
         return with_side_names(score_polls(training.blocks, list(polls.values()), sides, exact))
 
 

@@ -57,6 +57,8 @@ DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range
 DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS) + 0.5).astype(np.uint8)
 # Samples are worked on in slices of about this many rows, whose arrays stay in the CPU's cache.
 SLICE_ROWS = 1 << 15
+# Bounds the rows, times the inputs drawn for each, that go into one histogram of a task.
+BATCH_VALUES = 3 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,6 +84,16 @@ class Growth:
         """All that growth needs of a row, in the compact form in which rows are shuffled."""
         return np.dtype([("key", "u8"), ("label", "u1"), ("bins", "u1", (len(self.columns),))])
 
+    @property
+    def batch_rows(self) -> int:
+        """How many rows, counted once per tree, a task works on at a time."""
+        return math.ceil(BATCH_VALUES / self.features_per_split)
+
+    def tree_batches(self, trees: np.ndarray, rows: int) -> list[np.ndarray]:
+        """The distinct `trees`, in as few batches as will do for this many rows in each tree."""
+        distinct, size = np.unique(trees), math.ceil(self.batch_rows / max(rows, 1))
+        return np.split(distinct, range(size, len(distinct), size))
+
     def records(self, block: np.ndarray) -> np.ndarray:
         """The rows of a block that this forest learns from, as `record_type`."""
         rows = block[block["fold"] != self.held_out]
@@ -183,11 +195,12 @@ def histogram(
     nodes, slots = features.shape
     tallies, by_slot = np.zeros(nodes * slots * BINS, np.int64), np.ascontiguousarray(features.T)
     for sample in samples:
-        first_cell = sample.node * (slots * BINS)
+        # `add.at` is many times slower on an unpickled copy of a dtype than on NumPy's own.
+        first_cell, tally = sample.node * (slots * BINS), sample.tally.view(np.int64)
         for slot, drawn in enumerate(by_slot):
             place = drawn.take(sample.node)
             place += sample.offset
-            np.add.at(tallies[slot * BINS :], first_cell + bins.take(place), sample.tally)
+            np.add.at(tallies[slot * BINS :], first_cell + bins.take(place), tally)
     cells = np.flatnonzero(tallies != 0)
     shifts = np.array([[2 * TALLY_BITS], [TALLY_BITS], [0]])
     return cells, (tallies.take(cells) >> shifts) & ((1 << TALLY_BITS) - 1)

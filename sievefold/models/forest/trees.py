@@ -105,9 +105,9 @@ class Grove:
             node = step(node, offsets, bins, self._feature, self._switch)
         return node
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of every row in every tree, as a matrix of trees by rows."""
-        return self.walk(bins, np.arange(len(bins)) * bins.shape[1], self.roots[:, None])
+    def leaves(self, bins: np.ndarray, trees: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The leaf of every row in each of the chosen trees, as a matrix of trees by rows."""
+        return self.walk(bins, np.arange(len(bins)) * bins.shape[1], self.roots[trees, None])
 
     def shares(self, pruning: Pruning) -> np.ndarray:
         """Per node, the class-1 share of the leaf that takes its place in the pruned forest."""

@@ -37,11 +37,11 @@ PROBED_BITS = 1 << 26
 
 @dataclass(frozen=True, eq=False)
 class Poll:
-    """One grown forest, and by trial number the prunings of it whose votes are wanted."""
+    """One grown forest, and the prunings of it whose votes are wanted, each with its trial numbers."""
 
     stored: StoredTrees
     growth: Growth
-    prunings: dict[int, Pruning]
+    prunings: dict[Pruning, list[int]]
 
 
 def with_probability(
@@ -176,7 +176,7 @@ def _block_votes(
 ) -> np.ndarray:
     """The shard's votes for a block, on top of those that it carries from earlier shards."""
     bags = (np.ascontiguousarray(block["key"]), poll.growth.tree_keys) if OUT_OF_BAG in sides else None
-    prunings = list(poll.prunings.values())
+    prunings = list(poll.prunings)
     votes = _count_votes(*shard.value[poll.stored.forest], poll.growth.bins(block), prunings, bags)
     return votes + block["votes"].T.reshape(votes.shape) if "votes" in block.dtype.names else votes
 
@@ -206,12 +206,13 @@ def _score_partition(
         rows = block[_is_scored(poll, sides, block)]
         is_valid = rows["fold"] == poll.growth.held_out
         votes = _block_votes(shard, poll, sides, rows)
-        for (trial, pruning), tally in zip(poll.prunings.items(), votes, strict=True):
+        for (pruning, trials), tally in zip(poll.prunings.items(), votes, strict=True):
             for side in sides:
                 total, voters = tally[1:] if side == OUT_OF_BAG else (tally[0], pruning.trees)
                 chosen = np.flatnonzero((is_valid == (side == VALID)) & (voters > 0))
                 probability = total / (np.maximum(voters, 1) * WHOLE_VOTE)
-                yield Scored(trial, side, rows["label"][chosen], probability[chosen])
+                outcome, score = rows["label"][chosen], probability[chosen]
+                yield from (Scored(trial, side, outcome, score) for trial in trials)
 
     for block in blocks:
         yield from score_batches((item for poll in polls for item in scored(poll, block)), exact)

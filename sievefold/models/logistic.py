@@ -29,7 +29,7 @@ from sievefold.models.base import (
 from sievefold.models.training import Projection, TrainingSet
 from sievefold.operators.metrics import VALID
 from sievefold.options import check_choice, check_integer, check_positive
-from sievefold.session import small_table
+from sievefold.session import materialize, small_table
 
 # The standard search spaces.
 SEARCH_SPACES = {
@@ -105,7 +105,7 @@ class LogisticRegression(Learner):
             for block in blocks:
                 yield from score_batches(score_block(block), exact)
 
-        return with_side_names(training.blocks.map(score_partition, SCORE_SCHEMA))
+        return with_side_names(materialize(training.blocks.map(score_partition, SCORE_SCHEMA)))
 
 
 @dataclass(frozen=True, eq=False)

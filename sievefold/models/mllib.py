@@ -18,7 +18,7 @@ from sievefold.models.training import TrainingSet
 from sievefold.operators.metrics import TRAIN, VALID
 from sievefold.operators.preparation import Preparation
 from sievefold.options import check_choice
-from sievefold.session import concurrently
+from sievefold.session import concurrently, materialize
 
 INPUTS, OUTCOME, PROBABILITIES = "_inputs", "_outcome", "_probabilities"
 OUTPUTS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "_margins", "predictionCol": "_prediction"}
@@ -85,7 +85,7 @@ class SparkClassifier(Learner):
                 entries.append(F.struct(F.lit(number).alias("trial"), F.col(f"score_{number}").alias("score")))
             return rows.select(F.inline(F.array(*entries)), "side", "outcome", F.lit(1).alias("n"))
 
-        return reduce(DataFrame.unionByName, starmap(scores, groups))
+        return materialize(reduce(DataFrame.unionByName, starmap(scores, groups)))
 
 
 @dataclass(frozen=True, eq=False)

@@ -2,7 +2,7 @@
 
 MLlib's correlation cannot skip gaps pair by pair, and one SQL aggregate per pair outgrows code
 generation at a few dozen features. Here each task reduces its rows to one set of moment matrices,
-and Spark merges them. One scan serves any width, and no row is shuffled.
+and Spark merges them. One scan serves all pairs, and no row is shuffled.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,8 @@ from sievefold.functions.numbers import finite
 from sievefold.operators.ordering import rank_statistics
 
 STRONG_CORRELATION = 0.7
+# Each task holds a few square matrices of this width.
+MAX_FEATURES = 2_000
 PAIR = ("position_a", "position_b")
 PARTIAL_SCHEMA = (
     "position_a int, position_b int, n double, products double, "
@@ -46,6 +48,8 @@ def pair_correlations(dataset: Dataset) -> DataFrame:
     """
     numeric = dataset.numeric()
     width = len(numeric.features)
+    if width > MAX_FEATURES:
+        raise ValueError(f"cannot correlate more than {MAX_FEATURES:,} features at once, got {width:,}")
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = _moments(np.empty((0, width)))

@@ -15,7 +15,6 @@ from sievefold.options import check_share
 
 # Whether a model was fitted on a row, validated on it, or judged by the trees that left it out.
 TRAIN, VALID, OUT_OF_BAG = "train", "valid", "oob"
-CONFUSION_CELLS = ("tp", "fp", "fn", "tn")
 COUNT_METRICS = ("accuracy", "precision", "recall", "f1")
 EVEN_ODDS = 0.5
 

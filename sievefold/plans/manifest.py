@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
@@ -30,7 +30,8 @@ from sievefold.operators.encoding import (
 )
 from sievefold.operators.lookup import group_frequency, key_counts, stored_frequency
 from sievefold.session import materialize, spread
-from sievefold.sources.headed_csv import CsvField
+from sievefold.sources.headed_csv import CsvField, parse_headed_lines
+from sievefold.sources.lines import read_lines
 
 ID, LABEL = "passenger_id", "survived"
 
@@ -76,6 +77,16 @@ TERM_KINDS = ("surname", "ticket_token", "deck")
 ACTIVE_SOURCES = ("pclass", "full_name", "sex", "age", "ticket", "fare", "cabin")
 
 
+def parse_manifest(lines: DataFrame, quarantine: str) -> DataFrame:
+    """One passenger per good line, with `line_id` and `file_name`. Bad lines go to `quarantine`."""
+    return parse_headed_lines(lines, MANIFEST_FIELDS).quarantine(quarantine)
+
+
+def read_manifest_csv(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """`parse_manifest` for a folder of headed CSV files."""
+    return parse_manifest(read_lines(spark, folder), quarantine)
+
+
 def with_surname(manifest: DataFrame) -> DataFrame:
     """Add the `surname`: the name before its first comma, exactly as it is written."""
     return manifest.withColumn("surname", leading_field(F.col("full_name")))

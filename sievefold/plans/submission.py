@@ -19,14 +19,13 @@ from sievefold.plans.manifest import (
     BASELINE_FEATURES,
     ID,
     LABEL,
-    MANIFEST_FIELDS,
     SUBMISSION_HEADER,
     ManifestRecipe,
+    parse_manifest,
 )
 from sievefold.plans.modelling import tune_threshold
 from sievefold.plans.report import Report
 from sievefold.session import concurrently, materialize
-from sievefold.sources.headed_csv import parse_headed_lines
 from sievefold.sources.lines import read_lines
 
 BASELINE_FOREST = RandomForest(
@@ -122,7 +121,7 @@ def submit_lines(
     """
 
     def load(lines: DataFrame, name: str) -> DataFrame:
-        return parse_headed_lines(lines, MANIFEST_FIELDS).quarantine(f"{output}/quarantine/{name}")
+        return parse_manifest(lines, f"{output}/quarantine/{name}")
 
     manifests = concurrently(
         training.sparkSession, [lambda: load(training, "training"), lambda: load(scoring, "scoring")]

@@ -20,6 +20,11 @@ def inspect_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivered(exploration.inspect_manifests(*manifests(spark, folder)), "inspection")
 
 
+def inspect_custom_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape, gaps and class balance of the bookings, by the inspection that serves any dataset."""
+    return delivered(exploration.inspect(bookings(spark, folder)), "inspection")
+
+
 def correlation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the active features, with the strong pairs ranked."""
     return delivered(exploration.correlate(passengers(spark, folder)), "correlation")

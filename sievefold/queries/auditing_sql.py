@@ -53,15 +53,18 @@ gaps AS (
 )"""
 
 _PAIRS = """
+centred AS (SELECT * REPLACE (x - median(x) OVER (PARTITION BY feature) AS x) FROM {cells}),
 pairs AS (
     SELECT a.place AS place_a, b.place AS place_b, a.feature AS feature_a, b.feature AS feature_b,
            count(a.x + b.x) AS n,
            CASE WHEN min(a.x + 0 * b.x) < max(a.x + 0 * b.x) AND min(b.x + 0 * a.x) < max(b.x + 0 * a.x)
                 THEN least(1, greatest(-1, corr(a.x, b.x))) END AS r
-    FROM {cells} a JOIN {cells} b USING (id)
+    FROM centred a JOIN centred b USING (id)
     GROUP BY ALL
 ),
-distinct_pairs AS (SELECT *, abs(r) AS abs_r, (abs_r * 1e9)::BIGINT AS strength FROM pairs WHERE place_a < place_b),
+distinct_pairs AS (
+    SELECT *, abs(r) AS abs_r, (abs_r * 1e9)::BIGINT AS strength FROM pairs WHERE place_a < place_b
+),
 strong AS (
     SELECT feature_a, feature_b, r,
            row_number() OVER (ORDER BY strength DESC, place_a, place_b)::INT AS rank
@@ -146,8 +149,8 @@ suggested AS (
     )
 )"""
 
-INSPECT_REPORT = f"""
-WITH {_PASSENGER_CELLS}, {_PROFILE},
+_INSPECTION = f"""
+{_PROFILE},
 shape AS (
     SELECT max(n_rows) AS "rows", count(*) AS "columns", sum(n_rows)::BIGINT AS cells,
            sum(n_missing)::BIGINT AS missing_cells,
@@ -161,10 +164,15 @@ FROM (UNPIVOT shape ON COLUMNS(*) INTO NAME item VALUE n)
 UNION ALL SELECT 'missing', feature, n_missing, 100 * missing_rate FROM gaps
 UNION ALL
 SELECT 'target', survived::VARCHAR, count(*), 100 * count(*) / (SELECT "rows" FROM shape)
-FROM passengers_train WHERE survived IS NOT NULL GROUP BY survived
+FROM numbers WHERE place = 0 AND survived IS NOT NULL GROUP BY survived"""
+
+INSPECT_REPORT = f"""
+WITH {_PASSENGER_CELLS}, {_INSPECTION}
 UNION ALL SELECT 'vocabulary', kind, count(*), NULL FROM ({COMBINED_VOCABULARY}) GROUP BY kind
 """
 
+INSPECT_CUSTOM_DATASET = f"WITH {BOOKING_CELLS}, {_INSPECTION}"
+
 CORRELATION_REPORT = f"""
 WITH {_PASSENGER_CELLS}, {_NUMBER_PAIRS}
 SELECT feature_a, feature_b, n, pairs.r, rank AS strong_rank

@@ -55,15 +55,26 @@ def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def threshold_cv_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """The logistic model's validation metrics per fold at the default decision threshold."""
+    report = modelling.validate_threshold(passengers(spark, folder), LogisticRegression())
+    return delivered(report, "threshold")
+
+
 def threshold_cv_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The default forest's validation metrics per fold at the default decision threshold."""
-    return delivered(modelling.validate_threshold(passengers(spark, folder), RandomForest()), "threshold")
+    report = modelling.validate_threshold(passengers(spark, folder), RandomForest())
+    return delivered(report, "threshold")
+
+
+def find_threshold_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """The decision threshold that gives the logistic model its best F1 in each validation fold."""
+    return _thresholds(modelling.tune_threshold(passengers(spark, folder), LogisticRegression()))
 
 
 def find_threshold_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The decision threshold that gives the default forest its best F1 in each validation fold."""
-    best = delivered(modelling.tune_threshold(passengers(spark, folder), RandomForest()), "threshold")
-    return best.withColumnRenamed("n", "n_valid").drop("mean_precision", "mean_recall", "mean_f1")
+    return _thresholds(modelling.tune_threshold(passengers(spark, folder), RandomForest()))
 
 
 def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +157,12 @@ def cross_validate_custom_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _thresholds(report: Report) -> DataFrame:
+    """Deliver a threshold search's file, which also has the mean precision, recall and F1."""
+    best = delivered(report, "threshold").withColumnRenamed("n", "n_valid")
+    return best.drop("mean_precision", "mean_recall", "mean_f1")
+
+
 def _candidates(report: Report, parameters: str) -> DataFrame:
     """Deliver a search's files, and list its candidates with one typed column per parameter."""
     ranked = delivered(report, "search").withColumn("params", F.from_json("params", parameters))

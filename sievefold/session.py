@@ -20,6 +20,8 @@ SPREAD_BYTES = 128 << 10
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Lets Spark drop the checkpoints that it made once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, and plans with dozens of features generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job runs hundreds of small stages, many of them with the same generated code.

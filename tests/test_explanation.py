@@ -6,6 +6,7 @@ import pytest
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
 from sievefold.operators.splits import holdout, with_donors
+from sievefold.options import DEFAULT_SEED
 from sievefold.plans import explanation
 from sievefold.queries import explaining
 from sievefold.queries.tables import passengers, wide_passengers
@@ -66,14 +67,15 @@ def test_drop_column_importance_refits_without_each_feature(spark, small_tables)
     assert_rows(explaining.drop_column_importance_logistic(spark, small_tables).drop("rank"), expected)
 
 
-def test_each_repeat_of_dropping_uses_the_next_seed(planted):
-    frames = [folded_frame(planted, folds=3, seed=seed) for seed in (7, 8)]
-    baselines = np.array([np.mean(fold_scores(frame, planted.names)) for frame in frames])
-    losses = baselines - [np.mean(fold_scores(frame, planted.without(["signal"]).names)) for frame in frames]
-    ranking = explanation.rank_by_dropping(planted, LogisticRegression(), folds=3, repeats=2, seed=7).result
+def test_each_repeat_of_dropping_uses_the_next_seed(spark, small_tables):
+    dataset = passengers(spark, small_tables)
+    frames = [folded_frame(dataset, seed=DEFAULT_SEED + repeat) for repeat in range(3)]
+    baselines = np.array([np.mean(fold_scores(frame, dataset.names)) for frame in frames])
+    losses = baselines - [np.mean(fold_scores(frame, dataset.without(["male"]).names)) for frame in frames]
+    ranking = explaining.drop_column_importance_repeated(spark, small_tables)
     assert_rows(
         ranking.where("rank = 1").select("feature", "baseline", "baseline_std", "importance", "importance_std"),
-        [("signal", baselines.mean(), baselines.std(), losses.mean(), losses.std())],
+        [("male", baselines.mean(), baselines.std(), losses.mean(), losses.std())],
     )
 
 

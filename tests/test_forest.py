@@ -148,7 +148,7 @@ def test_votes_match_walking_each_tree_in_one_shard_or_many(spark, training, sha
         "valid": shares.mean(axis=0)[folds == 3],
         "oob": np.average(shares[:, judged], axis=0, weights=left_out[:, judged]),
     }
-    poll = Poll(model.stored, model.growth, {0: forest.pruning})
+    poll = Poll(model.stored, model.growth, {forest.pruning: [0]})
     for sides in (SIDES, ["valid"]):
         scores = with_side_names(score_polls(training.blocks, [poll], sides, True, shard_nodes)).toPandas()
         for side in sides:
@@ -187,11 +187,10 @@ def test_rare_values_and_fills_get_bins_of_their_own():
 
 def test_the_dependence_shortcut_equals_scoring_every_varied_row(training):
     forests = [RandomForest(n_estimators=9, max_depth=5), RandomForest(n_estimators=12, max_depth=8)]
-    signal, hint = training.dataset.features[:2]
-    probes = [(feature, value) for feature in (signal, hint) for value in (-9.0, -0.4, 0.0, 0.7, 9.0)]
+    grid = {feature: [-9.0, -0.4, 0.0, 0.7, 9.0] for feature in training.dataset.features[:2]}
     for model in RandomForest.fit_many(training, [forest.trial(training) for forest in forests]):
-        brute_force = Model.mean_probabilities(model, training, probes)
-        assert_rows(model.mean_probabilities(training, probes), brute_force.collect())
+        brute_force = Model.mean_probabilities(model, training, grid)
+        assert model.mean_probabilities(training, grid) == pytest.approx(brute_force, abs=1e-9)
 
 
 def test_probabilities_are_close_to_those_of_mllib(planted):

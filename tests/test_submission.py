@@ -26,7 +26,9 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("query", "wide"), [(submitting.submit_logistic, False), (submitting.submit_logistic_wide, True)])
+@pytest.mark.parametrize(
+    ("query", "wide"), [(submitting.submit_logistic, False), (submitting.submit_logistic_wide, True)]
+)
 def test_manifests_are_scored_by_the_optimal_model(spark, tables, query, wide):
     expected = expected_predictions(*in_one_space(manifests(spark, tables), wide=wide))
     assert_rows(query(spark, tables), expected, tolerance=1e-7)

@@ -44,7 +44,10 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, small_tables, peopl
 
 
 def test_thresholds_and_extra_metrics_use_the_same_folds(planted):
-    extras = {"mean_score": F.avg("score"), "odd_fold": lambda m: m.trial.held_out if m.trial.held_out % 2 else math.nan}
+    extras = {
+        "mean_score": F.avg("score"),
+        "odd_fold": lambda model: model.trial.held_out if model.trial.held_out % 2 else math.nan,
+    }
     report = modelling.cross_validate(
         planted, LogisticRegression(), folds=3, seed=5, threshold=0.3, find_threshold=True, extra_metrics=extras
     )
@@ -65,6 +68,18 @@ def test_thresholds_and_extra_metrics_use_the_same_folds(planted):
     )
 
 
+def test_the_best_threshold_is_at_least_as_good_as_the_default(spark, small_tables, people):
+    frame, names = people
+    given = training.threshold_cv_logistic(spark, small_tables).orderBy("fold").toPandas()
+    best = training.find_threshold_logistic(spark, small_tables).orderBy("fold").toPandas()
+    expected = [
+        metric("f1", rows.y, logistic_probabilities(frame[frame.fold != fold], rows, names) >= 0.45)
+        for fold, rows in frame.groupby("fold")
+    ]
+    assert given.f1.tolist() == pytest.approx(expected)
+    assert (best.f1 >= given.f1).all()
+
+
 def test_the_audit_is_validated_on_shared_folds(spark, small_tables):
     dataset = bookings(spark, small_tables)
     kept = {row.feature for row in auditing.suggested_feature_set(spark, small_tables).where("keep").collect()}
