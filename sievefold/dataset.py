@@ -19,13 +19,14 @@ FLOAT_TYPES = (FloatType, DoubleType)
 class Feature:
     """One feature: the `name` that reports show and the `column` that holds its values.
 
-    The two differ for indicators made from data. Their names may differ only in case, which
-    Spark's column names cannot.
+    The two differ for indicators, the gapless 0/1 features made from data. Their names may differ
+    only in case, which Spark's column names cannot.
     """
 
     name: str
     column: str
     is_text: bool = False
+    is_indicator: bool = False
 
 
 def parse_names(text: str) -> list[str]:

@@ -10,7 +10,7 @@ from sievefold.functions.columns import column
 from sievefold.functions.numbers import f_tail_probability, finite
 from sievefold.operators.ordering import rank_statistics
 from sievefold.operators.profile import with_variance_verdict
-from sievefold.operators.quantiles import fill_medians
+from sievefold.operators.quantiles import medians
 
 WEAK_P_VALUE = 0.05
 NEGLIGIBLE_P_VALUE = 1e-12
@@ -23,8 +23,8 @@ def anova_screen(dataset: Dataset, weak_above: float = WEAK_P_VALUE) -> DataFram
     Gaps take the median over all rows; rows without a label are left out after that.
     """
     numeric = dataset.numeric()
-    medians = fill_medians(numeric)
-    median = F.get(F.lit([medians.get(n) for n in numeric.names]).cast("array<double>"), "position")
+    fills = medians(numeric.with_features(f for f in numeric.features if not f.is_indicator))
+    median = F.get(F.lit([fills.get(n) for n in numeric.names]).cast("array<double>"), "position")
     # Centring leaves F as it is, and keeps small differences between large means accurate.
     cells = (
         numeric.cells(column(dataset.label).alias("label"))

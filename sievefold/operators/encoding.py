@@ -60,7 +60,7 @@ def estimated_vocabulary_sizes(found: DataFrame, together: str) -> DataFrame:
 def with_indicators(dataset: Dataset, flags: Sequence[tuple[str, Column]]) -> Dataset:
     """Append named 0/1 features. Their columns are numbered, because their names come from data."""
     first = sum(name.startswith(INDICATOR) for name in dataset.rows.columns)
-    added = [Feature(name, f"{INDICATOR}{i}") for i, (name, _) in enumerate(flags, first)]
+    added = [Feature(name, f"{INDICATOR}{i}", is_indicator=True) for i, (name, _) in enumerate(flags, first)]
     columns = [flag.alias(feature.column) for feature, (_, flag) in zip(added, flags, strict=True)]
     widened = dataset.with_rows(dataset.rows.select("*", *columns))
     return widened.with_features([*dataset.features, *added])

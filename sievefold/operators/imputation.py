@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset, Feature
 from sievefold.functions.columns import column
 from sievefold.operators.preparation import FeatureStatistics
-from sievefold.operators.quantiles import exact_quantiles
+from sievefold.operators.quantiles import medians
 from sievefold.session import concurrently
 
 # What screening shows for a text feature that has no value at all.
@@ -37,11 +37,8 @@ def mean_mode_fills(dataset: Dataset) -> dict[str, float | str]:
 
 def median_mode_fills(dataset: Dataset) -> dict[str, float | str]:
     """Fill values for screening: each numeric feature's exact median and each text feature's mode."""
-    quantiles, modes = concurrently(
-        dataset.spark, [lambda: exact_quantiles(dataset, [0.5]), lambda: text_modes(dataset)]
-    )
-    medians = {name: median for name, (median,) in quantiles.items()}
-    return medians | dict.fromkeys(dataset.text().names, NO_MODE) | modes
+    numbers, modes = concurrently(dataset.spark, [lambda: medians(dataset), lambda: text_modes(dataset)])
+    return numbers | dict.fromkeys(dataset.text().names, NO_MODE) | modes
 
 
 def fill_gaps(dataset: Dataset, fills: Mapping[str, float | str]) -> Dataset:

@@ -40,11 +40,9 @@ def exact_quantiles(dataset: Dataset, fractions: Sequence[float]) -> dict[str, l
     return {numeric.names[position]: list(interpolated(*found)) for position, found in selected.items()}
 
 
-def fill_medians(dataset: Dataset) -> dict[str, float]:
-    """The exact median of each numeric feature that has values and whose type allows gaps."""
-    schema = dataset.rows.schema
-    nullable = dataset.with_features(f for f in dataset.features if schema[f.column].nullable)
-    return {name: median for name, (median,) in exact_quantiles(nullable, [0.5]).items()}
+def medians(dataset: Dataset) -> dict[str, float]:
+    """The exact median of each numeric feature that has values."""
+    return {name: median for name, (median,) in exact_quantiles(dataset, [0.5]).items()}
 
 
 def sketched_percentiles(dataset: Dataset, percents: Sequence[int]) -> DataFrame:

@@ -100,9 +100,16 @@ def submit_tuned(
     recipe: ManifestRecipe = ManifestRecipe(),
 ) -> Report:
     """`submit_manifest` at the mean of the folds' best F1 thresholds, which is added as a column."""
-    tuning = tune_threshold(recipe.fit_transform(training), learner, folds, seed)
+    fitted = recipe.fit(training, scoring)
+    tuning, model = concurrently(
+        training.sparkSession,
+        [
+            lambda: tune_threshold(recipe.fit_transform(training), learner, folds, seed),
+            lambda: learner.fit(fitted.transform(training)),
+        ],
+    )
     threshold = tuning.result.first().mean_threshold
-    report = submit_manifest(training, scoring, learner, threshold, recipe)
+    report = predict(model, fitted.transform(scoring), threshold, SUBMISSION_HEADER)
     predictions = report.result.withColumn("threshold", F.lit(threshold))
     return Report(predictions, {**report.tables, **tuning.tables}, report.model)
 

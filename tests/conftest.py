@@ -46,6 +46,12 @@ def odd_tables(tmp_path_factory, small_tables) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["medium_tables", "odd_tables"])
+def tables(request) -> str:
+    """Run a test on the sample tables, and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def planted(spark) -> Dataset:
     """Made-up rows in which `signal` matters most, `hint` and `kind` a little, and the rest not at all."""

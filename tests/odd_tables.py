@@ -40,7 +40,7 @@ def write_odd_tables(folder: Path, like: str) -> None:
     """Write the tables, in two files each, with the columns of those in the folder `like`."""
     pick = random.Random(7)
     tables = {
-        "passengers_train": [_passenger(pick, i) | {"survived": pick.choice([0, 0, 1, 1, None])} for i in range(300)],
+        "passengers_train": [_with_fate(pick, _passenger(pick, i)) for i in range(-300, 300)],
         "passengers_score": [_passenger(pick, i) for i in range(280, 380)]
         + [{"passenger_id": 999, "full_name": "New, N", "ticket": "NEW 1", "cabin": "Z9"}],
         "passenger_feed": _feed(pick),
@@ -76,6 +76,12 @@ def _passenger(pick: random.Random, number: int) -> dict:
     }
 
 
+def _with_fate(pick: random.Random, passenger: dict) -> dict:
+    """A label that a model can learn from sex and class, and that is sometimes unusable."""
+    chance = 1.1 - 0.55 * (passenger["sex"] == "male") - 0.15 * (passenger["pclass"] or 2)
+    return passenger | {"survived": None if pick.random() < 0.1 else int(pick.random() < chance)}
+
+
 def _feed(pick: random.Random) -> list[dict]:
     start = datetime(2025, 3, 1, 23, 59, 59)
     events = [

@@ -31,8 +31,8 @@ def elimination_path(frame, features: list[str]) -> list[list[str]]:
     return path
 
 
-def test_permutation_importance_shuffles_one_feature_at_a_time(spark, small_tables):
-    dataset = passengers(spark, small_tables).labelled()
+def test_permutation_importance_shuffles_one_feature_at_a_time(spark, odd_tables):
+    dataset = passengers(spark, odd_tables).labelled()
     is_held_out = holdout(dataset.rows, dataset.id).condition
     frame = frame_of(dataset, held=is_held_out)
     fitted, held = frame[~frame.held], frame[frame.held]
@@ -46,7 +46,7 @@ def test_permutation_importance_shuffles_one_feature_at_a_time(spark, small_tabl
     for name in dataset.names:
         losses = accuracy(held) - [accuracy(held.assign(**{name: held[name][ids].to_numpy()})) for ids in donors]
         expected.append((name, len(held), accuracy(held), losses.mean(), losses.std()))
-    found = explaining.permutation_importance_logistic(spark, small_tables)
+    found = explaining.permutation_importance_logistic(spark, odd_tables)
     assert_rows(found.drop("rank"), expected)
     assert found.orderBy("rank").toPandas().importance.is_monotonic_decreasing
 
@@ -58,31 +58,31 @@ def test_a_forest_finds_the_planted_feature_and_ignores_constants(planted):
     assert found.importance["flat"] == found.importance["empty"] == 0
 
 
-def test_drop_column_importance_refits_without_each_feature(spark, small_tables):
-    dataset = passengers(spark, small_tables)
+def test_drop_column_importance_refits_without_each_feature(spark, odd_tables):
+    dataset = passengers(spark, odd_tables)
     frame = folded_frame(dataset)
     baseline = np.mean(fold_scores(frame, dataset.names))
     without = {name: np.mean(fold_scores(frame, dataset.without([name]).names)) for name in dataset.names}
     expected = [(name, len(frame), baseline, score, baseline - score) for name, score in without.items()]
-    assert_rows(explaining.drop_column_importance_logistic(spark, small_tables).drop("rank"), expected)
+    assert_rows(explaining.drop_column_importance_logistic(spark, odd_tables).drop("rank"), expected)
 
 
-def test_each_repeat_of_dropping_uses_the_next_seed(spark, small_tables):
-    dataset = passengers(spark, small_tables)
+def test_each_repeat_of_dropping_uses_the_next_seed(spark, odd_tables):
+    dataset = passengers(spark, odd_tables)
     frames = [folded_frame(dataset, seed=DEFAULT_SEED + repeat) for repeat in range(3)]
     baselines = np.array([np.mean(fold_scores(frame, dataset.names)) for frame in frames])
     losses = baselines - [np.mean(fold_scores(frame, dataset.without(["male"]).names)) for frame in frames]
-    ranking = explaining.drop_column_importance_repeated(spark, small_tables)
+    ranking = explaining.drop_column_importance_repeated(spark, odd_tables)
     assert_rows(
         ranking.where("rank = 1").select("feature", "baseline", "baseline_std", "importance", "importance_std"),
         [("male", baselines.mean(), baselines.std(), losses.mean(), losses.std())],
     )
 
 
-def test_partial_dependence_averages_over_all_rows(spark, small_tables):
-    dataset = passengers(spark, small_tables).labelled()
+def test_partial_dependence_averages_over_all_rows(spark, odd_tables):
+    dataset = passengers(spark, odd_tables).labelled()
     frame = frame_of(dataset)
-    curves = explaining.partial_dependence_logistic(spark, small_tables).toPandas().sort_values("point_no")
+    curves = explaining.partial_dependence_logistic(spark, odd_tables).toPandas().sort_values("point_no")
     assert set(curves.feature) == set(dataset.names) - {"male", "deck_u"}
     for name, curve in curves.groupby("feature"):
         values = frame[name].dropna()
@@ -101,8 +101,8 @@ def test_dependence_skips_unknown_features_and_says_when_none_remain(planted, tm
     assert "no feature remains" in caplog.text
 
 
-def test_elimination_runs_inside_each_fold_and_then_on_all_rows(spark, small_tables):
-    dataset = passengers(spark, small_tables)
+def test_elimination_runs_inside_each_fold_and_then_on_all_rows(spark, odd_tables):
+    dataset = passengers(spark, odd_tables)
     frame = folded_frame(dataset)
     scores = [
         [
@@ -115,13 +115,13 @@ def test_elimination_runs_inside_each_fold_and_then_on_all_rows(spark, small_tab
     later = elimination_path(frame, dataset.names)[means.argmax() :]
     ranks = {name: 1 + sum(name not in left for left in later) for name in dataset.names}
     expected = [(name, rank == 1, rank, means.argmax() + 1, [*means], [*stds]) for name, rank in ranks.items()]
-    assert_rows(explaining.recursive_elimination_logistic(spark, small_tables), expected)
+    assert_rows(explaining.recursive_elimination_logistic(spark, odd_tables), expected)
 
 
-def test_wide_elimination_removes_five_inputs_at_a_time(spark, small_tables):
-    dataset = wide_passengers(spark, small_tables)
+def test_wide_elimination_removes_five_inputs_at_a_time(spark, odd_tables):
+    dataset = wide_passengers(spark, odd_tables)
     frame = folded_frame(dataset)
-    stages = explaining.recursive_elimination_wide(spark, small_tables).orderBy("size").collect()
+    stages = explaining.recursive_elimination_wide(spark, odd_tables).orderBy("size").collect()
     width = prepare(frame, frame, dataset.names).shape[1]
     assert [stage.size for stage in stages] == [len(s.inputs) for s in stages] == sorted({*range(width, 0, -5), 1})
     assert all(set(a.inputs) < set(b.inputs) for a, b in zip(stages, stages[1:], strict=False))

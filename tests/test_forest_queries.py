@@ -11,14 +11,14 @@ from tests.plain_models import fold_scores, folded_frame
 
 
 @pytest.fixture(scope="module")
-def people(spark, small_tables):
-    dataset = passengers(spark, small_tables)
+def people(spark, odd_tables):
+    dataset = passengers(spark, odd_tables)
     return folded_frame(dataset), dataset.names
 
 
 @pytest.fixture(scope="module")
-def validated(spark, small_tables):
-    return training.cross_validate_forest(spark, small_tables).toPandas().set_index("metric")
+def validated(spark, odd_tables):
+    return training.cross_validate_forest(spark, odd_tables).toPandas().set_index("metric")
 
 
 @pytest.fixture(scope="module")
@@ -34,16 +34,16 @@ def test_the_forest_validates_about_as_well_as_the_logistic_model(validated, peo
     assert validated.oob_scores.notna().sum() == 1
 
 
-def test_out_of_bag_accuracy_estimates_validation_accuracy(spark, small_tables, validated, margin):
-    (fit,) = training.train_forest(spark, small_tables).collect()
+def test_out_of_bag_accuracy_estimates_validation_accuracy(spark, odd_tables, validated, margin):
+    (fit,) = training.train_forest(spark, odd_tables).collect()
     assert fit.n_rows == fit.n_oob == validated.n["accuracy"]
     assert fit.oob_accuracy == pytest.approx(validated.valid_mean["accuracy"], abs=margin)
     assert fit.gap == pytest.approx(fit.train_accuracy - fit.oob_accuracy)
 
 
-def test_the_best_threshold_beats_the_given_ones_in_every_fold(spark, small_tables, validated, people):
-    given = training.threshold_cv_forest(spark, small_tables).orderBy("fold").toPandas()
-    best = training.find_threshold_forest(spark, small_tables).orderBy("fold").toPandas()
+def test_the_best_threshold_beats_the_given_ones_in_every_fold(spark, odd_tables, validated, people):
+    given = training.threshold_cv_forest(spark, odd_tables).orderBy("fold").toPandas()
+    best = training.find_threshold_forest(spark, odd_tables).orderBy("fold").toPandas()
     assert (given.tp + given.fn).tolist() == people[0].groupby("fold").y.sum().tolist()
     assert best.n_valid.tolist() == people[0].groupby("fold").size().tolist()
     assert (given.recall >= validated.valid_scores["recall"]).all()
@@ -51,8 +51,8 @@ def test_the_best_threshold_beats_the_given_ones_in_every_fold(spark, small_tabl
     assert best.std_threshold.to_numpy() == pytest.approx(best.threshold.std(ddof=0))
 
 
-def test_models_are_compared_on_the_same_folds(spark, small_tables, validated, people):
-    compared = training.compare_models(spark, small_tables).orderBy("fold").toPandas()
+def test_models_are_compared_on_the_same_folds(spark, odd_tables, validated, people):
+    compared = training.compare_models(spark, odd_tables).orderBy("fold").toPandas()
     forest, logistic = (compared[compared.model == name] for name in ("forest", "logistic"))
     assert forest.n_pos.tolist() == logistic.n_pos.tolist()
     assert forest.roc_auc.tolist() == pytest.approx(validated.valid_scores["roc_auc"])
@@ -65,8 +65,8 @@ def test_balanced_weights_raise_the_rare_class_recall(spark, medium_tables):
     assert (found.weight * found.n_rows)["balanced"].tolist() == pytest.approx([found.n_rows["none"].sum() / 2] * 2)
 
 
-def test_the_grid_holds_the_default_forest_with_the_same_scores(spark, small_tables, validated, margin):
-    grid = training.grid_search_forest(spark, small_tables).toPandas()
+def test_the_grid_holds_the_default_forest_with_the_same_scores(spark, odd_tables, validated, margin):
+    grid = training.grid_search_forest(spark, odd_tables).toPandas()
     grid = grid.set_index(list(grid.columns[:5]), verify_integrity=True)
     assert len(grid) == 216
     assert list(grid.valid_scores[300, 10, 2, 4, "sqrt"]) == list(validated.valid_scores["accuracy"])
@@ -74,29 +74,29 @@ def test_the_grid_holds_the_default_forest_with_the_same_scores(spark, small_tab
     assert grid.train_mean.groupby("max_depth").mean().is_monotonic_increasing
 
 
-def test_random_search_validates_fifty_forests(spark, small_tables, validated, margin):
-    drawn = training.random_search_forest(spark, small_tables).toPandas()
+def test_random_search_validates_fifty_forests(spark, odd_tables, validated, margin):
+    drawn = training.random_search_forest(spark, odd_tables).toPandas()
     assert len(drawn.drop_duplicates(list(drawn.columns[:5]))) == 50
     assert drawn.valid_mean.to_numpy() == pytest.approx(validated.valid_mean["accuracy"], abs=margin)
     assert (drawn.train_mean > drawn.valid_mean).all()
 
 
-def test_both_importances_put_sex_first(spark, small_tables, validated):
-    dropped = explaining.drop_column_importance_forest(spark, small_tables).orderBy("rank").collect()
-    shuffled = explaining.permutation_importance_forest(spark, small_tables).orderBy("rank").collect()
+def test_both_importances_put_sex_first(spark, odd_tables, validated):
+    dropped = explaining.drop_column_importance_forest(spark, odd_tables).orderBy("rank").collect()
+    shuffled = explaining.permutation_importance_forest(spark, odd_tables).orderBy("rank").collect()
     assert len(dropped) == len(shuffled) == 9
     assert dropped[0].feature == shuffled[0].feature == "male"
     assert dropped[0].baseline == pytest.approx(validated.valid_mean["accuracy"])
 
 
-def test_survival_falls_with_the_travel_class(spark, small_tables):
-    curves = explaining.partial_dependence_forest(spark, small_tables).orderBy("point_no").toPandas()
+def test_survival_falls_with_the_travel_class(spark, odd_tables):
+    curves = explaining.partial_dependence_forest(spark, odd_tables).orderBy("point_no").toPandas()
     assert curves.mean_probability.between(0, 1).all()
     assert curves.mean_probability[curves.feature == "pclass"].is_monotonic_decreasing
 
 
-def test_elimination_starts_from_the_default_forest(spark, small_tables, validated):
-    selection = explaining.recursive_elimination_forest(spark, small_tables).toPandas()
+def test_elimination_starts_from_the_default_forest(spark, odd_tables, validated):
+    selection = explaining.recursive_elimination_forest(spark, odd_tables).toPandas()
     size = selection.best_size[0]
     assert sorted(selection["rank"]) == [1] * size + list(range(2, 11 - size))
     assert selection.size_means[0][-1] == pytest.approx(validated.valid_mean["accuracy"])

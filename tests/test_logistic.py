@@ -11,15 +11,13 @@ from tests.helpers import assert_rows
 from tests.plain_models import fit_logistic, frame_of, logistic_probabilities, metric, prepare
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_coefficients_are_the_optimum(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    dataset = passengers(spark, folder).labelled()
+def test_coefficients_are_the_optimum(spark, tables):
+    dataset = passengers(spark, tables).labelled()
     frame = frame_of(dataset)
     weights = fit_logistic(prepare(frame, frame, dataset.names), frame.y)
     accuracy = metric("accuracy", frame.y, logistic_probabilities(frame, frame, dataset.names))
     expected = [(t, w, len(frame), accuracy) for t, w in zip([*dataset.names, "intercept"], weights, strict=True)]
-    assert_rows(training_queries.train_logistic(spark, folder), expected, tolerance=1e-7)
+    assert_rows(training_queries.train_logistic(spark, tables), expected, tolerance=1e-7)
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -70,23 +70,23 @@ def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
     assert all(a != b for a, b in zip(splits(rows, seed=2), first, strict=True))
 
 
-def test_folds_are_a_shuffle_and_not_a_pattern_of_ids(spark, medium_tables):
-    folds = preparing.stratified_folds(spark, medium_tables).toPandas().sort_values("passenger_id")
+def test_folds_are_a_shuffle_and_not_a_pattern_of_ids(spark, tables):
+    folds = preparing.stratified_folds(spark, tables).toPandas().sort_values("passenger_id")
     steps = folds.groupby("survived").fold.diff().dropna()
     assert (steps == 0).mean() == pytest.approx(0.2, abs=2 / math.sqrt(len(steps)))
 
 
-def test_holdouts_are_spread_over_the_ids(spark, medium_tables):
-    split = preparing.holdout_split(spark, medium_tables).toPandas().sort_values("row_id")
+def test_holdouts_are_spread_over_the_ids(spark, tables):
+    split = preparing.holdout_split(spark, tables).toPandas().sort_values("row_id")
     for source, rows in split.groupby("source"):
         size = math.ceil(len(rows) / 5) if source == "passengers_train" else len(rows) // 5
         assert rows.is_holdout.sum() == size
         assert rows.is_holdout[: len(rows) // 2].mean() == pytest.approx(0.2, abs=2 / math.sqrt(len(rows)))
 
 
-def test_a_shuffled_feature_is_a_random_permutation_of_the_whole_table(spark, medium_tables):
-    shuffled = preparing.shuffle_feature(spark, medium_tables)
-    original = labelled_manifest(spark, medium_tables).select("passenger_id", "fare").collect()
+def test_a_shuffled_feature_is_a_random_permutation_of_the_whole_table(spark, tables):
+    shuffled = preparing.shuffle_feature(spark, tables)
+    original = labelled_manifest(spark, tables).select("passenger_id", "fare").collect()
     helpers.assert_rows(shuffled.select("donor_id", "fare"), original)
     pairs = shuffled.toPandas().sort_values("passenger_id")
     margin = 1 / math.sqrt(len(pairs))

@@ -20,11 +20,6 @@ from tests.plain_models import metric
 USABLE_SCORES = "SELECT * FROM fold_scores WHERE outcome IN (0, 1) AND isfinite(score)"
 
 
-@pytest.fixture(params=["medium_tables", "odd_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_correlations_merge_accurately_over_batches_and_partitions(spark):
     rows = spark.range(0, 3000, 1, 5).selectExpr(
         "id",

@@ -21,11 +21,6 @@ def in_one_space(tables, **options) -> list[Dataset]:
     return [recipe.transform(table) for table in tables]
 
 
-@pytest.fixture(params=["small_tables", "odd_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize(
     ("query", "wide"), [(submitting.submit_logistic, False), (submitting.submit_logistic_wide, True)]
 )
@@ -39,10 +34,10 @@ def test_any_described_dataset_goes_through_the_same_job(spark, tables):
     assert_rows(submitting.submit_custom_dataset(spark, tables), expected, tolerance=1e-7)
 
 
-def test_raw_lines_are_scored_one_by_one(spark, small_tables):
-    loaded = loading.load_passenger_csv(spark, small_tables)
+def test_raw_lines_are_scored_one_by_one(spark, tables):
+    loaded = loading.load_passenger_csv(spark, tables)
     parts = [loaded.where(loaded.file_name.startswith(prefix)) for prefix in ("train/", "score/")]
-    found = submitting.submit_from_csv(spark, small_tables)
+    found = submitting.submit_from_csv(spark, tables)
     assert_rows(found.drop("passenger_id"), expected_predictions(*in_one_space(parts, row_id="line_id")), 1e-7)
     assert_rows(found.select("line_id", "passenger_id"), parts[1].select("line_id", "passenger_id").collect())
 
@@ -62,21 +57,21 @@ def test_csv_folders_give_one_complete_prediction_file_however_often_it_runs(spa
     assert not spark.read.parquet(f"{tmp_path}/out/quarantine/training", f"{tmp_path}/out/quarantine/scoring").isEmpty()
 
 
-def test_the_tuned_threshold_is_the_mean_of_the_folds_best(spark, small_tables):
-    scored = training.out_of_fold_scores(spark, small_tables).toPandas()
+def test_the_tuned_threshold_is_the_mean_of_the_folds_best(spark, odd_tables):
+    scored = training.out_of_fold_scores(spark, odd_tables).toPandas()
     best = [
         max(sorted(rows.probability), key=lambda t: metric("f1", rows.survived, rows.probability >= t))
         for _, rows in scored.groupby("fold")
     ]
-    found = submitting.tuned_threshold_submission(spark, small_tables)
+    found = submitting.tuned_threshold_submission(spark, odd_tables)
     assert_rows(found.select("threshold").distinct(), [(sum(best) / 5,)])
-    expected = expected_predictions(*in_one_space(manifests(spark, small_tables)), threshold=sum(best) / 5)
+    expected = expected_predictions(*in_one_space(manifests(spark, odd_tables)), threshold=sum(best) / 5)
     assert_rows(found.drop("threshold"), expected, tolerance=1e-7)
 
 
-def test_the_forest_roughly_agrees_with_the_logistic_model(spark, small_tables):
-    forest = submitting.submit_forest(spark, small_tables).orderBy("passenger_id").toPandas()
-    logistic = [score for _, score, _ in expected_predictions(*in_one_space(manifests(spark, small_tables)))]
+def test_the_forest_roughly_agrees_with_the_logistic_model(spark, odd_tables):
+    forest = submitting.submit_forest(spark, odd_tables).orderBy("passenger_id").toPandas()
+    logistic = [score for _, score, _ in expected_predictions(*in_one_space(manifests(spark, odd_tables)))]
     assert (forest.probability - logistic).abs().mean() < 0.13
     assert (forest.survived == (forest.probability >= 0.45)).all()
 
@@ -93,6 +88,13 @@ def test_the_baseline_follows_clear_majorities(spark, medium_tables):
     assert (clear.survived == (clear["mean"] > 0.5)).all()
 
 
+def test_the_baseline_scores_rows_with_gaps_and_unseen_values(spark, odd_tables):
+    unlabelled = manifests(spark, odd_tables)[1].toPandas()
+    predicted = unlabelled.merge(submitting.baseline_forest_predictions(spark, odd_tables).toPandas())
+    assert predicted.survived.isin([0, 1]).sum() == len(unlabelled)
+    assert (predicted.survived == (predicted.sex != "male")).mean() > 0.9
+
+
 @pytest.mark.parametrize(("threshold", "expected"), [(0.45, [0, 1, 1, 1]), (0.5, [0, 0, 0, 1]), (0.6, [0, 0, 0, 1])])
 def test_only_one_half_is_an_exclusive_threshold(spark, threshold, expected):
     rows = small_table(spark, [(0.4,), (0.45,), (0.5,), (0.6,)], "probability double")

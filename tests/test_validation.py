@@ -5,11 +5,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import classification
 from pyspark.sql import functions as F
 
 from sievefold.evaluation.search import list_candidates
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
+from sievefold.models.mllib import SparkClassifier
 from sievefold.operators.curves import METRICS
 from sievefold.plans import modelling
 from sievefold.queries import auditing, training
@@ -19,28 +21,28 @@ from tests.plain_models import fold_scores, folded_frame, logistic_probabilities
 
 
 @pytest.fixture(scope="module")
-def people(spark, small_tables):
-    dataset = passengers(spark, small_tables)
+def people(spark, odd_tables):
+    dataset = passengers(spark, odd_tables)
     return folded_frame(dataset), dataset.names
 
 
-def test_cross_validation_refits_everything_in_each_fold(spark, small_tables, people):
+def test_cross_validation_refits_everything_in_each_fold(spark, odd_tables, people):
     expected = []
     for name in METRICS:
         train, valid = (fold_scores(*people, name, valid=side) for side in (False, True))
         spread = [np.mean(train), np.std(train), np.mean(valid), np.std(valid), np.mean(train) - np.mean(valid)]
         expected.append((name, len(people[0]), train, valid, *spread))
-    assert_rows(training.cross_validate_logistic(spark, small_tables), expected, tolerance=1e-6)
+    assert_rows(training.cross_validate_logistic(spark, odd_tables), expected, tolerance=1e-6)
 
 
-def test_out_of_fold_scores_come_from_the_other_folds(spark, small_tables, people):
+def test_out_of_fold_scores_come_from_the_other_folds(spark, odd_tables, people):
     frame, names = people
     expected = [
         (row_id, rows.y[row_id], fold, probability)
         for fold, rows in frame.groupby("fold")
         for row_id, probability in logistic_probabilities(frame[frame.fold != fold], rows, names).items()
     ]
-    assert_rows(training.out_of_fold_scores(spark, small_tables), expected, tolerance=1e-7)
+    assert_rows(training.out_of_fold_scores(spark, odd_tables), expected, tolerance=1e-7)
 
 
 def test_thresholds_and_extra_metrics_use_the_same_folds(planted):
@@ -68,10 +70,10 @@ def test_thresholds_and_extra_metrics_use_the_same_folds(planted):
     )
 
 
-def test_the_best_threshold_is_at_least_as_good_as_the_default(spark, small_tables, people):
+def test_the_best_threshold_is_at_least_as_good_as_the_default(spark, odd_tables, people):
     frame, names = people
-    given = training.threshold_cv_logistic(spark, small_tables).orderBy("fold").toPandas()
-    best = training.find_threshold_logistic(spark, small_tables).orderBy("fold").toPandas()
+    given = training.threshold_cv_logistic(spark, odd_tables).orderBy("fold").toPandas()
+    best = training.find_threshold_logistic(spark, odd_tables).orderBy("fold").toPandas()
     expected = [
         metric("f1", rows.y, logistic_probabilities(frame[frame.fold != fold], rows, names) >= 0.45)
         for fold, rows in frame.groupby("fold")
@@ -80,18 +82,18 @@ def test_the_best_threshold_is_at_least_as_good_as_the_default(spark, small_tabl
     assert (best.f1 >= given.f1).all()
 
 
-def test_the_audit_is_validated_on_shared_folds(spark, small_tables):
-    dataset = bookings(spark, small_tables)
-    kept = {row.feature for row in auditing.suggested_feature_set(spark, small_tables).where("keep").collect()}
+def test_the_audit_is_validated_on_shared_folds(spark, odd_tables):
+    dataset = bookings(spark, odd_tables)
+    kept = {row.feature for row in auditing.suggested_feature_set(spark, odd_tables).where("keep").collect()}
     frame, expected = folded_frame(dataset), []
     for name, features in (("all", dataset.names), ("suggested", dataset.only(kept).names)):
         train, valid = (fold_scores(frame, features, "roc_auc", valid=side) for side in (False, True))
         expected.append((name, features, len(frame), np.mean(train), np.mean(valid), np.std(valid)))
-    assert_rows(training.audit_then_cross_validate(spark, small_tables), expected, tolerance=1e-6)
+    assert_rows(training.audit_then_cross_validate(spark, odd_tables), expected, tolerance=1e-6)
 
 
-def test_grid_search_scores_and_ranks_every_candidate(spark, small_tables, people):
-    found = training.grid_search_logistic(spark, small_tables).toPandas().sort_values("candidate_no")
+def test_grid_search_scores_and_ranks_every_candidate(spark, odd_tables, people):
+    found = training.grid_search_logistic(spark, odd_tables).toPandas().sort_values("candidate_no")
     assert found.candidate_no.tolist() == list(range(1, 25))
     assert found.equals(found.sort_values(["c", "max_iter"]))
     for c, rows in found.groupby("c"):
@@ -101,8 +103,8 @@ def test_grid_search_scores_and_ranks_every_candidate(spark, small_tables, peopl
     assert found.candidate_no[found.is_best].tolist() == [found.candidate_no[found["rank"] == 1].min()]
 
 
-def test_random_search_covers_both_penalties(spark, small_tables, people):
-    found = training.random_search_logistic(spark, small_tables).toPandas()
+def test_random_search_covers_both_penalties(spark, odd_tables, people):
+    found = training.random_search_logistic(spark, odd_tables).toPandas()
     assert len(found.drop_duplicates(["c", "max_iter", "penalty"])) == 50
     assert (found.groupby(["c", "penalty"]).valid_scores.agg(lambda s: len(set(map(tuple, s)))) == 1).all()
     for penalty in ("l1", "l2"):
@@ -132,6 +134,17 @@ def test_a_plugged_in_classifier_is_tuned_and_validated(spark, small_tables):
     assert 0 < found.valid_mean["brier"] < 0.25
 
 
+def test_a_plugged_in_classifier_gets_the_same_folds_and_preparation(planted):
+    fitted_rows = planted.labelled().rows.count() * 2 / 3
+    estimator = classification.LogisticRegression(standardization=False, tol=1e-12)
+    strengths = [0.001, 1.0]
+    space = {"regParam": [1 / (c * fitted_rows) for c in strengths]}
+    ranked = modelling.search(planted, SparkClassifier(estimator), space, folds=3).result
+    frame = folded_frame(planted, folds=3)
+    expected = [(number, fold_scores(frame, planted.names, c=c)) for number, c in enumerate(strengths, start=1)]
+    assert_rows(ranked.select("candidate_no", "test_scores"), expected)
+
+
 def test_standard_spaces_and_seeded_draws():
     sizes = [
         len(list_candidates(learner, space))
