@@ -1,7 +1,7 @@
 """Training rows cached as packed NumPy records, for fits that pass over them many times.
 
 Converting rows to Arrow costs more than most passes do. Packing pays for it once; afterwards a
-task receives its partition as a few binary values that it can read without copying.
+task receives its partition as a few binary values that need no decoding.
 """
 
 import math

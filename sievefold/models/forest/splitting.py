@@ -237,7 +237,8 @@ def split(
 
     all_constant = (sizes.reshape(-1, slots) == 1).all(axis=1)
     again = np.flatnonzero(all_constant & (nodes["drawn"] + slots < len(growth.columns)))
-    successors[again, 0] = nodes[again]
+    successors[again, 0] = decided[again]
+    successors["feature"][again, 0] = OPEN
     successors["drawn"][again, 0] += slots
     decided["feature"][again] = ABSENT
     return decided, successors.ravel()

@@ -215,14 +215,17 @@ def _derivatives(
     block: np.ndarray, projection: Projection, held_out: int | None, weights: np.ndarray
 ) -> np.ndarray:
     """The log loss of a block's training rows, its gradient and its Hessian, end to end."""
-    rows = block[block["fold"] != held_out]
-    inputs = np.column_stack([projection.prepared(rows), np.ones(len(rows))])
-    margin = inputs @ weights
+    inputs, label, is_fitted = projection.prepared(block), block["label"], block["fold"] != held_out
+    margin = inputs @ weights[:-1] + weights[-1]
     probability = _sigmoid(margin)
-    loss = np.logaddexp(0, margin).sum() - margin @ rows["label"]
-    gradient = (probability - rows["label"]) @ inputs
-    inputs *= np.sqrt(probability * (1 - probability))[:, None]
-    return np.concatenate([[loss], gradient, (inputs.T @ inputs).ravel()])
+    loss = (np.logaddexp(0, margin) - margin * label) @ is_fitted
+    error = (probability - label) * is_fitted
+    gradient = np.append(error @ inputs, error.sum())
+    spread = np.sqrt(probability * (1 - probability)) * is_fitted
+    weighted = np.multiply(inputs, spread[:, None], out=inputs)
+    edge = spread @ weighted
+    hessian = np.block([[weighted.T @ weighted, edge[:, None]], [edge, spread @ spread]])
+    return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
 def _lasso_step(

@@ -30,8 +30,11 @@ class Projection(NamedTuple):
 
     def prepared(self, block: np.ndarray) -> np.ndarray:
         """The block's model inputs, filled and scaled."""
-        raw = block["values"][:, self.columns]
-        return (np.where(np.isnan(raw), self.fill, raw) - self.centre) / self.scale
+        inputs = block["values"].take(self.columns, axis=1)
+        np.copyto(inputs, self.fill, where=np.isnan(inputs))
+        inputs -= self.centre
+        inputs /= self.scale
+        return inputs
 
 
 class TrainingSet:

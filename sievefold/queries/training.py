@@ -138,7 +138,7 @@ def cross_validate_custom_model(spark: SparkSession, folder: str) -> DataFrame:
     custom ones: the Brier score of each validation fold, and how many inputs its model uses.
     """
     dataset = bookings(spark, folder)
-    elastic_net = SparkClassifier(classification.LogisticRegression())
+    elastic_net = SparkClassifier(classification.LogisticRegression(tol=1e-4))
     space = {"regParam": [0.001, 0.03], "elasticNetParam": [0.2, 0.8]}
     tuning = modelling.search(dataset, elastic_net, space, metric="roc_auc")
     extras = {

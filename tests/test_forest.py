@@ -7,12 +7,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from sievefold.models.base import SIDES, Model, with_side_names
-from sievefold.models.forest import RandomForest
+from sievefold.models.forest import RandomForest, growing
+from sievefold.models.forest.branches import store_finished_trees
 from sievefold.models.forest.growing import Limits, grow_forests
 from sievefold.models.forest.learner import plan_growth
 from sievefold.models.forest.splitting import draw_features, plant, times_drawn, tree_keys
 from sievefold.models.forest.storage import broadcast_shard
-from sievefold.models.forest.trees import BINS, WHOLE_VOTE, bin_edges
+from sievefold.models.forest.trees import BINS, OPEN, WHOLE_VOTE, bin_edges
 from sievefold.models.forest.voting import Poll, score_polls, with_probability
 from sievefold.models.persistence import load_model, save_model
 from sievefold.models.training import TrainingSet
@@ -123,6 +124,22 @@ def test_trees_do_not_depend_on_partitions_or_on_where_nodes_are_split(spark, pl
         assert np.array_equal(tree, other)
 
 
+def test_no_task_is_handed_a_root_or_more_rows_than_the_limit(training, monkeypatch):
+    """With one input per split, some roots draw a constant and have to try again."""
+    handed_over = []
+
+    def record(blocks, growths, crowns, path):
+        handed_over.extend(crown[crown["feature"] == OPEN] for crown in crowns.values())
+        store_finished_trees(blocks, growths, crowns, path)
+
+    monkeypatch.setattr(growing, "store_finished_trees", record)
+    growth = plan_growth(training, [RandomForest(n_estimators=30, max_features=1).trial(training)])
+    grow_forests(training, [growth], Limits(branch_values=300 * len(growth.columns)))
+    nodes = np.concatenate(handed_over)
+    assert nodes["depth"].min() > 0
+    assert 0 < nodes["counts"][:, 0].min() <= nodes["counts"][:, 0].max() <= 300
+
+
 def test_candidates_that_share_trees_equal_forests_grown_alone(training):
     forests = [RandomForest(8, 3), RandomForest(5, 9, min_samples_split=40), RandomForest(3, 7)]
     trials = [forest.trial(training, held_out=1) for forest in forests]

@@ -13,6 +13,7 @@ from sievefold.plans.manifest import ManifestRecipe
 from sievefold.queries import streams, submitting
 from sievefold.queries.tables import manifests
 from sievefold.sources.tables import read_stream, read_table
+from sievefold.streaming.job import STATE_SETTINGS
 from sievefold.streaming.monitoring import SCORE_LOG_SCHEMA, count_surnames, watch_gaps, watch_validation
 from sievefold.streaming.scoring import FEED_SCHEMA, Scorer, append_predictions, upsert_predictions
 from sievefold.streaming.stored_table import StoredTable
@@ -95,6 +96,14 @@ def test_a_restart_keeps_the_model_even_if_the_manifests_changed(spark, odd_tabl
     assert_rows(again.counts, first.counts.collect())
 
 
+def test_keys_seen_are_kept_on_disk_without_changing_the_session(spark, odd_tables, tmp_path):
+    feed = read_stream(spark, f"{odd_tables}/passenger_feed.parquet", FEED_SCHEMA)
+    query = watch_gaps(feed, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_stored_table_compacts_and_ignores_replays(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
