@@ -23,6 +23,8 @@ BLOCK_ROWS = 1 << 15
 # A partition holds at least the first number of values, cores allowing, and at most the second.
 PARTITION_VALUES = (1 << 14, 1 << 23)
 PARTITION_ROWS = 1_000_000
+# From this many pieces per core or partition, one more or less hardly unbalances the work.
+EVEN_ENOUGH = 4
 # The most that one task, or the application itself, receives when partial results are added up.
 MERGE_BYTES = 1 << 26
 MAX_FAN_IN = 256
@@ -42,21 +44,9 @@ class Blocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, count: int, width: int, element: str = "f8") -> Self:
-        """Cache `count` materialized rows that have the four fields as columns.
-
-        The rows are only shuffled if they lie in far too few partitions.
-        """
+        """Cache `count` materialized rows that have the four fields as columns."""
         dtype = np.dtype([("key", "u8"), ("label", "i4"), ("fold", "i4"), ("values", element, (width,))])
-        fewest, most = PARTITION_VALUES
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        needed = max(min(cores, count * width / fewest), count * width / most, count / PARTITION_ROWS)
-        partitions, present = max(1, math.ceil(needed)), rows.rdd.getNumPartitions()
-        if 2 * present <= partitions:
-            rows = rows.repartition(partitions, "key")
-        elif present >= 2 * partitions:
-            rows = rows.coalesce(partitions)
-        else:
-            partitions = present
+        rows, partitions = _balanced(rows, count, width)
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -139,6 +129,19 @@ class Blocks:
         return type(self)(materialize(self.map(extend, PACKED_SCHEMA)), dtype, self.partitions)
 
 
+def _balanced(rows: DataFrame, count: int, width: int) -> tuple[DataFrame, int]:
+    """Partitions that keep all cores busy in every pass, with a shuffle only if nothing else gives them."""
+    fewest, most = PARTITION_VALUES
+    cores, present = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    waves = math.ceil(max(count * width / most, count / PARTITION_ROWS) / cores)
+    wanted = max(1, min(waves * cores, math.ceil(count * width / fewest)))
+    if present % wanted == 0 or present >= EVEN_ENOUGH * wanted:
+        return rows.coalesce(wanted), wanted
+    if present >= EVEN_ENOUGH * cores and 2 * present > wanted:
+        return rows, present
+    return rows.repartition(wanted, "key"), wanted
+
+
 def _packed(block: np.ndarray) -> pa.RecordBatch:
     step = max(1, min(BLOCK_ROWS, PACKED_BYTES // block.dtype.itemsize))
     bounds = np.append(np.arange(0, len(block), step), len(block))
