@@ -1,7 +1,7 @@
 """Partial dependence: a model's mean probability as one feature is moved and the others stay."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
@@ -13,6 +13,8 @@ from sievefold.session import concurrently, small_table
 
 GRID_POINTS = 100
 GRID_RANGE = (0.05, 0.95)
+# The sketch errs by about 5%, so an estimate this many times the limit settles the question.
+SKETCH_MARGIN = 4
 POINT_SCHEMA = "feature string, point_no int, probe double"
 CURVE_SCHEMA = f"{POINT_SCHEMA}, mean_probability double"
 
@@ -24,27 +26,15 @@ def probe_grid(dataset: Dataset, points: int = GRID_POINTS) -> Grid:
     probed at even steps from its 5th to its 95th percentile.
     """
     numeric = dataset.numeric()
-    # Each task keeps only its lowest values before the shuffle, however many a feature has.
-    place = F.row_number().over(Window.partitionBy("position").orderBy("value"))
-    lowest = (
-        numeric.cells()
-        .dropna()
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= points)
-        .groupBy("position")
-        .agg(F.sort_array(F.collect_list("value")))
-    )
-    found, ranges = concurrently(
-        dataset.spark, [lambda: lowest.collect(), lambda: exact_quantiles(numeric, GRID_RANGE)]
+    discrete, ranges = concurrently(
+        dataset.spark, [lambda: _few_values(numeric, points), lambda: exact_quantiles(numeric, GRID_RANGE)]
     )
     grid = {}
-    for position, values in sorted(found):
-        feature = numeric.features[position]
-        if len(values) >= points:
+    for feature in numeric.only(ranges).features:
+        if feature not in discrete:
             grid[feature] = np.linspace(*ranges[feature.name], points).tolist()
-        elif len(values) > BINARY_VALUES:
-            grid[feature] = values
+        elif len(discrete[feature]) > BINARY_VALUES:
+            grid[feature] = discrete[feature]
     return grid
 
 
@@ -60,5 +50,16 @@ def partial_dependence(training: TrainingSet, model: Model, grid: Grid) -> DataF
     return small_table(training.dataset.spark, rows, CURVE_SCHEMA)
 
 
+def _few_values(numeric: Dataset, limit: int) -> Grid:
+    """The sorted distinct values of each feature that has fewer than `limit`.
+
+    A sketch first rules out the features that have far more, so their values are never shuffled.
+    """
+    sketched = numeric.cells().groupBy("position").agg(F.approx_count_distinct("value")).collect()
+    doubtful = numeric.with_features(numeric.features[p] for p, n in sketched if n < SKETCH_MARGIN * limit)
+    found = doubtful.cells().dropna().distinct().groupBy("position").agg(F.collect_list("value")).collect()
+    return {doubtful.features[position]: sorted(values) for position, values in found if len(values) < limit}
+
+
 def _points(grid: Grid) -> list[tuple[str, int, float]]:
     return [(feature.name, *point) for feature in grid for point in enumerate(grid[feature], start=1)]

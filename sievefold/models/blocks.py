@@ -133,8 +133,9 @@ def _balanced(rows: DataFrame, count: int, width: int) -> tuple[DataFrame, int]:
     """Partitions that keep all cores busy in every pass, with a shuffle only if nothing else gives them."""
     fewest, most = PARTITION_VALUES
     cores, present = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    waves = math.ceil(max(count * width / most, count / PARTITION_ROWS) / cores)
-    wanted = max(1, min(waves * cores, math.ceil(count * width / fewest)))
+    needed = math.ceil(max(count * width / most, count / PARTITION_ROWS))
+    whole_waves = cores * math.ceil(needed / cores)
+    wanted = max(needed, min(whole_waves, math.ceil(count * width / fewest)))
     if present % wanted == 0 or present >= EVEN_ENOUGH * wanted:
         return rows.coalesce(wanted), wanted
     if present >= EVEN_ENOUGH * cores and 2 * present > wanted:

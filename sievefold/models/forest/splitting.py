@@ -34,12 +34,11 @@ GROWING_NODE = np.dtype(
         ("counts", "i8", (3,)),
         ("tree", "i4"),
         ("gain", "f4"),
+        ("drawn", "i4"),
         ("feature", "i2"),
-        ("drawn", "i2"),
         ("cut", "u1"),
         ("depth", "u1"),
-    ],
-    align=True,
+    ]
 )
 
 # A tally packs the three counts into one integer, so one addition per row updates them all.

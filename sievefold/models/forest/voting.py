@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_matrix
+from sievefold.arrays import as_matrix, unpack_slices
 from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import Growth, times_drawn
@@ -25,7 +25,7 @@ from sievefold.models.forest.storage import (
     broadcast_shard,
     runs_within,
 )
-from sievefold.models.forest.trees import WHOLE_VOTE, Binning, Grove, Pruning, RowSets
+from sievefold.models.forest.trees import TREE_NODE, WHOLE_VOTE, Binning, Grove, Pruning, RowSets
 from sievefold.operators.metrics import OUT_OF_BAG, VALID
 from sievefold.session import concurrently, materialize
 
@@ -123,7 +123,7 @@ def probed_probabilities(
         for rows in np.split(bins, range(step, len(bins), step)):
             sets = RowSets(rows)
             for run in runs_within([len(tree) * len(rows) for tree in trees], PROBED_BITS):
-                grove = Grove(np.concatenate(trees[run.start : run.stop]))
+                grove = Grove(unpack_slices(trees[run.start : run.stop], TREE_NODE))
                 for place in np.unique(places):
                     chosen = places == place
                     votes[chosen] += grove.probed_votes(pruning, sets, place, probe_bins[chosen])
@@ -151,7 +151,7 @@ def _count_votes(
     """
     votes = np.zeros((len(prunings), 3 if bags else 1, len(bins)), np.int64)
     for run in runs_within([len(tree) + len(bins) for tree in trees], GROVE_SIZE):
-        grove = Grove(np.concatenate(trees[run.start : run.stop]))
+        grove = Grove(unpack_slices(trees[run.start : run.stop], TREE_NODE))
         leaves, start = grove.leaves(bins), first_tree + run.start
         if bags:
             row_keys, tree_keys = bags

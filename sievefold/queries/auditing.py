@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from sievefold.functions.vectors import is_complete
 from sievefold.operators import anova, audit, profile
 from sievefold.operators.correlation import full_matrix, pair_correlations, strong_pairs
-from sievefold.operators.encoding import dummy_encode
+from sievefold.operators.encoding import dummy_encode, text_levels
 from sievefold.operators.quantiles import sketched_percentiles
 from sievefold.plans import exploration
-from sievefold.queries.tables import bookings, delivered, manifests, passengers, wide_passengers
+from sievefold.queries.tables import (
+    bookings,
+    delivered,
+    labelled_manifest,
+    manifests,
+    passengers,
+    wide_passengers,
+)
 from sievefold.session import spread
 from sievefold.sources.pixel_csv import DIGITS, FULL_INK, PIXELS
 from sievefold.sources.tables import read_table
@@ -48,7 +55,10 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def strong_correlations_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The strongly correlated pairs among all passenger features, ports encoded, strongest first."""
-    return strong_pairs(pair_correlations(dummy_encode(wide_passengers(spark, folder))))
+    dataset = wide_passengers(spark, folder)
+    # Ports pass through the recipe unchanged, so listing them needs none of its joins.
+    ports = text_levels(dataset.with_rows(labelled_manifest(spark, folder)))
+    return strong_pairs(pair_correlations(dummy_encode(dataset, ports)))
 
 
 def top_univariate_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,10 @@ def test_scans_read_only_what_is_needed(spark, small_tables):
     assert "meal_plan" not in plan_of(auditing.variance_screen(spark, small_tables))
 
 
+def test_leaderboards_are_cut_before_the_shuffle(spark, small_tables):
+    assert "row_number(), 10, Partial" in plan_of(scores.search_leaderboard(spark, small_tables))
+
+
 def test_running_totals_shuffle_the_scores_once(spark, small_tables):
     curve = scores.precision_recall_curve(spark, small_tables)
     curve.collect()

@@ -79,7 +79,7 @@ def test_types_are_inferred_after_missing_markers_are_removed(spark, tmp_path):
 
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):
-    rows = [(1, ' a, "b" ', 0.1 + 0.2), (2, None, None), (3, "two\nlines\\", -1e-300)]
+    rows = [(1, ' a, "b" ', 0.1 + 0.2), (2, None, None), (3, "two\nlines\\", -1e-300), (4, "#a\r\nb\r", 1.0)]
     table = small_table(spark, rows, "id int, text string, number double")
     write_csv(table, str(tmp_path / "out"))
     assert_rows(read_written_csv(spark, str(tmp_path / "out"), table.schema), rows, tolerance=0)
