@@ -25,6 +25,7 @@ from sievefold.session import materialize, small_table
 LOGGER = logging.getLogger(__name__)
 
 DEFAULT_EPOCHS = 10
+# Each epoch may try one more of these. Long first steps would memorise a small table at once.
 STEP_LENGTHS = (1, 3, 9, 27)
 # Shortens the steps, not the optimum, along inputs that few rows have.
 DAMPING = 0.05
@@ -97,7 +98,7 @@ def train_softmax(
         curve = []
         for epoch in range(1, epochs + 1):
             step = inverse_bound @ point.gradient
-            tried = _evaluate(blocks, [point.weights - length * step for length in STEP_LENGTHS])
+            tried = _evaluate(blocks, [point.weights - length * step for length in STEP_LENGTHS[:epoch]])
             point = min(tried, key=lambda candidate: candidate.train_loss)
             LOGGER.info("epoch %d: training loss %.6f", epoch, point.train_loss / n_train)
             held_out = [total / split.size if split.size else None for total in point[-2:]]

@@ -51,3 +51,15 @@ def test_digits_are_learned_and_the_loss_is_logged(spark, medium_tables, caplog)
     assert curve.train_loss.iloc[0] < math.log(10)
     assert curve.holdout_accuracy.iloc[-1] > 0.8
     assert sum("training loss" in message for message in caplog.messages) == 10
+
+
+def test_a_handful_of_pictures_is_not_memorised_in_the_first_epoch(spark, small_tables):
+    curve = train_digit_classifier(spark, small_tables).toPandas()
+    assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0] / 2
+    assert curve.holdout_loss.iloc[0] < math.log(10)
+
+
+def test_awkward_lines_still_give_a_finite_curve(spark, odd_tables):
+    curve = train_digit_classifier(spark, odd_tables).toPandas()
+    assert (curve.n_train[0], curve.n_holdout[0]) == (5, 1)
+    assert np.isfinite(curve).all(axis=None)
