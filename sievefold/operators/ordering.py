@@ -7,6 +7,7 @@ totals, which are few, supply what lies before each of them.
 
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -47,8 +48,8 @@ def hash_buckets(rows: DataFrame, key: str) -> DataFrame:
 class NumberBuckets:
     """Buckets of about equal size along a finite number, cut at the values of a small sample.
 
-    A group that the sample misses is no larger than a bucket, and stays in one piece. The sample
-    only balances the work and never affects a result.
+    A group that the sample hits at most once is about the size of a bucket or less, and stays in
+    one piece. The sample only balances the work and never affects a result.
     """
 
     splits: list[float]
@@ -61,7 +62,8 @@ class NumberBuckets:
         wanted = min(most, _bucket_count(rows.sparkSession))
         sample = rows.select(group, number).sample(wanted / max(rows.count(), wanted), seed=0).collect()
         boundaries = sorted({value for _, value in sample}) or [0.0]
-        large_groups = sorted({digest for digest, _ in sample})
+        hits = Counter(digest for digest, _ in sample)
+        large_groups = [digest for digest, count in hits.items() if count > 1]
         return cls([-math.inf, *boundaries, math.inf], group.isin(large_groups))
 
     def assign(self, rows: DataFrame, number: str, descending: bool = False) -> DataFrame:

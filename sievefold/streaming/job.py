@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sievefold.session import materialize
 from sievefold.streaming.stored_table import StoredTable
 
 # Repeats count once however late they come, so no watermark can expire the keys seen. They are
@@ -27,8 +28,8 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class StreamJob:
     """New or changed rows of `stream` pass through `per_batch` into `table`.
 
-    `checkpoint` records how far the stream has come, and `present` adds what readers derive from
-    the stored rows.
+    `checkpoint` records how far the stream has come. It numbers the table's batches, so the two
+    must be kept or discarded together. `present` adds what readers derive from the stored rows.
     """
 
     stream: DataFrame
@@ -55,13 +56,10 @@ class StreamJob:
         return self.present(self.table.read())
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. It is computed even on a replay, which has to rebuild its state."""
-        batch.persist()
-        try:
-            if batch.count():
-                self.table.commit(self.per_batch(batch), batch_id)
-        finally:
-            batch.unpersist()
+        """Store one micro-batch. It is computed once, even on a replay, which has to rebuild its state."""
+        rows = materialize(batch)
+        if not rows.isEmpty():
+            self.table.commit(self.per_batch(rows), batch_id)
 
 
 @contextmanager
