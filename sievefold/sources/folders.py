@@ -35,6 +35,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a working folder that this application made removed when the application ends."""
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging folder to write to, and put it in place at `path` afterwards.
