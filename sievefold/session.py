@@ -2,17 +2,26 @@
 
 import pickle
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sievefold.sources.folders import remove_at_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTING_LOCK = threading.Lock()
+# The most rows, of at most a few hundred bytes each, that a join broadcasts.
+BROADCAST_ROWS = 250_000
 CONCURRENT_JOBS = 6
 # Spark's smallest split of a file, and the smallest share of one that is worth a task of its own.
 SPLIT_BYTES = 4 << 20
@@ -53,7 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sievefold-"))
+        if not folder:
+            folder = f"file:{tempfile.mkdtemp(prefix='sievefold-')}"
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -68,6 +79,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a `working_table`: compact, readable by column, and of a size that Spark knows."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(working_table(spark, rows.write, purpose))
+
+
+def working_table(spark: SparkSession, writer: DataFrameWriter, purpose: str) -> str:
+    """Write Parquet to a new path in the shared folder, which lasts as long as the application.
+
+    The table outlives any executor, so the shuffle files behind it are released at once.
+    """
+    path = new_folder(spark, purpose)
+    with _shuffles_released(spark):
+        writer.parquet(path)
+    remove_at_exit(spark, path)
+    return path
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has few; otherwise joins shuffle it."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -116,3 +150,17 @@ def concurrently[T](
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Switch Spark's clean-up on, unless the session or another thread has already decided on it."""
+    with SETTING_LOCK:
+        is_ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

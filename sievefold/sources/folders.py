@@ -1,4 +1,4 @@
-"""Publishing folders whole, on any file system that Spark can write to.
+"""Folders on any file system that Spark can write to, and publishing them whole.
 
 Output is written beside its destination and renamed into place once it is complete. A stopped
 run therefore never leaves half an output, and nothing that was there before is deleted.
@@ -6,9 +6,11 @@ run therefore never leaves half an output, and nothing that was there before is
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 # How the names of the files that Spark's writers produce begin.
@@ -35,6 +37,33 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the file system and working folder that Spark would assume, so that tasks agree on it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a `qualified` one. Arrow reaches mounted folders, HDFS, S3 and GCS."""
+    return pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    files, location = _locate(spark, staging)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+    _rename(spark, staging, path)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a working folder that this application made removed when the application ends."""
     files, location = _locate(spark, path)
@@ -46,18 +75,38 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging folder to write to, and put it in place at `path` afterwards.
 
     Earlier output at `path` is kept beside it as `<path>.replaced-<time>`. If `path` holds
-    anything other than Spark's output, it is left alone and the write is refused.
+    anything other than Spark's output, it is left alone and the write is refused. After a failure
+    the earlier output is back in place, and the staging folder is gone.
     """
     path = path.rstrip("/")
+    finish_publishing(spark, path)
     foreign = [name for name in entries(spark, path) if not name.startswith(OUTPUT_FILE_PREFIXES)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not earlier output")
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{path}.staging-{stamp}"
-    yield staging
+    staging, replaced = f"{path}.staging-{stamp}", f"{path}.replaced-{stamp}"
+    try:
+        yield staging
+        if exists(spark, path):
+            _rename(spark, path, replaced)
+        _rename(spark, staging, path)
+    except BaseException:
+        if exists(spark, replaced) and not exists(spark, path):
+            _rename(spark, replaced, path)
+        files, location = _locate(spark, staging)
+        files.delete(location, True)
+        raise
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Put the new output in place if a run was killed just after it had moved the earlier one aside."""
     if exists(spark, path):
-        _rename(spark, path, f"{path}.replaced-{stamp}")
-    _rename(spark, staging, path)
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    siblings = entries(spark, f"{parent}/")
+    stamps = (sibling.removeprefix(f"{name}.replaced-") for sibling in siblings)
+    if interrupted := [stamp for stamp in stamps if f"{name}.staging-{stamp}" in siblings]:
+        _rename(spark, f"{path}.staging-{max(interrupted)}", path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
