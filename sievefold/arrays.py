@@ -1,10 +1,13 @@
-"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks.
 
-from collections.abc import Iterable
+Spark has no unsigned integers, so those travel as the signed integers with the same bits.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import numpy.typing as npt
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -13,16 +16,39 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return elements.reshape(len(vectors), len(elements) // max(len(vectors), 1))
 
 
-def pack_slices(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A binary column whose element i holds `records[bounds[i]:bounds[i + 1]]`."""
-    offsets = (np.asarray(bounds) * records.dtype.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An array column whose element i holds all numbers of `values[bounds[i]:bounds[i + 1]]`."""
+    width = values.shape[1] if values.ndim > 1 else 1
+    return pa.ListArray.from_arrays(np.asarray(bounds) * width, _signed(values).ravel())
+
+
+def as_records(batch: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """The columns that `dtype` names, as a structured array."""
+    records = np.empty(batch.num_rows, dtype)
+    for name in dtype.names if len(records) else ():
+        records[name] = as_matrix(batch[name]) if dtype[name].shape else batch[name].to_numpy()
+    return records
 
 
-def unpack_slices(slices: Iterable[bytes], dtype: npt.DTypeLike) -> np.ndarray:
-    """The records of several binary values, end to end."""
-    return np.frombuffer(b"".join(slices), dtype)
+def as_columns(records: np.ndarray) -> dict[str, pa.Array]:
+    """The fields of a structured array as columns; a field with several numbers becomes an array column."""
+    rows = np.arange(len(records) + 1)
+    return {
+        name: as_lists(records[name], rows) if records.dtype[name].shape else pa.array(_signed(records[name]))
+        for name in records.dtype.names
+    }
+
+
+def schema_of(columns: dict[str, pa.Array]) -> str:
+    """The schema string of Arrow columns."""
+    return from_arrow_schema(pa.record_batch(columns).schema).toDDL()
+
+
+def pack_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose element i holds the bytes of `values[bounds[i]:bounds[i + 1]]`."""
+    offsets = (np.asarray(bounds) * values.dtype.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def run_bounds(keys: np.ndarray) -> np.ndarray:
@@ -30,3 +56,21 @@ def run_bounds(keys: np.ndarray) -> np.ndarray:
     starts = np.ones(len(keys) + 1, bool)
     starts[1:-1] = keys[1:] != keys[:-1]
     return np.flatnonzero(starts)
+
+
+def gathered[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Runs of items whose sizes add up to no more than `limit`, or that hold just one item."""
+    run, size = [], 0
+    for item in items:
+        if run and size + size_of(item) > limit:
+            yield run
+            run, size = [], 0
+        run.append(item)
+        size += size_of(item)
+    if run:
+        yield run
+
+
+def _signed(values: np.ndarray) -> np.ndarray:
+    dense = np.ascontiguousarray(values)
+    return dense.view(f"i{dense.itemsize}") if dense.dtype.kind == "u" else dense

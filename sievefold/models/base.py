@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset, Feature
+from sievefold.distributions import Distribution
 from sievefold.functions.columns import column, name_at
 from sievefold.models.training import TrainingSet
 from sievefold.operators.metrics import EVEN_ODDS, OUT_OF_BAG, TRAIN, VALID
 from sievefold.operators.preparation import Preparation
 from sievefold.options import check_choice
 
-# The values to try for each option, and the values at which to probe each feature.
-SearchSpace = Mapping[str, Sequence]
+# The values to try, or to draw from, for each option, and the values at which to probe each feature.
+SearchSpace = Mapping[str, Sequence | Distribution]
 Grid = Mapping[Feature, Sequence[float]]
 
 SIDES = (TRAIN, VALID, OUT_OF_BAG)
@@ -42,6 +43,13 @@ class Trial:
     start: "Model | None" = field(default=None, compare=False)
 
 
+class Effort(NamedTuple):
+    """The work of fitting a model and of scoring with it, in any unit that models of its kind share."""
+
+    fit: float
+    score: float
+
+
 @dataclass(frozen=True, eq=False)
 class Model(ABC):
     """A fitted preparation and classifier, ready to score rows that have the same features."""
@@ -97,6 +105,11 @@ class Learner(ABC):
         """A fit on all features, prepared on the rows outside `held_out`."""
         return Trial(self, training.statistics.preparation(held_out), held_out)
 
+    def comparable_trials(self, training: TrainingSet, keep_empty: bool) -> list[Trial]:
+        """A fit without each fold and then one on all rows, all with the inputs that all rows give."""
+        whole = training.statistics.preparation(None, keep_empty)
+        return [Trial(self, training.statistics.refitted(whole, fold), fold) for fold in [*training.folds, None]]
+
     def fit(self, dataset: Dataset) -> Model:
         """Fit the preparation and one model on all rows labelled 0 or 1."""
         with TrainingSet.whole(dataset) as training:
@@ -115,9 +128,14 @@ class Learner(ABC):
         """Score the training set with every model: `trial, side, outcome, score, n`.
 
         `trial` is the model's position. Unless `exact` scores are asked for, a learner may report
-        just how many rows it predicts as 0 and as 1. The result is materialized.
+        just how many rows it predicts as 0 and as 1.
         """
 
+    @classmethod
+    @abstractmethod
+    def efforts(cls, models: Sequence[Model]) -> list[Effort]:
+        """How much of the work of `fit_many` and `score_many` each model accounts for."""
+
 
 class Scored(NamedTuple):
     """One model's scores for the rows of one block that lie on one side."""

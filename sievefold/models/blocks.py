@@ -1,66 +1,53 @@
-"""Training rows cached as packed NumPy records, for fits that pass over them many times.
-
-Converting rows to Arrow costs more than most passes do. Packing pays for it once; afterwards a
-task receives its partition as a few binary values that need no decoding.
-"""
+"""Training rows as a cached table that tasks see in NumPy blocks, for fits that pass over them many times."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sievefold.arrays import as_matrix, pack_slices, unpack_slices
-from sievefold.session import materialize
+from sievefold.arrays import as_records, gathered
 
-PACKED_SCHEMA = "records binary"
-PACKED_BYTES = 1 << 22
 BLOCK_ROWS = 1 << 15
-# A partition holds at least the first number of values, cores allowing, and at most the second.
-PARTITION_VALUES = (1 << 14, 1 << 23)
-PARTITION_ROWS = 1_000_000
-# From this many pieces per core or partition, one more or less hardly unbalances the work.
-EVEN_ENOUGH = 4
-# The most that one task, or the application itself, receives when partial results are added up.
-MERGE_BYTES = 1 << 26
-MAX_FAN_IN = 256
+BLOCK_BYTES = 1 << 26
+# Fewer values than this are not worth a task of their own.
+TASK_VALUES = 1 << 14
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Partitioned records with the fields `key`, `label`, `fold` and `values`.
+    """Rows with the columns that `dtype` names: `key`, `label`, `fold`, and arrays of inputs.
 
     `key` is a hash of the row's id and the source of all randomness, so a task that is run again
     draws the same numbers. A missing value is NaN.
     """
 
-    packed: DataFrame
+    rows: DataFrame
     dtype: np.dtype
+    count: int
     partitions: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, count: int, width: int, element: str = "f8") -> Self:
-        """Cache `count` materialized rows that have the four fields as columns."""
+    def of(cls, rows: DataFrame, count: int, width: int, element: str = "f8") -> Self:
+        """Describe `count` stored rows whose inputs are the array `values`; a small table is shared among the cores."""
         dtype = np.dtype([("key", "u8"), ("label", "i4"), ("fold", "i4"), ("values", element, (width,))])
-        rows, partitions = _balanced(rows, count, width)
-
-        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = np.empty(batch.num_rows, dtype)
-                for name in ("key", "label", "fold"):
-                    block[name] = batch[name].to_numpy()
-                block["values"] = as_matrix(batch["values"])
-                yield _packed(block)
+        worthwhile = max(1, math.ceil(count * width / TASK_VALUES))
+        wanted = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
+        present = rows.select().rdd.getNumPartitions()
+        if present < wanted:
+            return cls(rows.repartition(wanted, "key"), dtype, count, wanted)
+        return cls(rows.coalesce(min(present, worthwhile)), dtype, count, min(present, worthwhile))
 
-        return cls(rows.mapInArrow(pack_partition, PACKED_SCHEMA).persist(), dtype, partitions)
+    def cached(self) -> Self:
+        """Keep the rows on the executors until `release`."""
+        return replace(self, rows=self.rows.persist())
 
     def release(self) -> None:
-        """Free the cache. Anything that still reads the blocks packs them again."""
-        self.packed.unpersist()
+        """Free the cache. Anything that still reads the blocks computes them again."""
+        self.rows.unpersist()
 
     def map(
         self,
@@ -69,97 +56,24 @@ class Blocks:
         block_rows: int = BLOCK_ROWS,
     ) -> DataFrame:
         """Run `task` on each partition, which it receives in blocks of at most `block_rows`."""
-        dtype = self.dtype
+        dtype, limit = self.dtype, min(block_rows, math.ceil(BLOCK_BYTES / self.dtype.itemsize))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from task(_unpacked(batches, dtype, block_rows))
+            parts = (batch.slice(start, limit) for batch in batches for start in range(0, len(batch), limit))
+            yield from task(as_records(pa.concat_batches(block), dtype) for block in gathered(parts, len, limit))
 
-        return self.packed.mapInArrow(run, schema)
+        return self.rows.mapInArrow(run, schema)
 
-    def sum(self, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def sum(self, measure: Callable[[np.ndarray], np.ndarray], size: int, block_rows: int = BLOCK_ROWS) -> np.ndarray:
         """Add up, over all blocks, the vector of `size` numbers that `measure` makes of each."""
 
         def add_blocks(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"partial": [sum(map(measure, blocks), np.zeros(size)).tobytes()]})
-
-        def add(partials: Sequence[bytes]) -> bytes:
-            return unpack_slices(partials, "f8").reshape(-1, size).sum(axis=0).tobytes()
-
-        partials = self.map(add_blocks, "partial binary")
-        merged = self.merge_partials(partials, [], add, partial_bytes=8 * size)
-        return np.frombuffer(add([row.partial for row in merged.collect()]))
-
-    def merge_partials(
-        self,
-        partials: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[Sequence[bytes]], bytes],
-        partial_bytes: int,
-    ) -> DataFrame:
-        """Merge the partitions' binary `partial` results in stages, until each key has only a few."""
-
-        def merge_group(group: pa.Table) -> pa.Table:
-            merged = pa.array([merge(group["partial"].to_pylist())])
-            return group.slice(0, 1).set_column(group.column_names.index("partial"), "partial", merged)
-
-        fan_in = min(MAX_FAN_IN, max(2, MERGE_BYTES // partial_bytes))
-        sources = self.partitions
-        if sources > fan_in:
-            partials = partials.withColumn("source", F.spark_partition_id())
-        while sources > fan_in:
-            sources = math.ceil(sources / fan_in)
-            regrouped = partials.withColumn("source", F.col("source") % sources)
-            partials = regrouped.groupBy(*keys, "source").applyInArrow(merge_group, regrouped.schema)
-        return partials
-
-    def with_field(
-        self, name: str, width: int, compute: Callable[[np.ndarray], np.ndarray]
-    ) -> Self:
-        """Add or replace a field of `width` integers per row, kept in the shared folder."""
-        kept = [field for field in self.dtype.names if field != name]
-        dtype = np.dtype([*((field, self.dtype[field]) for field in kept), (name, "i8", (width,))])
-
-        def extend(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                extended = np.empty(len(block), dtype)
-                extended[kept] = block[kept]
-                extended[name] = compute(block)
-                yield _packed(extended)
-
-        return type(self)(materialize(self.map(extend, PACKED_SCHEMA)), dtype, self.partitions)
-
-
-def _balanced(rows: DataFrame, count: int, width: int) -> tuple[DataFrame, int]:
-    """Partitions that keep all cores busy in every pass, with a shuffle only if nothing else gives them."""
-    fewest, most = PARTITION_VALUES
-    cores, present = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    needed = math.ceil(max(count * width / most, count / PARTITION_ROWS))
-    whole_waves = cores * math.ceil(needed / cores)
-    wanted = max(needed, min(whole_waves, math.ceil(count * width / fewest)))
-    if present % wanted == 0 or present >= EVEN_ENOUGH * wanted:
-        return rows.coalesce(wanted), wanted
-    if present >= EVEN_ENOUGH * cores and 2 * present > wanted:
-        return rows, present
-    return rows.repartition(wanted, "key"), wanted
-
-
-def _packed(block: np.ndarray) -> pa.RecordBatch:
-    step = max(1, min(BLOCK_ROWS, PACKED_BYTES // block.dtype.itemsize))
-    bounds = np.append(np.arange(0, len(block), step), len(block))
-    return pa.record_batch({"records": pack_slices(block, bounds)})
-
-
-def _unpacked(
-    batches: Iterator[pa.RecordBatch], dtype: np.dtype, block_rows: int
-) -> Iterator[np.ndarray]:
-    pending, size = [], 0
-    for batch in batches:
-        for value in batch["records"]:
-            records = value.as_buffer()
-            if pending and size + records.size > block_rows * dtype.itemsize:
-                yield unpack_slices(pending, dtype)
-                pending, size = [], 0
-            pending.append(records)
-            size += records.size
-    if pending:
-        yield unpack_slices(pending, dtype)
+            partial = sum(map(measure, blocks), np.zeros(size))
+            places = np.flatnonzero(partial)
+            yield pa.record_batch({"place": places, "value": partial[places]})
+
+        partials = self.map(add_blocks, "place bigint, value double", block_rows)
+        places, sums = partials.groupBy("place").sum("value").toArrow().columns
+        total = np.zeros(size)
+        total[places.to_numpy()] = sums.to_numpy()
+        return total

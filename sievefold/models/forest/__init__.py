@@ -4,10 +4,11 @@ MLlib's forest hides its samples, so it has no out-of-bag score; it lacks a mini
 split; and it must refit for every candidate of a search. This forest follows the same published
 design (Panda et al., "PLANET", 2009) without those gaps:
 
+- `binning` finds the cut points of each training side and bins the rows once for it.
 - `splitting` holds the arithmetic that tasks run on their share of the rows.
 - `crowns` splits large nodes from histograms that are summed over all partitions.
 - `branches` shuffles the rows of each small node to a task that finishes it.
-- `growing` chooses between the two, by size.
+- `growing` runs the two, with one pass per level for all forests together.
 - `trees`, `storage` and `voting` lay the trees out, keep them as a table, and score rows with them.
 - `learner` holds the options, and lets the candidates of a search share trees.
 """

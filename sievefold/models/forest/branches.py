@@ -1,138 +1,119 @@
 """Finishing small nodes: their rows are shuffled once, to tasks that grow whole branches.
 
-Open nodes are dealt into bundles of a bounded number of rows, one task each. Within a bundle,
-nodes of different trees that cover the same region of the data share one shipment of its rows.
+Open nodes of different trees that cover the same region of the data share one shipment of its
+rows. Nodes and rows meet in a cogroup on a hash of the shipment.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sievefold.arrays import pack_slices, run_bounds, unpack_slices
+from sievefold.arrays import as_lists, as_records, run_bounds
 from sievefold.models.blocks import Blocks
-from sievefold.models.forest.crowns import Crowns
 from sievefold.models.forest.splitting import (
+    GROWING_NODE,
     MAX_TALLIED_ROWS,
     BinnedRows,
     Growth,
     as_tree_nodes,
     grow_branches,
 )
-from sievefold.models.forest.storage import PIECE_SCHEMA, append_pieces
+from sievefold.models.forest.storage import Tree, as_pieces, groves, piece_schema
 from sievefold.models.forest.trees import OPEN, Grove
 
-SHIPMENT_SCHEMA = "forest bigint, bundle int, shipment bigint, records binary"
-# An open node's `place` in its crown, the `shipment` that brings its rows, and its `bundle`.
-ASSIGNMENT = np.dtype([("place", "i8"), ("shipment", "i8"), ("bundle", "i4")])
-# A bundle is closed once the sampled rows of its nodes hold this many inputs.
-BUNDLE_VALUES = 1 << 24
-BUNDLES_PER_CORE = 3
+SHIPMENT_SCHEMA = "forest int, shipment bigint, keys array<bigint>, labels array<tinyint>, bins array<tinyint>"
+# A task's work is dealt in this many groups, so that chance rarely makes one of them large.
+GROUPS_PER_TASK = 8
 
 
-def store_finished_trees(blocks: Blocks, growths: Mapping[int, Growth], crowns: Crowns, path: str) -> None:
-    """Grow branches from the crowns' open nodes, and add crowns and branches to the table at `path`."""
-    spark = blocks.packed.sparkSession
-    assignments, bundles = _assign_open_nodes(growths, crowns, spark.sparkContext.defaultParallelism)
-    shared = spark.sparkContext.broadcast({f: (crowns[f], assigned) for f, assigned in assignments.items()})
+def with_shipments(crowns: DataFrame, task_rows: int) -> DataFrame:
+    """Name each open node's `shipment`, which nodes with about `task_rows` sampled rows in all share.
+
+    Tasks find a shipment's rows by walking the tree of the node that `leads` it.
+    """
+    alike = Window.partitionBy("forest", "path", "region", "feature")
+    sharing = F.greatest(F.floor(task_rows / (F.max(F.col("counts")[0]).over(alike) + 1)), F.lit(1))
+    rank = F.row_number().over(alike.orderBy("tree")) - 1
+    return crowns.withColumns(
+        {
+            "shipment": F.xxhash64("path", "region", F.floor(rank / sharing)),
+            "leads": ((F.col("feature") == OPEN) & (rank % sharing == 0)).cast("tinyint"),
+        }
+    )
+
+
+def finish_trees(
+    blocks: Blocks,
+    growths: Sequence[Growth],
+    crowns: DataFrame,
+    trees_of: Callable[[int], Iterator[Tree]],
+    open_rows: Mapping[int, int],
+    task_rows: int,
+) -> DataFrame:
+    """The pieces of all trees: their crowns, and branches grown from open nodes with `open_rows` per forest."""
 
     def ship(partition: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block in partition:
-            for forest, (crown, assigned) in shared.value.items():
-                yield from _shipments(block, forest, growths[forest], crown, assigned)
-
-    def grow(bundle: pa.Table) -> pa.Table:
-        forest = bundle["forest"][0].as_py()
-        batches = _grow_bundle(bundle, growths[forest], *shared.value[forest])
-        return pa.Table.from_batches([_pieces(forest, nodes, growths[forest]) for nodes in batches])
-
-    tops = [_pieces(f, crown[crown["feature"] != OPEN], growths[f]) for f, crown in crowns.items()]
-    pieces = spark.createDataFrame(pa.Table.from_batches(tops), PIECE_SCHEMA)
-    if bundles:
-        shipments = blocks.map(ship, SHIPMENT_SCHEMA, block_rows=MAX_TALLIED_ROWS)
-        by_bundle = shipments.repartitionById(bundles, "bundle").groupBy("bundle")
-        pieces = by_bundle.applyInArrow(grow, PIECE_SCHEMA).unionByName(pieces)
-    append_pieces(pieces, path)
-    shared.destroy()
-
-
-def _assign_open_nodes(
-    growths: Mapping[int, Growth], crowns: Crowns, cores: int
-) -> tuple[dict[int, np.ndarray], int]:
-    """The `ASSIGNMENT`s of each forest that has open nodes, and the number of bundles."""
-    open_places = {forest: np.flatnonzero(crown["feature"] == OPEN) for forest, crown in crowns.items()}
-    work = sum(crowns[forest]["counts"][places, 0].sum() for forest, places in open_places.items())
-    fair_share = math.ceil(work / (BUNDLES_PER_CORE * cores))
-    assignments, bundles = {}, 0
-    for forest, places in open_places.items():
-        if not len(places):
-            continue
-        places = places[np.argsort(crowns[forest]["region"][places], kind="stable")]
-        rows, regions = crowns[forest]["counts"][places, 0], crowns[forest]["region"][places]
-        bundle_rows = min(fair_share, BUNDLE_VALUES // len(growths[forest].columns))
-        _, bundle = np.unique((np.cumsum(rows) - rows) // bundle_rows, return_inverse=True)
-        needs_own_rows = (np.diff(bundle) > 0) | (regions[1:] != regions[:-1])
-        assigned = assignments[forest] = np.zeros(len(places), ASSIGNMENT)
-        assigned["place"], assigned["bundle"] = places, bundles + bundle
-        assigned["shipment"][1:] = np.cumsum(needs_own_rows)
-        bundles += int(bundle[-1]) + 1
-    return assignments, bundles
-
-
-def _shipments(
-    block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, assigned: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One block's rows for each shipment, found by walking the tree of the shipment's first node."""
-    rows, grove = growth.records(block), Grove(crown)
-    bins = np.ascontiguousarray(rows["bins"])
-    firsts = assigned[run_bounds(assigned["shipment"])[:-1]]
-    shipment_at = np.full(len(crown), -1)
-    shipment_at[firsts["place"]] = firsts["shipment"]
-    for trees in growth.tree_batches(crown["tree"][firsts["place"]], len(rows)):
-        bound_for = shipment_at.take(grove.leaves(bins, trees - crown["tree"][0]))
-        tree, row = np.nonzero(bound_for >= 0)
-        order = np.argsort(bound_for[tree, row], kind="stable")
-        destinations = bound_for[tree[order], row[order]]
-        bounds = run_bounds(destinations)
-        shipments = destinations[bounds[:-1]]
-        yield pa.record_batch(
-            {
-                "forest": np.full(len(shipments), forest),
-                "bundle": firsts["bundle"][shipments],
-                "shipment": shipments,
-                "records": pack_slices(rows.take(row[order]), bounds),
-            }
-        )
-
-
-def _grow_bundle(
-    bundle: pa.Table, growth: Growth, crown: np.ndarray, assigned: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Finish a bundle's nodes, a batch at a time, from the rows that were shipped to it."""
-    bundle = bundle.sort_by("shipment")
-    assigned = assigned[assigned["bundle"] == bundle["bundle"][0].as_py()]
-    parcels, shipments = bundle["records"].to_pylist(), bundle["shipment"].to_numpy()
-    rows = BinnedRows.of(unpack_slices(parcels, growth.record_type))
-    ends = np.cumsum([0, *map(len, parcels)]) // growth.record_type.itemsize
-    starts = ends[np.searchsorted(shipments, assigned["shipment"], "left")]
-    stops = ends[np.searchsorted(shipments, assigned["shipment"], "right")]
+            for forest in open_rows:
+                rows = growths[forest].fitted_rows(block)
+                leading = (tree for tree in trees_of(forest) if tree[1]["leads"].any())
+                for _, grove in groves(leading, len(rows.keys), growths[forest].batch_rows):
+                    yield _shipments(forest, rows, grove)
+
+    def grow(nodes: pa.Table, shipments: pa.Table) -> pa.Table:
+        forest = nodes["forest"][0].as_py()
+        branches = _grown(as_records(nodes.combine_chunks().to_batches()[0], GROWING_NODE), shipments, growths[forest])
+        return pa.Table.from_batches([_pieces(forest, branch, growths[forest]) for branch in branches])
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, forests = as_records(batch, GROWING_NODE), batch["forest"].to_numpy()
+            yield from (_pieces(forest, nodes[forests == forest], growths[forest]) for forest in np.unique(forests))
+
+    schema, is_open = f"forest int, {piece_schema()}", F.col("feature") == OPEN
+    pieces = crowns.where(~is_open).mapInArrow(convert, schema)
+    if not open_rows:
+        return pieces
+    groups = math.ceil(GROUPS_PER_TASK * max(open_rows.values()) / task_rows)
+    # The work lies in the nodes and not in the bytes shipped, so Spark must not size these tasks.
+    tasks = math.ceil(sum(open_rows.values()) / task_rows)
+    nodes, shipments = (
+        side.withColumn("group", F.pmod("shipment", F.lit(groups))).repartition(tasks, "forest", "group")
+        for side in (crowns.where(is_open), blocks.map(ship, SHIPMENT_SCHEMA, block_rows=MAX_TALLIED_ROWS))
+    )
+    together = nodes.groupBy("forest", "group").cogroup(shipments.groupBy("forest", "group"))
+    return together.applyInArrow(grow, schema).unionByName(pieces)
+
+
+def _shipments(forest: int, rows: BinnedRows, grove: Grove) -> pa.RecordBatch:
+    """One block's rows for each shipment that a node of the grove leads."""
+    reached = grove.leaves(rows.bins)
+    tree, row = np.nonzero(grove.nodes["leads"].take(reached))
+    order = np.argsort(reached[tree, row], kind="stable")
+    row, destinations = row[order], reached[tree[order], row[order]]
+    bounds = run_bounds(destinations)
+    shipments = grove.nodes["shipment"][destinations[bounds[:-1]]]
+    cargo = {name: as_lists(values.take(row, axis=0), bounds) for name, values in rows._asdict().items()}
+    return pa.record_batch({"forest": np.full(len(shipments), forest, np.int32), "shipment": shipments, **cargo})
+
+
+def _grown(nodes: np.ndarray, shipments: pa.Table, growth: Growth) -> Iterator[np.ndarray]:
+    """Finish nodes, a batch at a time, from the rows that were shipped to them."""
+    shipments = shipments.sort_by("shipment")
+    keys, labels, bins = (shipments[name].combine_chunks() for name in BinnedRows._fields)
+    matrix = bins.flatten().to_numpy().view(np.uint8).reshape(-1, len(growth.columns))
+    rows = BinnedRows(keys.flatten().to_numpy().view(np.uint64), labels.flatten().to_numpy().view(np.uint8), matrix)
+    ends = np.append(0, np.cumsum(keys.value_lengths()))
+    starts, stops = (ends[np.searchsorted(shipments["shipment"], nodes["shipment"], side)] for side in ("left", "right"))
     bounds = run_bounds(np.cumsum(stops - starts) // growth.batch_rows)
     for batch in map(slice, bounds[:-1], bounds[1:]):
-        spans = map(range, starts[batch], stops[batch])
-        yield grow_branches(crown[assigned["place"][batch]], rows, spans, growth)
+        yield grow_branches(nodes[batch], rows, map(range, starts[batch], stops[batch]), growth)
 
 
 def _pieces(forest: int, nodes: np.ndarray, growth: Growth) -> pa.RecordBatch:
-    """Finished nodes under `PIECE_SCHEMA`, one row per tree."""
-    order = np.argsort(nodes["tree"], kind="stable")
-    trees = nodes["tree"][order]
-    bounds = run_bounds(trees)
-    return pa.record_batch(
-        {
-            "forest": np.full(len(bounds) - 1, forest),
-            "tree": trees[bounds[:-1]],
-            "size": np.diff(bounds),
-            "nodes": pack_slices(as_tree_nodes(nodes, growth).take(order), bounds),
-        }
-    )
+    pieces = as_pieces(nodes["tree"], as_tree_nodes(nodes, growth))
+    return pa.record_batch({"forest": np.full(len(pieces["tree"]), forest, np.int32), **pieces})

@@ -1,15 +1,20 @@
 """Splitting large nodes without moving their rows.
 
-Every partition counts its rows into class histograms, Spark sums those per node, and the best cuts
-are chosen from the sums. The top of a tree that is grown this way is its crown.
+Every block of rows is counted into a class histogram for each node that it reaches. Spark brings a
+node's histograms together, and the best cut is chosen from their sum. The top of a tree that is
+grown this way is its crown. Crowns are a table with one row per node.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sievefold.arrays import pack_slices, unpack_slices
+from sievefold.arrays import as_columns, as_lists, as_records, schema_of
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import (
     GROWING_NODE,
@@ -21,92 +26,120 @@ from sievefold.models.forest.splitting import (
     histogram,
     split,
 )
-from sievefold.models.forest.trees import ABSENT, BINS, Grove
+from sievefold.models.forest.storage import Tree, groves
+from sievefold.models.forest.trees import ABSENT, BINS, LARGE, OPEN, Grove
 
-HISTOGRAM_CELL = np.dtype([("cell", "i8"), ("counts", "i8", (3,))])
-# Histograms are summed and decided in parts of about this many cells.
-PART_CELLS = 1 << 16
-PART = ("forest", "part")
-PARTIAL_SCHEMA = "forest bigint, part bigint, partial binary"
+# The histogram cells that a task counts into at a time, and that it receives for one group of nodes.
+CELLS_AT_ONCE = 1 << 22
+# A node's histogram of one block takes about as much room in a shuffle as this many rows.
+HISTOGRAM_ROWS = 16
 
-# Per forest, the `GROWING_NODE`s of a run of its trees, sorted by tree and path.
-Crowns = dict[int, np.ndarray]
+
+@dataclass(frozen=True)
+class Sizing:
+    """What counts as a large node among `blocks` blocks of rows. It has no effect on the trees.
+
+    No node is finished in one task unless its sampled rows hold at most `branch_values` inputs.
+    """
+
+    blocks: int
+    branch_values: int
+
+    def is_large(self, nodes: np.ndarray, growth: Growth) -> np.ndarray:
+        """Which open nodes need another histogram. A root always does.
+
+        Just below the roots, trees share their rows, so any node that fits a task is worth moving.
+        Further down, its rows must also be smaller than the histograms that it would still need.
+        """
+        depth = nodes["depth"]
+        histograms = HISTOGRAM_ROWS * self.blocks * 2.0 ** (growth.max_depth[nodes["tree"]] - depth)
+        worthwhile = np.select([depth == 0, depth == 1], [-1, np.inf], histograms)
+        fitting = min(MAX_TALLIED_ROWS // 2, self.branch_values // len(growth.columns))
+        return (nodes["feature"] == OPEN) & (nodes["counts"][:, 0] > np.minimum(worthwhile, fitting))
+
+
+def crown_schema() -> str:
+    """The `forest` and the fields of a `GROWING_NODE`."""
+    return f"forest int, {schema_of(as_columns(np.empty(0, GROWING_NODE)))}"
 
 
 def split_level(
-    blocks: Blocks, growths: Mapping[int, Growth], crowns: Crowns, due: Mapping[int, np.ndarray]
-) -> Crowns:
-    """Split the nodes at the places that are `due` in one pass over the rows; return the new crowns."""
-    context = blocks.packed.sparkSession.sparkContext
-    shared = context.broadcast({forest: (crowns[forest], places) for forest, places in due.items()})
+    blocks: Blocks,
+    growths: Sequence[Growth],
+    crowns: Callable[[int], Iterator[Tree]],
+    large: Mapping[int, int],
+    sizing: Sizing,
+) -> DataFrame:
+    """Split the large nodes of all forests in one pass; return them, decided, with their children.
+
+    `crowns` gives a task the trees of a forest, and `large` says how many large nodes they have.
+    """
 
     def count(partition: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block in partition:
-            for forest, (crown, places) in shared.value.items():
-                yield from _partial_histograms(block, forest, growths[forest], crown, places)
-
-    def decide(group: pa.Table) -> pa.Table:
-        forest, part = (group[key][0].as_py() for key in PART)
-        growth, (crown, places) = growths[forest], shared.value[forest]
-        size = _part_nodes(growth)
-        nodes = crown[places[part * size : (part + 1) * size]]
-        total = np.frombuffer(_add_histograms(group["partial"].to_pylist()), HISTOGRAM_CELL)
-        features = draw_features(nodes, growth)
-        outcome = np.concatenate(split(nodes, features, total["cell"], total["counts"].T, growth))
-        return pa.table({"forest": [forest], "nodes": [outcome[outcome["feature"] != ABSENT].tobytes()]})
-
-    partials = blocks.map(count, PARTIAL_SCHEMA, block_rows=MAX_TALLIED_ROWS)
-    merged = blocks.merge_partials(partials, PART, _add_histograms, PART_CELLS * HISTOGRAM_CELL.itemsize)
-    decided = merged.groupBy(*PART).applyInArrow(decide, "forest bigint, nodes binary").collect()
-    shared.destroy()
-
-    grown = {}
-    for forest, places in due.items():
-        new = unpack_slices((row.nodes for row in decided if row.forest == forest), GROWING_NODE)
-        crown = np.concatenate([np.delete(crowns[forest], places), new])
-        grown[forest] = crown[np.lexsort([crown["path"], crown["tree"]])]
-    return crowns | grown
-
-
-def _part_nodes(growth: Growth) -> int:
-    return max(1, PART_CELLS // (growth.features_per_split * BINS))
-
-
-def _partial_histograms(
-    block: np.ndarray, forest: int, growth: Growth, crown: np.ndarray, places: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One block's histograms for the crown's nodes at `places`, a few trees at a time."""
-    rows, grove, nodes = BinnedRows.of(growth.records(block)), Grove(crown), crown[places]
-    every_row, number = range(len(rows.keys)), np.full(len(crown), -1)
-    for trees in growth.tree_batches(nodes["tree"], len(every_row)):
-        first, stop = np.searchsorted(nodes["tree"], [trees[0], trees[-1] + 1])
-        number[places[first:stop]] = np.arange(stop - first)
-        roots = grove.roots[trees - crown["tree"][0]]
-        samples = (
-            sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
-            for sample in bootstrap(rows, growth.tree_keys[trees], [every_row] * len(trees))
-        )
-        cells, counts = histogram(samples, rows.bins, draw_features(nodes[first:stop], growth))
-        yield _in_parts(forest, range(first, stop), cells, counts, growth)
-
-
-def _in_parts(
-    forest: int, nodes: range, cells: np.ndarray, counts: np.ndarray, growth: Growth
-) -> pa.RecordBatch:
-    """Cut the histogram of a run of nodes into one partial for each part that the run touches."""
-    node_cells, part_nodes = growth.features_per_split * BINS, _part_nodes(growth)
-    records = np.empty(len(cells), HISTOGRAM_CELL)
-    part_of, records["cell"] = np.divmod(cells + nodes[0] * node_cells, part_nodes * node_cells)
-    records["counts"] = counts.T
-    parts = np.arange(nodes[0] // part_nodes, nodes[-1] // part_nodes + 1)
-    partials = pack_slices(records, np.append(np.searchsorted(part_of, parts), len(cells)))
-    return pa.record_batch({"forest": np.full(len(parts), forest), "part": parts, "partial": partials})
-
-
-def _add_histograms(partials: Sequence[bytes]) -> bytes:
-    records = unpack_slices(partials, HISTOGRAM_CELL)
-    dense = np.stack([np.bincount(records["cell"], counts) for counts in records["counts"].T], axis=1)
-    cells = np.flatnonzero(dense[:, 0])
-    total = np.empty(len(cells), HISTOGRAM_CELL)
-    total["cell"], total["counts"] = cells, dense[cells]
-    return total.tobytes()
+            for forest, nodes in large.items():
+                growth = growths[forest]
+                parts = math.ceil(nodes * sizing.blocks * growth.features_per_split * BINS / CELLS_AT_ONCE)
+                rows = growth.fitted_rows(block)
+                for trees, grove in groves(crowns(forest), len(rows.keys), growth.batch_rows):
+                    for columns in _histograms(rows, trees, grove, growth):
+                        constants = np.full((len(columns["tree"]), 2), [forest, parts], np.int32).T
+                        yield pa.record_batch({"forest": constants[0], **columns, "parts": constants[1]})
+
+    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = key[0].as_py()
+        growth = growths[forest]
+        nodes, cells, counts = _summed(batches, growth)
+        outcome = np.concatenate(split(nodes, draw_features(nodes, growth), cells, counts, growth))
+        outcome = outcome[outcome["feature"] != ABSENT]
+        outcome["feature"][sizing.is_large(outcome, growth)] = LARGE
+        yield pa.record_batch({"forest": np.full(len(outcome), forest, np.int32), **as_columns(outcome)})
+
+    schema = f"{crown_schema()}, cells array<int>, cell_counts array<int>, parts int"
+    histograms = blocks.map(count, schema, block_rows=MAX_TALLIED_ROWS)
+    dealt = histograms.withColumn("part", F.pmod(F.xxhash64("tree", "path"), "parts"))
+    return dealt.groupBy("forest", "part").applyInArrow(decide, crown_schema())
+
+
+def _histograms(rows: BinnedRows, trees: np.ndarray, grove: Grove, growth: Growth) -> Iterator[dict[str, pa.Array]]:
+    """Each large node of a grove with its occupied `cells` and their counts. Only roots appear without any."""
+    places = np.flatnonzero(grove.nodes["feature"] == LARGE)
+    number = np.full(len(grove.nodes), -1)
+    number[places] = np.arange(len(places))
+    growing = np.isin(trees, grove.nodes["tree"][places])
+    roots, keys = grove.roots[growing], growth.tree_keys[trees[growing]]
+    samples = [
+        sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
+        for sample in bootstrap(rows, keys, [range(len(rows.keys))] * len(keys))
+    ]
+    node_cells = growth.features_per_split * BINS
+    step = math.ceil(CELLS_AT_ONCE / node_cells)
+    for first in range(0, len(places), step):
+        nodes = grove.nodes[places[first : first + step]]
+        inside = (s.moved_to(np.where(s.node < first + step, s.node - first, -1)) for s in samples)
+        cells, counts = histogram(inside if len(places) > step else samples, rows.bins, draw_features(nodes, growth))
+        sizes = np.bincount(cells // node_cells, minlength=len(nodes))
+        reached = (sizes > 0) | (nodes["depth"] == 0)
+        bounds = np.append(0, np.cumsum(sizes[reached]))
+        yield as_columns(nodes[reached]) | {
+            "cells": as_lists((cells % node_cells).astype(np.int32), bounds),
+            "cell_counts": as_lists(counts.T.astype(np.int32), bounds),
+        }
+
+
+def _summed(batches: Iterator[pa.RecordBatch], growth: Growth) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct nodes among any number of histograms, and the occupied cells and counts of their sums."""
+    node_cells = growth.features_per_split * BINS
+    numbers, nodes, totals = {}, [], np.zeros((3, 0), np.int64)
+    for batch in batches:
+        known = len(numbers)
+        names = zip(batch["tree"].to_numpy().tolist(), batch["path"].to_numpy().tolist(), strict=True)
+        number = np.array([numbers.setdefault(name, len(numbers)) for name in names])
+        distinct, firsts = np.unique(number, return_index=True)
+        nodes.append(as_records(batch, GROWING_NODE)[firsts[distinct >= known]])
+        cells = np.repeat(number * node_cells, batch["cells"].value_lengths()) + batch["cells"].flatten().to_numpy()
+        totals = np.pad(totals, [(0, 0), (0, (len(numbers) - known) * node_cells)])
+        for total, counts in zip(totals, batch["cell_counts"].flatten().to_numpy().reshape(-1, 3).T, strict=True):
+            total += np.bincount(cells, counts, len(total)).astype(np.int64)
+    occupied = np.flatnonzero(totals[0])
+    return np.concatenate(nodes), occupied, totals[:, occupied]

@@ -1,117 +1,60 @@
-"""Growing forests, many at once, and choosing for each node the cheaper way to split it.
+"""Growing any number of forests together, with one pass over the rows per level.
 
-Roots and large nodes are split from histograms, level by level; on a large table that is all there
-is to a tree of moderate depth. Further down, histograms become larger than the rows that they
-describe. Such nodes are left open until the end, when tasks finish them as whole branches.
+Roots and large nodes are split from histograms; on a large table that is all there is to a tree of
+moderate depth. Further down, histograms become larger than the rows that they describe. Such nodes
+are left open until one last pass, in which tasks finish them as whole branches. The nodes stay in
+tables throughout: between passes, only two counts per forest are fetched.
 """
 
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import batched
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from sievefold.models.forest.branches import store_finished_trees
-from sievefold.models.forest.crowns import Crowns, split_level
-from sievefold.models.forest.splitting import MAX_TALLIED_ROWS, Growth, plant
-from sievefold.models.forest.storage import StoredTrees, read_pieces
-from sievefold.models.forest.trees import OPEN
-from sievefold.models.training import TrainingSet
-from sievefold.session import new_folder
-
-# Per partition, a node's histogram takes about as much room in a shuffle as this many rows.
-HISTOGRAM_ROWS = 16
-# Nodes that together hold less than this share of a tree's rows are not worth a pass over all rows.
-STRAGGLER_SHARE = 1 / 8
-
-
-@dataclass(frozen=True)
-class Limits:
-    """Size bounds. They decide where work is done, and have no effect on the trees.
-
-    No branch is finished in one task unless its sampled rows hold at most `branch_values` inputs,
-    and the crowns that are grown together, and broadcast, have at most `crown_nodes` nodes.
-    """
-
-    branch_values: int = 1 << 22
-    crown_nodes: int = 1 << 20
-
-
-def grow_forests(
-    training: TrainingSet, growths: Sequence[Growth], limits: Limits = Limits()
-) -> list[StoredTrees]:
-    """Grow one forest per growth into a new table in the shared folder."""
-    spark, blocks = training.dataset.spark, training.blocks
-    path = new_folder(spark, "trees")
-    forests = {uuid.uuid4().int % (1 << 63): growth for growth in growths}
-    sizing = _Sizing(training.size(), blocks.partitions, limits)
-    for crowns in sizing.waves(forests):
-        while due := sizing.large_nodes(forests, crowns):
-            crowns = split_level(blocks, forests, crowns, due)
-        store_finished_trees(blocks, forests, crowns, path)
-
-    sizes = read_pieces(spark, [path]).groupBy("forest", "tree").agg(F.sum("size").alias("size"))
-    found = sizes.toArrow().sort_by("tree")
-    forest_of, size_of = found["forest"].to_numpy(), found["size"].to_numpy()
-    return [StoredTrees(path, forest, size_of[forest_of == forest]) for forest in forests]
-
-
-@dataclass(frozen=True)
-class _Sizing:
-    """What counts as large on a training set of this many rows and partitions."""
-
-    rows: int
-    partitions: int
-    limits: Limits
-
-    def waves(self, growths: Mapping[int, Growth]) -> Iterator[Crowns]:
-        """The roots of all trees, in groups whose crowns are certain to stay within the limit."""
-        limit = self.limits.crown_nodes
-        wave, room = {}, limit
-        for forest, growth in growths.items():
-            size = self._largest_crown(growth)
-            if size > limit:
-                raise ValueError("trees this deep on this many rows are too large; lower max_depth")
-            for trees in batched(range(len(growth.tree_keys)), limit // size):
-                if len(trees) * size > room:
-                    yield wave
-                    wave, room = {}, limit
-                wave[forest] = plant(trees)
-                room -= len(trees) * size
-        yield wave
-
-    def large_nodes(self, growths: Mapping[int, Growth], crowns: Crowns) -> dict[int, np.ndarray]:
-        """Per forest that has any, the places of the open nodes that need another histogram."""
-        due = {}
-        for forest, crown in crowns.items():
-            growth, tree, rows = growths[forest], crown["tree"], crown["counts"][:, 0]
-            small = self._branch_rows(growth, crown["depth"], growth.max_depth[tree])
-            is_large = (crown["feature"] == OPEN) & (rows > small)
-            straggles = np.bincount(tree, rows * is_large)[tree] < STRAGGLER_SHARE * rows.max()
-            places = np.flatnonzero(is_large & ~(straggles & (rows <= self._task_rows(growth))))
-            if len(places):
-                due[forest] = places
-        return due
-
-    def _task_rows(self, growth: Growth) -> int:
-        return min(MAX_TALLIED_ROWS // 2, self.limits.branch_values // len(growth.columns))
-
-    def _branch_rows(self, growth: Growth, depth: np.ndarray, max_depth: np.ndarray) -> np.ndarray:
-        """The most sampled rows for which a node is handed to one task. A root never is.
-
-        Just below the roots, trees share their rows, so any node that fits is worth moving. Further
-        down, its rows must also be smaller than the histograms that it would still need.
-        """
-        histograms = HISTOGRAM_ROWS * self.partitions * 2.0 ** (max_depth - depth)
-        worthwhile = np.select([depth == 0, depth == 1], [-1, np.inf], histograms)
-        return np.minimum(worthwhile, self._task_rows(growth))
-
-    def _largest_crown(self, growth: Growth) -> int:
-        """A bound on one crown's nodes: the nodes split at one level are large and share no rows."""
-        depths = np.arange(growth.max_depth.max())
-        shallowest = np.maximum(growth.max_depth.min(), depths + 1)
-        small = np.maximum(self._branch_rows(growth, depths, shallowest), 0)
-        splits = np.minimum(2.0**depths, self.rows // (small + 1))
-        return 1 + 2 * int((splits * np.cumprod(splits > 0)).sum())
+from sievefold.models.blocks import Blocks
+from sievefold.models.forest.branches import finish_trees, with_shipments
+from sievefold.models.forest.crowns import Sizing, crown_schema, split_level
+from sievefold.models.forest.splitting import GROWING_NODE, MAX_TALLIED_ROWS, Growth, plant
+from sievefold.models.forest.storage import Tree, by_tree, forest_folder, read_trees
+from sievefold.models.forest.trees import LARGE, OPEN
+from sievefold.session import working_table
+
+# The inputs that the sampled rows of one branch, and of all branches of one task, may hold.
+BRANCH_VALUES = 1 << 22
+TASK_VALUES = 1 << 24
+TASKS_PER_CORE = 8
+
+
+def grow_forests(blocks: Blocks, growths: Sequence[Growth], branch_values: int = BRANCH_VALUES) -> list[str]:
+    """Grow one forest per growth from binned rows; return the folder of each one's trees."""
+    spark = blocks.rows.sparkSession
+    sizing = Sizing(max(blocks.partitions, math.ceil(blocks.count / MAX_TALLIED_ROWS)), branch_values)
+    large = {forest: len(growth.tree_keys) for forest, growth in enumerate(growths)}
+    fair_share = sum(large.values()) * blocks.count // (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    widest = max(len(growth.columns) for growth in growths)
+    task_rows = min(max(fair_share, growths[0].batch_rows), math.ceil(TASK_VALUES / widest))
+
+    crowns, trees_of = None, partial(_roots, growths)
+    is_large, is_open = F.col("feature") == LARGE, F.col("feature") == OPEN
+    while large:
+        grown = split_level(blocks, growths, trees_of, large, sizing)
+        if crowns is not None:
+            grown = grown.unionByName(crowns.where(~is_large))
+        table = working_table(spark, by_tree(with_shipments(grown, task_rows), "forest"), "crowns")
+        crowns, trees_of = spark.read.schema(crown_schema()).parquet(table), partial(_stored_crowns, table)
+        left = crowns.groupBy("forest").agg(F.count_if(is_large), F.sum(F.when(is_open, F.col("counts")[0]))).collect()
+        large = {forest: nodes for forest, nodes, _ in left if nodes}
+
+    open_rows = {forest: rows for forest, _, rows in left if rows}
+    pieces = finish_trees(blocks, growths, crowns, trees_of, open_rows, task_rows)
+    table = working_table(spark, by_tree(pieces, "forest"), "trees")
+    return [forest_folder(table, forest) for forest in range(len(growths))]
+
+
+def _roots(growths: Sequence[Growth], forest: int) -> Iterator[Tree]:
+    return enumerate(plant(range(len(growths[forest].tree_keys)))[:, None])
+
+
+def _stored_crowns(table: str, forest: int) -> Iterator[Tree]:
+    return read_trees(forest_folder(table, forest), GROWING_NODE)

@@ -2,20 +2,20 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.models.base import Grid, Learner, Model, Trial, with_side_names
+from sievefold.models.base import Effort, Grid, Learner, Model, Trial, with_side_names
+from sievefold.models.forest.binning import binned_blocks, side_binning
 from sievefold.models.forest.growing import grow_forests
 from sievefold.models.forest.splitting import Growth, tree_keys
-from sievefold.models.forest.storage import StoredTrees, read_pieces
-from sievefold.models.forest.trees import BINS, MAX_DEPTH, TREE_NODE, Binning, Pruning, bin_edges
-from sievefold.models.forest.voting import Poll, probed_probabilities, score_polls, with_probability
+from sievefold.models.forest.storage import read_pieces
+from sievefold.models.forest.trees import MAX_DEPTH, Pruning
+from sievefold.models.forest.voting import Poll, probability, probed_probabilities, rows_split, score_polls
 from sievefold.models.training import TrainingSet
 from sievefold.operators.splits import balanced_weights
 from sievefold.options import DEFAULT_SEED, check_choice, check_integer, is_integer
@@ -47,8 +47,6 @@ SEARCH_SPACES = {
 }
 
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
-# The fill value takes up to two of an input's bin edges, and quantiles take the rest.
-QUANTILE_PARTS = BINS - 2
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,8 @@ class RandomForest(Learner):
 
     `max_features` is how many random inputs each split considers: a count, a share, 'sqrt', 'log2'
     or 'all'. The row minimums count distinct sampled rows. `class_weight='balanced'` gives both
-    classes the same total weight, in splits and in leaves.
+    classes the same total weight, in splits and in leaves. `max_depth` is at most 62; with `None`,
+    a tree that would grow deeper is an error rather than cut short.
     """
 
     n_estimators: int = 300
@@ -75,6 +74,8 @@ class RandomForest(Learner):
         check_integer("n_estimators", self.n_estimators, least=1)
         if self.max_depth is not None:
             check_integer("max_depth", self.max_depth, least=1)
+            if self.max_depth > MAX_DEPTH:
+                raise ValueError(f"max_depth must be at most {MAX_DEPTH}, or None, got {self.max_depth}")
         check_integer("min_samples_leaf", self.min_samples_leaf, least=1)
         check_integer("min_samples_split", self.min_samples_split, least=2)
         is_count = is_integer(self.max_features) and self.max_features >= 1
@@ -95,7 +96,7 @@ class RandomForest(Learner):
     @property
     def pruning(self) -> Pruning:
         """How this forest is found inside one with more and larger trees."""
-        depth = min(self.max_depth or MAX_DEPTH, MAX_DEPTH)
+        depth = self.max_depth or MAX_DEPTH + 1
         return Pruning(self.n_estimators, depth, max(self.min_samples_split, 2 * self.min_samples_leaf))
 
     def features_per_split(self, inputs: int) -> int:
@@ -123,10 +124,11 @@ class RandomForest(Learner):
             options = (draws, forest.min_samples_leaf, forest.class_weight, forest.seed)
             families[trial.preparation, trial.held_out, options].append(trial)
         growths = [plan_growth(training, family) for family in families.values()]
-        grown = zip(families.values(), growths, grow_forests(training, growths), strict=True)
+        blocks = binned_blocks(training, (trial.held_out for trial in trials))
+        grown = zip(families.values(), growths, grow_forests(blocks, growths), strict=True)
         models = {
-            trial: ForestModel(trial, training.dataset.spark, stored, growth)
-            for family, growth, stored in grown
+            trial: ForestModel(trial, training.dataset.spark, folder, growth)
+            for family, growth, folder in grown
             for trial in family
         }
         return [models[trial] for trial in trials]
@@ -135,29 +137,37 @@ class RandomForest(Learner):
     def score_many(
         cls, training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
     ) -> DataFrame:
-        polls: dict[StoredTrees, Poll] = {}
-        for number, model in enumerate(models):
-            poll = polls.setdefault(model.stored, Poll(model.stored, model.growth, {}))
-            poll.prunings.setdefault(model.trial.learner.pruning, []).append(number)
-        return with_side_names(score_polls(training.blocks, list(polls.values()), sides, exact))
+        blocks = binned_blocks(training, (model.trial.held_out for model in models))
+        return with_side_names(score_polls(blocks, _polls(models), sides, exact))
+
+    @classmethod
+    def efforts(cls, models: Sequence[Model]) -> list[Effort]:
+        """Scoring moves rows through the nodes that split; fitting also counts them by each input drawn."""
+        moved = rows_split(models[0].spark, _polls(models))
+        rows = [1 + moved.get(number, 0) for number in range(len(models))]
+        return [Effort(n * model.growth.features_per_split, n) for n, model in zip(rows, models, strict=True)]
+
+
+def _polls(models: Sequence["ForestModel"]) -> list[Poll]:
+    polls: dict[str, Poll] = {}
+    for number, model in enumerate(models):
+        poll = polls.setdefault(model.folder, Poll(model.folder, model.growth, {}))
+        poll.prunings.setdefault(model.trial.learner.pruning, []).append(number)
+    return list(polls.values())
 
 
 def plan_growth(training: TrainingSet, family: Sequence[Trial]) -> Growth:
     """Grow each tree just as far as the trials that use it need."""
     forest, preparation, held_out = family[0].learner, family[0].preparation, family[0].held_out
-    projection, quantiles = training.projection(preparation), training.quantiles(QUANTILE_PARTS)
-    edges = [
-        bin_edges(quantiles.get(i.feature.name, []), i.fill) if i.level is None else np.array([0.5])
-        for i in preparation.inputs
-    ]
+    columns = training.projection(preparation).columns
     weights = balanced_weights(training.class_sizes(held_out)) if forest.class_weight else {}
     trees, depths, splits = np.array([trial.learner.pruning for trial in family]).T
     uses_tree = trees > np.arange(trees.max())[:, None]
     return Growth(
         held_out=held_out,
-        columns=projection.columns,
-        binning=Binning(projection.fill, edges),
-        features_per_split=forest.features_per_split(len(edges)),
+        columns=columns,
+        binning=side_binning(training, held_out).subset(columns),
+        features_per_split=forest.features_per_split(len(columns)),
         min_leaf=forest.min_samples_leaf,
         class_weights=(weights.get(0, 1.0), weights.get(1, 1.0)),
         tree_keys=tree_keys(forest.seed, trees.max()),
@@ -168,38 +178,26 @@ def plan_growth(training: TrainingSet, family: Sequence[Trial]) -> Growth:
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(Model):
-    """A fitted forest. Its trees stay in a table in the shared folder until they are needed."""
+    """A fitted forest. Its trees stay in a table in `folder`, which may hold more of them than it uses."""
 
     spark: SparkSession
-    stored: StoredTrees
+    folder: str
     growth: Growth
 
     def pieces(self) -> DataFrame:
         """The stored pieces of this forest's trees."""
-        is_used = F.col("tree") < self.trial.learner.n_estimators
-        pieces = read_pieces(self.spark, [self.stored.path])
-        return pieces.where((F.col("forest") == self.stored.forest) & is_used)
+        return read_pieces(self.spark, self.folder, self.trial.learner.n_estimators)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         inputs, pruning = self.trial.preparation.raw_vector(), self.trial.learner.pruning
-        return with_probability(rows, inputs, self.stored, self.growth.binning, pruning)
+        return rows.withColumn("probability", probability(inputs, self.folder, self.growth.binning, pruning))
 
     def importances(self) -> np.ndarray:
         """Each input's share of the fall in Gini impurity, averaged over the trees."""
         pruning, width = self.trial.learner.pruning, len(self.trial.preparation.inputs)
-
-        def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((pruning.trees, width))
-            for batch in batches:
-                for piece in batch.to_pylist():
-                    nodes = np.frombuffer(piece["nodes"], TREE_NODE)
-                    splits = nodes[(nodes["feature"] >= 0) & ~pruning.stops_at(nodes)]
-                    totals[piece["tree"]] += np.bincount(splits["feature"], splits["gain"], width)
-            tree, place = np.nonzero(totals)
-            yield pa.record_batch({"tree": tree, "place": place, "gain": totals[tree, place]})
-
-        partials = self.pieces().mapInArrow(gains, "tree bigint, place bigint, gain double")
-        tree, place, gain = partials.groupBy("tree", "place").sum("gain").toArrow().columns
+        nodes = self.pieces().select("tree", F.inline(F.arrays_zip("feature", "depth", "rows", "gain")))
+        splits = nodes.where((nodes.feature >= 0) & ~pruning.stops_at(nodes))
+        tree, place, gain = splits.groupBy("tree", "feature").sum("gain").toArrow().columns
         tree, gain = tree.to_numpy(), gain.to_numpy()
         shares = np.bincount(place.to_numpy(), gain / np.bincount(tree, gain)[tree], width)
         return shares / (shares.sum() or 1.0)
@@ -209,4 +207,5 @@ class ForestModel(Model):
         preparation, pruning = self.trial.preparation, self.trial.learner.pruning
         probes = [(preparation.place_of(feature), value) for feature in grid for value in grid[feature]]
         columns = training.projection(preparation).columns
-        return probed_probabilities(training.blocks, self.stored, columns, self.growth.binning, pruning, probes)
+        blocks = training.uncached_blocks()
+        return probed_probabilities(blocks, self.folder, columns, self.growth.binning, pruning, probes)

@@ -15,22 +15,27 @@ from sievefold.arrays import run_bounds
 from sievefold.models.forest.trees import (
     ABSENT,
     BINS,
+    LARGE,
     LEAF,
+    MAX_DEPTH,
     NO_CUT,
     OPEN,
     TREE_NODE,
     WHOLE_VOTE,
     Binning,
+    bins_column,
     step,
     switches,
 )
 
 # `counts` are the distinct sampled rows, and the draws of class 0 and of class 1. `region` is a
 # hash of the tests that lead to the node, and `drawn` the number of inputs found constant in it.
+# `shipment` and `leads` say how the rows of an open node reach the task that finishes it.
 GROWING_NODE = np.dtype(
     [
         ("path", "u8"),
         ("region", "u8"),
+        ("shipment", "i8"),
         ("counts", "i8", (3,)),
         ("tree", "i4"),
         ("gain", "f4"),
@@ -38,7 +43,9 @@ GROWING_NODE = np.dtype(
         ("feature", "i2"),
         ("cut", "u1"),
         ("depth", "u1"),
-    ]
+        ("leads", "u1"),
+    ],
+    align=True,
 )
 
 # A tally packs the three counts into one integer, so one addition per row updates them all.
@@ -75,31 +82,19 @@ class Growth:
     min_split: np.ndarray
 
     def bins(self, block: np.ndarray) -> np.ndarray:
-        """The binned inputs of a block of the training set."""
-        return self.binning.apply(block["values"][:, self.columns])
+        """This forest's inputs in a block of binned rows."""
+        return block[bins_column(self.held_out)].take(self.columns, axis=1)
 
-    @property
-    def record_type(self) -> np.dtype:
-        """All that growth needs of a row, in the compact form in which rows are shuffled."""
-        return np.dtype([("key", "u8"), ("label", "u1"), ("bins", "u1", (len(self.columns),))])
+    def fitted_rows(self, block: np.ndarray) -> "BinnedRows":
+        """The rows of such a block that this forest learns from."""
+        rows = np.flatnonzero(block["fold"] != self.held_out)
+        return BinnedRows(block["key"][rows], block["label"][rows].astype(np.uint8), self.bins(block).take(rows, axis=0))
 
     @property
     def batch_rows(self) -> int:
         """How many rows, counted once per tree, a task works on at a time."""
         return math.ceil(BATCH_VALUES / self.features_per_split)
 
-    def tree_batches(self, trees: np.ndarray, rows: int) -> list[np.ndarray]:
-        """The distinct `trees`, in as few batches as will do for this many rows in each tree."""
-        distinct, size = np.unique(trees), math.ceil(self.batch_rows / max(rows, 1))
-        return np.split(distinct, range(size, len(distinct), size))
-
-    def records(self, block: np.ndarray) -> np.ndarray:
-        """The rows of a block that this forest learns from, as `record_type`."""
-        rows = block[block["fold"] != self.held_out]
-        records = np.empty(len(rows), self.record_type)
-        records["key"], records["label"], records["bins"] = rows["key"], rows["label"], self.bins(rows)
-        return records
-
 
 class BinnedRows(NamedTuple):
     """Training rows as contiguous arrays."""
@@ -108,11 +103,6 @@ class BinnedRows(NamedTuple):
     labels: np.ndarray
     bins: np.ndarray
 
-    @classmethod
-    def of(cls, records: np.ndarray) -> Self:
-        """Take apart records of `Growth.record_type`."""
-        return cls(*(np.ascontiguousarray(records[field]) for field in records.dtype.names))
-
 
 class Sample(NamedTuple):
     """Sampled rows, once per tree: where each begins in the flattened bins, its node, its tally."""
@@ -149,9 +139,9 @@ def times_drawn(row_keys: np.ndarray, keys_of_trees: np.ndarray) -> np.ndarray:
 
 
 def plant(trees: Sequence[int]) -> np.ndarray:
-    """Open roots for the given trees."""
+    """Roots, yet to be split, for the given trees."""
     roots = np.zeros(len(trees), GROWING_NODE)
-    roots["tree"], roots["path"], roots["feature"] = trees, 1, OPEN
+    roots["tree"], roots["path"], roots["feature"] = trees, 1, LARGE
     return roots
 
 
@@ -264,7 +254,7 @@ def as_tree_nodes(nodes: np.ndarray, growth: Growth) -> np.ndarray:
     zeros, ones = (nodes["counts"][:, 1:] * growth.class_weights).T
     share = np.divide(ones, zeros + ones, out=np.full(len(nodes), 0.5), where=zeros + ones > 0)
     stored["share"] = np.rint(share * WHOLE_VOTE)
-    stored["rows"] = np.minimum(nodes["counts"][:, 0], np.iinfo(np.uint32).max)
+    stored["rows"] = nodes["counts"][:, 0]
     return stored
 
 
@@ -315,6 +305,8 @@ def _best_cuts(
 def _children(parents: np.ndarray, side: int, counts: np.ndarray, growth: Growth) -> np.ndarray:
     children = np.zeros(len(parents), GROWING_NODE)
     tree, depth = parents["tree"], parents["depth"] + 1
+    if (depth > MAX_DEPTH).any():
+        raise ValueError(f"a tree still splits at depth {MAX_DEPTH}; set max_depth")
     test = (parents["feature"].astype(np.uint64) << 9) + (parents["cut"].astype(np.uint64) << 1)
     children["tree"], children["depth"], children["counts"] = tree, depth, counts.T
     children["path"] = 2 * parents["path"] + side

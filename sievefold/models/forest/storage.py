@@ -1,87 +1,98 @@
-"""Grown trees as a Parquet table, and their broadcast in shards of a checked size.
+"""Trees as Parquet tables in the shared folder, which tasks read for themselves.
 
-Deep trees grow with the table they were fitted on, so a forest is never assumed to fit in memory.
+Deep trees grow with the table they were fitted on, so a forest is never collected or broadcast.
+A task streams through its files and holds a few trees at a time.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.arrays import unpack_slices
-from sievefold.models.forest.trees import TREE_NODE
+from sievefold.arrays import as_lists, as_records, gathered, run_bounds, schema_of
+from sievefold.models.forest.trees import TREE_NODE, Grove
+from sievefold.sources.folders import locate_in_task
 
-# A piece holds `size` packed nodes of one tree.
-PIECE_SCHEMA = "forest bigint, tree int, size bigint, nodes binary"
-# Pieces are large and unique, and readers skip small row groups of other forests.
-PIECE_FILE_OPTIONS = {
+# Row groups stay small although rows are large, and a tree never continues in another file.
+FILE_OPTIONS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
+    "maxRecordsPerFile": 0,
 }
-SHARD_NODES = 1 << 21
-MAX_TREE_NODES = 1 << 25
-
-# Per forest in a shard: the number of its first tree there, and the trees' nodes.
-Shard = dict[int, tuple[int, list[np.ndarray]]]
-
-
-@dataclass(frozen=True, eq=False)
-class StoredTrees:
-    """One `forest` in the table at `path`, with the number of nodes in each of its trees."""
-
-    path: str
-    forest: int
-    sizes: np.ndarray
-
-    def shards(self, trees: int, shard_nodes: int = SHARD_NODES) -> list[range]:
-        """Cut the first `trees` trees into runs that are small enough to broadcast."""
-        if self.sizes.max() > MAX_TREE_NODES:
-            raise ValueError(f"a tree has over {MAX_TREE_NODES:,} nodes; lower max_depth")
-        return runs_within(self.sizes[:trees], shard_nodes)
-
-
-def runs_within(sizes: Sequence[int], limit: int) -> list[range]:
-    """Cut items into runs whose sizes add up to no more than `limit`, or that hold just one item."""
-    starts, room = [], -1
-    for place, size in enumerate(sizes):
-        if size > room:
-            starts.append(place)
-            room = limit
-        room -= size
-    return list(map(range, starts, [*starts[1:], len(sizes)]))
-
-
-def append_pieces(pieces: DataFrame, path: str) -> None:
-    """Add pieces of trees to the table at `path`."""
-    pieces.write.options(**PIECE_FILE_OPTIONS).mode("append").parquet(path)
-
-
-def read_pieces(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The pieces in the tables at `paths`."""
-    return spark.read.schema(PIECE_SCHEMA).parquet(*set(paths))
-
-
-def broadcast_shard(
-    spark: SparkSession, forests: Sequence[StoredTrees], trees: range
-) -> Broadcast[Shard]:
-    """Join the pieces of a run of trees of each forest, and send them to the executors."""
-    is_wanted = F.col("forest").isin([stored.forest for stored in forests])
-    pieces = (
-        read_pieces(spark, (stored.path for stored in forests))
-        .where(is_wanted & F.col("tree").between(trees.start, trees.stop - 1))
-        .select("forest", "tree", "nodes")
-        .toArrow()
-    )
-    parts = defaultdict(list)
-    for forest, tree, nodes in zip(*pieces.to_pydict().values(), strict=True):
-        parts[forest, tree].append(nodes)
-    shard: Shard = {stored.forest: (trees.start, []) for stored in forests}
-    for forest, tree in sorted(parts):
-        nodes = unpack_slices(parts.pop((forest, tree)), TREE_NODE)
-        shard[forest][1].append(nodes.take(np.argsort(nodes["path"], kind="stable")))
-    return spark.sparkContext.broadcast(shard)
+
+# A tree's number and its nodes, sorted by path.
+Tree = tuple[int, np.ndarray]
+
+
+def as_pieces(trees: np.ndarray, nodes: np.ndarray) -> dict[str, pa.Array]:
+    """`TREE_NODE`s as one row per tree, with an array column for each field. A tree may have many such rows."""
+    order = np.argsort(trees, kind="stable")
+    bounds = run_bounds(trees[order])
+    fields = {name: as_lists(nodes[name].take(order), bounds) for name in TREE_NODE.names}
+    return {"tree": pa.array(trees[order[bounds[:-1]]], pa.int32()), **fields}
+
+
+def piece_schema() -> str:
+    """The schema of `as_pieces`."""
+    return schema_of(as_pieces(np.empty(0, np.int32), np.empty(0, TREE_NODE)))
+
+
+def by_tree(rows: DataFrame, *forest: str) -> DataFrameWriter:
+    """A writer that keeps the rows of each tree together, with a folder per `forest` column if there is one."""
+    together = rows.repartition(*forest, "tree").sortWithinPartitions(*forest, "tree")
+    return together.write.options(**FILE_OPTIONS).partitionBy(*forest)
+
+
+def forest_folder(table: str, forest: int) -> str:
+    """Where a table of several forests keeps one of them."""
+    return f"{table}/forest={forest}"
+
+
+def read_pieces(spark: SparkSession, folder: str, trees: int) -> DataFrame:
+    """The pieces of a forest's first `trees` trees."""
+    return spark.read.schema(piece_schema()).parquet(folder).where(F.col("tree") < trees)
+
+
+def read_trees(folder: str, dtype: np.dtype = TREE_NODE, limit: float = np.inf) -> Iterator[Tree]:
+    """In a task: a forest's trees with numbers below `limit`, in no particular order."""
+    for tree, pieces in groupby(_stored_pieces(folder, dtype), itemgetter(0)):
+        if tree < limit:
+            nodes = _joined(pieces, dtype)
+            yield tree, nodes.take(np.argsort(nodes["path"], kind="stable"))
+
+
+def groves(trees: Iterable[Tree], rows: int, limit: int) -> Iterator[tuple[np.ndarray, Grove]]:
+    """Put trees together while their nodes, plus `rows` for each, stay within `limit`; yield their numbers too."""
+    for run in gathered(trees, lambda tree: len(tree[1]) + rows, limit):
+        run.sort(key=itemgetter(0))
+        yield np.array([number for number, _ in run]), Grove(_joined(run, run[0][1].dtype))
+
+
+def _joined(trees: Iterable[Tree], dtype: np.dtype) -> np.ndarray:
+    return np.concatenate([nodes.view(np.uint8) for _, nodes in trees]).view(dtype)
+
+
+def _stored_pieces(folder: str, dtype: np.dtype) -> Iterator[Tree]:
+    """Runs of one tree's nodes, from files with a row for each node or for each piece."""
+    files, location = locate_in_task(folder)
+    for entry in files.get_file_info(pyarrow.fs.FileSelector(location)):
+        if not entry.base_name.startswith("part-"):
+            continue
+        with pq.ParquetFile(entry.path, filesystem=files) as file:
+            groups = (file.read_row_group(group, use_threads=False) for group in range(file.num_row_groups))
+            for batch in (batch for group in groups for batch in group.to_batches()):
+                trees = batch["tree"].to_numpy()
+                bounds = run_bounds(trees)
+                numbers = trees[bounds[:-1]].tolist()
+                if pa.types.is_list(batch["path"].type):
+                    bounds = np.append(0, np.cumsum(batch["path"].value_lengths()))[bounds]
+                    batch = pa.record_batch({name: batch[name].flatten() for name in dtype.names})
+                nodes = as_records(batch, dtype)
+                yield from zip(numbers, (nodes[first:stop] for first, stop in pairwise(bounds)), strict=True)

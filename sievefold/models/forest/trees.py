@@ -11,13 +11,14 @@ from typing import NamedTuple
 import numpy as np
 
 BINS = 64
+# The deepest level whose paths fit in a signed 64-bit integer.
 MAX_DEPTH = 62
-# What a node's `feature` holds when the node does not test an input.
-LEAF, OPEN, ABSENT = -1, -2, -3
+# What a node's `feature` holds when the node does not test an input. A large node is open too, but awaits a histogram.
+LEAF, OPEN, ABSENT, LARGE = -1, -2, -3, -4
 # No bin lies above this cut, so it sends every row the same way.
 NO_CUT = 255
 # Class shares are fixed-point numbers, so that votes add up to the same total in any order.
-WHOLE_VOTE = 1 << 31
+WHOLE_VOTE = 1 << 30
 
 TREE_NODE = np.dtype(
     [
@@ -25,8 +26,8 @@ TREE_NODE = np.dtype(
         ("feature", "i2"),
         ("cut", "u1"),
         ("depth", "u1"),
-        ("rows", "u4"),
-        ("share", "u4"),
+        ("rows", "i8"),
+        ("share", "i4"),
         ("gain", "f4"),
     ]
 )
@@ -49,6 +50,10 @@ class Binning(NamedTuple):
             bins[:, place] = np.searchsorted(edges, filled[:, place])
         return bins
 
+    def subset(self, places: np.ndarray) -> "Binning":
+        """The bins of the inputs at the given places."""
+        return Binning(self.fill[places], [self.edges[place] for place in places])
+
 
 class Pruning(NamedTuple):
     """A forest inside a larger one: its first trees, cut off at a depth and at small nodes."""
@@ -62,6 +67,11 @@ class Pruning(NamedTuple):
         return (nodes["depth"] >= self.max_depth) | (nodes["rows"] < self.min_split)
 
 
+def bins_column(held_out: int | None) -> str:
+    """The column in which binned rows hold their bins for the side without `held_out`."""
+    return "bins" if held_out is None else f"bins_without_{held_out}"
+
+
 def bin_edges(quantiles: Sequence[float], fill: float) -> np.ndarray:
     """Edges at the quantiles. A value that repeats among them, and the fill, get a bin of their own."""
     values, repeats = np.unique([*quantiles, fill, fill], return_counts=True)

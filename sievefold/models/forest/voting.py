@@ -1,34 +1,27 @@
-"""Scoring rows with stored trees. Rows stay where they are, and the trees come to them.
+"""Scoring rows with stored trees. Rows stay where they are, and each task reads the trees past them.
 
-Forests that are too large for one broadcast vote shard by shard. The votes so far then ride along
-with the rows, through the shared folder.
+Whatever the size of a forest, scoring is one pass that shuffles and stores nothing.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_matrix, unpack_slices
+from sievefold.arrays import as_matrix, gathered
 from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import Growth, times_drawn
-from sievefold.models.forest.storage import (
-    SHARD_NODES,
-    Shard,
-    StoredTrees,
-    broadcast_shard,
-    runs_within,
-)
-from sievefold.models.forest.trees import TREE_NODE, WHOLE_VOTE, Binning, Grove, Pruning, RowSets
+from sievefold.models.forest.storage import groves, read_pieces, read_trees
+from sievefold.models.forest.trees import WHOLE_VOTE, Binning, Pruning, RowSets
 from sievefold.operators.metrics import OUT_OF_BAG, VALID
-from sievefold.session import concurrently, materialize
 
+# The trees are read once for this many rows.
+VOTING_ROWS = 1 << 17
 # Trees are walked together until their nodes plus one copy of the rows for each reach this size.
 GROVE_SIZE = 1 << 16
 # Bounds the nodes of a grove times the rows that are probed at a time.
@@ -39,110 +32,96 @@ PROBED_BITS = 1 << 26
 class Poll:
     """One grown forest, and the prunings of it whose votes are wanted, each with its trial numbers."""
 
-    stored: StoredTrees
+    folder: str
     growth: Growth
     prunings: dict[Pruning, list[int]]
 
 
-def with_probability(
-    rows: DataFrame,
-    inputs: Column,
-    stored: StoredTrees,
-    binning: Binning,
-    pruning: Pruning,
-    shard_nodes: int = SHARD_NODES,
-) -> DataFrame:
-    """Add the mean over the trees of each row's class-1 share, given its unprepared `inputs`."""
+def probability(inputs: Column, folder: str, binning: Binning, pruning: Pruning) -> Column:
+    """The mean over the trees of a row's class-1 share, given its unprepared `inputs`."""
 
-    def votes_of(trees: range) -> Column:
-        shard, forest = broadcast_shard(rows.sparkSession, [stored], trees), stored.forest
+    @F.arrow_udf("bigint")
+    def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        binned = (binning.apply(as_matrix(vectors)) for vectors in batches)
+        for block in gathered(binned, len, VOTING_ROWS):
+            yield pa.array(_count_votes(folder, np.concatenate(block), [pruning])[0, 0])
 
-        @F.arrow_udf("bigint")
-        def votes(vectors: pa.Array) -> pa.Array:
-            bins = binning.apply(as_matrix(vectors))
-            return pa.array(_count_votes(*shard.value[forest], bins, [pruning])[0, 0])
+    return votes(inputs) / (pruning.trees * WHOLE_VOTE)
 
-        return votes(inputs)
 
-    first, *others = stored.shards(pruning.trees, shard_nodes)
-    rows = rows.withColumn("_votes", votes_of(first))
-    for trees in others:
-        rows = materialize(rows).withColumn("_votes", F.col("_votes") + votes_of(trees))
-    probability = F.col("_votes") / (pruning.trees * WHOLE_VOTE)
-    return rows.withColumn("probability", probability).drop("_votes")
+def score_polls(blocks: Blocks, polls: Sequence[Poll], sides: Sequence[str], exact: bool) -> DataFrame:
+    """Score binned rows with all forests in one pass, under `SCORE_SCHEMA`."""
 
+    def scored(poll: Poll, block: np.ndarray) -> Iterator[Scored]:
+        growth = poll.growth
+        rows = block[(block["fold"] == growth.held_out) | any(side != VALID for side in sides)]
+        is_valid = rows["fold"] == growth.held_out
+        bags = (np.ascontiguousarray(rows["key"]), growth.tree_keys) if OUT_OF_BAG in sides else None
+        votes = _count_votes(poll.folder, growth.bins(rows), list(poll.prunings), bags)
+        for (pruning, trials), tally in zip(poll.prunings.items(), votes, strict=True):
+            for side in sides:
+                total, voters = tally[1:] if side == OUT_OF_BAG else (tally[0], pruning.trees)
+                chosen = np.flatnonzero((is_valid == (side == VALID)) & (voters > 0))
+                shares = total / (np.maximum(voters, 1) * WHOLE_VOTE)
+                outcome, score = rows["label"][chosen], shares[chosen]
+                yield from (Scored(trial, side, outcome, score) for trial in trials)
 
-def score_polls(
-    blocks: Blocks,
-    polls: Sequence[Poll],
-    sides: Sequence[str],
-    exact: bool,
-    shard_nodes: int = SHARD_NODES,
-) -> DataFrame:
-    """Score a training set under `SCORE_SCHEMA`, with as many forests per pass as fit in a shard."""
-    spark = blocks.packed.sparkSession
-
-    def score_group(group: Sequence[Poll]) -> DataFrame:
-        forests = [poll.stored for poll in group]
-        trees = max(len(stored.sizes) for stored in forests)
-        *earlier, last = forests[0].shards(trees, shard_nodes) if len(group) == 1 else [range(trees)]
-        ballots = blocks
-        for run in earlier:
-            shard = broadcast_shard(spark, forests, run)
-            width = len(group[0].prunings) * (3 if OUT_OF_BAG in sides else 1)
-            ballots = ballots.with_field("votes", width, partial(_carried_votes, shard, group[0], sides))
-            shard.destroy()
-        shard = broadcast_shard(spark, forests, last)
-        task = partial(_score_partition, shard, group, sides, exact)
-        scores = materialize(ballots.map(task, SCORE_SCHEMA))
-        shard.destroy()
-        return scores
-
-    groups = runs_within([poll.stored.sizes.sum() for poll in polls], shard_nodes)
-    passes = [partial(score_group, [polls[place] for place in group]) for group in groups]
-    return reduce(DataFrame.unionByName, concurrently(spark, passes, at_once=2))
+    def score_partition(partition: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for block in partition:
+            yield from score_batches((item for poll in polls for item in scored(poll, block)), exact)
+
+    return blocks.map(score_partition, SCORE_SCHEMA, VOTING_ROWS)
 
 
 def probed_probabilities(
     blocks: Blocks,
-    stored: StoredTrees,
+    folder: str,
     columns: np.ndarray,
     binning: Binning,
     pruning: Pruning,
     probes: Sequence[tuple[int, float]],
 ) -> list[float]:
     """Per probe, an input's place and a value: the mean probability with it set on all rows."""
-    spark, forest = blocks.packed.sparkSession, stored.forest
     places = np.array([place for place, _ in probes])
     probe_bins = np.array([np.searchsorted(binning.edges[place], value) for place, value in probes])
 
-    def measure(shard: Broadcast[Shard], block: np.ndarray) -> np.ndarray:
-        _, trees = shard.value[forest]
-        bins, votes = binning.apply(block["values"][:, columns]), np.zeros(len(probes))
-        step = max(1, PROBED_BITS // max(map(len, trees)))
-        for rows in np.split(bins, range(step, len(bins), step)):
-            sets = RowSets(rows)
-            for run in runs_within([len(tree) * len(rows) for tree in trees], PROBED_BITS):
-                grove = Grove(unpack_slices(trees[run.start : run.stop], TREE_NODE))
-                for place in np.unique(places):
-                    chosen = places == place
-                    votes[chosen] += grove.probed_votes(pruning, sets, place, probe_bins[chosen])
-        return np.append(votes / WHOLE_VOTE, len(bins) * len(trees))
-
-    totals = np.zeros(len(probes) + 1)
-    for run in stored.shards(pruning.trees):
-        shard = broadcast_shard(spark, [stored], run)
-        totals += blocks.sum(partial(measure, shard), len(totals))
-        shard.destroy()
-    return (totals[:-1] / totals[-1]).tolist()
+    def measure(block: np.ndarray) -> np.ndarray:
+        bins, votes, sets = binning.apply(block["values"][:, columns]), np.zeros(len(probes)), {}
+        for _, grove in groves(read_trees(folder, limit=pruning.trees), 0, PROBED_BITS // len(bins)):
+            # A large tree takes the rows in parts. Powers of two let trees of similar size share them.
+            parts = min(len(bins), 1 << (len(bins) * len(grove.nodes) // (PROBED_BITS + 1)).bit_length())
+            if parts not in sets:
+                sets[parts] = list(map(RowSets, np.array_split(bins, parts)))
+            for place in np.unique(places):
+                chosen = places == place
+                votes[chosen] += sum(grove.probed_votes(pruning, rows, place, probe_bins[chosen]) for rows in sets[parts])
+        return votes / WHOLE_VOTE
+
+    return (blocks.sum(measure, len(probes)) / (blocks.count * pruning.trees)).tolist()
+
+
+def rows_split(spark: SparkSession, polls: Sequence[Poll]) -> dict[int, int]:
+    """Per trial, the sampled rows of all nodes that its pruning splits: the work of growing it alone."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = {name: batch[name].flatten().to_numpy() for name in ("feature", "depth", "rows")}
+            work = nodes["rows"] * (nodes["feature"] >= 0)
+            for pruning, trials in polls[batch["poll"][0].as_py()].prunings.items():
+                is_used = np.repeat(batch["tree"].to_numpy() < pruning.trees, batch["rows"].value_lengths())
+                total = (work * (is_used & ~pruning.stops_at(nodes))).sum()
+                yield pa.record_batch({"trial": trials, "work": [total] * len(trials)})
+
+    forests = (
+        read_pieces(spark, poll.folder, len(poll.growth.tree_keys)).withColumn("poll", F.lit(number))
+        for number, poll in enumerate(polls)
+    )
+    pieces = reduce(DataFrame.union, forests).select("poll", "tree", "feature", "depth", "rows")
+    return dict(pieces.mapInArrow(measure, "trial bigint, work bigint").groupBy("trial").sum("work").collect())
 
 
 def _count_votes(
-    first_tree: int,
-    trees: Sequence[np.ndarray],
-    bins: np.ndarray,
-    prunings: Sequence[Pruning],
-    bags: tuple[np.ndarray, np.ndarray] | None = None,
+    folder: str, bins: np.ndarray, prunings: Sequence[Pruning], bags: tuple[np.ndarray, np.ndarray] | None = None
 ) -> np.ndarray:
     """Votes by pruning, kind and row. One walk through each tree serves all prunings.
 
@@ -150,69 +129,22 @@ def _count_votes(
     as `bags`, the votes and the number of the trees that did not sample the row follow.
     """
     votes = np.zeros((len(prunings), 3 if bags else 1, len(bins)), np.int64)
-    for run in runs_within([len(tree) + len(bins) for tree in trees], GROVE_SIZE):
-        grove = Grove(unpack_slices(trees[run.start : run.stop], TREE_NODE))
-        leaves, start = grove.leaves(bins), first_tree + run.start
+    wanted = read_trees(folder, limit=max(pruning.trees for pruning in prunings))
+    for trees, grove in groves(wanted, len(bins), GROVE_SIZE):
+        leaves = grove.leaves(bins)
         if bags:
             row_keys, tree_keys = bags
-            left_out = times_drawn(row_keys, tree_keys[start : start + len(run), None]) == 0
+            left_out = times_drawn(row_keys, tree_keys[trees, None]) == 0
         shares_by_cut = {}
         for tally, pruning in zip(votes, prunings, strict=True):
-            if pruning.trees <= start:
+            if pruning.trees <= trees[0]:
                 continue
             cut = pruning._replace(trees=0)
             if cut not in shares_by_cut:
                 shares_by_cut[cut] = grove.shares(cut).take(leaves)
-            shares = shares_by_cut[cut][: pruning.trees - start]
+            shares = shares_by_cut[cut][: trees.searchsorted(pruning.trees)]
             tally[0] += shares.sum(axis=0)
             if bags:
                 tally[1] += (shares * left_out[: len(shares)]).sum(axis=0)
                 tally[2] += left_out[: len(shares)].sum(axis=0)
     return votes
-
-
-def _block_votes(
-    shard: Broadcast[Shard], poll: Poll, sides: Sequence[str], block: np.ndarray
-) -> np.ndarray:
-    """The shard's votes for a block, on top of those that it carries from earlier shards."""
-    bags = (np.ascontiguousarray(block["key"]), poll.growth.tree_keys) if OUT_OF_BAG in sides else None
-    prunings = list(poll.prunings)
-    votes = _count_votes(*shard.value[poll.stored.forest], poll.growth.bins(block), prunings, bags)
-    return votes + block["votes"].T.reshape(votes.shape) if "votes" in block.dtype.names else votes
-
-
-def _is_scored(poll: Poll, sides: Sequence[str], block: np.ndarray) -> np.ndarray:
-    return (block["fold"] == poll.growth.held_out) | any(side != VALID for side in sides)
-
-
-def _carried_votes(
-    shard: Broadcast[Shard], poll: Poll, sides: Sequence[str], block: np.ndarray
-) -> np.ndarray:
-    is_scored = _is_scored(poll, sides, block)
-    votes = np.concatenate(_block_votes(shard, poll, sides, block[is_scored]))
-    carried = np.zeros((len(block), len(votes)), np.int64)
-    carried[is_scored] = votes.T
-    return carried
-
-
-def _score_partition(
-    shard: Broadcast[Shard],
-    polls: Sequence[Poll],
-    sides: Sequence[str],
-    exact: bool,
-    blocks: Iterator[np.ndarray],
-) -> Iterator[pa.RecordBatch]:
-    def scored(poll: Poll, block: np.ndarray) -> Iterator[Scored]:
-        rows = block[_is_scored(poll, sides, block)]
-        is_valid = rows["fold"] == poll.growth.held_out
-        votes = _block_votes(shard, poll, sides, rows)
-        for (pruning, trials), tally in zip(poll.prunings.items(), votes, strict=True):
-            for side in sides:
-                total, voters = tally[1:] if side == OUT_OF_BAG else (tally[0], pruning.trees)
-                chosen = np.flatnonzero((is_valid == (side == VALID)) & (voters > 0))
-                probability = total / (np.maximum(voters, 1) * WHOLE_VOTE)
-                outcome, score = rows["label"][chosen], probability[chosen]
-                yield from (Scored(trial, side, outcome, score) for trial in trials)
-
-    for block in blocks:
-        yield from score_batches((item for poll in polls for item in scored(poll, block)), exact)

@@ -2,10 +2,11 @@
 
 Each pass sums the loss, gradient and Hessian of every unfinished model over the cluster, and a
 Newton step follows. About six passes reach the optimum however many models there are, where
-separate MLlib fits would each take some tens. For thousands of inputs, whose Hessian is too large,
-plug in MLlib's estimator with `SparkClassifier`.
+separate MLlib fits would each take some tens. Beyond a thousand inputs the Hessian costs more than
+it saves, and MLlib's quasi-Newton solver finds the same optimum without it.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -13,11 +14,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import classification
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievefold.arrays import as_lists
 from sievefold.models.base import (
     SCORE_SCHEMA,
+    Effort,
     Grid,
     Learner,
     Model,
@@ -29,7 +34,9 @@ from sievefold.models.base import (
 from sievefold.models.training import Projection, TrainingSet
 from sievefold.operators.metrics import VALID
 from sievefold.options import check_choice, check_integer, check_positive
-from sievefold.session import materialize, small_table
+from sievefold.session import small_table
+
+LOGGER = logging.getLogger(__name__)
 
 # The standard search spaces.
 SEARCH_SPACES = {
@@ -46,7 +53,10 @@ SEARCH_SPACES = {
 FINAL_STEP = 1e-5
 LASSO_TOLERANCE = 1e-9
 LASSO_SWEEPS = 2_000
-MAX_INPUTS = 2_000
+NEWTON_INPUTS = 1_000
+# Each Newton step that `max_iter` allows stands for this many quasi-Newton ones.
+QUASI_NEWTON_STEPS = 20
+QUASI_NEWTON_TOLERANCE = 1e-11
 HESSIAN_CELLS_PER_PASS = 1 << 22
 
 
@@ -71,6 +81,10 @@ class LogisticRegression(Learner):
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[Model]:
         """Trials that differ only in `max_iter` follow one path and stop at different steps of it."""
+        if any(len(training.class_sizes(trial.held_out)) < 2 for trial in trials):
+            raise ValueError("logistic regression needs rows of both classes")
+        if any(len(trial.preparation.inputs) > NEWTON_INPUTS for trial in trials):
+            return [_fit_without_hessian(training, trial) for trial in trials]
         descents: dict[Trial, _Descent] = {}
         chosen = []
         for trial in trials:
@@ -83,10 +97,7 @@ class LogisticRegression(Learner):
             cells = max(len(descent.path[0]) for descent in unfinished) ** 2
             for group in batched(unfinished, max(1, HESSIAN_CELLS_PER_PASS // cells)):
                 _advance(training, group)
-        return [
-            LogisticModel(trial, descent.path[: trial.learner.max_iter + 1][-1])
-            for trial, descent in zip(trials, chosen, strict=True)
-        ]
+        return [descent.model(trial) for trial, descent in zip(trials, chosen, strict=True)]
 
     @classmethod
     def score_many(
@@ -105,14 +116,19 @@ class LogisticRegression(Learner):
             for block in blocks:
                 yield from score_batches(score_block(block), exact)
 
-        return with_side_names(materialize(training.blocks.map(score_partition, SCORE_SCHEMA)))
+        return with_side_names(training.blocks.map(score_partition, SCORE_SCHEMA))
+
+    @classmethod
+    def efforts(cls, models: Sequence[Model]) -> list[Effort]:
+        return [Effort(model.steps * len(model.weights) ** 2, len(model.weights)) for model in models]
 
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel(Model):
-    """`weights` holds one coefficient per prepared input, and then the intercept."""
+    """`weights` holds one coefficient per prepared input, and then the intercept; the fit took `steps`."""
 
     weights: np.ndarray
+    steps: int = 1
 
     def probability(self) -> Column:
         """The probability of class 1 as a plain expression, which needs no Python to evaluate."""
@@ -158,10 +174,6 @@ class _Descent:
     """The path of one model towards its optimum. A step that overshoots is halved."""
 
     def __init__(self, training: TrainingSet, trial: Trial) -> None:
-        if len(training.class_sizes(trial.held_out)) < 2:
-            raise ValueError("logistic regression needs rows of both classes")
-        if len(trial.preparation.inputs) > MAX_INPUTS:
-            raise ValueError(f"more than {MAX_INPUTS:,} inputs; use SparkClassifier for so many")
         self.projection = training.projection(trial.preparation)
         self.held_out = trial.held_out
         self.limit = 0
@@ -175,6 +187,11 @@ class _Descent:
         steps = len(self.path) - 1
         return steps >= self.limit or (steps > 0 and np.abs(self.path[-1] - self._best).max() < FINAL_STEP)
 
+    def model(self, trial: Trial) -> LogisticModel:
+        """Where the path ends, or stands at the trial's limit."""
+        steps = min(trial.learner.max_iter, len(self.path) - 1)
+        return LogisticModel(trial, self.path[steps], steps)
+
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take the next step, given the log loss and its derivatives at the end of the path."""
         weights = self.path[-1]
@@ -190,6 +207,27 @@ class _Descent:
             self.path.append(weights - np.linalg.solve(curvature, gradient + self._strength * weights))
 
 
+def _fit_without_hessian(training: TrainingSet, trial: Trial) -> LogisticModel:
+    """MLlib minimises the mean loss, so its penalty is ours divided by the number of rows."""
+    projection, held_out, options = training.projection(trial.preparation), trial.held_out, trial.learner
+
+    def prepare(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for rows in (block[block["fold"] != held_out] for block in blocks):
+            inputs = as_lists(projection.prepared(rows), np.arange(len(rows) + 1))
+            yield pa.record_batch({"label": rows["label"].astype(np.float64), "features": inputs})
+
+    examples = training.blocks.map(prepare, "label double, features array<double>")
+    fitted = classification.LogisticRegression(
+        regParam=1 / (options.c * training.size(held_out)),
+        elasticNetParam=float(options.penalty == "l1"),
+        standardization=False,
+        maxIter=QUASI_NEWTON_STEPS * options.max_iter,
+        tol=QUASI_NEWTON_TOLERANCE,
+    ).fit(examples.withColumn("features", array_to_vector("features")))
+    weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    return LogisticModel(trial, weights, max(1, fitted.summary.totalIterations))
+
+
 def _starting_weights(trial: Trial) -> np.ndarray:
     if trial.start is None:
         return np.zeros(len(trial.preparation.inputs) + 1)
@@ -242,7 +280,8 @@ def _lasso_step(
             slope += hessian[j] * (moved - weights[j])
             weights[j] = moved
         if np.abs(weights - before).max() < LASSO_TOLERANCE:
-            break
+            return weights
+    LOGGER.warning("a lasso step had not settled after %d sweeps; the next step goes on from there", LASSO_SWEEPS)
     return weights
 
 

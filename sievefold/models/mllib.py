@@ -1,5 +1,6 @@
 """Any probabilistic classifier of `pyspark.ml` as a learner for validation, search and explanation."""
 
+import time
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,12 +14,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.models.base import Learner, Model, Trial
+from sievefold.models.base import Effort, Learner, Model, Trial
 from sievefold.models.training import TrainingSet
 from sievefold.operators.metrics import TRAIN, VALID
 from sievefold.operators.preparation import Preparation
 from sievefold.options import check_choice
-from sievefold.session import concurrently, materialize
+from sievefold.session import concurrently
 
 INPUTS, OUTCOME, PROBABILITIES = "_inputs", "_outcome", "_probabilities"
 OUTPUTS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "_margins", "predictionCol": "_prediction"}
@@ -51,14 +52,16 @@ class SparkClassifier(Learner):
         for trial in trials:
             sides[trial.preparation, trial.held_out].append(trial)
 
+        def fit(trial: Trial, examples: DataFrame) -> Model:
+            started = time.perf_counter()
+            fitted = trial.learner.with_options(**WIRING).estimator.fit(examples)
+            return SparkModel(trial, fitted, time.perf_counter() - started)
+
         def fit_side(preparation: Preparation, held_out: int | None) -> list[Model]:
             rows = _with_inputs(training.fitted_rows(held_out), preparation)
             examples = rows.select(INPUTS, training.outcome.cast("double").alias(OUTCOME)).persist()
             try:
-                return [
-                    SparkModel(trial, trial.learner.with_options(**WIRING).estimator.fit(examples))
-                    for trial in sides[preparation, held_out]
-                ]
+                return [fit(trial, examples) for trial in sides[preparation, held_out]]
             finally:
                 examples.unpersist()
 
@@ -85,14 +88,19 @@ class SparkClassifier(Learner):
                 entries.append(F.struct(F.lit(number).alias("trial"), F.col(f"score_{number}").alias("score")))
             return rows.select(F.inline(F.array(*entries)), "side", "outcome", F.lit(1).alias("n"))
 
-        return materialize(reduce(DataFrame.unionByName, starmap(scores, groups)))
+        return reduce(DataFrame.unionByName, starmap(scores, groups))
+
+    @classmethod
+    def efforts(cls, models: Sequence[Model]) -> list[Effort]:
+        return [Effort(model.seconds, len(model.trial.preparation.inputs) + 1) for model in models]
 
 
 @dataclass(frozen=True, eq=False)
 class SparkModel(Model):
-    """The preparation together with the `fitted` MLlib model."""
+    """The preparation together with the `fitted` MLlib model, and the `seconds` that its fit took."""
 
     fitted: ProbabilisticClassificationModel
+    seconds: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.apply(_with_inputs(rows, self.trial.preparation), "probability").drop(INPUTS)

@@ -10,13 +10,13 @@ from sievefold.dataset import Feature
 from sievefold.models.base import Model, Trial
 from sievefold.models.forest import ForestModel, RandomForest
 from sievefold.models.forest.splitting import Growth
-from sievefold.models.forest.storage import StoredTrees, append_pieces
+from sievefold.models.forest.storage import by_tree
 from sievefold.models.forest.trees import Binning
 from sievefold.models.logistic import LogisticModel, LogisticRegression
 from sievefold.models.softmax import SoftmaxModel
 from sievefold.operators.preparation import Input, Preparation
 from sievefold.session import small_table
-from sievefold.sources.folders import exists, publishing
+from sievefold.sources.folders import exists, finish_publishing, publishing, qualified
 from sievefold.sources.tables import write_parquet
 
 LEARNERS = {"forest": RandomForest, "logistic": LogisticRegression}
@@ -24,6 +24,7 @@ LEARNERS = {"forest": RandomForest, "logistic": LogisticRegression}
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether a model has been saved to `folder` completely."""
+    finish_publishing(spark, f"{folder}/description")
     return exists(spark, f"{folder}/description")
 
 
@@ -36,14 +37,8 @@ def save_model(spark: SparkSession, model: Model | SoftmaxModel, folder: str) ->
             description = {"kind": "logistic", "weights": model.weights, **_describe(model.trial)}
         case ForestModel():
             with publishing(spark, f"{folder}/trees") as staging:
-                append_pieces(model.pieces(), staging)
-            description = {
-                "kind": "forest",
-                "forest": model.stored.forest,
-                "sizes": model.stored.sizes[: model.trial.learner.n_estimators],
-                "growth": asdict(model.growth),
-                **_describe(model.trial),
-            }
+                by_tree(model.pieces()).parquet(staging)
+            description = {"kind": "forest", "growth": asdict(model.growth), **_describe(model.trial)}
         case _:
             raise TypeError(f"a {type(model).__name__} cannot be saved here")
     text = json.dumps(description, default=lambda array: array.tolist())
@@ -59,8 +54,7 @@ def load_model(spark: SparkSession, folder: str) -> Model | SoftmaxModel:
     trial = Trial(LEARNERS[saved["kind"]](**saved["options"]), Preparation(inputs))
     if saved["kind"] == "logistic":
         return LogisticModel(trial, np.array(saved["weights"]))
-    stored = StoredTrees(f"{folder}/trees", saved["forest"], np.array(saved["sizes"]))
-    return ForestModel(trial, spark, stored, _growth(saved["growth"]))
+    return ForestModel(trial, spark, qualified(spark, f"{folder}/trees"), _growth(saved["growth"]))
 
 
 def _describe(trial: Trial) -> dict:

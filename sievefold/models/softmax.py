@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_matrix
+from sievefold.arrays import as_lists, as_matrix
 from sievefold.models.blocks import Blocks
 from sievefold.operators.splits import holdout
 from sievefold.options import DEFAULT_SEED, check_integer
-from sievefold.session import materialize, small_table
+from sievefold.session import small_table
 
 LOGGER = logging.getLogger(__name__)
 
@@ -41,15 +41,15 @@ class SoftmaxModel:
 
     weights: np.ndarray
 
-    def logits(self, vector: Column) -> Column:
-        """The raw class scores of complete input arrays."""
-        weights = self.weights
+    def logits(self, vector: Column, divisor: float = 1.0) -> Column:
+        """The raw class scores of complete input arrays, whose elements are first divided by `divisor`."""
+        by_class, biases = np.ascontiguousarray(self.weights[:-1].T), self.weights[-1]
 
         @F.arrow_udf("array<double>")
         def class_scores(vectors: pa.Array) -> pa.Array:
-            scores = as_matrix(vectors) @ weights[:-1] + weights[-1]
-            offsets = np.arange(0, scores.size + 1, weights.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, scores.ravel())
+            # Unlike a matrix product, this rounds alike wherever in a batch a row stands.
+            scores = np.einsum("rj,cj->rc", as_matrix(vectors) / np.float64(divisor), by_class) + biases
+            return as_lists(scores, np.arange(len(scores) + 1))
 
         return class_scores(vector)
 
@@ -76,10 +76,10 @@ def train_softmax(
 ) -> tuple[SoftmaxModel, DataFrame]:
     """Train without a random fifth of the rows, and return the model and its learning curve.
 
-    Labels run from 0 to `classes - 1`, and every vector has `width` finite elements.
+    Labels run from 0 to `classes - 1`, and every vector has `width` finite elements. The rows
+    are read more than once, so they should come straight from a table.
     """
     check_integer("epochs", epochs, least=1)
-    rows = materialize(rows.select(row_id, label, vector))
     split = holdout(rows, row_id, seed=seed, ceiling=False)
     n_train = split.total - split.size
     if not n_train:
@@ -90,7 +90,7 @@ def train_softmax(
         split.condition.cast("int").alias("fold"),
         F.col(vector).alias("values"),
     )
-    blocks = Blocks.pack(records, split.total, width, element="f4")
+    blocks = Blocks.of(records, split.total, width, element="f4").cached()
     try:
         gram = blocks.sum(_gram, (width + 1) ** 2).reshape(width + 1, width + 1)
         inverse_bound = np.linalg.inv(gram / 2 + DAMPING * n_train * np.eye(width + 1))

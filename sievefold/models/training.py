@@ -1,6 +1,8 @@
 """A labelled dataset made ready once for any number of fits on any of its folds."""
 
 from collections import Counter
+from collections.abc import Callable, Hashable
+from contextlib import ExitStack
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -12,7 +14,6 @@ from sievefold.dataset import Dataset
 from sievefold.functions.columns import column
 from sievefold.models.blocks import Blocks
 from sievefold.operators.preparation import FeatureStatistics, Preparation
-from sievefold.operators.quantiles import exact_quantiles
 from sievefold.operators.splits import holdout, stratified_fold
 from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, check_integer
 from sievefold.session import concurrently
@@ -54,8 +55,8 @@ class TrainingSet:
         if not self._sizes:
             raise ValueError(f"no row has {dataset.label} 0 or 1 to learn from")
         self.folds: list[int] = sorted({row.fold for row in self._sizes})
-        self._layout = self.statistics.preparation(keep_empty=True)
-        self._quantiles: dict[int, dict[str, list[float]]] = {}
+        self._derived: dict[Hashable, object] = {}
+        self._caches = ExitStack()
 
     @classmethod
     def whole(cls, dataset: Dataset) -> Self:
@@ -83,8 +84,19 @@ class TrainingSet:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if "blocks" in vars(self):
-            self.blocks.release()
+        self.release()
+
+    def release(self) -> None:
+        """Free all caches."""
+        self._caches.close()
+
+    def derived[T](self, name: Hashable, make: Callable[[], T], release: Callable[[T], None] | None = None) -> T:
+        """What `make` gives, computed once for all fits; `release` frees it along with the training set."""
+        if name not in self._derived:
+            self._derived[name] = make()
+            if release is not None:
+                self._caches.callback(release, self._derived[name])
+        return self._derived[name]
 
     def class_sizes(self, held_out: int | None = None) -> Counter[int]:
         """The number of rows in each class."""
@@ -107,27 +119,29 @@ class TrainingSet:
         """The rows of one fold."""
         return self.dataset.rows.where(self.fold == fold)
 
-    def quantiles(self, parts: int) -> dict[str, list[float]]:
-        """The values that cut each numeric feature into equal parts. No label enters them."""
-        if parts not in self._quantiles:
-            fractions = [part / parts for part in range(1, parts)]
-            self._quantiles[parts] = exact_quantiles(self.dataset, fractions)
-        return self._quantiles[parts]
-
     @cached_property
+    def layout(self) -> Preparation:
+        """Every input that any fold can have, in the order in which blocks hold them."""
+        return self.statistics.preparation(keep_empty=True)
+
+    @property
     def blocks(self) -> Blocks:
         """The unprepared inputs, cached once for all folds."""
+        return self.derived("blocks", lambda: self.uncached_blocks().cached(), Blocks.release)
+
+    def uncached_blocks(self) -> Blocks:
+        """The unprepared inputs, for a single pass."""
         rows = self.dataset.rows.select(
             F.xxhash64(column(self.dataset.id)).alias("key"),
             self.outcome.alias("label"),
             self.fold.alias("fold"),
-            self._layout.raw_vector().alias("values"),
+            self.layout.raw_vector().alias("values"),
         )
-        return Blocks.pack(rows, self.size(), len(self._layout.inputs))
+        return Blocks.of(rows, self.size(), len(self.layout.inputs))
 
     def projection(self, preparation: Preparation) -> Projection:
         """How to get a preparation's inputs from `blocks`."""
-        places = {(i.feature, i.level): place for place, i in enumerate(self._layout.inputs)}
+        places = {(i.feature, i.level): place for place, i in enumerate(self.layout.inputs)}
         inputs = preparation.inputs
         return Projection(
             columns=np.array([places[i.feature, i.level] for i in inputs], np.intp),

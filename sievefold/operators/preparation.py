@@ -7,7 +7,8 @@ fits the preparation of every training side, none of which sees its own validati
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset, Feature
 from sievefold.functions.columns import quoted, sql_array, text_literal
 from sievefold.operators.encoding import MAX_LEVELS, TOO_MANY_LEVELS
-from sievefold.session import collect_at_most, concurrently, small_table
+from sievefold.session import collect_at_most, small_table
 
 
 @dataclass(frozen=True)
@@ -116,10 +117,8 @@ class FeatureStatistics:
 
     def __init__(self, dataset: Dataset, fold: Column | None = None) -> None:
         self._numeric, self._text = dataset.numeric(), dataset.text()
-        fold = (F.lit(0) if fold is None else fold).alias("fold")
-        self._moments, self._levels = concurrently(
-            dataset.spark, [lambda: self._gather_moments(fold), lambda: self._gather_levels(fold)]
-        )
+        self._fold = (F.lit(0) if fold is None else fold).alias("fold")
+        self._moments = self._gather_moments(self._fold)
 
     def preparation(self, held_out: int | None = None, keep_empty: bool = False) -> Preparation:
         """Fit the inputs. Each text feature loses its first level, which the others imply.
@@ -137,6 +136,21 @@ class FeatureStatistics:
             inputs.extend(Input(feature, level=level, mode=mode) for level in levels[1:])
         return Preparation(tuple(inputs))
 
+    def refitted(self, preparation: Preparation, held_out: int | None) -> Preparation:
+        """The same inputs, with their fills and scales learned anew. Those without values become constants."""
+        modes = {feature: self.mode(feature, held_out) for feature in self._text.features}
+
+        def refit(old: Input) -> Input:
+            if old.level is not None:
+                return replace(old, mode=modes[old.feature])
+            return self.standardised(old.feature, held_out) or Input(old.feature)
+
+        return Preparation(tuple(map(refit, preparation.inputs)))
+
+    def ranges(self, feature: Feature) -> list[tuple[int, float, float]]:
+        """Each fold in which a numeric feature has values, with the lowest and the highest."""
+        return [(part.fold, part.low, part.high) for part in self._moments[feature] if part.n]
+
     def standardised(self, feature: Feature, held_out: int | None = None) -> Input | None:
         """A numeric feature's mean and its population deviation after filling with that mean."""
         folds = [part for part in self._moments[feature] if part.fold != held_out]
@@ -178,11 +192,13 @@ class FeatureStatistics:
         )
         return _by_feature(self._numeric, moments.collect())
 
-    def _gather_levels(self, fold: Column) -> dict[Feature, list[Row]]:
+    @cached_property
+    def _levels(self) -> dict[Feature, list[Row]]:
+        """Counted on first use: a preparation of the caller's own may cope with any number of levels."""
         if not self._text.features:
             return {}
         levels = (
-            self._text.cells(fold, element_type="string")
+            self._text.cells(self._fold, element_type="string")
             .dropna()
             .groupBy("position", "value", "fold")
             .count()

@@ -29,14 +29,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def damaged_tables() -> str:
+    """A copy of the sample tables with nulls, repeated rows and repeated keys, where there is one."""
+    if not Path(folder := sample_folder("odd")).exists():
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +83,5 @@ def planted(spark) -> Dataset:
 
 @pytest.fixture
 def many_partitions(monkeypatch):
-    """Spread even small training sets thinly, and merge partial results in several stages."""
-    monkeypatch.setattr(blocks, "PARTITION_ROWS", 130)
-    monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
+    """Spread even small training sets over all cores."""
+    monkeypatch.setattr(blocks, "TASK_VALUES", 1)

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,18 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from sievefold.models.base import SIDES, Model, with_side_names
-from sievefold.models.forest import RandomForest, growing
-from sievefold.models.forest.branches import store_finished_trees
-from sievefold.models.forest.growing import Limits, grow_forests
+from sievefold.dataset import Dataset
+from sievefold.evaluation.search import list_candidates
+from sievefold.models.base import SIDES, Model
+from sievefold.models.forest import RandomForest, binning, crowns, growing, voting
+from sievefold.models.forest.binning import binned_blocks, side_binning
+from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
 from sievefold.models.forest.learner import plan_growth
-from sievefold.models.forest.splitting import draw_features, plant, times_drawn, tree_keys
-from sievefold.models.forest.storage import broadcast_shard
-from sievefold.models.forest.trees import BINS, OPEN, WHOLE_VOTE, bin_edges
-from sievefold.models.forest.voting import Poll, score_polls, with_probability
+from sievefold.models.forest.splitting import MAX_TALLIED_ROWS, draw_features, plant, split, times_drawn, tree_keys
+from sievefold.models.forest.storage import read_trees
+from sievefold.models.forest.trees import BINS, MAX_DEPTH, OPEN, WHOLE_VOTE, bin_edges
 from sievefold.models.persistence import load_model, save_model
 from sievefold.models.training import TrainingSet
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +28,24 @@ def training(planted):
         yield cached
 
 
-def trees_of(spark, stored) -> list[np.ndarray]:
-    return broadcast_shard(spark, [stored], range(len(stored.sizes))).value[stored.forest][1]
+def trees_of(folder: str) -> list[np.ndarray]:
+    trees = dict(read_trees(folder))
+    return [trees[number] for number in range(len(trees))]
+
+
+def assert_same_trees(folder: str, other: str) -> None:
+    assert all(np.array_equal(*pair) for pair in zip(trees_of(folder), trees_of(other), strict=True))
+
+
+def calls_of(monkeypatch, module, name: str) -> list[tuple]:
+    """The arguments of every later call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
 
 
 def binned_rows(training, model):
-    """Keys, labels, folds and bins of all rows, read without the packed cache."""
+    """Keys, labels, folds and bins of all rows, read without the cache."""
     inputs = model.trial.preparation.raw_vector()
     rows = training.dataset.rows.select(F.xxhash64("id"), "label", training.fold, inputs).collect()
     keys, labels, folds = np.array([row[:3] for row in rows]).T
@@ -82,12 +96,12 @@ def first_varying_draw(growth, tree: int, path: int, bins: np.ndarray) -> list[i
         RandomForest(2, 7, min_samples_leaf=5, min_samples_split=30, max_features="all", class_weight="balanced"),
     ],
 )
-def test_every_node_agrees_with_an_exhaustive_search(spark, training, forest):
+def test_every_node_agrees_with_an_exhaustive_search(training, forest):
     (model,) = forest.fit_many(training, [forest.trial(training, held_out=2)])
     keys, labels, folds, bins = binned_rows(training, model)
     sizes = np.bincount(labels[folds != 2])
     class_weights = sizes.sum() / (2 * sizes) if forest.class_weight else np.ones(2)
-    for number, tree in enumerate(trees_of(spark, model.stored)):
+    for number, tree in enumerate(trees_of(model.folder)):
         weights = times_drawn(keys, model.growth.tree_keys[number]) * (folds != 2) * class_weights[labels]
         members = {1: np.flatnonzero(weights)}
         for node in tree:
@@ -111,33 +125,83 @@ def test_every_node_agrees_with_an_exhaustive_search(spark, training, forest):
         assert not members
 
 
-@pytest.mark.parametrize("limits", [Limits(branch_values=1), Limits(branch_values=600, crown_nodes=200)])
-def test_trees_do_not_depend_on_partitions_or_on_where_nodes_are_split(spark, planted, training, request, limits):
+@pytest.mark.parametrize("branch_values", [1, 600])
+def test_trees_do_not_depend_on_partitions_or_on_where_nodes_are_split(planted, training, request, branch_values):
     forest = RandomForest(n_estimators=6, max_depth=5)
     growth = plan_growth(training, [forest.trial(training, held_out=1)])
-    (usual,) = grow_forests(training, [growth])
+    (usual,) = grow_forests(binned_blocks(training, [1]), [growth])
     request.getfixturevalue("many_partitions")
+    request.getfixturevalue("monkeypatch").setattr(crowns, "CELLS_AT_ONCE", 2_000)
     with TrainingSet.in_folds(planted.with_rows(planted.rows.repartition(5)), folds=3) as scattered:
-        (distributed,) = grow_forests(scattered, [growth], limits)
-        assert scattered.blocks.partitions > training.blocks.partitions
-    for tree, other in zip(trees_of(spark, usual), trees_of(spark, distributed), strict=True):
-        assert np.array_equal(tree, other)
+        (distributed,) = grow_forests(binned_blocks(scattered, [1]), [growth], branch_values)
+        assert binned_blocks(scattered, [1]).partitions > binned_blocks(training, [1]).partitions
+    assert_same_trees(usual, distributed)
 
 
 def test_no_task_is_handed_a_root_or_more_rows_than_the_limit(training, monkeypatch):
     """With one input per split, some roots draw a constant and have to try again."""
-    handed_over = []
-
-    def record(blocks, growths, crowns, path):
-        handed_over.extend(crown[crown["feature"] == OPEN] for crown in crowns.values())
-        store_finished_trees(blocks, growths, crowns, path)
-
-    monkeypatch.setattr(growing, "store_finished_trees", record)
+    finished = calls_of(monkeypatch, growing, "finish_trees")
     growth = plan_growth(training, [RandomForest(n_estimators=30, max_features=1).trial(training)])
-    grow_forests(training, [growth], Limits(branch_values=300 * len(growth.columns)))
-    nodes = np.concatenate(handed_over)
-    assert nodes["depth"].min() > 0
-    assert 0 < nodes["counts"][:, 0].min() <= nodes["counts"][:, 0].max() <= 300
+    grow_forests(binned_blocks(training, [None]), [growth], branch_values=300 * len(growth.columns))
+    nodes = finished[0][2].where(F.col("feature") == OPEN).collect()
+    assert nodes
+    assert all(node.depth > 0 and 0 < node.counts[0] <= 300 for node in nodes)
+
+
+@pytest.mark.parametrize("split_up", [TrainingSet.in_folds, TrainingSet.with_holdout])
+def test_held_out_rows_have_no_influence_on_the_trees(planted, split_up):
+    forest = RandomForest(n_estimators=4)
+    with split_up(planted) as usual:
+        changes = {"signal": F.col("signal") * 50, "hint": F.lit(9.0), "empty": F.col("id"), "kind": F.lit("A")}
+        changes["label"] = 1 - F.col("label")
+        rows = usual.dataset.rows.withColumn("fold", usual.fold).withColumns(
+            {name: F.when(F.col("fold") == 1, new).otherwise(F.col(name)) for name, new in changes.items()}
+        )
+        with TrainingSet(usual.dataset.with_rows(rows), F.col("fold")) as changed:
+            before, after = (forest.fit_many(each, [forest.trial(each, held_out=1)])[0] for each in (usual, changed))
+    assert_same_trees(before.folder, after.folder)
+    assert_rows(after.transform(planted.rows), before.transform(planted.rows).collect(), tolerance=0)
+
+
+def test_cut_points_are_even_despite_offsets_and_outliers(spark):
+    shapes = ["sin(id)", "1.7e9 + id", "if(id = 7, 0, 1.7e9 + id)", "if(id = 7, 1e30, id)", "exp(id / 50)"]
+    rows = spark.range(6200).selectExpr("id", "id % 2 AS label", *(f"double({s}) AS x{i}" for i, s in enumerate(shapes)))
+    with TrainingSet.in_folds(Dataset.describe(rows, "id", "label")) as training:
+        bins = side_binning(training, 2).apply(training.fitted_rows(2).drop("id", "label").toPandas().to_numpy())
+    assert max(np.bincount(column).max() for column in bins.T) < 2 * len(bins) / (BINS - 2)
+
+
+def test_all_forests_of_a_search_share_each_pass_and_each_binning(planted, monkeypatch):
+    passes, binnings = calls_of(monkeypatch, growing, "split_level"), calls_of(monkeypatch, binning, "_binned")
+    with TrainingSet.in_folds(planted.only(["signal", "no.ise"]), folds=3) as training:
+        forests = [RandomForest(4, 3, min_samples_leaf=leaf, max_features="all") for leaf in (1, 2, 4, 8)]
+        growths = [plan_growth(training, [forest.trial(training, fold)]) for forest in forests for fold in (1, 2, 3)]
+        blocks = binned_blocks(training, training.folds)
+        grow_forests(blocks, growths, branch_values=1)
+        assert binned_blocks(training, [2]) is blocks
+        assert blocks.rows.is_cached
+    assert (len(passes), len(binnings), blocks.rows.is_cached) == (3, 1, False)
+
+
+@pytest.mark.parametrize("rows", [15_000_000, 10**12])
+@pytest.mark.parametrize(("space", "search_type", "most_passes"), [("narrow", "grid", 16), ("default", "random", 26)])
+def test_the_standard_searches_need_few_passes_at_any_size(training, rows, space, search_type, most_passes):
+    """Follows the largest node of the deepest tree, supposing that nine tenths of its rows go one way."""
+    depth = max(candidate["max_depth"] for candidate in list_candidates(RandomForest(), space, search_type))
+    growth = replace(plan_growth(training, [RandomForest(1, depth).trial(training)]), columns=np.arange(9))
+    sizing, node = crowns.Sizing(max(8, math.ceil(rows / MAX_TALLIED_ROWS)), BRANCH_VALUES), plant([0])
+    node["feature"], node["counts"] = OPEN, rows
+    while node["depth"] < depth and sizing.is_large(node, growth):
+        node["depth"], node["counts"] = node["depth"] + 1, node["counts"] * 0.9
+    assert 1 < node["depth"] + 1 <= most_passes
+
+
+def test_an_unlimited_tree_is_never_cut_short_in_silence(training):
+    growth = plan_growth(training, [RandomForest(1, None, max_features=1).trial(training)])
+    node = plant([0])
+    node["depth"] = MAX_DEPTH
+    with pytest.raises(ValueError, match="set max_depth"):
+        split(node, np.array([[0]]), np.array([0, 1]), np.array([[9, 9], [9, 0], [0, 9]]), growth)
 
 
 def test_candidates_that_share_trees_equal_forests_grown_alone(training):
@@ -145,19 +209,21 @@ def test_candidates_that_share_trees_equal_forests_grown_alone(training):
     trials = [forest.trial(training, held_out=1) for forest in forests]
     together = RandomForest.fit_many(training, trials)
     alone = [RandomForest.fit_many(training, [trial])[0] for trial in trials]
-    assert len({model.stored for model in together}) == 1
+    assert len({model.folder for model in together}) == 1
     shared, separate = (RandomForest.score_many(training, models, SIDES, exact=True) for models in (together, alone))
     assert sorted(shared.collect()) == sorted(separate.collect())
     for model, other in zip(together, alone, strict=True):
         assert model.importances() == pytest.approx(other.importances())
 
 
-@pytest.mark.parametrize("shard_nodes", [1_000_000, 150])
-def test_votes_match_walking_each_tree_in_one_shard_or_many(spark, training, shard_nodes):
+@pytest.mark.parametrize("at_once", [1_000_000, 150])
+def test_votes_match_walking_each_tree_in_one_block_or_many(training, monkeypatch, at_once):
+    monkeypatch.setattr(voting, "GROVE_SIZE", at_once)
+    monkeypatch.setattr(voting, "VOTING_ROWS", at_once)
     forest = RandomForest(n_estimators=7, max_depth=5)
     (model,) = forest.fit_many(training, [forest.trial(training, held_out=3)])
     keys, labels, folds, bins = binned_rows(training, model)
-    shares = np.array([leaf_shares(tree, bins) for tree in trees_of(spark, model.stored)])
+    shares = np.array([leaf_shares(tree, bins) for tree in trees_of(model.folder)])
     left_out = times_drawn(keys, model.growth.tree_keys[:, None]) == 0
     judged = (folds != 3) & left_out.any(axis=0)
     expected = {
@@ -165,16 +231,13 @@ def test_votes_match_walking_each_tree_in_one_shard_or_many(spark, training, sha
         "valid": shares.mean(axis=0)[folds == 3],
         "oob": np.average(shares[:, judged], axis=0, weights=left_out[:, judged]),
     }
-    poll = Poll(model.stored, model.growth, {forest.pruning: [0]})
     for sides in (SIDES, ["valid"]):
-        scores = with_side_names(score_polls(training.blocks, [poll], sides, True, shard_nodes)).toPandas()
+        scores = forest.score_many(training, [model], sides, exact=True).toPandas()
         for side in sides:
             assert sorted(scores.score[scores.side == side]) == pytest.approx(sorted(expected[side]))
         assert scores.outcome[scores.side == "valid"].sum() == labels[folds == 3].sum()
-    inputs = model.trial.preparation.raw_vector()
-    rows = with_probability(
-        training.dataset.rows, inputs, model.stored, model.growth.binning, forest.pruning, shard_nodes
-    )
+    rows = model.transform(training.dataset.rows)
+    assert "Exchange" not in plan_of(rows)
     assert sorted(row.probability for row in rows.collect()) == pytest.approx(sorted(shares.mean(axis=0)))
 
 
@@ -248,7 +311,7 @@ def test_features_per_split_take_the_floor(rule, count):
 @pytest.mark.parametrize(
     "options",
     [{"n_estimators": 0}, {"max_depth": "5"}, {"min_samples_split": 1}, {"max_features": "3"}, {"max_features": 1.5},
-     {"oob_score": 1}, {"class_weight": "equal"}, {"trees": 5}],
+     {"oob_score": 1}, {"class_weight": "equal"}, {"trees": 5}, {"max_depth": 63}],
 )
 def test_bad_options_are_rejected(options):
     with pytest.raises(ValueError):

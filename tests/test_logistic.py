@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.ml import classification
 
+from sievefold.dataset import Dataset
+from sievefold.models import logistic
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
 from sievefold.models.training import TrainingSet
@@ -37,6 +39,23 @@ def test_both_penalties_agree_with_mllib(planted, penalty, c):
     assert_rows(ours_scored, theirs_scored.collect(), tolerance=1e-4)
 
 
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_the_solver_for_wide_inputs_finds_the_same_optimum(planted, monkeypatch, penalty):
+    learner = LogisticRegression(c=0.1, penalty=penalty)
+    by_newton = learner.fit(planted)
+    monkeypatch.setattr(logistic, "NEWTON_INPUTS", 2)
+    assert learner.fit(planted).weights == pytest.approx(by_newton.weights, abs=1e-4)
+
+
+def test_thousands_of_levels_are_fitted_to_the_optimum(spark):
+    rows = spark.range(0, 4200, 1, 2).selectExpr("id", "string(id % 2100) AS kind", "int(sin(id * id) > 0.3) AS label")
+    dataset = Dataset.describe(rows, "id", "label")
+    model, frame = LogisticRegression().fit(dataset), frame_of(dataset)
+    errors = model.transform(dataset.rows).toPandas().set_index("id").probability - frame.y
+    pulls = errors.groupby(frame.kind).sum()
+    assert [*-pulls.iloc[1:], 0] == pytest.approx([*model.weights[:-1], errors.sum()], abs=1e-3)
+
+
 def test_constant_and_empty_features_get_no_weight(planted):
     model = LogisticRegression().fit(planted)
     coefficients = dict(model.coefficients(planted.spark, also=planted.numeric().names).collect())

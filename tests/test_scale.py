@@ -101,14 +101,14 @@ def test_losing_the_cached_rows_changes_no_result(planted, learner):
 
     with TrainingSet.in_folds(planted) as training:
         before = out_of_fold_scores().collect()
-        training.blocks.packed.unpersist(blocking=True)
+        planted.spark.catalog.clearCache()
         assert_rows(out_of_fold_scores(), before)
 
 
 def test_jobs_release_their_cache(spark, planted):
     with TrainingSet.whole(planted) as training:
-        assert training.blocks.packed.is_cached
-    assert not training.blocks.packed.is_cached
+        assert training.blocks.rows.is_cached
+    assert not training.blocks.rows.is_cached
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
