@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sievefold.functions.columns import column, require_columns
 from sievefold.functions.text import decimal_number, whole_number
 from sievefold.operators.lookup import lookup
-from sievefold.session import spread
+from sievefold.session import BROADCAST_ROWS, materialize, spread
 from sievefold.sources.lines import HEADER_LINE, LINE_COLUMNS, ParsedLines, body_lines, line_content
 from sievefold.sources.tables import CSV_DIALECT
 
@@ -48,7 +48,7 @@ def parse_headed_lines(lines: DataFrame, fields: Sequence[CsvField]) -> ParsedLi
     """
     require_columns(lines, LINE_COLUMNS, "the table of lines")
     typed = (
-        lookup(spread(body_lines(lines)), _layouts(lines, fields), "file_name", "line_id")
+        _with_layouts(spread(body_lines(lines)), materialize(_layouts(lines, fields)))
         .withColumn("content", line_content())
         .withColumn("cells", _split(F.col("content")))
         .withColumn("texts", F.transform("places", lambda place: _cell_text(F.get("cells", place))))
@@ -74,6 +74,13 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*map(_typed, texts.values(), types)).toDF(*texts)
 
 
+def _with_layouts(body: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each line its file's layout. The text stays where it is unless there are too many files to broadcast."""
+    if layouts.count() <= BROADCAST_ROWS:
+        return body.join(F.broadcast(layouts), "file_name", "left")
+    return lookup(body, layouts, "file_name", "line_id")
+
+
 def _layouts(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
     """Per file: the `width` of its header and the `places` of the fields in it, -1 if absent."""
     headers = (

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from sievefold.plans.manifest import MANIFEST_FIELDS
 from sievefold.session import small_table
+from sievefold.sources import folders, headed_csv
 from sievefold.sources.headed_csv import parse_headed_lines, read_inferred_csv
-from sievefold.sources.lines import read_lines
+from sievefold.sources.lines import ParsedLines, read_lines
 from sievefold.sources.pixel_csv import parse_pixel_lines
 from sievefold.sources.tables import read_written_csv, write_csv
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, plan_of, settings
 
 
 def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
@@ -45,6 +46,23 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_quarantined(spark
     )
 
 
+def test_no_text_is_shuffled_or_stored_before_it_is_parsed(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("PassengerId\n1\n")
+    monkeypatch.setattr(ParsedLines, "divide", lambda judged, _: plan_of(judged))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = read_lines(spark, str(tmp_path))
+        assert "hashpartitioning" not in parse_headed_lines(lines, MANIFEST_FIELDS) + parse_pixel_lines(lines)
+    assert b"FileScanRDD" in lines.rdd.toDebugString()
+
+
+def test_too_many_files_to_broadcast_are_joined_to_their_headers(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("PassengerId,Age\n1,2\n")
+    (tmp_path / "b.csv").write_text("Age,PassengerId\n3,4\n")
+    monkeypatch.setattr(headed_csv, "BROADCAST_ROWS", 1)
+    parsed = parse_headed_lines(read_lines(spark, str(tmp_path)), MANIFEST_FIELDS)
+    assert_rows(parsed.records.select("passenger_id", "age"), [(1, 2.0), (4, 3.0)])
+
+
 def test_very_long_fields_are_parsed_whole_and_headless_files_rejected(spark):
     name = 'a,"' * 50_000
     quoted = name.replace('"', '""')
@@ -102,6 +120,29 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     assert_rows(read_written_csv(spark, path, "id bigint"), [(0,)])
 
 
+def test_a_failure_between_the_two_renames_brings_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "out"), folders._rename
+
+    def failing(session, source, target):
+        if ".staging-" in source:
+            raise OSError("made-up failure")
+        rename(session, source, target)
+
+    write_csv(spark.range(1), path)
+    monkeypatch.setattr(folders, "_rename", failing)
+    with pytest.raises(OSError):
+        write_csv(spark.range(5), path)
+    assert_rows(read_written_csv(spark, path, "id bigint"), [(0,)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+
+
+def test_a_kill_between_the_two_renames_is_mended_by_the_next_run(spark, tmp_path):
+    for name, rows in {"out.replaced-1": 1, "out.staging-1": 2, "out.staging-2": 3}.items():
+        write_csv(spark.range(rows), str(tmp_path / name))
+    folders.finish_publishing(spark, str(tmp_path / "out"))
+    assert read_written_csv(spark, str(tmp_path / "out"), "id bigint").count() == 2
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
