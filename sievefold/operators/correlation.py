@@ -2,11 +2,13 @@
 
 MLlib's correlation cannot skip gaps pair by pair, and one SQL aggregate per pair outgrows code
 generation at a few dozen features. Here each task reduces its rows to one set of moment matrices,
-and Spark merges them. One scan serves all pairs, and no row is shuffled.
+and Spark merges them. No row is shuffled. One scan serves all pairs of up to a thousand features;
+wider tables are cut into blocks of features, and each pair of blocks reads just its own columns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +22,8 @@ from sievefold.functions.numbers import finite
 from sievefold.operators.ordering import rank_statistics
 
 STRONG_CORRELATION = 0.7
-# Each task holds a few square matrices of this width.
-MAX_FEATURES = 2_000
+# Each task holds a few square matrices of up to twice this width.
+BLOCK_FEATURES = 1_000
 PAIR = ("position_a", "position_b")
 PARTIAL_SCHEMA = (
     "position_a int, position_b int, n double, products double, "
@@ -47,17 +49,9 @@ def pair_correlations(dataset: Dataset) -> DataFrame:
     `r` is null if either feature is constant on the pair's `n` rows.
     """
     numeric = dataset.numeric()
-    width = len(numeric.features)
-    if width > MAX_FEATURES:
-        raise ValueError(f"cannot correlate more than {MAX_FEATURES:,} features at once, got {width:,}")
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = _moments(np.empty((0, width)))
-        parts = (_moments(as_matrix(batch.column(0))) for batch in batches)
-        yield _upper_triangle(reduce(_merge, parts, nothing))
-
-    vectors = numeric.rows.select(numeric.vector().alias("values"))
-    partials = vectors.mapInArrow(reduce_partition, PARTIAL_SCHEMA)
+    blocks = list(batched(range(len(numeric.features)), BLOCK_FEATURES)) or [()]
+    scans = (_partial_moments(numeric, *pair) for pair in combinations_with_replacement(blocks, 2))
+    partials = reduce(DataFrame.union, scans)
     n, pair = F.col("n"), Window.partitionBy(*PAIR)
 
     def offset(mean: str) -> Column:
@@ -97,6 +91,20 @@ def full_matrix(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), "n", "r")
 
 
+def _partial_moments(numeric: Dataset, first: Sequence[int], second: Sequence[int]) -> DataFrame:
+    """Each partition's moments for the pairs with one position in `first` and the other in `second`."""
+    positions = np.union1d(first, second).astype(np.int32)
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = _moments(np.empty((0, len(positions))))
+        parts = (_moments(as_matrix(batch.column(0))) for batch in batches)
+        a, b = np.nonzero(np.triu(np.outer(np.isin(positions, first), np.isin(positions, second))))
+        yield _as_pairs(reduce(_merge, parts, nothing), positions, a, b)
+
+    values = numeric.with_features(numeric.features[position] for position in positions).vector()
+    return numeric.rows.select(values.alias("values")).mapInArrow(reduce_partition, PARTIAL_SCHEMA)
+
+
 def _moments(rows: np.ndarray) -> _Moments:
     """Centred moments of one batch. All features without gaps share their rows and one pass."""
     features = np.ascontiguousarray(rows.T)
@@ -134,11 +142,10 @@ def _merge(first: _Moments, second: _Moments) -> _Moments:
     )
 
 
-def _upper_triangle(moments: _Moments) -> pa.RecordBatch:
-    a, b = np.triu_indices(len(moments.n))
+def _as_pairs(moments: _Moments, positions: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     columns = {
-        "position_a": a.astype(np.int32),
-        "position_b": b.astype(np.int32),
+        "position_a": positions[a],
+        "position_b": positions[b],
         "n": moments.n[a, b],
         "products": moments.products[a, b],
     }

@@ -5,9 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset, parse_names
+from sievefold.operators import correlation
 from sievefold.operators.anova import anova_screen
 from sievefold.operators.audit import Audit, AuditThresholds
 from sievefold.operators.correlation import full_matrix, pair_correlations
+from sievefold.operators.curves import evaluate
+from sievefold.operators.encoding import dummy_encode
+from sievefold.operators.metrics import train_valid_summary
 from sievefold.operators.search_results import as_sheet, ranked_candidates
 from sievefold.plans import exploration
 from sievefold.queries import auditing, features, scores
@@ -38,6 +42,36 @@ def test_correlations_merge_accurately_over_batches_and_partitions(spark):
         assert r == (None if math.isnan(expected[a][b]) else pytest.approx(expected[a][b], abs=1e-9))
 
 
+def test_blocks_of_features_give_the_same_correlations(planted, monkeypatch):
+    together = pair_correlations(planted).collect()
+    monkeypatch.setattr(correlation, "BLOCK_FEATURES", 2)
+    assert_rows(pair_correlations(planted), together)
+
+
+def test_thousands_of_levels_are_correlated(spark):
+    rows = spark.range(0, 2100, 1, 1).selectExpr("id", "string(id) AS kind")
+    pairs = pair_correlations(dummy_encode(Dataset.describe(rows, "id", "label"))).where("position_a < position_b")
+    assert_rows(pairs.agg(F.count("r"), F.min("r"), F.max("r")), [(2100 * 2099 // 2, -1 / 2099, -1 / 2099)])
+
+
+def test_a_fold_summary_worked_out_by_hand(spark):
+    right_of_ten = {(1, "train"): 9, (1, "valid"): 6, (2, "train"): 7, (2, "valid"): 8, (3, "valid"): 1}
+    rows = [(*side, 1, *scored) for side, right in right_of_ten.items() for scored in ((0.9, right), (0.5, 10 - right))]
+    log = small_table(spark, rows, "fold int, side string, outcome int, score double, n int")
+    summary = train_valid_summary(evaluate(log, ["fold", "side"], ["accuracy"]), [])
+    assert_rows(summary, [("accuracy", 2, [0.9, 0.7], [0.6, 0.8], 0.8, 0.1, 0.7, 0.1, 0.1, [0.3, -0.1])])
+
+
+def test_redundant_pairs_worked_out_by_hand(spark, tmp_path):
+    """`b` doubles `a`, which has a gap, and `c` mirrors both. `d` has r = 0.8 with `b`, which is too little."""
+    rows = [(1, 1, 2, 4, 1, 0), (2, 2, 4, 3, 3, 1), (3, 3, 6, 2, 2, 0), (4, None, 8, 1, 4, 1)]
+    table = small_table(spark, rows, "booking_id bigint, a int, b int, c int, d int, survived int")
+    table.write.parquet(f"{tmp_path}/bookings_train.parquet")
+    expected = [("a", "b", 1.0, "a"), ("a", "c", -1.0, "a"), ("b", "c", -1.0, "c")]
+    found = auditing.redundant_pairs(spark, str(tmp_path))
+    assert_rows(found.select("feature_a", "feature_b", "r", found.columns[-1]), expected)
+
+
 def test_anova_with_three_classes_and_at_its_edges(spark):
     labels, spread = [0, 0, 1, 1, 2, 2], [1.0, 3.0, 2.0, 6.0, 8.0, 10.0]
     rows = [(i, y, x, y / 10, 0.1, None) for i, (y, x) in enumerate(zip(labels, spread, strict=True))]
