@@ -26,18 +26,18 @@ SCORE_LOG_SCHEMA = "run_id bigint, fold int, side string, sample_id bigint, outc
 
 def count_surnames(feed: DataFrame, manifests: Sequence[DataFrame], folder: str) -> StreamJob:
     """Keep `surname, n, n_added`: the manifests' counts, plus 1 per new passenger and surname."""
-    listed = reduce(DataFrame.unionByName, (manifest.select(ID) for manifest in manifests))
+    listed = StoredTable(feed.sparkSession, f"{folder}/listed", f"{ID} bigint", key=ID)
+    listed.seed(lambda: reduce(DataFrame.union, (rows.select(F.col(ID).cast("bigint")) for rows in manifests)))
 
     def additions(arrivals: DataFrame) -> DataFrame:
-        # Filtering the manifests by a small batch spares them a shuffle.
-        known = listed.join(arrivals.select(ID).distinct(), ID, "semi")
+        known = listed.matching(arrivals)
         return key_counts(arrivals.join(known, ID, "anti"), "surname").withColumn("n_added", F.col("n"))
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("surname").agg(F.sum("n").alias("n"), F.sum("n_added").alias("n_added"))
 
     schema = "surname string, n bigint, n_added bigint"
-    table = StoredTable(feed.sparkSession, f"{folder}/counts", schema, add_up)
+    table = StoredTable(feed.sparkSession, f"{folder}/counts", schema, add_up, key="surname")
     table.seed(lambda: surname_counts(*manifests).withColumn("n_added", F.lit(0).cast("bigint")))
     names = with_surname(feed).select(ID, "surname").dropna().dropDuplicates()
     return StreamJob(names, table, f"{folder}/checkpoint", per_batch=additions)

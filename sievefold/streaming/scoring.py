@@ -19,7 +19,6 @@ from sievefold.plans.manifest import (
     with_surname,
 )
 from sievefold.plans.submission import decision
-from sievefold.sources.tables import write_parquet
 from sievefold.streaming.job import StreamJob
 from sievefold.streaming.stored_table import StoredTable
 
@@ -36,7 +35,7 @@ PREDICTION = f"probability double, {LABEL} int"
 class Scorer:
     """Stored surname counts and a stored model. Arriving records change neither."""
 
-    counts: DataFrame
+    counts: StoredTable
     model: Model
     threshold: float = DEFAULT_THRESHOLD
 
@@ -50,19 +49,18 @@ class Scorer:
         threshold: float = DEFAULT_THRESHOLD,
     ) -> Self:
         """Fit on the two manifests and save to `folder`; after a restart, load from there."""
-        spark, counts_path, model_path = training.sparkSession, f"{folder}/counts", f"{folder}/model"
+        spark, model_path = training.sparkSession, f"{folder}/model"
+        counts = StoredTable(spark, f"{folder}/surnames", "surname string, n bigint", key="surname")
+        counts.seed(lambda: surname_counts(training, scoring))
         if has_model(spark, model_path):
-            return cls(spark.read.parquet(counts_path), load_model(spark, model_path), threshold)
-        write_parquet(surname_counts(training, scoring), counts_path)
-        counts = spark.read.parquet(counts_path)
-        model = learner.fit(ManifestRecipe(counts=counts).transform(training))
+            return cls(counts, load_model(spark, model_path), threshold)
+        model = learner.fit(ManifestRecipe(counts=counts.read()).transform(training))
         save_model(spark, model, model_path)
         return cls(counts, model, threshold)
 
     def score(self, records: DataFrame, row_id: str) -> DataFrame:
         """Add `probability` and the predicted label to passenger records."""
-        # Filtering the counts by a small batch spares them a shuffle.
-        relevant = self.counts.join(with_surname(records).select("surname").distinct(), "surname", "semi")
+        relevant = self.counts.matching(with_surname(records))
         features = ManifestRecipe(row_id=row_id, counts=relevant).transform(records)
         return self.model.transform(features.rows).withColumn(LABEL, decision(self.threshold))
 
@@ -99,7 +97,7 @@ def upsert_predictions(feed: DataFrame, scorer: Scorer, manifest: DataFrame, fol
         return scorer.score(manifest, ID).withColumns(no_event).select(ID, *versions)
 
     schema = f"{ID} bigint, recorded_at timestamp_ntz, event_id bigint, {PREDICTION}"
-    table = StoredTable(feed.sparkSession, f"{folder}/predictions", schema, newest)
+    table = StoredTable(feed.sparkSession, f"{folder}/predictions", schema, newest, key=ID)
     table.seed(starting_rows)
     return StreamJob(
         stream=feed,

@@ -1,63 +1,127 @@
-"""A Parquet table that takes each micro-batch exactly once.
+"""A Parquet table, laid out by key, that takes each micro-batch exactly once.
 
-A batch is published as a folder of its own, named by its number, so replaying it changes nothing
-and its cost does not depend on the size of the table. Readers merge the newest snapshot with the
-batches after it, and now and then that merge is written down as a new snapshot. Older folders are
-never read again and can be left to the storage's retention rules.
+Rows are dealt into parts by a hash of their key. A batch adds one run of files to each part that it
+touches, and leaves the other parts alone. Once a part has many runs, the next batch that touches it
+merges its newer, smaller runs, so a row is rewritten only a logarithmic number of times.
+
+A batch is committed by a small numbered file that lists the runs of all parts. Replaying a batch
+whose file exists changes nothing. Runs that no longer appear in the newest file are never read
+again and can be left to the storage's retention rules.
 """
 
+import json
+import math
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sievefold.session import materialize, small_table
+from sievefold.sources.folders import entries, exists, read_text, write_text
+
+ROWS_PER_PART = 250_000
+MAX_PARTS = 16_384
+RUNS_PER_PART = 8
+
 
-from pyspark.sql import DataFrame, SparkSession
+class Run(NamedTuple):
+    """The folder that one commit wrote for a part, and the rows that went into it."""
 
-from sievefold.session import small_table
-from sievefold.sources.folders import entries, exists
-from sievefold.sources.tables import write_parquet
+    path: str
+    rows: int
 
-SNAPSHOT, BATCH = "snapshot", "batch"
-BATCHES_PER_SNAPSHOT = 32
+
+# The runs of each part, oldest first.
+Layout = list[list[Run]]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """`merge` reduces rows to one per key, in any grouping. Without it the table only appends."""
+    """`merge` reduces rows to one per key, in any grouping. Without it the table only appends.
+
+    The starting rows decide the number of parts; a table without them, or without a `key`, has one.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    key: str | None = None
+    rows_per_part: int = ROWS_PER_PART
 
     def seed(self, rows: Callable[[], DataFrame]) -> None:
-        """Write the starting rows, unless an earlier run has done so."""
-        if not self._versions(SNAPSHOT):
-            write_parquet(rows(), self._path(SNAPSHOT, 0))
+        """Write the starting rows, one per key, unless an earlier run has done so."""
+        if exists(self.spark, self._version_file(0)):
+            return
+        starting = materialize(rows())
+        parts = min(MAX_PARTS, max(1, math.ceil(starting.count() / self.rows_per_part))) if self.key else 1
+        self._add(starting, [[] for _ in range(parts)], version=0)
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows, unless that batch is in the table already."""
-        version = batch_id + 1
-        snapshot = max(self._versions(SNAPSHOT), default=0)
-        if version <= snapshot or exists(self.spark, self._path(BATCH, version)):
-            return
-        write_parquet(rows, self._path(BATCH, version))
-        if self.merge is not None and version - snapshot >= self.batches_per_snapshot:
-            write_parquet(self.read(), self._path(SNAPSHOT, version))
+        if not exists(self.spark, self._version_file(batch_id + 1)):
+            self._add(materialize(rows), self._layout(expected_version=batch_id), batch_id + 1)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        snapshots = sorted(self._versions(SNAPSHOT))[-1:]
-        later = [version for version in self._versions(BATCH) if version > max(snapshots, default=0)]
-        paths = [self._path(SNAPSHOT, v) for v in snapshots] + [self._path(BATCH, v) for v in later]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self.merge(rows) if later and self.merge is not None else rows
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}-{version:010d}"
-
-    def _versions(self, kind: str) -> list[int]:
-        found = (re.fullmatch(rf"{kind}-(\d+)", name) for name in entries(self.spark, self.folder))
-        return [int(match[1]) for match in found if match]
+        return self._merged(self._layout())
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `keys`. Only the parts that can hold them are read."""
+        layout, wanted = self._layout(), keys.select(self.key).distinct()
+        touched = self._part_sizes(wanted, layout) if len(layout) > 1 else [0]
+        return self._merged([layout[part] for part in touched]).join(wanted, self.key, "semi")
+
+    def _add(self, rows: DataFrame, layout: Layout, version: int) -> None:
+        name, absorbed = f"data/{version:010d}-{uuid.uuid4().hex[:8]}", []
+        for part, size in self._part_sizes(rows, layout).items():
+            runs = layout[part]
+            first = _first_to_merge([run.rows for run in runs], size)
+            absorbed += runs[first:]
+            runs[first:] = [Run(f"{name}/part={part}", size + sum(run.rows for run in runs[first:]))]
+        if absorbed:
+            rows = rows.unionByName(self._scan(absorbed))
+        if self.merge is not None and version > 0:
+            rows = self.merge(rows)
+        dealt = rows.withColumn("part", self._part(layout)).hint("rebalance", "part")
+        dealt.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        write_text(self.spark, self._version_file(version), json.dumps(layout))
+
+    def _part(self, layout: Layout) -> Column:
+        # As text, a key hashes alike whether it arrives as an int or as a bigint.
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(len(layout))) if self.key else F.lit(0)
+
+    def _part_sizes(self, rows: DataFrame, layout: Layout) -> Mapping[int, int]:
+        return dict(rows.groupBy(self._part(layout).alias("part")).count().collect())
+
+    def _merged(self, parts: Layout) -> DataFrame:
+        rows = self._scan(run for runs in parts for run in runs)
+        return self.merge(rows) if self.merge is not None and any(len(runs) > 1 for runs in parts) else rows
+
+    def _scan(self, runs: Iterable[Run]) -> DataFrame:
+        if paths := [f"{self.folder}/{run.path}" for run in runs]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_table(self.spark, [], self.schema)
+
+    def _layout(self, expected_version: int | None = None) -> Layout:
+        """The newest layout. The versions are listed only if the expected one is not there."""
+        version = expected_version
+        if version is None or not exists(self.spark, self._version_file(version)):
+            found = (re.fullmatch(r"(\d+)\.json", name) for name in entries(self.spark, f"{self.folder}/versions"))
+            version = max((int(match[1]) for match in found if match), default=None)
+        if version is None:
+            return [[]]
+        return [list(map(Run._make, runs)) for runs in json.loads(read_text(self.spark, self._version_file(version)))]
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.folder}/versions/{version:010d}.json"
+
+
+def _first_to_merge(sizes: list[int], arriving: int) -> int:
+    """From which run on a full part is merged with a batch: the oldest that is no larger than all after it."""
+    outgrown = (place for place, size in enumerate(sizes) if size <= arriving + sum(sizes[place + 1 :]))
+    return next(outgrown, len(sizes)) if len(sizes) >= RUNS_PER_PART else len(sizes)

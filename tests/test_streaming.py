@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from sievefold.sources.tables import read_stream, read_table
 from sievefold.streaming.job import STATE_SETTINGS
 from sievefold.streaming.monitoring import SCORE_LOG_SCHEMA, count_surnames, watch_gaps, watch_validation
 from sievefold.streaming.scoring import FEED_SCHEMA, Scorer, append_predictions, upsert_predictions
-from sievefold.streaming.stored_table import StoredTable
+from sievefold.streaming.stored_table import RUNS_PER_PART, StoredTable
 from tests.helpers import assert_rows, run_sql
 from tests.plain_models import frame_of, logistic_probabilities
 
@@ -93,7 +94,7 @@ def test_a_restart_keeps_the_model_even_if_the_manifests_changed(spark, odd_tabl
     again = Scorer.fit_once(labelled.withColumn("survived", 1 - F.col("survived")), labelled, str(tmp_path))
     assert again.model.weights.tolist() == first.model.weights.tolist()
     assert again.model.trial.preparation == first.model.trial.preparation
-    assert_rows(again.counts, first.counts.collect())
+    assert_rows(again.counts.read(), first.counts.read().collect())
 
 
 def test_keys_seen_are_kept_on_disk_without_changing_the_session(spark, odd_tables, tmp_path):
@@ -104,16 +105,47 @@ def test_keys_seen_are_kept_on_disk_without_changing_the_session(spark, odd_tabl
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_a_stored_table_compacts_and_ignores_replays(spark, tmp_path):
+def test_a_query_resumes_from_its_output(spark, odd_tables, tmp_path):
+    events, inbox = pq.read_table(f"{odd_tables}/passenger_feed.parquet"), tmp_path / "passenger_feed.parquet"
+    inbox.mkdir()
+    for name in ("passengers_train", "passengers_score"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_tables}/{name}.parquet")
+    for number, arrivals in enumerate([events[:50], events[30:]]):
+        pq.write_table(arrivals, inbox / f"{number}.parquet")
+        counts = streams.stream_surname_counts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(counts, streams.stream_surname_counts(spark, odd_tables).collect())
+    assert len(list(tmp_path.glob("out/counts/versions/*.json"))) == 3
+
+
+def test_small_batches_leave_other_parts_alone_and_replays_change_nothing(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", add_up, batches_per_snapshot=2)
+    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", add_up, key="id", rows_per_part=25)
+    table.seed(lambda: spark.range(200).selectExpr("id", "0L AS n"))
+    batch = spark.range(7, 8, 1, 1).selectExpr("id", "1L AS n")
+    others = set(table.read().inputFiles()) - set(table.matching(batch).inputFiles())
+    assert len(others) == 7
+
+    # While the batches run, the other parts are unreadable.
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in others)}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    for batch_id in [*range(40), 0, 39]:
+        table.commit(batch, batch_id)
+    assert_rows(table.matching(batch), [(7, 40)])
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert_rows(table.read(), [(key, 40 * (key == 7)) for key in range(200)])
+    assert others < set(table.read().inputFiles())
+    assert len(table.matching(batch).inputFiles()) <= RUNS_PER_PART
+
+
+def test_an_appended_table_is_compacted(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
-    for batch_id in (0, 0, 1, 1, 0, 2, 3, 4, 4):
-        table.commit(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
-    assert_rows(table.read(), [(key, 5 - key) for key in range(5)])
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {
-        "snapshot-0000000004",
-        "batch-0000000005",
-    }
+    for batch_id in range(0, 40, 2):
+        table.commit(spark.range(batch_id, batch_id + 2, 1, 1), batch_id)
+    assert_rows(table.read(), zip(range(40)))
+    assert len(table.read().inputFiles()) <= RUNS_PER_PART
