@@ -13,8 +13,8 @@ from sievefold.functions.numbers import finite
 from sievefold.models.base import Learner, Model
 from sievefold.models.training import TrainingSet
 from sievefold.operators.curves import evaluate
-from sievefold.operators.metrics import COUNT_METRICS, metric_values, validation_side
-from sievefold.session import small_table
+from sievefold.operators.metrics import COUNT_METRICS, Metric, metric_values, validation_side
+from sievefold.session import materialize, small_table
 
 # An aggregate over a fold's validation rows (`outcome`, `score`), or a function of its model.
 ExtraMetric = Column | Callable[[Model], float]
@@ -24,15 +24,25 @@ def score_models(
     training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
 ) -> DataFrame:
     """`trial, side, outcome, score, n` for models of one kind, computed once for any later use."""
-    return models[0].trial.learner.score_many(training, models, sides, exact)
+    return materialize(models[0].trial.learner.score_many(training, models, sides, exact))
+
+
+def needs_exact_scores(metrics: Sequence[str | Metric]) -> bool:
+    """Whether any of the metrics needs more than the confusion counts."""
+    return any(metric not in COUNT_METRICS for metric in metrics)
 
 
 def measure_models(
-    training: TrainingSet, models: Sequence[Model], metric: str, sides: Sequence[str]
+    training: TrainingSet, models: Sequence[Model], metric: str | Metric, sides: Sequence[str]
 ) -> DataFrame:
-    """One metric's `value` per `side` and `trial`, which is the model's position."""
-    scores = score_models(training, models, sides, exact=metric not in COUNT_METRICS)
-    return evaluate(scores, ["trial", "side"], [metric]).drop("metric")
+    """One metric's `value` per `side` and `trial`, which is the model's position.
+
+    Only the ROC area reads the scores twice. For other metrics they are added up as they are made.
+    """
+    scores = models[0].trial.learner.score_many(training, models, sides, needs_exact_scores([metric]))
+    if metric == "roc_auc":
+        scores = materialize(scores)
+    return materialize(evaluate(scores, ["trial", "side"], [metric]).drop("metric"))
 
 
 @dataclass(frozen=True)
@@ -54,14 +64,14 @@ class FoldModels:
         scores = score_models(self.training, self.models, sides, exact)
         return scores.select(fold, "side", "outcome", "score", "n")
 
-    def out_of_fold(self) -> DataFrame:
-        """Each row's id, label and `fold`, with the `probability` from the model that never saw it."""
+    def out_of_fold(self, *also: str) -> DataFrame:
+        """Each row's id, label and `fold`, with the columns `also` and `probability` from the model that never saw it."""
         dataset = self.training.dataset
 
         def scored(model: Model) -> DataFrame:
             fold = model.trial.held_out
             return model.transform(self.training.fold_rows(fold)).select(
-                column(dataset.id), column(dataset.label), F.lit(fold).alias("fold"), "probability"
+                column(dataset.id), column(dataset.label), F.lit(fold).alias("fold"), *also, "probability"
             )
 
         return reduce(DataFrame.unionByName, map(scored, self.models))

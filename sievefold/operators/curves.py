@@ -6,6 +6,7 @@ which leaves one scan and next to nothing to shuffle.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sievefold.functions.numbers import population_std
 from sievefold.operators.metrics import (
     COUNT_METRICS,
     EVEN_ODDS,
+    Metric,
     confusion_counts,
     metric_values,
     precision_recall_f1,
@@ -78,19 +80,30 @@ def with_fold_averages(best: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.select(*by, F.inline("folds"), *averages)
 
 
-def check_metrics(metrics: Sequence[str]) -> None:
-    """Reject an empty list of metrics and names that are not in `METRICS`."""
+def check_metrics(metrics: Sequence[str | Metric]) -> None:
+    """Reject an empty list of metrics, names that are not in `METRICS`, and two metrics of one name."""
     if not metrics:
         raise ValueError("name at least one metric")
     for metric in metrics:
-        check_choice("metric", metric, METRICS)
+        if not isinstance(metric, Metric):
+            check_choice("metric", metric, METRICS)
+    if len(set(map(str, metrics))) < len(set(metrics)):
+        raise ValueError("different metrics need different names")
 
 
-def evaluate(scores: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The named metrics per group, as rows of `metric, value`."""
+def evaluate(scores: DataFrame, by: Sequence[str], metrics: Sequence[str | Metric] = METRICS) -> DataFrame:
+    """The metrics per group, as rows of `metric, value`."""
     check_metrics(metrics)
-    counts = _exact_area(scores, by) if "roc_auc" in metrics else confusion_counts(scores, by)
-    return metric_values(with_count_metrics(counts), by, list(dict.fromkeys(metrics)))
+    own = [metric for metric in dict.fromkeys(metrics) if isinstance(metric, Metric)]
+    values = []
+    if standard := [metric for metric in dict.fromkeys(metrics) if metric not in own]:
+        counts = _exact_area(scores, by) if "roc_auc" in standard else confusion_counts(scores, by)
+        values.append(metric_values(with_count_metrics(counts), by, standard))
+    if own:
+        measured = [metric.aggregate(F.col("outcome"), F.col("score")).cast("double") for metric in own]
+        by_name = F.map_from_arrays(F.lit(list(map(str, own))), F.array(*measured)).alias("by_name")
+        values.append(scores.groupBy(*by).agg(by_name).select(*by, F.explode("by_name").alias("metric", "value")))
+    return reduce(DataFrame.unionByName, values)
 
 
 def _tally(scores: DataFrame, by: Sequence[str], threshold: Column) -> DataFrame:

@@ -4,7 +4,8 @@ Binary metrics read a table of scores: the true `outcome`, the `score` for class
 number of rows that the entry stands for. Models can thus report counts instead of single rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,51 @@ from sievefold.options import check_share
 TRAIN, VALID, OUT_OF_BAG = "train", "valid", "oob"
 COUNT_METRICS = ("accuracy", "precision", "recall", "f1")
 EVEN_ODDS = 0.5
+# The log loss counts a smaller probability of the true class as this one.
+LEAST_PROBABILITY = 1e-15
+
+
+@dataclass(frozen=True)
+class Metric:
+    """A metric of the caller's own, for any job that takes the name of a standard one.
+
+    `aggregate` turns the columns of the true class and of the probability of class 1, which have
+    one row per scored row, into a Spark aggregate.
+    """
+
+    name: str
+    aggregate: Callable[[Column, Column], Column]
+    higher_is_better: bool = True
+
+    def __str__(self) -> str:
+        return self.name
+
+
+def log_loss(outcome: Column, score: Column) -> Column:
+    """Aggregate: the mean negative logarithm of the true class's probability."""
+    of_true_class = F.when(outcome == 1, score).otherwise(1 - score)
+    return F.avg(-F.log(F.greatest(of_true_class, F.lit(LEAST_PROBABILITY))))
+
+
+def brier_score(outcome: Column, score: Column) -> Column:
+    """Aggregate: the mean squared error of the probability."""
+    return F.avg((score - outcome) ** 2)
+
+
+def balanced_accuracy(outcome: Column, score: Column) -> Column:
+    """Aggregate: the mean of the two classes' recalls; null if one is absent."""
+    is_right = (predicted_class(score) == outcome).cast("int")
+    return sum(F.avg(F.when(outcome == label, is_right)) for label in (0, 1)) / 2
+
+
+LOG_LOSS = Metric("log_loss", log_loss, higher_is_better=False)
+BRIER = Metric("brier", brier_score, higher_is_better=False)
+BALANCED_ACCURACY = Metric("balanced_accuracy", balanced_accuracy)
+
+
+def is_higher_better(metric: str | Metric) -> bool:
+    """The direction of a metric; all standard ones rise with a model's quality."""
+    return not isinstance(metric, Metric) or metric.higher_is_better
 
 
 def usable_scores(log: DataFrame) -> DataFrame:

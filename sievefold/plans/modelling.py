@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
 from sievefold.evaluation.search import RANDOM_CANDIDATES, list_candidates, validate_candidates
-from sievefold.evaluation.validation import ExtraMetric, FoldModels, measure_models, score_models
+from sievefold.evaluation.validation import ExtraMetric, FoldModels, measure_models, needs_exact_scores, score_models
 from sievefold.functions.columns import name_at
 from sievefold.models.base import Learner, SearchSpace, Trial
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticModel
+from sievefold.models.prepared import INPUTS, Prepared
 from sievefold.models.training import TrainingSet
 from sievefold.operators.audit import Audit, AuditThresholds
 from sievefold.operators.curves import best_f1_thresholds, check_metrics, evaluate, with_fold_averages
@@ -21,6 +22,7 @@ from sievefold.operators.metrics import (
     OUT_OF_BAG,
     TRAIN,
     VALID,
+    Metric,
     across_folds,
     binary_metrics,
     metric_values,
@@ -61,7 +63,7 @@ def cross_validate(
     dataset: Dataset,
     learner: Learner,
     folds: int = DEFAULT_FOLDS,
-    metrics: Sequence[str] = ("accuracy",),
+    metrics: Sequence[str | Metric] = ("accuracy",),
     seed: int = DEFAULT_SEED,
     threshold: float | None = None,
     find_threshold: bool = False,
@@ -75,7 +77,7 @@ def cross_validate(
     check_metrics(metrics)
     if threshold is not None:
         check_share("threshold", threshold)
-    exact = "roc_auc" in metrics or threshold is not None or find_threshold or bool(extra_metrics)
+    exact = needs_exact_scores(metrics) or threshold is not None or find_threshold or bool(extra_metrics)
     sides = [TRAIN, VALID, OUT_OF_BAG] if learner.has_out_of_bag else [TRAIN, VALID]
     with TrainingSet.in_folds(dataset, folds, seed) as training:
         fitted = FoldModels.fit(training, learner)
@@ -100,6 +102,29 @@ def cross_validate(
     return Report(summary, {"summary": summary, **tables})
 
 
+def validate_preparation(
+    dataset: Dataset,
+    learner: Prepared,
+    folds: int = DEFAULT_FOLDS,
+    metrics: Sequence[str | Metric] = ("roc_auc",),
+    seed: int = DEFAULT_SEED,
+) -> Report:
+    """Cross-validate a preparation of the caller's own, and show what it made of each row.
+
+    The result has each row's `fold`, its held-out `inputs` and `probability`, and its fold's
+    `train_<metric>` and `valid_<metric>`. The table `summary` is that of `cross_validate`.
+    """
+    check_metrics(metrics)
+    with TrainingSet.in_folds(dataset, folds, seed) as training:
+        fitted = FoldModels.fit(training, learner)
+        values = materialize(evaluate(fitted.scores([TRAIN, VALID]), ["fold", "side"], metrics))
+    names = [f"{side}_{metric}" for metric in dict.fromkeys(metrics) for side in (TRAIN, VALID)]
+    named = values.withColumn("name", F.concat_ws("_", "side", "metric"))
+    by_fold = named.groupBy("fold").pivot("name", names).agg(F.first("value"))
+    rows = fitted.out_of_fold(INPUTS).join(F.broadcast(by_fold), "fold")
+    return Report(rows, {"summary": train_valid_summary(values, [])})
+
+
 def validate_threshold(
     dataset: Dataset,
     learner: Learner,
@@ -126,14 +151,15 @@ def search(
     search_type: str = "grid",
     draws: int = RANDOM_CANDIDATES,
     folds: int = DEFAULT_FOLDS,
-    metric: str = "accuracy",
+    metric: str | Metric = "accuracy",
     seed: int = DEFAULT_SEED,
 ) -> Report:
     """Cross-validate the candidates of a space, rank them, and refit the winner on all rows."""
     check_metrics([metric])
     candidates = list_candidates(learner, space, search_type, draws, seed)
     with TrainingSet.in_folds(dataset, folds, seed) as training:
-        ranked = materialize(ranked_candidates(validate_candidates(training, learner, candidates, metric)))
+        fits = validate_candidates(training, learner, candidates, metric)
+        ranked = materialize(ranked_candidates(fits, is_higher_better(metric)))
         top_ten = materialize(leaderboard(ranked))
         winner = top_ten.where(F.col("place") == 1)
         best = winner.first()
@@ -147,7 +173,7 @@ def search(
 def compare_learners(
     dataset: Dataset,
     learners: Mapping[str, Learner],
-    metrics: Sequence[str] = ("accuracy", "roc_auc"),
+    metrics: Sequence[str | Metric] = ("accuracy", "roc_auc"),
     folds: int = DEFAULT_FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> Report:
@@ -162,8 +188,8 @@ def compare_learners(
     sizes = scores.groupBy(*by).agg(
         F.sum("n").alias("n_valid"), rows_where(F.col("outcome") == 1).alias("n_pos")
     )
-    values = evaluate(scores, by, metrics).groupBy(*by).pivot("metric", metrics).agg(F.first("value"))
-    comparison = values.join(F.broadcast(sizes), by).select(*sizes.columns, *metrics)
+    values = evaluate(scores, by, metrics).groupBy(*by).pivot("metric", list(map(str, metrics))).agg(F.first("value"))
+    comparison = F.broadcast(sizes).join(values, by)
     return Report(comparison, {"comparison": comparison})
 
 
@@ -194,7 +220,7 @@ def validate_audit(
     dataset: Dataset,
     learner: Learner,
     thresholds: AuditThresholds = AuditThresholds(),
-    metric: str = "roc_auc",
+    metric: str | Metric = "roc_auc",
     folds: int = DEFAULT_FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> Report:
@@ -211,7 +237,7 @@ def validate_audit(
     for name, excluded in (("all", []), ("suggested", dropped)):
         for fold in training.folds:
             labels.append((len(trials), name, dataset.without(excluded).names, training.size(), fold))
-            trials.append(Trial(learner, training.statistics.preparation(fold).without(*excluded), fold))
+            trials.append(Trial(learner, learner.trial(training, fold).preparation.without(*excluded), fold))
     with training:
         values = measure_models(training, learner.fit_many(training, trials), metric, [TRAIN, VALID])
     schema = "trial int, feature_set string, features array<string>, n bigint, fold int"

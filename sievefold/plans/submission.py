@@ -50,17 +50,7 @@ def predict(
 
     The table `submission` holds the id and the label, or the columns that `header` renames.
     """
-    header = header or {scoring.id: scoring.id, scoring.label: scoring.label}
-    ids = [column(name) for name in dict.fromkeys([scoring.id, *header]) if name != scoring.label]
-    predictions = materialize(
-        model.transform(scoring.rows).select(*ids, "probability", decision(threshold).alias(scoring.label))
-    )
-    tables = {
-        "submission": predictions.select(*(column(old).alias(new) for old, new in header.items())),
-        "first_predictions": preview(predictions, scoring.id, FIRST_PREDICTIONS),
-        "class_counts": class_distribution(predictions, scoring.label),
-    }
-    return Report(predictions, tables, model)
+    return _predictions(model, scoring, decision(threshold), header)
 
 
 def submit(
@@ -99,7 +89,10 @@ def submit_tuned(
     seed: int = DEFAULT_SEED,
     recipe: ManifestRecipe = ManifestRecipe(),
 ) -> Report:
-    """`submit_manifest` at the mean of the folds' best F1 thresholds, which is added as a column."""
+    """`submit_manifest` at the mean of the folds' best F1 thresholds, which is added as a column.
+
+    A probability that reaches the threshold predicts 1, as it did in tuning, even at one half.
+    """
     fitted = recipe.fit(training, scoring)
     tuning, model = concurrently(
         training.sparkSession,
@@ -109,7 +102,8 @@ def submit_tuned(
         ],
     )
     threshold = tuning.result.first().mean_threshold
-    report = predict(model, fitted.transform(scoring), threshold, SUBMISSION_HEADER)
+    from_threshold_up = predicted_class(F.col("probability"), threshold)
+    report = _predictions(model, fitted.transform(scoring), from_threshold_up, SUBMISSION_HEADER)
     predictions = report.result.withColumn("threshold", F.lit(threshold))
     return Report(predictions, {**report.tables, **tuning.tables}, report.model)
 
@@ -162,3 +156,17 @@ def submit_baseline(training: DataFrame, scoring: DataFrame) -> Report:
         "first_predictions": preview(report.result, ID, FIRST_ROWS),
     }
     return replace(report, tables={**report.tables, **previews})
+
+
+def _predictions(model: Model, scoring: Dataset, predicted: Column, header: Mapping[str, str] | None) -> Report:
+    header = header or {scoring.id: scoring.id, scoring.label: scoring.label}
+    ids = [column(name) for name in dict.fromkeys([scoring.id, *header]) if name != scoring.label]
+    predictions = materialize(
+        model.transform(scoring.rows).select(*ids, "probability", predicted.alias(scoring.label))
+    )
+    tables = {
+        "submission": predictions.select(*(column(old).alias(new) for old, new in header.items())),
+        "first_predictions": preview(predictions, scoring.id, FIRST_PREDICTIONS),
+        "class_counts": class_distribution(predictions, scoring.label),
+    }
+    return Report(predictions, tables, model)

@@ -59,13 +59,16 @@ def logistic_probabilities(
 
 
 def metric(name: str, labels, scores) -> float:
-    """One of the five metrics, the ROC area by comparing all pairs."""
+    """A metric by its name, the ROC area by comparing all pairs."""
     labels, scores = np.asarray(labels) == 1, np.asarray(scores)
     if name == "roc_auc":
         return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
     said = scores > 0.5
     hits = (said & labels).sum()
     return {
+        "log_loss": -np.log(np.maximum(np.where(labels, scores, 1 - scores), 1e-15)).mean(),
+        "brier": ((scores - labels * 1.0) ** 2).mean(),
+        "balanced_accuracy": (said[labels].mean() + 1 - said[~labels].mean()) / 2,
         "accuracy": (said == labels).mean(),
         "precision": hits / max(said.sum(), 1),
         "recall": hits / max(labels.sum(), 1),

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
+from sievefold.models.training import TrainingSet
 from sievefold.operators.splits import holdout, with_donors
 from sievefold.options import DEFAULT_SEED
 from sievefold.plans import explanation
@@ -128,3 +130,12 @@ def test_wide_elimination_removes_five_inputs_at_a_time(spark, odd_tables):
     assert stages[0].inputs == ["num__male"]
     assert stages[-1].valid_mean == pytest.approx(np.mean(fold_scores(frame, dataset.names)))
     assert [stage for stage in stages if stage.is_best] == [max(stages, key=lambda stage: stage.valid_mean)]
+
+
+def test_a_level_seen_once_is_an_input_in_every_fold(planted):
+    rare = planted.rows.withColumn("kind", F.when(F.col("id") == 1, "rare").otherwise(F.col("kind")))
+    with TrainingSet.in_folds(planted.with_rows(rare)) as training:
+        preparations = [trial.preparation for trial in LogisticRegression().comparable_trials(training, False)]
+    assert "cat__kind_rare" in preparations[-1].names
+    assert all(preparation.names == preparations[-1].names for preparation in preparations)
+    assert len({preparation.inputs[0].centre for preparation in preparations}) == 6

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
 from sievefold.models.logistic import LogisticRegression
@@ -69,6 +70,13 @@ def test_the_tuned_threshold_is_the_mean_of_the_folds_best(spark, odd_tables):
     assert_rows(found.drop("threshold"), expected, tolerance=1e-7)
 
 
+def test_a_probability_at_a_tuned_threshold_of_one_half_predicts_one(spark, small_tables):
+    one_passenger = manifests(spark, small_tables)[0].limit(1)
+    alike = one_passenger.withColumn("passenger_id", F.explode(F.lit(list(range(8)))))
+    report = submission.submit_tuned(alike.withColumn("survived", F.col("passenger_id") % 2), alike, LogisticRegression(), 2)
+    assert_rows(report.result.select("probability", "threshold", "survived").distinct(), [(0.5, 0.5, 1)], tolerance=0)
+
+
 def test_the_forest_roughly_agrees_with_the_logistic_model(spark, odd_tables):
     forest = submitting.submit_forest(spark, odd_tables).orderBy("passenger_id").toPandas()
     logistic = [score for _, score, _ in expected_predictions(*in_one_space(manifests(spark, odd_tables)))]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.ml import classification
 from pyspark.sql import functions as F
 
+from sievefold.distributions import LogUniform, Uniform
 from sievefold.evaluation.search import list_candidates
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
 from sievefold.operators.curves import METRICS
-from sievefold.plans import modelling
+from sievefold.operators.metrics import BALANCED_ACCURACY, BRIER, Metric
+from sievefold.plans import explanation, modelling
 from sievefold.queries import auditing, training
 from sievefold.queries.tables import bookings, passengers
 from tests.helpers import assert_rows, written_rows
@@ -126,6 +128,46 @@ def test_a_search_writes_its_results_and_refits_the_winner(planted, tmp_path):
     assert report.model.trial.held_out is None
 
 
+@pytest.mark.parametrize(
+    ("learner", "space"), [(RandomForest(), {"n_estimators": [2, 100]}), (LogisticRegression(), {"max_iter": [1, 100]})]
+)
+def test_a_candidate_is_charged_for_its_own_work(planted, learner, space):
+    light, heavy = modelling.search(planted, learner, space, folds=2).result.orderBy("candidate_no").collect()
+    assert heavy.mean_fit_seconds > 4 * light.mean_fit_seconds > 0
+    assert heavy.mean_score_seconds >= light.mean_score_seconds > 0
+
+
+def test_drawn_strengths_are_ranked_by_lowest_log_loss(spark, odd_tables, people, tmp_path):
+    frame, names = people
+    found = training.tune_on_custom_metric(spark, odd_tables, str(tmp_path)).toPandas().sort_values("candidate_no")
+    drawn = list_candidates(LogisticRegression(), {"c": LogUniform(0.001, 100)}, "random")
+    assert found.c.tolist() == [candidate["c"] for candidate in drawn]
+    assert found.c.nunique() == 50
+    assert 12 <= (found.c < 0.316).sum() <= 38
+    for row in found[::7].itertuples():
+        assert row.valid_scores == pytest.approx(fold_scores(*people, "log_loss", row.c))
+        assert row.train_mean == pytest.approx(np.mean(fold_scores(*people, "log_loss", row.c, valid=False)))
+    assert found["rank"].tolist() == [1 + (found.valid_mean < mean - 1e-9).sum() for mean in found.valid_mean]
+    (winner,) = found.dropna(subset="refit_loss").itertuples()
+    assert str(winner.candidate_no) == written_rows(tmp_path / "candidates")[0]["candidate_no"]
+    refitted = logistic_probabilities(frame, frame, names, winner.c)
+    assert (winner.rank, winner.n, winner.refit_loss) == (1, len(frame), pytest.approx(metric("log_loss", frame.y, refitted)))
+
+
+def test_validation_and_elimination_take_a_metric_of_ones_own(planted):
+    errors = Metric("error.rate", lambda outcome, score: F.avg(F.abs(F.round(score) - outcome)), higher_is_better=False)
+    report = modelling.cross_validate(planted, LogisticRegression(), 3, ["accuracy", errors, BRIER, BALANCED_ACCURACY])
+    frame, found = folded_frame(planted, folds=3), report.result.toPandas().set_index("metric")
+    assert 1 - np.array(found.train_scores["error.rate"]) == pytest.approx(found.train_scores["accuracy"])
+    for name in ("brier", "balanced_accuracy"):
+        assert found.valid_scores[name] == pytest.approx(fold_scores(frame, planted.names, name))
+    by_errors, by_accuracy = (
+        explanation.eliminate_features(planted, LogisticRegression(), 2, step=3, metric=chosen).result
+        for chosen in (errors, "accuracy")
+    )
+    assert_rows(by_errors.drop("size_means"), by_accuracy.drop("size_means").collect())
+
+
 def test_a_plugged_in_classifier_is_tuned_and_validated(spark, small_tables):
     found = training.cross_validate_custom_model(spark, small_tables).toPandas().set_index("metric")
     assert set(found.index) == {*METRICS, "brier", "inputs_used"}
@@ -155,12 +197,17 @@ def test_standard_spaces_and_seeded_draws():
     first, again, other = (list_candidates(RandomForest(), "wide", "random", seed=seed) for seed in (1, 1, 2))
     assert first == again != other
     assert len(list_candidates(LogisticRegression(), "narrow", "random")) == 9
+    mixed = {"max_features": Uniform(0.2, 0.9), "max_depth": range(3, 9)}
+    first, again, other = (list_candidates(RandomForest(), mixed, "random", seed=seed) for seed in (1, 1, 2))
+    assert first == again != other
+    assert all(0.2 <= drawn["max_features"] <= 0.9 and drawn["max_depth"] in range(3, 9) for drawn in first)
 
 
 @pytest.mark.parametrize(
     "arguments",
     [{"search_type": "clever"}, {"space": "huge"}, {"space": {}}, {"space": {"c": []}}, {"space": {"c": [-1]}},
-     {"space": {"depth": [1]}}, {"metric": "luck"}, {"folds": 1}],
+     {"space": {"depth": [1]}}, {"metric": "luck"}, {"folds": 1}, {"space": {"c": LogUniform(1, 2)}},
+     {"space": {"c": Uniform(-2, -1)}, "search_type": "random"}],
 )
 def test_bad_searches_are_rejected(planted, arguments):
     with pytest.raises(ValueError):
