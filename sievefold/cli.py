@@ -10,15 +10,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sievefold.dataset import Dataset, parse_names
+from sievefold.distributions import LogUniform, Uniform
 from sievefold.evaluation.importance import DEFAULT_SHUFFLES
 from sievefold.evaluation.search import RANDOM_CANDIDATES, SEARCH_TYPES
-from sievefold.models.base import Learner
+from sievefold.models.base import Learner, SearchSpace
 from sievefold.models.persistence import LEARNERS, save_model
 from sievefold.models.softmax import DEFAULT_EPOCHS
 from sievefold.operators.audit import AuditThresholds
 from sievefold.operators.curves import METRICS
 from sievefold.operators.encoding import dummy_encode
-from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_THRESHOLD
+from sievefold.operators.metrics import BALANCED_ACCURACY, BRIER, LOG_LOSS, Metric
+from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_THRESHOLD, check_choice
 from sievefold.plans import digits, explanation, exploration, modelling, submission
 from sievefold.plans.manifest import DEFAULT_EXCLUSIONS, ID, ManifestRecipe, read_manifest_csv
 from sievefold.plans.report import Report
@@ -26,6 +28,9 @@ from sievefold.session import build_session
 from sievefold.sources.headed_csv import read_inferred_csv
 
 SHOWN_ROWS = 20
+NAMED_METRICS = {str(metric): metric for metric in (*METRICS, LOG_LOSS, BRIER, BALANCED_ACCURACY)}
+DISTRIBUTIONS = {"uniform": Uniform, "log_uniform": LogUniform}
+SPACE_HELP = 'narrow, default, wide, or JSON such as {"penalty": ["l1", "l2"], "c": {"log_uniform": [0.01, 10]}}'
 
 
 @dataclass
@@ -154,13 +159,18 @@ def train_digits(inputs: Inputs) -> Report:
     return digits.train_on_folder(inputs.spark, args.data, f"{args.output}/quarantine", args.epochs, args.seed)
 
 
+def classify_digits(inputs: Inputs) -> Report:
+    """Label a Parquet table of pictures with a saved digit classifier."""
+    return digits.classify(inputs.spark.read.parquet(inputs.args.data), inputs.args.model_folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="sievefold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     paths, data, model, folds, metric = (argparse.ArgumentParser(add_help=False) for _ in range(5))
 
-    paths.add_argument("--data", required=True, help="the labelled file or folder")
+    paths.add_argument("--data", required=True, help="the file or folder to work on")
     paths.add_argument("--output", required=True, help="the folder that receives the job's tables")
     paths.add_argument("--seed", type=int, default=DEFAULT_SEED)
     data.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -173,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("--model", choices=list(LEARNERS), default="forest")
     model.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     folds.add_argument("--folds", type=int, default=DEFAULT_FOLDS)
-    metric.add_argument("--metric", choices=METRICS, default="accuracy")
+    metric.add_argument("--metric", type=_metric, default="accuracy", help=f"one of {', '.join(NAMED_METRICS)}")
 
     def command(job: Callable[[Inputs], Report], *shared: argparse.ArgumentParser) -> Callable:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, parents=[paths, *shared])
@@ -188,12 +198,12 @@ def build_parser() -> argparse.ArgumentParser:
         argument(f"--{threshold.name}-threshold", type=float, default=threshold.default)
     command(train, data, model)
     argument = command(cross_validate, data, model, folds)
-    argument("--metrics", type=parse_names, default=["accuracy"], help=f"any of {','.join(METRICS)}")
+    argument("--metrics", type=_metrics, default=["accuracy"], help=f"any of {','.join(NAMED_METRICS)}")
     argument("--threshold", type=float, help="also judge the folds at this decision threshold")
     argument("--find-threshold", action="store_true", help="also find each fold's best F1 threshold")
     argument = command(search, data, model, folds, metric)
     argument("--type", choices=SEARCH_TYPES, default="grid")
-    argument("--space", type=_value, default="default", help="narrow, default, wide, or a JSON object")
+    argument("--space", type=_space, default="default", help=SPACE_HELP)
     argument("--draws", type=int, default=RANDOM_CANDIDATES, help="the candidates of a random search")
     argument = command(shuffle_importance, data, model)
     argument("--repeats", type=int, default=DEFAULT_SHUFFLES)
@@ -208,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
     argument = command(train_digits)
     argument("--epochs", type=int, default=DEFAULT_EPOCHS)
+    argument = command(classify_digits)
+    argument("--model-folder", required=True, help="where train-digits saved its model")
     return parser
 
 
@@ -235,6 +247,27 @@ def _value(text: str) -> object:
         return text
 
 
+def _metric(name: str) -> str | Metric:
+    check_choice("metric", name, NAMED_METRICS)
+    return NAMED_METRICS[name]
+
+
+def _metrics(text: str) -> list[str | Metric]:
+    return list(map(_metric, parse_names(text)))
+
+
+def _space(text: str) -> str | SearchSpace:
+    def values(given: list | dict) -> object:
+        if not isinstance(given, dict):
+            return given
+        ((kind, ends),) = given.items()
+        check_choice("distribution", kind, DISTRIBUTIONS)
+        return DISTRIBUTIONS[kind](*ends)
+
+    space = _value(text)
+    return {name: values(given) for name, given in space.items()} if isinstance(space, dict) else space
+
+
 def _option(text: str) -> tuple[str, object]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -1,12 +1,18 @@
-"""Training a digit classifier from raw pixel files."""
+"""Training a digit classifier from raw pixel files, and labelling pictures with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sievefold.models.softmax import DEFAULT_EPOCHS, train_softmax
+from sievefold.functions.columns import column
+from sievefold.functions.vectors import is_complete
+from sievefold.models.persistence import load_model
+from sievefold.models.softmax import DEFAULT_EPOCHS, SoftmaxModel, train_softmax
+from sievefold.operators.metrics import predicted_label
 from sievefold.options import DEFAULT_SEED
 from sievefold.plans.report import Report
+from sievefold.session import stored
 from sievefold.sources.lines import read_lines
-from sievefold.sources.pixel_csv import DIGITS, PIXELS, parse_pixel_lines
+from sievefold.sources.pixel_csv import DIGITS, FULL_INK, PIXELS, parse_pixel_lines
 
 
 def train_on_lines(
@@ -23,3 +29,23 @@ def train_on_folder(
 ) -> Report:
     """`train_on_lines` for a folder of headed CSV files."""
     return train_on_lines(read_lines(spark, folder), quarantine, epochs, seed)
+
+
+def classify(pictures: DataFrame, model_folder: str, id: str = "image_id", pixels: str = "pixels") -> Report:
+    """Label pictures with a saved model: their other columns, `is_usable`, `logits` and `predicted`.
+
+    A usable picture has exactly 784 values from 0 to 255; others get no scores and no prediction.
+    The table `predictions` holds the id and the predicted digit.
+    """
+    model = load_model(pictures.sparkSession, model_folder)
+    if not isinstance(model, SoftmaxModel) or model.weights.shape != (PIXELS + 1, DIGITS):
+        raise ValueError(f"{model_folder} does not hold a digit classifier")
+    ink = column(pixels)
+    is_usable = is_complete(ink, PIXELS) & (F.array_min(ink) >= 0) & (F.array_max(ink) <= FULL_INK)
+    # Python sees every row of a batch, so unusable pictures are sent as blank ones.
+    readable = F.when(F.col("is_usable"), ink).otherwise(F.array_repeat(F.lit(0), PIXELS))
+    scored = pictures.withColumn("is_usable", is_usable).withColumn(
+        "logits", F.when(F.col("is_usable"), model.logits(readable, divisor=FULL_INK))
+    )
+    labelled = stored(scored.drop(pixels), "logits").withColumn("predicted", predicted_label(F.col("logits"), DIGITS))
+    return Report(labelled, {"predictions": labelled.select(column(id), "predicted")})

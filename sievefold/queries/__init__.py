@@ -1,6 +1,7 @@
 """Ready-made queries on a folder of Parquet tables. Each takes `(spark, folder)`.
 
-They run the operators and jobs with their standard settings. Those that deliver files write them
-to a new place in the cluster's shared folder, and log where. Next to most modules, a `_sql` module
+They run the operators and jobs with their standard settings. Those that deliver files also take an
+`output` folder, in which they replace their earlier files or resume their stream; without one they
+write to a new place in the shared folder, and log where. Next to most modules, a `_sql` module
 states the same results in DuckDB's SQL, as an independent definition to test them against.
 """

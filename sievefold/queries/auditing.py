@@ -22,24 +22,24 @@ from sievefold.sources.pixel_csv import DIGITS, FULL_INK, PIXELS
 from sievefold.sources.tables import read_table
 
 
-def inspect_report(spark: SparkSession, folder: str) -> DataFrame:
+def inspect_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Shape, gaps, class balance and vocabulary sizes of the passenger data."""
-    return delivered(exploration.inspect_manifests(*manifests(spark, folder)), "inspection")
+    return delivered(exploration.inspect_manifests(*manifests(spark, folder)), "inspection", output)
 
 
-def inspect_custom_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def inspect_custom_dataset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Shape, gaps and class balance of the bookings, by the inspection that serves any dataset."""
-    return delivered(exploration.inspect(bookings(spark, folder)), "inspection")
+    return delivered(exploration.inspect(bookings(spark, folder)), "inspection", output)
 
 
-def correlation_report(spark: SparkSession, folder: str) -> DataFrame:
+def correlation_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The correlation matrix of the active features, with the strong pairs ranked."""
-    return delivered(exploration.correlate(passengers(spark, folder)), "correlation")
+    return delivered(exploration.correlate(passengers(spark, folder)), "correlation", output)
 
 
-def suggest_features_report(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_features_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every audit finding on the active features, and a verdict on each of them."""
-    return delivered(exploration.suggest_features(passengers(spark, folder)), "audit")
+    return delivered(exploration.suggest_features(passengers(spark, folder)), "audit", output)
 
 
 def missing_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,10 +72,10 @@ def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.train_valid_summary(values, ["run_id"]).drop("train_scores", "valid_scores")
 
 
-def search_results_export(spark: SparkSession, folder: str) -> DataFrame:
+def search_results_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each search's candidates as CSV, best first, and return what the files hold."""
     sheet = as_sheet(ranked_candidates(read_table(spark, folder, "search_fits")))
-    path = output_folder(spark, "search-results")
+    path = output_folder(spark, "search-results", output)
     write_csv(sheet, path)
     return from_sheet(read_written_csv(spark, path, sheet.schema).fillna({"params": ""}))
 

@@ -8,36 +8,36 @@ from sievefold.streaming.monitoring import SCORE_LOG_SCHEMA, count_surnames, wat
 from sievefold.streaming.scoring import FEED_SCHEMA, Scorer, append_predictions, upsert_predictions
 
 
-def stream_score_passengers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_passengers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One prediction per event of the feed, from a logistic model fitted once on the manifests."""
-    output = output_folder(spark, "event-predictions")
+    output = output_folder(spark, "event-predictions", output)
     scorer = Scorer.fit_once(*manifests(spark, folder), output)
     return append_predictions(_feed(spark, folder), scorer, output).catch_up()
 
 
-def stream_upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upsert_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One current prediction per passenger, with the feed's new and corrected records merged in."""
-    output = output_folder(spark, "current-predictions")
+    output = output_folder(spark, "current-predictions", output)
     training, scoring = manifests(spark, folder)
     scorer = Scorer.fit_once(training, scoring, output)
     return upsert_predictions(_feed(spark, folder), scorer, scoring, output).catch_up()
 
 
-def stream_surname_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_surname_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The manifests' surname counts, raised by the new passengers of the feed."""
-    output = output_folder(spark, "surname-counts")
+    output = output_folder(spark, "surname-counts", output)
     return count_surnames(_feed(spark, folder), manifests(spark, folder), output).catch_up()
 
 
-def stream_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_missing_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The daily rate of gaps in each field of the feed's records."""
-    return watch_gaps(_feed(spark, folder), output_folder(spark, "daily-gaps")).catch_up()
+    return watch_gaps(_feed(spark, folder), output_folder(spark, "daily-gaps", output)).catch_up()
 
 
-def stream_threshold_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_threshold_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validation metrics per run and fold at the default threshold, from the streamed score log."""
     log = read_stream(spark, table_path(folder, "fold_scores"), SCORE_LOG_SCHEMA)
-    return watch_validation(log, output_folder(spark, "validation-metrics")).catch_up()
+    return watch_validation(log, output_folder(spark, "validation-metrics", output)).catch_up()
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

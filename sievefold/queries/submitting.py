@@ -11,45 +11,45 @@ from sievefold.queries.tables import bookings, delivered, manifests, output_fold
 from sievefold.sources.tables import read_table
 
 
-def baseline_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_forest_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predict each unlabelled passenger with a small forest on four raw columns."""
     report = submission.submit_baseline(*manifests(spark, folder))
-    return delivered(report, "submission").select(ID, LABEL)
+    return delivered(report, "submission", output).select(ID, LABEL)
 
 
-def submit_forest(spark: SparkSession, folder: str) -> DataFrame:
+def submit_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the unlabelled manifest with the default forest on the active features."""
     report = submission.submit_manifest(*manifests(spark, folder), RandomForest())
-    return delivered(report, "submission")
+    return delivered(report, "submission", output)
 
 
-def submit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def submit_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the unlabelled manifest with the logistic model on the active features."""
     report = submission.submit_manifest(*manifests(spark, folder), LogisticRegression())
-    return delivered(report, "submission")
+    return delivered(report, "submission", output)
 
 
-def submit_logistic_wide(spark: SparkSession, folder: str) -> DataFrame:
+def submit_logistic_wide(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the unlabelled manifest with the logistic model on all but the excluded features."""
     recipe = ManifestRecipe(wide=True)
     report = submission.submit_manifest(*manifests(spark, folder), LogisticRegression(), recipe=recipe)
-    return delivered(report, "submission")
+    return delivered(report, "submission", output)
 
 
-def tuned_threshold_submission(spark: SparkSession, folder: str) -> DataFrame:
+def tuned_threshold_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the unlabelled manifest at the threshold that cross-validation finds best for F1."""
     report = submission.submit_tuned(*manifests(spark, folder), LogisticRegression())
-    return delivered(report, "submission").select(ID, "probability", "threshold", LABEL)
+    return delivered(report, "submission", output).select(ID, "probability", "threshold", LABEL)
 
 
-def submit_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+def submit_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train on the raw lines of the files under `train/`, and score those under `score/`."""
     lines = read_table(spark, folder, "passenger_csv_lines")
     training, scoring = (lines.where(F.col("file_name").startswith(p)) for p in ("train/", "score/"))
-    return submission.submit_lines(training, scoring, output_folder(spark, "submission")).result
+    return submission.submit_lines(training, scoring, output_folder(spark, "submission", output)).result
 
 
-def submit_custom_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def submit_custom_dataset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the unlabelled bookings with the same job, given only the roles of their columns."""
     training, scoring = bookings(spark, folder), bookings(spark, folder, "bookings_score")
-    return delivered(submission.submit(training, scoring, LogisticRegression()), "submission")
+    return delivered(submission.submit(training, scoring, LogisticRegression()), "submission", output)

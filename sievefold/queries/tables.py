@@ -38,13 +38,13 @@ def bookings(spark: SparkSession, folder: str, table: str = "bookings_train") ->
     return Dataset.describe(read_table(spark, folder, table), id="booking_id", label="survived")
 
 
-def output_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one query's files."""
-    folder = new_folder(spark, purpose)
+def output_folder(spark: SparkSession, purpose: str, output: str | None) -> str:
+    """The folder for one query's files: the caller's `output`, or else a new one in the shared folder."""
+    folder = output or new_folder(spark, purpose)
     LOGGER.info("writing to %s", folder)
     return folder
 
 
-def delivered(report: Report, purpose: str) -> DataFrame:
-    """Write a report's tables to a new folder and return its result."""
-    return report.write(output_folder(report.result.sparkSession, purpose)).result
+def delivered(report: Report, purpose: str, output: str | None) -> DataFrame:
+    """Write a report's tables to the `output_folder` and return its result."""
+    return report.write(output_folder(report.result.sparkSession, purpose, output)).result

@@ -4,12 +4,17 @@ from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievefold.distributions import LogUniform
 from sievefold.evaluation.validation import FoldModels
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
+from sievefold.models.persistence import save_model
+from sievefold.models.prepared import Prepared
 from sievefold.models.training import TrainingSet
 from sievefold.operators.curves import METRICS
+from sievefold.operators.metrics import LOG_LOSS, log_loss
+from sievefold.operators.stages import unit_range_pipeline
 from sievefold.plans import digits, modelling
 from sievefold.plans.report import Report
 from sievefold.queries.tables import bookings, delivered, output_folder, passengers
@@ -35,10 +40,20 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     return modelling.train(passengers(spark, folder), RandomForest()).result
 
 
-def train_digit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def train_digit_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train a linear digit classifier from raw pixel lines; losses and accuracy after each epoch."""
     lines = read_table(spark, folder, "digit_csv_lines")
-    return digits.train_on_lines(lines, output_folder(spark, "quarantine")).result
+    return digits.train_on_lines(lines, output_folder(spark, "quarantine", output)).result
+
+
+def classify_digit_images(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train the digit classifier from raw lines, store it, and label every picture with the stored model."""
+    output = output_folder(spark, "digits", output)
+    trained = digits.train_on_lines(read_table(spark, folder, "digit_csv_lines"), f"{output}/quarantine")
+    save_model(spark, trained.model, f"{output}/model")
+    labelled = digits.classify(read_table(spark, folder, "digit_images"), f"{output}/model").write(output).result
+    is_correct = (F.col("predicted") == F.col("digit")).alias("is_correct")
+    return labelled.select("image_id", "digit", "is_usable", "logits", "predicted", is_correct)
 
 
 def cross_validate_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,34 +62,34 @@ def cross_validate_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return report.result.select("metric", "n", "train_scores", "valid_scores", *SPREAD_COLUMNS)
 
 
-def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The default forest's training, validation and out-of-bag scores on five folds."""
     report = modelling.cross_validate(passengers(spark, folder), RandomForest(), metrics=METRICS)
-    return delivered(report, "cross-validation").select(
+    return delivered(report, "cross-validation", output).select(
         "metric", "n", "train_scores", "valid_scores", "oob_scores", *SPREAD_COLUMNS
     )
 
 
-def threshold_cv_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_cv_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The logistic model's validation metrics per fold at the default decision threshold."""
     report = modelling.validate_threshold(passengers(spark, folder), LogisticRegression())
-    return delivered(report, "threshold")
+    return delivered(report, "threshold", output)
 
 
-def threshold_cv_forest(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_cv_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The default forest's validation metrics per fold at the default decision threshold."""
     report = modelling.validate_threshold(passengers(spark, folder), RandomForest())
-    return delivered(report, "threshold")
+    return delivered(report, "threshold", output)
 
 
-def find_threshold_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def find_threshold_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The decision threshold that gives the logistic model its best F1 in each validation fold."""
-    return _thresholds(modelling.tune_threshold(passengers(spark, folder), LogisticRegression()))
+    return _thresholds(modelling.tune_threshold(passengers(spark, folder), LogisticRegression()), output)
 
 
-def find_threshold_forest(spark: SparkSession, folder: str) -> DataFrame:
+def find_threshold_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The decision threshold that gives the default forest its best F1 in each validation fold."""
-    return _thresholds(modelling.tune_threshold(passengers(spark, folder), RandomForest()))
+    return _thresholds(modelling.tune_threshold(passengers(spark, folder), RandomForest()), output)
 
 
 def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,29 +121,29 @@ def audit_then_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def grid_search_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every candidate of the logistic model's default space, ranked; the winner is refitted."""
     report = modelling.search(passengers(spark, folder), LogisticRegression(), "default")
     is_best = F.col("candidate_no") == report.tables["winner"].first().candidate_no
-    return _candidates(report, "c double, max_iter int").withColumn("is_best", is_best)
+    return _candidates(report, "c double, max_iter int", output).withColumn("is_best", is_best)
 
 
-def random_search_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def random_search_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fifty random candidates from the logistic model's wide space, ranked; the winner is refitted."""
     report = modelling.search(passengers(spark, folder), LogisticRegression(), "wide", "random")
-    return _candidates(report, "c double, max_iter int, penalty string").drop("candidate_no")
+    return _candidates(report, "c double, max_iter int, penalty string", output).drop("candidate_no")
 
 
-def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every candidate of the forest's narrow space, ranked; the winner is refitted."""
     report = modelling.search(passengers(spark, folder), RandomForest(), "narrow")
-    return _candidates(report, FOREST_PARAMETERS).drop("candidate_no")
+    return _candidates(report, FOREST_PARAMETERS, output).drop("candidate_no")
 
 
-def random_search_forest(spark: SparkSession, folder: str) -> DataFrame:
+def random_search_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fifty random candidates from the forest's default space, ranked; the winner is refitted."""
     report = modelling.search(passengers(spark, folder), RandomForest(), "default", "random")
-    return _candidates(report, FOREST_PARAMETERS).drop("candidate_no")
+    return _candidates(report, FOREST_PARAMETERS, output).drop("candidate_no")
 
 
 def cross_validate_custom_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,15 +172,36 @@ def cross_validate_custom_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _thresholds(report: Report) -> DataFrame:
+def cross_validate_custom_preparation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each booking's held-out inputs and probability under a pipeline that is refitted in every fold."""
+    learner = Prepared(LogisticRegression(), unit_range_pipeline)
+    rows = delivered(modelling.validate_preparation(bookings(spark, folder), learner), "cross-validation", output)
+    areas = [F.col(f"{side}_roc_auc").alias(f"{side}_auc") for side in ("train", "valid")]
+    return rows.select("booking_id", "survived", "fold", "inputs", "probability", *areas)
+
+
+def tune_on_custom_metric(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fifty log-uniform values of the logistic model's `c`, ranked by log loss; the winner is refitted."""
+    dataset = passengers(spark, folder).labelled()
+    report = modelling.search(dataset, LogisticRegression(), {"c": LogUniform(0.001, 100)}, "random", metric=LOG_LOSS)
+    refitted = report.model.transform(dataset.rows)
+    n, loss = refitted.agg(F.count("*"), log_loss(dataset.outcome(), F.col("probability"))).first()
+    has_won = F.col("candidate_no") == report.tables["winner"].first().candidate_no
+    scores = ("valid_scores", "valid_mean", "valid_std", "train_mean", "rank")
+    return _candidates(report, "c double", output).select(
+        "candidate_no", "c", F.lit(n).cast("bigint").alias("n"), *scores, F.when(has_won, loss).alias("refit_loss")
+    )
+
+
+def _thresholds(report: Report, output: str | None) -> DataFrame:
     """Deliver a threshold search's file, which also has the mean precision, recall and F1."""
-    best = delivered(report, "threshold").withColumnRenamed("n", "n_valid")
+    best = delivered(report, "threshold", output).withColumnRenamed("n", "n_valid")
     return best.drop("mean_precision", "mean_recall", "mean_f1")
 
 
-def _candidates(report: Report, parameters: str) -> DataFrame:
+def _candidates(report: Report, parameters: str, output: str | None) -> DataFrame:
     """Deliver a search's files, and list its candidates with one typed column per parameter."""
-    ranked = delivered(report, "search").withColumn("params", F.from_json("params", parameters))
+    ranked = delivered(report, "search", output).withColumn("params", F.from_json("params", parameters))
     return ranked.select(
         "candidate_no",
         "params.*",

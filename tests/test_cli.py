@@ -12,6 +12,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 PEOPLE = "--data {tables}/passengers_train.parquet"
 LINEAR = f"{PEOPLE} --model logistic"
 BOOKINGS = "--data {tables}/bookings_train.parquet --id booking_id --label survived"
+DRAWN_C = '{{"c": {{"log_uniform": [0.1, 10]}}}}'
 
 
 def run(command: str, **places) -> None:
@@ -27,6 +28,7 @@ def run(command: str, **places) -> None:
         (f"suggest-features {PEOPLE} --wide --correlation-threshold 0.8", "top_features", 10),
         (f"cross-validate {LINEAR} --folds 3 --metrics f1,recall --threshold 0.4", "threshold_folds", 3),
         (f"search {LINEAR} --space narrow --type random --draws 4 --folds 2 --metric f1", "candidates", 4),
+        (f"search {LINEAR} --space '{DRAWN_C}' --type random --draws 3 --folds 2 --metric brier", "candidates", 3),
         (f"shuffle-importance {LINEAR} --repeats 2 --exclude age", "permutation_importance", 8),
         (f"drop-importance {LINEAR} --folds 2", "drop_column_importance", 9),
         (f"dependence {LINEAR} --features pclass", "partial_dependence", 3),
@@ -52,6 +54,9 @@ def test_digits_are_trained_from_a_folder_of_files(small_tables, tmp_path):
     write_lines_as_files(small_tables, "digit_csv_lines", tmp_path / "in")
     run("train-digits --data {home}/in --epochs 2", home=tmp_path)
     assert [row["epoch_no"] for row in written_rows(tmp_path / "out/learning_curve")] == ["1", "2"]
+    command = "classify-digits --data {tables}/digit_images.parquet --model-folder {home}/out/model"
+    run(command, tables=small_tables, home=tmp_path)
+    assert len(written_rows(tmp_path / "out/predictions")) == 80
 
 
 def test_an_id_without_a_label_is_refused(tmp_path):

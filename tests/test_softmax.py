@@ -9,8 +9,10 @@ from sievefold.models.persistence import load_model, save_model
 from sievefold.models.softmax import train_softmax
 from sievefold.operators.metrics import multiclass_metrics
 from sievefold.operators.splits import holdout
-from sievefold.queries.training import train_digit_classifier
+from sievefold.plans.digits import classify
+from sievefold.queries.training import classify_digit_images, train_digit_classifier
 from sievefold.session import small_table
+from tests.helpers import assert_rows, written_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +65,16 @@ def test_awkward_lines_still_give_a_finite_curve(spark, odd_tables):
     curve = train_digit_classifier(spark, odd_tables).toPandas()
     assert (curve.n_train[0], curve.n_holdout[0]) == (5, 1)
     assert np.isfinite(curve).all(axis=None)
+
+
+def test_pictures_are_labelled_by_the_stored_model(spark, medium_tables, tmp_path):
+    labelled = classify_digit_images(spark, medium_tables, str(tmp_path))
+    assert labelled.agg(F.avg(F.col("is_correct").cast("int"))).first()[0] > 0.8
+    assert len(written_rows(tmp_path / "predictions")) == spark.read.parquet(f"{medium_tables}/digit_images.parquet").count()
+
+    ink = [place % 256 for place in range(784)]
+    broken = [None, [], ink[1:], [None, *ink[1:]], [256, *ink[1:]], [-1, *ink[1:]]]
+    pictures = small_table(spark, enumerate([*broken, ink]), "image_id bigint, pixels array<int>")
+    logits = np.append(np.array(ink) / 255, 1) @ load_model(spark, f"{tmp_path}/model").weights
+    expected = [*((number, False, None, None) for number in range(6)), (6, True, logits.tolist(), int(logits.argmax()))]
+    assert_rows(classify(pictures, f"{tmp_path}/model").result, expected)
