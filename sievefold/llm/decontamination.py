@@ -19,9 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.llm.rows import bytes_of, merge_spans, or_empty, row_key, span_set, stored, type_of, without
+from sievefold.llm.rows import bytes_of, merge_spans, or_empty, row_key, span_set, type_of, without
 from sievefold.llm.winnowing import Stretches, rolling_hashes, winnow
 from sievefold.llm.words import Words, bounds_of, ranges, slices, split_words
+from sievefold.session import stored
 
 WINDOW = 10
 BITS_PER_FINGERPRINT = 4096
@@ -83,9 +84,11 @@ def _matches(
 
     texts = documents.select(row_key(id, text), bytes_of(text))
     scanned = stored(_fingerprinted(texts, sorted(counts), _sieve(tests, sum(counts.values()))), "fingerprints")
-    hits = scanned.select("key", F.inline("prints")).join(tests.select("fingerprint").distinct(), "fingerprint")
+    hits = scanned.select("key", F.inline("prints")).join(tests, "fingerprint", "left_semi")
     wanted = _extended(tests).select("fingerprint", "words", F.col("key.id").alias("item")).distinct()
-    return scanned.select("key", "n_words"), _extended(hits).join(wanted, ["fingerprint", "words"])
+    # Against a stored table, unlike an aggregation, Spark can split the join of a passage that very many documents have.
+    matches = _extended(hits).join(stored(wanted, "benchmark-windows"), ["fingerprint", "words"])
+    return scanned.select("key", "n_words"), matches
 
 
 def _extended(prints: DataFrame) -> DataFrame:
@@ -133,7 +136,8 @@ def _fingerprinted(texts: DataFrame, windows: Sequence[int], sieve: Broadcast |
         hashes = words.hashes()
         each = [stretches(words, hashes, window) for window in lengths]
         found = Stretches(*map(np.concatenate, zip(*each, strict=True)))
-        around = words.vocabulary.take(words.codes[ranges(found.first, found.length)]).cast(pa.binary())
+        places = ranges(words.bounds[found.text] + found.first, found.length)
+        around = words.vocabulary.take(words.codes[places]).cast(pa.binary())
         context = pc.binary_join(pa.ListArray.from_arrays(bounds_of(found.length), around), b" ")
         window = np.repeat(np.int32(lengths), [len(part.text) for part in each])
         table = pa.StructArray.from_arrays(
