@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
 from sievefold.llm.html_blocks import Block, BlockReader, Element, Zone
-from sievefold.llm.rows import broadcast_if_few, bytes_of, stored, text_of, type_of
+from sievefold.llm.rows import bytes_of, text_of, type_of
 from sievefold.llm.suffix_arrays import repeated_substrings
 from sievefold.llm.urls import url_host
 from sievefold.llm.winnowing import window_minima
 from sievefold.llm.words import as_list, bounds_of, split_words, sums_between
+from sievefold.session import broadcast_if_few, stored
 
 MIN_REPEAT_TOKENS = 6
 PAGES_PER_SLICE = 128

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievefold.llm.license_texts import known_texts
-from sievefold.llm.rows import broadcast_if_few, row_key, stored, text_of
-from sievefold.session import small_table
+from sievefold.llm.rows import row_key, text_of
+from sievefold.session import broadcast_if_few, small_table, stored
 
 # At the start of a lower-cased line: a copyright statement up to any "all rights reserved", or a list number.
 COPYRIGHT_STATEMENT = r"(?:copyright:?\h*+(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"

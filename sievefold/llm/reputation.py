@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
-from sievefold.llm.rows import stored, text_of
+from sievefold.llm.rows import text_of
 from sievefold.llm.urls import (
     COMPOUND_SUFFIXES,
     Rule,
@@ -27,6 +27,7 @@ from sievefold.llm.urls import (
     url_path,
 )
 from sievefold.operators.lookup import key_counts, lookup
+from sievefold.session import stored
 
 LEVELS = ("site", "domain", "suffix")
 MAX_BAD_RATE = 0.5

@@ -1,14 +1,10 @@
-"""Telling rows apart, carrying decisions back to them, and keeping intermediate tables."""
+"""Telling rows apart, and carrying decisions and spans back to them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
-from sievefold.session import new_folder
-from sievefold.sources.folders import remove_at_exit
-
-BROADCAST_ROWS = 250_000
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from sievefold.session import broadcast_if_few, stored
 
 
 def text_of(name: str) -> Column:
@@ -42,28 +38,6 @@ def without(documents: DataFrame, keys: DataFrame, id: str, text: str) -> DataFr
     return keyed_rows(documents, id, text).join(unwanted, "key", "left_anti").select("row.*")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` into a table in the shared folder, which lasts as long as the application.
-
-    The table outlives any executor, so the shuffle files behind it are released at once.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-    remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has few; otherwise joins shuffle it."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def span_set() -> Column:
     """Aggregate the `start` and `stop` columns of a group into `spans`, for `merge_spans`."""
     return F.collect_set(F.struct("start", "stop")).alias("spans")

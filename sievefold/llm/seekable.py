@@ -5,13 +5,12 @@ Zstandard tool decompresses it whole, and a reader that knows the table can fetc
 """
 
 import struct
-from urllib.parse import quote
 
 import numpy as np
-import pyarrow.fs
 import zstandard
 
 from sievefold.llm.words import bounds_of
+from sievefold.sources.folders import locate_in_task
 
 # The format's magic numbers, its skippable frame header, and its footer: frames, flags, magic.
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -25,7 +24,7 @@ class SeekableWriter:
     """Writes frames to a new file, and the seek table on `close`."""
 
     def __init__(self, path: str, level: int) -> None:
-        files, location = _locate(path)
+        files, location = locate_in_task(path)
         files.create_dir(location.rpartition("/")[0])
         self.stream = files.open_output_stream(location, compression=None)
         self.compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)
@@ -47,7 +46,7 @@ class SeekableReader:
     """Reads single frames of a file by its seek table."""
 
     def __init__(self, path: str) -> None:
-        files, location = _locate(path)
+        files, location = locate_in_task(path)
         self.file = files.open_input_file(location)
         table_end = self.file.size() - FOOTER_BYTES
         frames, flags, magic = struct.unpack(FOOTER, self.file.read_at(FOOTER_BYTES, table_end))
@@ -65,10 +64,3 @@ class SeekableReader:
     def close(self) -> None:
         """Release the file."""
         self.file.close()
-
-
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for an absolute path or for a location as Spark spells it."""
-    if path.startswith("/"):
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.llm.components import connected_components
-from sievefold.llm.rows import bytes_of, keyed_rows, row_key, stored
-from sievefold.session import shuffle_partitions
+from sievefold.llm.rows import bytes_of, keyed_rows, row_key
+from sievefold.session import shuffle_partitions, stored
 
 BITS = 64
 HASH_SEED = 42

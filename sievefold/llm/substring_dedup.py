@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import quoted
-from sievefold.llm.rows import bytes_of, keyed_rows, merge_spans, or_empty, row_key, span_set, stored, type_of
+from sievefold.llm.rows import bytes_of, keyed_rows, merge_spans, or_empty, row_key, span_set, type_of
 from sievefold.llm.suffix_arrays import repeated_substrings
 from sievefold.llm.winnowing import byte_gram_hashes, winnow
 from sievefold.llm.words import as_list, bounds_of, slices
+from sievefold.session import stored
 
 WINDOW = 200
 SHARD_BYTES = 1 << 20

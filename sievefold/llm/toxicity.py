@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
-from sievefold.llm.rows import bytes_of, stored
+from sievefold.llm.rows import bytes_of
 from sievefold.llm.spans import Spans, find_spans, maxima_between
 from sievefold.llm.string_kernel import KernelMachine
 from sievefold.llm.winnowing import rolling_hashes
 from sievefold.llm.words import as_list, bounds_of, slices, split_words
-from sievefold.session import broadcast_with_code
+from sievefold.session import broadcast_with_code, stored
 
 THRESHOLD = 0.3
 SENTENCE_END = re.compile(rb"(?<=\w\w[.!?]) |\n")

@@ -25,8 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sievefold.functions.columns import column
-from sievefold.llm.rows import broadcast_if_few, bytes_of, stored
+from sievefold.llm.rows import bytes_of
 from sievefold.llm.seekable import SeekableReader, SeekableWriter
+from sievefold.session import broadcast_if_few, stored
+from sievefold.sources.folders import qualified
 
 MIN_REVISIT_BYTES = 100
 FRAME_BYTES = 1 << 20
@@ -61,7 +63,7 @@ def write_archive(
     larger than `frame_bytes` is never split. An empty table gives an archive without bundles.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
+    folder, schema = qualified(pages.sparkSession, folder), to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = _frames(_rows(batches), date, frame_bytes)
@@ -87,7 +89,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     A response comes with its `payload`, which must match its digest. A revisit has no payload, but
     the size and digest of the full one, and the record and page that it refers to. Page ids are text.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    folder, schema = qualified(index.sparkSession, folder), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
