@@ -65,7 +65,7 @@ class FoldModels:
         return scores.select(fold, "side", "outcome", "score", "n")
 
     def out_of_fold(self, *also: str) -> DataFrame:
-        """Each row's id, label and `fold`, with the columns `also` and `probability` from the model that never saw it."""
+        """Each row's id, label and `fold`, with `also` and `probability` from the model that never saw it."""
         dataset = self.training.dataset
 
         def scored(model: Model) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Compiling more expressions than this into one method takes Spark seconds and gigabytes.
+COMPILED_ELEMENTS = 400
+
 
 def quoted(name: str) -> str:
     """`name` as a SQL identifier, so that dots, blanks and backticks are taken literally."""
@@ -21,11 +24,17 @@ def text_literal(text: str) -> str:
     return f"CAST(X'{text.encode().hex()}' AS string)"
 
 
-def sql_array(elements: Sequence[str], element_type: str) -> Column:
-    """An array of SQL expressions. One parse is much faster than hundreds of `Column` calls."""
+def constant_array(elements: Sequence[str], element_type: str) -> Column:
+    """An array of SQL constants. One parse is much faster than hundreds of `Column` calls."""
     return F.expr(f"array({', '.join(elements)})" if elements else f"CAST(array() AS array<{element_type}>)")
 
 
+def sql_array(elements: Sequence[str], element_type: str) -> Column:
+    """An array of any number of SQL expressions. A long one is interpreted, as all inside `transform` is."""
+    array = constant_array(elements, element_type)
+    return array if len(elements) <= COMPILED_ELEMENTS else F.transform(array, lambda element: element)
+
+
 def array_of(names: Iterable[str], element_type: str) -> Column:
     """The named columns as one array of `element_type`."""
     return sql_array([f"CAST({quoted(name)} AS {element_type})" for name in names], element_type)
@@ -33,7 +42,7 @@ def array_of(names: Iterable[str], element_type: str) -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts."""
-    return sql_array([text_literal(text) for text in texts], "string")
+    return constant_array([text_literal(text) for text in texts], "string")
 
 
 def name_at(names: Sequence[str], position: Column) -> Column:

@@ -107,8 +107,8 @@ def _grown(nodes: np.ndarray, shipments: pa.Table, growth: Growth) -> Iterator[n
     keys, labels, bins = (shipments[name].combine_chunks() for name in BinnedRows._fields)
     matrix = bins.flatten().to_numpy().view(np.uint8).reshape(-1, len(growth.columns))
     rows = BinnedRows(keys.flatten().to_numpy().view(np.uint64), labels.flatten().to_numpy().view(np.uint8), matrix)
-    ends = np.append(0, np.cumsum(keys.value_lengths()))
-    starts, stops = (ends[np.searchsorted(shipments["shipment"], nodes["shipment"], side)] for side in ("left", "right"))
+    names, ends = shipments["shipment"].to_numpy(), np.append(0, np.cumsum(keys.value_lengths()))
+    starts, stops = (ends[names.searchsorted(nodes["shipment"], side)] for side in ("left", "right"))
     bounds = run_bounds(np.cumsum(stops - starts) // growth.batch_rows)
     for batch in map(slice, bounds[:-1], bounds[1:]):
         yield grow_branches(nodes[batch], rows, map(range, starts[batch], stops[batch]), growth)

@@ -88,7 +88,8 @@ class Growth:
     def fitted_rows(self, block: np.ndarray) -> "BinnedRows":
         """The rows of such a block that this forest learns from."""
         rows = np.flatnonzero(block["fold"] != self.held_out)
-        return BinnedRows(block["key"][rows], block["label"][rows].astype(np.uint8), self.bins(block).take(rows, axis=0))
+        labels = block["label"][rows].astype(np.uint8)
+        return BinnedRows(block["key"][rows], labels, self.bins(block).take(rows, axis=0))
 
     @property
     def batch_rows(self) -> int:

@@ -6,6 +6,7 @@ Whatever the size of a forest, scoring is one pass that shuffles and stores noth
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -92,9 +93,9 @@ def probed_probabilities(
             parts = min(len(bins), 1 << (len(bins) * len(grove.nodes) // (PROBED_BITS + 1)).bit_length())
             if parts not in sets:
                 sets[parts] = list(map(RowSets, np.array_split(bins, parts)))
-            for place in np.unique(places):
+            for rows, place in product(sets[parts], np.unique(places)):
                 chosen = places == place
-                votes[chosen] += sum(grove.probed_votes(pruning, rows, place, probe_bins[chosen]) for rows in sets[parts])
+                votes[chosen] += grove.probed_votes(pruning, rows, place, probe_bins[chosen])
         return votes / WHOLE_VOTE
 
     return (blocks.sum(measure, len(probes)) / (blocks.count * pruning.trees)).tolist()

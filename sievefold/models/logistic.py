@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievefold.arrays import as_lists
+from sievefold.functions.columns import COMPILED_ELEMENTS, sql_array
 from sievefold.models.base import (
     SCORE_SCHEMA,
     Effort,
@@ -135,6 +136,8 @@ class LogisticModel(Model):
         *coefficients, intercept = self.weights.tolist()
         inputs = self.trial.preparation.inputs
         terms = [f"{i.prepared_sql} * {w!r}D" for i, w in zip(inputs, coefficients, strict=True) if w]
+        if len(terms) > COMPILED_ELEMENTS:
+            return 1 / (1 + F.exp(-F.aggregate(sql_array(terms, "double"), F.lit(intercept), lambda a, b: a + b)))
         return 1 / (1 + F.exp(-F.expr(_total([f"{intercept!r}D", *terms]))))
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ class Prepared(Learner):
 
         def fit_side(group: list[Trial]) -> list[Model]:
             fitted, inputs = _prepared_side(training, group[0])
-            inner = [Trial(trial.learner.learner, _unchanged(inputs.dataset.features), trial.held_out) for trial in group]
+            as_they_are = _unchanged(inputs.dataset.features)
+            inner = [Trial(trial.learner.learner, as_they_are, trial.held_out) for trial in group]
             models = inner[0].learner.fit_many(inputs, inner)
             return [PreparedModel(trial, fitted, model) for trial, model in zip(group, models, strict=True)]
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
-from sievefold.functions.columns import column, sql_array, text_array
+from sievefold.functions.columns import column, constant_array, text_array
 from sievefold.operators.encoding import MAX_LEVELS, TOO_MANY_LEVELS
 from sievefold.operators.quantiles import medians
 from sievefold.session import collect_at_most
@@ -79,13 +79,14 @@ class LabelMeans(FeatureStage):
         text = training.text()
         (overall,) = training.rows.agg(F.avg(training.outcome())).first()
         cells = text.cells(training.outcome().alias("outcome"), element_type="string")
-        means = defaultdict(dict)
-        for position, level, mean in collect_at_most(cells.groupBy("position", "value").avg("outcome"), MAX_LEVELS, TOO_MANY_LEVELS):
+        levels, means = cells.groupBy("position", "value").avg("outcome"), defaultdict(dict)
+        for position, level, mean in collect_at_most(levels, MAX_LEVELS, TOO_MANY_LEVELS):
             means[position][level] = mean
 
         def encoded(value: Column, by_level: dict[str | None, float]) -> Column:
             of_null = by_level.pop(None, overall)
-            known = F.map_from_arrays(text_array(by_level), sql_array([f"{m!r}D" for m in by_level.values()], "double"))
+            numbers = constant_array([f"{mean!r}D" for mean in by_level.values()], "double")
+            known = F.map_from_arrays(text_array(by_level), numbers)
             return F.when(value.isNull(), of_null).otherwise(F.coalesce(F.try_element_at(known, value), F.lit(overall)))
 
         return {f.column: encoded(column(f.column), means[position]) for position, f in enumerate(text.features)}
@@ -93,4 +94,5 @@ class LabelMeans(FeatureStage):
 
 def unit_range_pipeline(roles: Dataset) -> Pipeline:
     """One input per feature, in order: numbers filled and scaled by their range, texts as label means."""
-    return Pipeline(stages=[MedianFill(roles), RangeScale(roles), LabelMeans(roles), Expressions({INPUTS: roles.vector()})])
+    assembly = Expressions({INPUTS: roles.vector()})
+    return Pipeline(stages=[MedianFill(roles), RangeScale(roles), LabelMeans(roles), assembly])

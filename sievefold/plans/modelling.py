@@ -25,6 +25,7 @@ from sievefold.operators.metrics import (
     Metric,
     across_folds,
     binary_metrics,
+    is_higher_better,
     metric_values,
     predicted_class,
     rows_where,

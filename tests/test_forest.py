@@ -165,7 +165,8 @@ def test_held_out_rows_have_no_influence_on_the_trees(planted, split_up):
 
 def test_cut_points_are_even_despite_offsets_and_outliers(spark):
     shapes = ["sin(id)", "1.7e9 + id", "if(id = 7, 0, 1.7e9 + id)", "if(id = 7, 1e30, id)", "exp(id / 50)"]
-    rows = spark.range(6200).selectExpr("id", "id % 2 AS label", *(f"double({s}) AS x{i}" for i, s in enumerate(shapes)))
+    features = [f"double({shape}) AS x{number}" for number, shape in enumerate(shapes)]
+    rows = spark.range(6200).selectExpr("id", "id % 2 AS label", *features)
     with TrainingSet.in_folds(Dataset.describe(rows, "id", "label")) as training:
         bins = side_binning(training, 2).apply(training.fitted_rows(2).drop("id", "label").toPandas().to_numpy())
     assert max(np.bincount(column).max() for column in bins.T) < 2 * len(bins) / (BINS - 2)

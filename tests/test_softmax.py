@@ -70,7 +70,8 @@ def test_awkward_lines_still_give_a_finite_curve(spark, odd_tables):
 def test_pictures_are_labelled_by_the_stored_model(spark, medium_tables, tmp_path):
     labelled = classify_digit_images(spark, medium_tables, str(tmp_path))
     assert labelled.agg(F.avg(F.col("is_correct").cast("int"))).first()[0] > 0.8
-    assert len(written_rows(tmp_path / "predictions")) == spark.read.parquet(f"{medium_tables}/digit_images.parquet").count()
+    images = spark.read.parquet(f"{medium_tables}/digit_images.parquet")
+    assert len(written_rows(tmp_path / "predictions")) == images.count()
 
     ink = [place % 256 for place in range(784)]
     broken = [None, [], ink[1:], [None, *ink[1:]], [256, *ink[1:]], [-1, *ink[1:]]]

@@ -48,10 +48,13 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_quarantined(spark
 
 def test_no_text_is_shuffled_or_stored_before_it_is_parsed(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text("PassengerId\n1\n")
-    monkeypatch.setattr(ParsedLines, "divide", lambda judged, _: plan_of(judged))
+    plans, divide = [], ParsedLines.divide
+    monkeypatch.setattr(ParsedLines, "divide", lambda rows, names: plans.append(plan_of(rows)) or divide(rows, names))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lines = read_lines(spark, str(tmp_path))
-        assert "hashpartitioning" not in parse_headed_lines(lines, MANIFEST_FIELDS) + parse_pixel_lines(lines)
+        parse_headed_lines(lines, MANIFEST_FIELDS)
+        parse_pixel_lines(lines)
+    assert ["hashpartitioning" in plan for plan in plans] == [False, False]
     assert b"FileScanRDD" in lines.rdd.toDebugString()
 
 

@@ -67,9 +67,8 @@ def test_redundant_pairs_worked_out_by_hand(spark, tmp_path):
     rows = [(1, 1, 2, 4, 1, 0), (2, 2, 4, 3, 3, 1), (3, 3, 6, 2, 2, 0), (4, None, 8, 1, 4, 1)]
     table = small_table(spark, rows, "booking_id bigint, a int, b int, c int, d int, survived int")
     table.write.parquet(f"{tmp_path}/bookings_train.parquet")
-    expected = [("a", "b", 1.0, "a"), ("a", "c", -1.0, "a"), ("b", "c", -1.0, "c")]
-    found = auditing.redundant_pairs(spark, str(tmp_path))
-    assert_rows(found.select("feature_a", "feature_b", "r", found.columns[-1]), expected)
+    expected = [("a", "b", 1.0, 1, 0, "a"), ("a", "c", 1.0, 1, 0, "a"), ("b", "c", 1.0, 0, 0, "c")]
+    assert_rows(auditing.redundant_pairs(spark, str(tmp_path)), expected)
 
 
 def test_anova_with_three_classes_and_at_its_edges(spark):

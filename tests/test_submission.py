@@ -73,7 +73,8 @@ def test_the_tuned_threshold_is_the_mean_of_the_folds_best(spark, odd_tables):
 def test_a_probability_at_a_tuned_threshold_of_one_half_predicts_one(spark, small_tables):
     one_passenger = manifests(spark, small_tables)[0].limit(1)
     alike = one_passenger.withColumn("passenger_id", F.explode(F.lit(list(range(8)))))
-    report = submission.submit_tuned(alike.withColumn("survived", F.col("passenger_id") % 2), alike, LogisticRegression(), 2)
+    balanced = alike.withColumn("survived", F.col("passenger_id") % 2)
+    report = submission.submit_tuned(balanced, alike, LogisticRegression(), folds=2)
     assert_rows(report.result.select("probability", "threshold", "survived").distinct(), [(0.5, 0.5, 1)], tolerance=0)
 
 

@@ -151,7 +151,8 @@ def test_drawn_strengths_are_ranked_by_lowest_log_loss(spark, odd_tables, people
     (winner,) = found.dropna(subset="refit_loss").itertuples()
     assert str(winner.candidate_no) == written_rows(tmp_path / "candidates")[0]["candidate_no"]
     refitted = logistic_probabilities(frame, frame, names, winner.c)
-    assert (winner.rank, winner.n, winner.refit_loss) == (1, len(frame), pytest.approx(metric("log_loss", frame.y, refitted)))
+    assert (winner.rank, winner.n) == (1, len(frame))
+    assert winner.refit_loss == pytest.approx(metric("log_loss", frame.y, refitted))
 
 
 def test_validation_and_elimination_take_a_metric_of_ones_own(planted):
