@@ -1,11 +1,16 @@
-"""Telling rows apart, and carrying decisions and spans back to them."""
+"""Telling rows apart, dealing them into shards, and carrying decisions and spans back to them."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
 from sievefold.session import broadcast_if_few, stored
 
+SHARDS_PER_TASK = 8
+MAX_TASKS = 200_000
+
 
 def text_of(name: str) -> Column:
     """The text column called `name`, with null read as empty."""
@@ -38,6 +43,15 @@ def without(documents: DataFrame, keys: DataFrame, id: str, text: str) -> DataFr
     return keyed_rows(documents, id, text).join(unwanted, "key", "left_anti").select("row.*")
 
 
+def in_shards(rows: DataFrame, key: str, shards: int) -> GroupedData:
+    """Group rows into `shards` by a hash of `key`, with equally many shards in every task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, MAX_TASKS, cores * math.ceil(shards / SHARDS_PER_TASK / cores))
+    shard = F.pmod(F.xxhash64(key), F.lit(shards))
+    dealt = rows.withColumns({"task": (shard % tasks).cast("int"), "shard": shard})
+    return dealt.repartitionById(tasks, "task").groupBy("task", "shard")
+
+
 def span_set() -> Column:
     """Aggregate the `start` and `stop` columns of a group into `spans`, for `merge_spans`."""
     return F.collect_set(F.struct("start", "stop")).alias("spans")

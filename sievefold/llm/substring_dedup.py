@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import quoted
-from sievefold.llm.rows import bytes_of, keyed_rows, merge_spans, or_empty, row_key, span_set, type_of
+from sievefold.llm.rows import bytes_of, in_shards, keyed_rows, merge_spans, or_empty, row_key, span_set, type_of
 from sievefold.llm.suffix_arrays import repeated_substrings
 from sievefold.llm.winnowing import byte_gram_hashes, winnow
 from sievefold.llm.words import as_list, bounds_of, slices
@@ -105,7 +105,8 @@ def _repeats(texts: DataFrame, grams: Sequence[int], window: int, shard_bytes: i
     """Rows of `key`, `start` and `stop` that cover the repeats in texts that each stand for `copies`."""
     excerpts = stored(_excerpts(texts, grams[0], window), "excerpts")
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("long"))
-    recurring = excerpts.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1")
+    # Against a stored table, unlike an aggregation, Spark can split the join of a very common anchor.
+    recurring = stored(excerpts.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1").drop("n"), "anchors")
     candidates = stored(excerpts.join(recurring, "anchor", "left_semi"), "candidates")
     distinct = stored(_distinct_with_bytes(candidates, texts), "distinct-excerpts")
 
@@ -194,8 +195,7 @@ def _search_shards(excerpts: DataFrame, window: int, shards: int) -> DataFrame:
         spans = {"start": (firsts - bounds[rows]).astype(np.int32), "stop": (stops - bounds[rows]).astype(np.int32)}
         return pa.table({name: shard[name].take(rows) for name in EXCERPT} | spans)
 
-    dealt = excerpts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(search, "anchor long, digest long, start int, stop int")
+    return in_shards(excerpts, "anchor", shards).applyInArrow(search, "anchor long, digest long, start int, stop int")
 
 
 def _runs_between(data: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
