@@ -32,7 +32,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    """Stored, because Spark does not split a join that reuses the shuffle of an aggregation."""
+    return stored(edges.groupBy("node").agg(F.min("root").alias("smallest")), "smallest-roots")
 
 
 def _are_stars(edges: DataFrame) -> bool:

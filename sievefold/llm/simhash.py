@@ -29,7 +29,7 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHINGLES_AT_ONCE = 60_000
-VARIANTS_PER_TASK = 6_000_000
+VARIANTS_PER_TASK = 4_500_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -127,10 +127,9 @@ def _with_leaders(documents: DataFrame, id: str, text: str, shingle_words: int,
     distinct = stored(printed.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "distinct-fingerprints")
 
     roots = connected_components(close_pairs(distinct.select("fingerprint"), max_distance), "fingerprint", "hub")
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    leaders = rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"))
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = stored(linked.withColumn("root", F.coalesce("root", "fingerprint")), "components")
+    leaders = stored(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader")), "leaders")
     return printed.join(rooted.join(leaders, "root").select("fingerprint", "leader"), "fingerprint")
 
 
