@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
 from sievefold.llm.html_blocks import Block, BlockReader, Element, Zone
-from sievefold.llm.rows import bytes_of, text_of, type_of
+from sievefold.llm.rows import bytes_of, in_shards, text_of, type_of
 from sievefold.llm.suffix_arrays import repeated_substrings
 from sievefold.llm.urls import url_host
 from sievefold.llm.winnowing import window_minima
@@ -34,7 +34,8 @@ from sievefold.session import broadcast_if_few, stored
 
 MIN_REPEAT_TOKENS = 6
 PAGES_PER_SLICE = 128
-SHARD_BYTES = 4 << 20
+SLICE_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # A block is covered when this share of its words is.
 COVERED_SHARE = 0.8
 # A substring belongs to the template when it is on this many different pages, and on this share of them.
@@ -80,7 +81,7 @@ def extract_main_text(
     )
     # An empty page takes room in a task too.
     size = F.sum(F.length("data") + 256)
-    slices = F.ceil(F.greatest(F.count("*") / pages_per_slice, size / shard_bytes))
+    slices = F.ceil(F.greatest(F.count("*") / pages_per_slice, size / SLICE_BYTES))
     hosts = stored(hosted.groupBy("host").agg(size.alias("bytes"), slices.alias("slices")), "hosts")
     shards = max(1, math.ceil((hosts.agg(F.sum("bytes")).first()[0] or 0) / shard_bytes))
 
@@ -88,14 +89,11 @@ def extract_main_text(
         texts = _main_texts(as_list(shard["data"].combine_chunks()), shard["slice"].to_pylist(), min_repeat_tokens)
         return shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    return (
-        hosted.join(broadcast_if_few(hosts.where("slices > 1")), "host", "left")
-        .select("id", "url", "data", F.expr("xxhash64(host, pmod(xxhash64(data), coalesce(slices, 1))) AS slice"))
-        .withColumn("shard", F.pmod("slice", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(extract, f"id {type_of(hosted, 'id')}, url string, text string")
-        .toDF(id, url, "text")
+    sliced = hosted.join(broadcast_if_few(hosts.where("slices > 1")), "host", "left").selectExpr(
+        "id", "url", "data", "xxhash64(host, pmod(xxhash64(id, url, data), coalesce(slices, 1))) AS slice"
     )
+    schema = f"id {type_of(hosted, 'id')}, url string, text string"
+    return in_shards(sliced, "slice", shards).applyInArrow(extract, schema).toDF(id, url, "text")
 
 
 def _main_texts(sources: list[bytes], hosts: list[int], min_repeat_tokens: int) -> list[str]:
