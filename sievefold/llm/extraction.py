@@ -45,16 +45,24 @@ MAX_LINKED_SHARE = 0.5
 
 @dataclass
 class _Page:
-    """A page's blocks; for each, whether other pages repeat it and whether nearly all do."""
+    """A page's blocks; for each, whether other pages repeat it, and whether nearly all do.
+
+    `stale` is the share of repeated blocks among all that the host has at the same path of tags.
+    """
 
     blocks: list[Block]
     host: int
     repeated: Sequence[bool] = ()
     template: Sequence[bool] = ()
+    stale: Sequence[float] = ()
 
-    def is_unique_text(self, place: int) -> bool:
+    def is_prose(self, place: int) -> bool:
         block = self.blocks[place]
-        return bool(block.element.zone) and not self.repeated[place] and block.linked <= MAX_LINKED_SHARE * len(block.text)
+        return bool(block.element.zone) and block.linked <= MAX_LINKED_SHARE * len(block.text)
+
+    def is_unique_prose(self, place: int) -> bool:
+        """A new text in a place that nearly always holds repeated ones, such as an advert, is not."""
+        return self.is_prose(place) and not self.repeated[place] and self.stale[place] < COVERED_SHARE
 
 
 def extract_main_text(
@@ -98,16 +106,14 @@ def extract_main_text(
 
 def _main_texts(sources: list[bytes], hosts: list[int], min_repeat_tokens: int) -> list[str]:
     reader, numbers = BlockReader(), {host: number for number, host in enumerate(set(hosts))}
-    by_stream: dict[tuple, _Page] = {}
-    places: dict[tuple, int] = {}
-    rows = []
+    pages, streams, rows = [], {}, []
     for source, host in zip(sources, hosts, strict=True):
         blocks = reader.read(source.decode(errors="replace"))
         stream = (host, *(part.encode() for block in blocks for part in (" ".join(block.markup), block.text)))
-        by_stream.setdefault(stream, _Page(blocks, numbers[host]))
-        rows.append(places.setdefault(stream, len(places)))
-    pages = list(by_stream.values())
-    _mark_repeats(pages, [part for stream in by_stream for part in stream[1:]], min_repeat_tokens)
+        rows.append(streams.setdefault(stream, len(pages)))
+        if rows[-1] == len(pages):
+            pages.append(_Page(blocks, numbers[host]))
+    _mark_repeats(pages, [part for stream in streams for part in stream[1:]], min_repeat_tokens)
     richness = _container_richness(pages)
     texts = ["\n".join(page.blocks[place].text for place in _kept_blocks(page, richness)) for page in pages]
     return [texts[row] for row in rows]
@@ -137,8 +143,11 @@ def _mark_repeats(pages: list[_Page], parts: list[bytes], length: int) -> None:
         (sums_between(reach >= least, tokens.bounds)[1::2] >= needed).tolist()
         for least in (2, np.repeat(nearly_all, np.diff(page_bounds)))
     )
+    places = [hash((page.host, block.element.path)) for page in pages for block in page.blocks]
+    place = np.unique(places, return_inverse=True)[1]
+    stale = (np.bincount(place, repeated) / np.bincount(place))[place].tolist()
     for page, (first, stop) in zip(pages, pairwise(block_bounds), strict=True):
-        page.repeated, page.template = repeated[first:stop], template[first:stop]
+        page.repeated, page.template, page.stale = repeated[first:stop], template[first:stop], stale[first:stop]
 
 
 def _unique_text(page: _Page) -> Counter[Element]:
@@ -179,16 +188,18 @@ def _kept_blocks(page: _Page, richness: dict[tuple[int, int], float]) -> list[in
     if not sizes:
         return []
     body = max(sizes, key=lambda element: (richness[page.host, element.path], sizes[element]))
-    first, stop = body.first, body.stop or len(page.blocks)
-    while first > 0 and page.is_unique_text(first - 1):
+    inside = range(body.first, body.stop or len(page.blocks))
+    first, stop = inside.start, inside.stop
+    while first > 0 and page.is_unique_prose(first - 1):
         first -= 1
-    while stop < len(page.blocks) and page.is_unique_text(stop):
+    while stop < len(page.blocks) and page.is_unique_prose(stop):
         stop += 1
 
     def is_kept(place: int) -> bool:
         element = page.blocks[place].element
-        if element.parent is body and element.tag in ("p", "h1") and page.blocks[place].linked == 0:
-            return not page.template[place]
-        return page.is_unique_text(place) and (first <= place < stop or element.tag == "h1")
+        is_paragraph = element.parent is body and element.tag in ("p", "h1")
+        if is_paragraph or place in inside and page.stale[place] < 0.5:
+            return page.is_prose(place) and not page.template[place]
+        return page.is_unique_prose(place) and (first <= place < stop or element.tag == "h1")
 
     return list(filter(is_kept, eligible))

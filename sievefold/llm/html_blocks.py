@@ -89,17 +89,18 @@ class BlockReader:
                 self._start(tag.lower(), attributes)
         self._add(parts[-1])
         self._flush()
-        return [*self.blocks, Block("", self.markup, self.stack[0], 0)]
+        return [*self.blocks, Block("", self.markup, Element("", None, Zone.UNDECLARED, -1, 0), 0)]
 
     def _add(self, text: str) -> None:
         element = self.stack[-1]
         if element.zone or element.tag in BLOCK_TAGS:
             self.pieces.append(unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self.linked += self.in_link * len(text.strip())
+            self.holder = element
 
     def _flush(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append(Block(text, self.markup, self.stack[-1], self.linked))
+            self.blocks.append(Block(text, self.markup, self.holder, self.linked))
             self.markup = []
         self.pieces, self.linked = [], 0
 

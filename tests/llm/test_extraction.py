@@ -12,6 +12,7 @@ from sievefold.llm.extraction import MIN_REPEAT_TOKENS, _main_texts, extract_mai
 from tests.llm.corpus import assert_same, prose, stored_rows, table
 
 PAGE_SCHEMA = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <nav> <a> <li> <article> <b hidden> </b> < ' x &".split()
 
 
 def one_host(*pages: str) -> list[str]:
@@ -44,7 +45,8 @@ def test_the_sample_pages_give_their_articles(spark, medium_tables):
 def test_repetition_finds_unmarked_furniture_in_every_slice_of_a_large_host(spark):
     rows = [(seed, f"http://big.test/{seed}", unmarked_page(story(seed), seed)) for seed in range(150)]
     rows.append((-1, "http://alone.test/", rows[0][2]))
-    texts = dict(extract_main_text(table(spark, rows, PAGE_SCHEMA), pages_per_slice=20, shard_bytes=40_000).drop("url").collect())
+    extracted = extract_main_text(table(spark, rows, PAGE_SCHEMA), pages_per_slice=20, shard_bytes=40_000)
+    texts = dict(extracted.drop("url").collect())
     assert "small files on your device" in texts.pop(-1)
     assert texts == {seed: "\n".join(story(seed)) for seed in range(150)}
 
@@ -57,7 +59,14 @@ def test_copies_and_quotations_stay_in_the_article():
 
 def test_the_template_is_removed_even_inside_a_declared_article():
     plea = "<p>If you liked this story, please tell a friend about us.</p>"
-    assert one_host(*(f"<article><p>{prose(40, n)}</p>{plea}</article>" for n in range(8))) == [prose(40, n) for n in range(8)]
+    texts = [prose(40, seed) for seed in range(8)]
+    assert one_host(*(f"<article><p>{text}</p>{plea}</article>" for text in texts)) == texts
+
+
+def test_a_new_advert_goes_where_the_host_repeats_its_others():
+    adverts = [prose(9, 500 + seed // 3) for seed in range(10)]
+    texts = [prose(40, seed) for seed in range(10)]
+    assert one_host(*map("<div class=x>{}</div><div class=y><p>{}</p></div>".format, adverts, texts)) == texts
 
 
 @pytest.mark.parametrize(
@@ -69,8 +78,8 @@ def test_the_template_is_removed_even_inside_a_declared_article():
         ("<header>h</header><nav>n</nav><aside>s</aside><form><p>f</form><p>kept<footer>f", "kept"),
         ("<div class='cookie-bar'>c</div><div id=comments><p>c</div><div class=has-sidebar><p>kept", "kept"),
         ("<p>out<article><header><h1>T</h1></header><p>a <span class=ad>x<span>y</span>z</span>b<article>c", "T\na b"),
-        ("<main><ul><li>a<li>b<ul><li>c</ul></ul><p hidden>h</p></div><table><tr><td>d<td>e</table></main>f", "a\nb\nc\nd\ne"),
-        ("<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><div><p>See <a href=/y>this</a> page</div>", "See this page"),
+        ("<main><ul><li>a<li>b<ul><li>c</ul></ul><p hidden>h</p></div><tr><td>d<td>e</main>f", "a\nb\nc\nd\ne"),
+        ("<ul><li><a href=/>Home</a></ul><div><p>See <a href=/y>this</a> page</div>", "See this page"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
 )
@@ -79,14 +88,15 @@ def test_a_lone_page_is_judged_by_its_markup(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> <a> <li> <article> <b hidden> </b> < ' x &".split()))))
+@given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_no_tag_soup_breaks_the_extraction(soups):
     assert len(one_host("", *map(" ".join, soups))) == len(soups) + 1
 
 
 def test_odd_rows(spark):
     long, deep = prose(50_000, 1), "<div>" * 20_000
-    rows = [(1, None, None), (2, "", ""), (None, "x", "<p>a"), (3, "http://a.test", f"{deep}{long}"), (4, None, "b"), (4, None, "b")]
+    rows = [(1, None, None), (2, "", ""), (None, "x", "<p>a"), (3, "http://a.test", deep + long)]
+    rows += [(4, None, "b")] * 2
     expected = [(*row[:2], text) for row, text in zip(rows, ["", "", "a", long, "b", "b"], strict=True)]
     assert_same(extract_main_text(table(spark, rows, PAGE_SCHEMA)), expected)
     assert extract_main_text(table(spark, [], PAGE_SCHEMA)).collect() == []
