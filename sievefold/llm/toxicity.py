@@ -36,7 +36,8 @@ SKETCH_SIZE = 32
 MIN_LIFT = 10
 HARD_SPANS_PER_ROUND = 1_000
 DISGUISED_COPIES, DISGUISED_WEIGHT = 500, 0.1
-CURVE_RIDGE = 0.1
+# Where the labels leave it open, the score leans on the worst span: one clear insult is enough.
+CURVE_RIDGE = (0.01, 0.02, 0.2, 0.2)
 SCORED_BYTES = 8 << 20
 
 
@@ -80,11 +81,18 @@ class ToxicityLearner:
         and near copies count once. Unless both classes have words, every text scores the same: the number of toxic
         texts over one more than the number of texts, which is zero when there are no labels.
         """
-        sample = self._sample(documents, labels, id, text, label)
-        return self.fit_texts(as_list(sample["data"].combine_chunks()), sample["toxic"].to_numpy())
+        known = (
+            labels.select(column(id).alias("id"), column(label).try_cast("double").alias("label"))
+            .where("id IS NOT NULL AND label IN (0, 1)")
+            .groupBy("id")
+            .agg((F.max("label") == 1).alias("toxic"))
+        )
+        (odds,) = known.selectExpr("try_divide(count_if(toxic), count_if(NOT toxic))").first()
+        sample = self._sample(documents.select(column(id).alias("id"), bytes_of(text)), known)
+        return self.fit_texts(as_list(sample["data"].combine_chunks()), sample["toxic"].to_numpy(), odds)
 
-    def fit_texts(self, texts: Sequence[bytes], toxic: np.ndarray) -> ToxicityModel:
-        """Learn from labelled texts that are at hand."""
+    def fit_texts(self, texts: Sequence[bytes], toxic: np.ndarray, odds: float) -> ToxicityModel:
+        """Learn from labelled texts that are at hand, drawn from a corpus whose texts are toxic with these `odds`."""
         originals = _originals(texts, toxic)
         split, toxic = [SENTENCE_END.split(texts[place]) for place in originals], toxic[originals]
         spans = find_spans([sentence for text in split for sentence in text])
@@ -102,7 +110,9 @@ class ToxicityLearner:
             machine = self._fit_spans(spans.distinct, witnessed, in_clean * hard, hardest, random)
             values = hardness = machine.margins(spans.distinct)
         evidence = _evidence(values[spans.codes], spans.bounds[sentences.bounds])
-        return ToxicityModel(machine, _platt_scaling(evidence, toxic))
+        curve = _platt_scaling(evidence, toxic)
+        curve[0] += np.log(odds * (~toxic).sum() / toxic.sum())
+        return ToxicityModel(machine, curve)
 
     def _fit_spans(
         self, spans: list[bytes], toxic: np.ndarray, clean: np.ndarray, hardest: np.ndarray, random: np.random.Generator
@@ -123,16 +133,10 @@ class ToxicityLearner:
             self.decay,
         )
 
-    def _sample(self, documents: DataFrame, labels: DataFrame, id: str, text: str, label: str) -> pa.Table:
-        known = (
-            labels.select(column(id).alias("id"), column(label).try_cast("double").alias("label"))
-            .where("id IS NOT NULL AND label IN (0, 1)")
-            .groupBy("id")
-            .agg((F.max("label") == 1).alias("toxic"))
-            .withColumn("draw", F.xxhash64("id", F.lit(self.seed)))
-        )
-        toxic, clean = (known.where(side).orderBy("draw").limit(self.rows_per_class) for side in ("toxic", "NOT toxic"))
-        texts = documents.select(column(id).alias("id"), bytes_of(text)).join(F.broadcast(toxic.union(clean)), "id")
+    def _sample(self, texts: DataFrame, labels: DataFrame) -> pa.Table:
+        shuffled = labels.withColumn("draw", F.xxhash64("id", F.lit(self.seed)))
+        classes = (shuffled.where(side).orderBy("draw").limit(self.rows_per_class) for side in ("toxic", "NOT toxic"))
+        texts = texts.join(F.broadcast(DataFrame.union(*classes)), "id")
         sized = texts.select("*", F.length("data").alias("size"), F.xxhash64("data").alias("content"))
         drawn = stored(sized.where(F.col("size") <= self.bytes_per_class).distinct(), "labelled-sample")
         running = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
@@ -157,7 +161,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")).withColumnRenamed("id", id)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below `threshold`; no row is shuffled."""
     return documents.where(_score(documents, model, text) < threshold)
 
@@ -252,6 +258,6 @@ def _platt_scaling(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     curve = np.zeros(evidence.shape[1])
     for _ in range(25):
         scores = _logistic(evidence @ curve)
-        curvature = evidence.T @ (evidence * (scores * (1 - scores))[:, None]) + CURVE_RIDGE * np.eye(len(curve))
+        curvature = evidence.T @ (evidence * (scores * (1 - scores))[:, None]) + np.diag(CURVE_RIDGE)
         curve += np.linalg.solve(curvature, evidence.T @ (targets - scores) - CURVE_RIDGE * curve)
     return curve

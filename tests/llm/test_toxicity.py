@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from sievefold.llm import queries
 from sievefold.llm.string_kernel import SubsequenceTable
 from sievefold.llm.toxicity import ToxicityLearner, drop_toxic, score_toxicity
+from sievefold.session import small_table
 from tests.llm.corpus import CLASHING_COLUMNS, assert_same, odd_rows, prose, stored_rows, table
 
 LABEL_SCHEMA = "doc_id long, toxic int"
 # These insults, and the sentences and disguises below, are made up for the test.
 INSULTS = ["blockhead", "dimwit", "buffoon", "numbskull"]
+GAPPED = ["d.i.m.w.i.t", "d i m w i t", "dim*wit", "block head", "you,buffoon"]
+MISSPELLED = ["DIMWIT!", "bloxckhead", "buffooon", "nuumbskulll"]
 
 
 def plain_kernel(a: bytes, b: bytes, decay: float) -> float:
@@ -39,17 +42,15 @@ def model(spark):
 
 
 def test_the_table_gives_the_gap_weighted_subsequence_kernel():
-    landmarks, strings = [b"a", b"banana", b"dimwit", "größe".encode()], [b"a", b"bandana", b"diimwit", b"xy", b"aaaaaa"]
+    landmarks = [b"a", b"banana", b"dimwit", "größe".encode()]
+    strings = [b"a", b"bandana", b"diimwit", b"xy", b"aaaaaa"]
     kernels = SubsequenceTable.of(landmarks, 0.6)
     expected = np.array([[plain_kernel(string, landmark, 0.6) for landmark in landmarks] for string in strings])
     assert kernels.evaluate(strings) == pytest.approx(expected, abs=1e-5)
     assert kernels.combined(np.arange(4)).evaluate(strings)[:, 0] == pytest.approx(expected @ np.arange(4), abs=1e-5)
 
 
-@pytest.mark.parametrize(
-    "disguise",
-    ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "bloxckhead", "buffooon", "nuumbskulll", "you,buffoon", "block head"],
-)
+@pytest.mark.parametrize("disguise", GAPPED + MISSPELLED)
 def test_disguised_insults_are_caught_however_long_the_text(model, disguise):
     texts = [f"{prose(words, 1000)} {disguise} {prose(5, 1001)}".encode() for words in (5, 20_000)]
     assert (model.scores(texts) >= 0.3).all()
@@ -71,10 +72,10 @@ def test_without_both_classes_every_text_scores_the_same(spark, labels, score):
 
 
 def test_the_sample_keeps_to_its_bounds(spark):
-    rows = [(number, prose(20, number)) for number in range(200)]
-    labels = table(spark, [(number, number % 2) for number in range(200)], LABEL_SCHEMA)
+    rows = [(number, prose(20, number).encode(), number % 2 == 0) for number in range(200)]
+    labelled = small_table(spark, rows, "id long, data binary, toxic boolean")
     few, small = (
-        learner._sample(table(spark, rows), labels, "doc_id", "text", "toxic").to_pandas().groupby("toxic")["size"]
+        learner._sample(labelled.drop("toxic"), labelled.drop("data")).to_pandas().groupby("toxic")["size"]
         for learner in (ToxicityLearner(rows_per_class=7), ToxicityLearner(bytes_per_class=1000))
     )
     assert few.count().tolist() == [7, 7]
@@ -88,7 +89,9 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_never_read(spar
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.8
 
-    flipped = F.col("doc_id").isin([row.doc_id for row in scored if row.held_out]).cast("int").bitwiseXOR(F.col("toxic"))
-    spark.read.parquet(f"{medium_tables}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    is_held_out = F.col("doc_id").isin([row.doc_id for row in scored if row.held_out])
+    reviews = spark.read.parquet(f"{medium_tables}/labels.parquet")
+    flipped = reviews.withColumn("toxic", is_held_out.cast("int").bitwiseXOR(reviews.toxic))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
     assert_same(queries.toxicity_scores(spark, str(tmp_path)), scored)
