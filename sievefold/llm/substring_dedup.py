@@ -65,9 +65,14 @@ def remove_repeats(
 
 
 def drop_repeated_passages(
-    documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    length: str = "n_chars",
+    window: int = WINDOW,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """The documents with the spans of `remove_repeats` cut from their texts.
+    """The documents with the spans of `remove_repeats` cut from their texts, and `length` to match if they have it.
 
     A character that a span cuts through goes as well. A document of which cutting leaves only white
     space is dropped. Documents without repeats, null and empty ones included, stay as they are.
@@ -82,12 +87,15 @@ def drop_repeated_passages(
     original, untouched = F.col("row")[text].cast("string"), F.col("spans").isNull()
     # Only the texts that change go to Python, and only once: a deterministic call would be copied into the filter.
     to_cut = F.when(untouched, F.lit(b"")).otherwise(original.cast("binary"))
+    row = F.col("row").withField(quoted(text), F.coalesce("rest", original))
+    if length in documents.columns:
+        row = row.withField(quoted(length), F.coalesce(F.length("rest"), F.col("row")[length]))
     return (
         keyed_rows(documents, id, text)
         .join(spans, "key", "left")
         .withColumn("rest", remainder.asNondeterministic()(to_cut, F.coalesce("spans", F.array())))
         .where(untouched | F.col("rest").isNotNull())
-        .select(F.col("row").withField(quoted(text), F.coalesce("rest", original)).alias("row"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
