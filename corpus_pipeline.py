@@ -8,7 +8,6 @@ passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sievefold.llm.decontamination import drop_contaminated
 from sievefold.llm.packing import pack_documents
@@ -33,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once, drop what that empties, and count the characters anew."""
-    return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return drop_repeated_passages(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
