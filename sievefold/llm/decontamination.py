@@ -83,10 +83,11 @@ def _matches(
     counts = dict(tests.groupBy("window").count().collect())
 
     texts = documents.select(row_key(id, text), bytes_of(text))
-    scanned = stored(_fingerprinted(texts, sorted(counts), _sieve(tests, sum(counts.values()))), "fingerprints")
+    sieve = _sieve(tests, sum(counts.values()))
+    scanned = stored(_fingerprinted(texts, sorted(counts) or [window], sieve), "fingerprints")
     hits = scanned.select("key", F.inline("prints")).join(tests, "fingerprint", "left_semi")
     wanted = _extended(tests).select("fingerprint", "words", F.col("key.id").alias("item")).distinct()
-    # Against a stored table, unlike an aggregation, Spark can split the join of a passage that very many documents have.
+    # Against a stored table, unlike an aggregation, Spark can split the join of a very common passage.
     matches = _extended(hits).join(stored(wanted, "benchmark-windows"), ["fingerprint", "words"])
     return scanned.select("key", "n_words"), matches
 
@@ -134,12 +135,12 @@ def _fingerprinted(texts: DataFrame, windows: Sequence[int], sieve: Broadcast |
 
     def prints(words: Words) -> pa.Array:
         hashes = words.hashes()
-        each = [stretches(words, hashes, window) for window in lengths]
+        each = [stretches(words, hashes, window) for window in windows]
         found = Stretches(*map(np.concatenate, zip(*each, strict=True)))
         places = ranges(words.bounds[found.text] + found.first, found.length)
         around = words.vocabulary.take(words.codes[places]).cast(pa.binary())
         context = pc.binary_join(pa.ListArray.from_arrays(bounds_of(found.length), around), b" ")
-        window = np.repeat(np.int32(lengths), [len(part.text) for part in each])
+        window = np.repeat(np.int32(windows), [len(part.text) for part in each])
         table = pa.StructArray.from_arrays(
             [window, found.fingerprint, found.first, context.view(pa.string())],
             ["window", "fingerprint", "first", "context"],
@@ -152,6 +153,5 @@ def _fingerprinted(texts: DataFrame, windows: Sequence[int], sieve: Broadcast |
             words = split_words([text.translate(WORD_BYTES) for text in data])
             yield pa.record_batch({"key": batch["key"], "n_words": np.diff(words.bounds), "prints": prints(words)})
 
-    lengths = list(windows) or [WINDOW]
     columns = "n_words long, prints array<struct<window int, fingerprint long, first long, context string>>"
     return texts.mapInArrow(scan, f"key {type_of(texts, 'key')}, {columns}")

@@ -61,7 +61,7 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one file per licence, named after it, with or without `.txt`."""
     files = spark.read.text(folder, wholetext=True)
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"), files.value.alias("text"))
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")
 
 
 def scan_licenses(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sievefold.arrays import pack_slices
 from sievefold.functions.columns import column
-from sievefold.llm.rows import bytes_of, type_of
+from sievefold.llm.rows import MAX_TASKS, bytes_of, type_of
 from sievefold.llm.tokens import ID_TYPE, Encoder
 from sievefold.llm.words import ranges, slices
 from sievefold.session import broadcast_with_code
@@ -121,7 +121,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    shards = max(1, math.ceil(documents.count() / documents_per_shard))
+    shards = min(MAX_TASKS, max(1, math.ceil(documents.count() / documents_per_shard)))
     pieces = (
         cut_into_pieces(documents, tokenizer_path, id, text, capacity, end_id)
         .withColumn("shard", F.pmod(F.xxhash64("id", "piece", "token_ids"), F.lit(shards)).cast("int"))

@@ -10,6 +10,7 @@ towards its relatives, and an unseen one inherits what is known of them, along w
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,16 @@ class HostReputation:
 
     @classmethod
     def fit(
-        cls, outcomes: DataFrame, url: str = "url", bad: str = "bad", compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
-    ) -> "HostReputation":
+        cls,
+        outcomes: DataFrame,
+        url: str = "url",
+        bad: str = "bad",
+        compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    ) -> Self:
         """Learn from every labelled page; rows without a host or without an outcome are ignored."""
-        labelled = outcomes.select(site_name(url_host(text_of(url))).alias("site"), column(bad).cast("boolean").alias("bad"))
         counts = (
-            labelled.where("site <> '' AND bad IS NOT NULL")
+            outcomes.select(site_name(url_host(text_of(url))).alias("site"), column(bad).cast("boolean").alias("bad"))
+            .where("site <> '' AND bad IS NOT NULL")
             .groupBy("site")
             .agg(F.count("*").cast("double").alias("pages"), F.count_if("bad").cast("double").alias("bad"))
         )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sievefold.llm.components import connected_components
 from sievefold.llm.rows import bytes_of, keyed_rows, row_key
-from sievefold.session import shuffle_partitions, stored
+from sievefold.session import stored
 
 BITS = 64
 HASH_SEED = 42
@@ -91,8 +91,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     inner = [mask for size in range(max_distance // 2 + 1) for mask in _masks(size)]
     outer = _masks(max_distance // 2 + 1) if max_distance % 2 else []
     expected = fingerprints.count() * (len(inner) + len(outer) / 2 ** (max_distance // 2 + 1))
-    cores = min(shuffle_partitions(fingerprints.sparkSession), fingerprints.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(cores, math.ceil(expected / VARIANTS_PER_TASK))
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, math.ceil(expected / VARIANTS_PER_TASK))
     spread = fingerprints.repartition(tasks, "fingerprint")
 
     flips, bits = F.col("flips"), F.col("fingerprint")

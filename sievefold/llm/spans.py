@@ -70,7 +70,8 @@ def _with_spelled_out_words(words: Words) -> Words:
     firsts, lengths = edges[::2], edges[1::2] - edges[::2] + 1
     firsts, lengths = firsts[lengths >= MIN_SPELLED_OUT], lengths[lengths >= MIN_SPELLED_OUT]
     letters = words.vocabulary.take(words.codes[ranges(firsts, lengths)])
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(lengths), letters), pa.scalar("", pa.large_string()))
+    runs = pa.LargeListArray.from_arrays(bounds_of(lengths), letters)
+    joined = pc.binary_join(runs, pa.scalar("", pa.large_string()))
     return Words(
         pa.concat_arrays([words.vocabulary, joined]),
         np.insert(words.codes, firsts, len(words.vocabulary) + np.arange(len(firsts))),

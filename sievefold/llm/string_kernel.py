@@ -40,7 +40,8 @@ class SubsequenceTable:
         rows.flat[present] = np.arange(1, len(present) + 1)
         weights = np.zeros((len(present) + 1, len(landmarks)), np.float32)
         for places, cells, text in blocks:
-            np.add.at(weights, (rows.take(cells), places), _gap_weights(len(text), decay)[:, None] / _norms(text, decay))
+            normalised = _gap_weights(len(text), decay)[:, None] / _norms(text, decay)
+            np.add.at(weights, (rows.take(cells), places), normalised)
         return cls(codes, rows, weights, decay)
 
     def combined(self, coefficients: np.ndarray) -> "SubsequenceTable":

@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Countries that register names under second-level labels such as co.uk, and those labels.
-COMPOUND_SUFFIXES = tuple(
-    map(".".join, product(("ac", "co", "com", "edu", "gov", "net", "org"), ("au", "br", "cn", "in", "jp", "nz", "uk", "za")))
-)
+# Second-level labels under which some countries register names, as in co.uk, and those countries.
+SECOND_LEVEL_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+SECOND_LEVEL_COUNTRIES = ("au", "br", "cn", "in", "jp", "nz", "uk", "za")
+COMPOUND_SUFFIXES = tuple(map(".".join, product(SECOND_LEVEL_LABELS, SECOND_LEVEL_COUNTRIES)))
 ADDRESS_SUFFIX = "[address]"
 
 

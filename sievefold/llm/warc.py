@@ -34,6 +34,7 @@ MIN_REVISIT_BYTES = 100
 FRAME_BYTES = 1 << 20
 FRAMES_PER_BUNDLE = 4096
 COMPRESSION_LEVEL = 3
+READ_BYTES_PER_TASK = 512 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that a URI may hold besides letters and digits.
 URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
@@ -101,8 +102,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     places = index.select("bundle", "frame", "offset", "length")
     # Index rows are tiny beside their records, so Spark must not size these tasks by the shuffle.
-    tasks = max(index.sparkSession.sparkContext.defaultParallelism, (places.agg(F.sum("length")).first()[0] or 0) >> 28)
-    return places.repartition(tasks, "bundle", "frame").sortWithinPartitions(*places.columns).mapInArrow(read, RECORD_SCHEMA)
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES_PER_TASK)
+    in_file_order = places.repartition(tasks, "bundle", "frame").sortWithinPartitions(*places.columns)
+    return in_file_order.mapInArrow(read, RECORD_SCHEMA)
 
 
 def _with_originals(pages: DataFrame, id: str, url: str, html: str) -> DataFrame:
@@ -138,7 +141,7 @@ def _frames(pages: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tupl
     content, entries = bytearray(), []
     for page in pages:
         record = _record(page, date)
-        entries.append({"record_id": page["record_id"], "url": page["url"], "offset": len(content), "length": len(record)})
+        entries.append(dict(record_id=page["record_id"], url=page["url"], offset=len(content), length=len(record)))
         content += record
         if len(content) >= frame_bytes:
             yield content, entries
@@ -173,9 +176,13 @@ def _head(first_line: str, fields: dict) -> bytes:
     return "\r\n".join(lines).encode() + BLANK_LINE
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+
+
 def _parse(record: bytes) -> dict:
     warc_head, http_head, rest = record.split(BLANK_LINE, 2)
-    warc, http = (dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]) for head in (warc_head, http_head))
+    warc, http = _fields(warc_head), _fields(http_head)
     digest, payload = warc["WARC-Payload-Digest"].removeprefix("sha256:"), None
     if warc["WARC-Type"] == "response":
         payload = rest[: int(warc["Content-Length"]) - len(http_head) - len(BLANK_LINE)]

@@ -46,7 +46,8 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id l
 
 def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    values = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()
+    return list(zip(*values, strict=True))
 
 
 def assert_same(found: DataFrame, expected: Iterable[Sequence]) -> None:

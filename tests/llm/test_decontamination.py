@@ -27,8 +27,8 @@ def plain_contamination(rows, items, window=10):
 
 def test_the_sample_documents_match_a_search_for_every_window(spark, medium_tables):
     rows = stored_rows(medium_tables, "documents", "doc_id", "text")
-    expected = []
-    for doc_id, words, spans, items in plain_contamination(rows, stored_rows(medium_tables, "benchmark", "item_id", "text")):
+    benchmark, expected = stored_rows(medium_tables, "benchmark", "item_id", "text"), []
+    for doc_id, words, spans, items in plain_contamination(rows, benchmark):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         expected.append((doc_id, words, sum(stop - start for start, stop in spans), len(items), digest, bool(spans)))
     assert 0 < sum(row[-1] for row in expected) < len(rows) / 2

@@ -24,7 +24,7 @@ def test_immaterial_changes_keep_a_licence_and_material_ones_lose_it(spark):
     cases = [
         (f"The MIT License\r\n\r\n * Copyright (c) 2031 Nobody Ltd\r\n{rewrapped}", "MIT", ["MIT"]),
         (f"© 1999 Ka Lo\nCopyright 2001-2004, Mi Ne\n{mit.upper()}", "MIT", ["MIT"]),
-        (f"Copyright <year> Su Ta. All rights reserved.\n{reworded}", "BSD-3-Clause", ["BSD-3-Clause", RIGHTS_RESERVED]),
+        (f"(c) 2030 Su Ta. All rights reserved.\n{reworded}", "BSD-3-Clause", ["BSD-3-Clause", RIGHTS_RESERVED]),
         (FULL_TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0", ["Apache-2.0"]),
         (mit.replace("without restriction", "with restriction"), None, []),
         (f"{mit}\nNot for sale.", None, []),
@@ -53,8 +53,8 @@ def test_odd_rows_against_a_catalogue_of_files(spark, tmp_path):
         (tmp_path / name).write_text(text)
     nulls = table(spark, [(None, "One"), ("Textless", None)], "license string, text string").select("license", "text")
     scanned = scan_licenses(table(spark, odd_rows()), read_catalogue(spark, str(tmp_path)).union(nulls))
-    expected = [(i, *(("Alias", ["Alias", "Own-1.0"]) if text == prose(80, 7) else (None, []))) for i, text in odd_rows()]
-    assert_same(scanned.drop("digest"), expected)
+    known = {prose(80, 7): ("Alias", ["Alias", "Own-1.0"])}
+    assert_same(scanned.drop("digest"), [(i, *known.get(text, (None, []))) for i, text in odd_rows()])
     digests = [hashlib.sha256(text).hexdigest() for text in (b"", b"", b"", b"one")]
     assert_same(scanned.where("doc_id BETWEEN 1 AND 4").select("doc_id", "digest"), enumerate(digests, 1))
     assert scan_licenses(table(spark, [])).collect() == []

@@ -54,7 +54,8 @@ def test_each_stage_removes_its_own_cases(planted_stages):
 
 def test_cut_texts_are_counted_anew_and_others_stay(planted_stages):
     texts = {row.doc_id: (row.text, row.n_chars) for row in planted_stages[3]}
-    for doc_id, text in {101: numbers(1000, 300), 106: f"{numbers(3000, 200)}\n", 107: f"\t{numbers(4000, 200)}"}.items():
+    expected = {101: numbers(1000, 300), 106: f"{numbers(3000, 200)}\n", 107: f"\t{numbers(4000, 200)}"}
+    for doc_id, text in expected.items():
         assert texts[doc_id] == (text, len(text))
     assert texts[1] == (None, None)
 

@@ -40,7 +40,8 @@ def test_the_sample_documents_are_measured_without_a_shuffle(spark, medium_table
 
 
 def test_odd_rows_are_measured_one_by_one(spark):
-    rows = odd_rows() + [(20, "é b\n\n \n \né b\né b \né b"), (21, "a " * 9), (22, "a " * 8), (23, "a b c"), (24, "a b c")]
+    rows = odd_rows() + [(20, "é b\n\n \n \né b\né b \né b"), (21, "a " * 9), (22, "a " * 8)]
+    rows += [(23, "a b c"), (24, "a b c")]
     found = measure_repetition(table(spark, rows), lengths=(1, 2, 12))
     assert_same(found, [(doc_id, *plain_measures(text, (1, 2, 12))) for doc_id, text in rows])
     assert judge_repetition(table(spark, [])).collect() == []

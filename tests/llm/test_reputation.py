@@ -34,7 +34,8 @@ def test_the_sample_pages_follow_the_rules_without_python(spark, medium_tables):
 
 def test_odd_urls_without_any_labels(spark):
     urls = [None, "", "example.org/es/", "://", "http://EXAMPLE.org/es/x?y#z", "http://example.org", "http://org?/es/"]
-    urls += ["http://notexample.org/es/", "ftp://a.Example.org/en/12", "http://É.com/de/", "http://a.com:80/de/", "a://b://c\n/d"]
+    urls += ["http://notexample.org/es/", "ftp://a.Example.org/en/12", "http://É.com/de/"]
+    urls += ["http://a.com:80/de/", "a://b://c\n/d"]
     rows = [*enumerate(urls), (4, urls[4]), (None, "http://a.com/DE/")]
     unknown = HostReputation.fit(table(spark, [], OUTCOME_SCHEMA))
     judged = judge_urls(table(spark, rows, PAGE_SCHEMA), unknown, queries.URL_RULES)
@@ -46,7 +47,8 @@ def test_hosts_are_drawn_towards_their_relatives_and_blocked_only_when_it_is_sur
     # All host names are made up for the test.
     counts = {f"{sub}.fine{n}.co.uk": (30, 1 + (n + len(sub)) % 4) for n in range(12) for sub in ("a", "bb", "ccc")}
     counts |= {f"{sub}.junk.co.uk": (30, 28) for sub in "abc"}
-    counts |= {"unlucky.fine0.co.uk": (1, 1), "lucky.junk.co.uk": (1, 0), "hacked.fine1.co.uk": (60, 58), "10.0.0.1": (50, 50)}
+    counts |= {"unlucky.fine0.co.uk": (1, 1), "lucky.junk.co.uk": (1, 0)}
+    counts |= {"hacked.fine1.co.uk": (60, 58), "10.0.0.1": (50, 50)}
     expected = {
         "a.fine0.co.uk": "allow",
         "unlucky.fine0.co.uk": "allow",
@@ -70,8 +72,8 @@ def test_hosts_are_drawn_towards_their_relatives_and_blocked_only_when_it_is_sur
 
 def test_the_prior_is_recovered_and_shrinking_beats_raw_rates(spark):
     chance = np.random.default_rng(5)
-    domain_rates = chance.beta(3, 7, 40)
-    rates = {f"h{h}.d{d}.test": chance.beta(20 * p, 20 * (1 - p)) for d, p in enumerate(domain_rates) for h in range(20)}
+    means = chance.beta(3, 7, 40)
+    rates = {f"h{h}.d{d}.test": chance.beta(20 * p, 20 * (1 - p)) for d, p in enumerate(means) for h in range(20)}
     counts = {host: (12, chance.binomial(12, rate)) for host, rate in rates.items()}
     reputation = HostReputation.fit(outcomes(spark, counts))
     assert 12 < reputation.levels[0].strength < 35
