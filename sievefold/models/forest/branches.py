@@ -24,6 +24,7 @@ from sievefold.models.forest.splitting import (
 )
 from sievefold.models.forest.storage import Tree, as_pieces, groves, piece_schema
 from sievefold.models.forest.trees import OPEN, Grove
+from sievefold.session import MAX_TASKS
 
 SHIPMENT_SCHEMA = "forest int, shipment bigint, keys array<bigint>, labels array<tinyint>, bins array<tinyint>"
 # A task's work is dealt in this many groups, so that chance rarely makes one of them large.
@@ -80,7 +81,7 @@ def finish_trees(
         return pieces
     groups = math.ceil(GROUPS_PER_TASK * max(open_rows.values()) / task_rows)
     # The work lies in the nodes and not in the bytes shipped, so Spark must not size these tasks.
-    tasks = math.ceil(sum(open_rows.values()) / task_rows)
+    tasks = min(MAX_TASKS, math.ceil(sum(open_rows.values()) / task_rows))
     nodes, shipments = (
         side.withColumn("group", F.pmod("shipment", F.lit(groups))).repartition(tasks, "forest", "group")
         for side in (crowns.where(is_open), blocks.map(ship, SHIPMENT_SCHEMA, block_rows=MAX_TALLIED_ROWS))

@@ -77,14 +77,11 @@ def split_level(
 
     def count(partition: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block in partition:
-            for forest, nodes in large.items():
-                growth = growths[forest]
-                parts = math.ceil(nodes * sizing.blocks * growth.features_per_split * BINS / CELLS_AT_ONCE)
-                rows = growth.fitted_rows(block)
+            for forest in large:
+                growth, rows = growths[forest], growths[forest].fitted_rows(block)
                 for trees, grove in groves(crowns(forest), len(rows.keys), growth.batch_rows):
                     for columns in _histograms(rows, trees, grove, growth):
-                        constants = np.full((len(columns["tree"]), 2), [forest, parts], np.int32).T
-                        yield pa.record_batch({"forest": constants[0], **columns, "parts": constants[1]})
+                        yield pa.record_batch({"forest": np.full(len(columns["tree"]), forest, np.int32), **columns})
 
     def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = key[0].as_py()
@@ -95,9 +92,10 @@ def split_level(
         outcome["feature"][sizing.is_large(outcome, growth)] = LARGE
         yield pa.record_batch({"forest": np.full(len(outcome), forest, np.int32), **as_columns(outcome)})
 
-    schema = f"{crown_schema()}, cells array<int>, cell_counts array<int>, parts int"
-    histograms = blocks.map(count, schema, block_rows=MAX_TALLIED_ROWS)
-    dealt = histograms.withColumn("part", F.pmod(F.xxhash64("tree", "path"), "parts"))
+    histograms = blocks.map(count, f"{crown_schema()}, cells array<int>, cell_counts array<int>", MAX_TALLIED_ROWS)
+    cells = max(nodes * growths[forest].features_per_split * BINS for forest, nodes in large.items())
+    parts = math.ceil(cells * sizing.blocks / CELLS_AT_ONCE)
+    dealt = histograms.withColumn("part", F.pmod(F.xxhash64("tree", "path"), F.lit(parts)))
     return dealt.groupBy("forest", "part").applyInArrow(decide, crown_schema())
 
 

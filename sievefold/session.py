@@ -23,6 +23,8 @@ SETTING_LOCK = threading.Lock()
 # The most rows, of at most a few hundred bytes each, that a join broadcasts.
 BROADCAST_ROWS = 250_000
 CONCURRENT_JOBS = 6
+# Beyond this many tasks in a stage, each task takes on more groups instead.
+MAX_TASKS = 200_000
 # Spark's smallest split of a file, and the smallest share of one that is worth a task of its own.
 SPLIT_BYTES = 4 << 20
 SPREAD_BYTES = 128 << 10
