@@ -101,7 +101,7 @@ def extract_main_text(
         "id", "url", "data", "xxhash64(host, pmod(xxhash64(id, url, data), coalesce(slices, 1))) AS slice"
     )
     schema = f"id {type_of(hosted, 'id')}, url string, text string"
-    return in_shards(sliced, "slice", shards).applyInArrow(extract, schema).toDF(id, url, "text")
+    return in_shards(sliced, F.col("slice"), shards).applyInArrow(extract, schema).toDF(id, url, "text")
 
 
 def _main_texts(sources: list[bytes], hosts: list[int], min_repeat_tokens: int) -> list[str]:

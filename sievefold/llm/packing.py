@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from sievefold.arrays import pack_slices
 from sievefold.functions.columns import column
-from sievefold.llm.rows import MAX_TASKS, bytes_of, type_of
+from sievefold.llm.rows import bytes_of, type_of
 from sievefold.llm.tokens import ID_TYPE, Encoder
 from sievefold.llm.words import ranges, slices
-from sievefold.session import broadcast_with_code
+from sievefold.session import MAX_TASKS, broadcast_with_code
 
 CAPACITY = 4096
 END_ID = 1

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
-from sievefold.session import broadcast_if_few, stored
+from sievefold.session import MAX_TASKS, broadcast_if_few, stored
 
 SHARDS_PER_TASK = 8
-MAX_TASKS = 200_000
 
 
 def text_of(name: str) -> Column:
@@ -43,11 +42,11 @@ def without(documents: DataFrame, keys: DataFrame, id: str, text: str) -> DataFr
     return keyed_rows(documents, id, text).join(unwanted, "key", "left_anti").select("row.*")
 
 
-def in_shards(rows: DataFrame, key: str, shards: int) -> GroupedData:
-    """Group rows into `shards` by a hash of `key`, with equally many shards in every task."""
+def in_shards(rows: DataFrame, number: Column, shards: int) -> GroupedData:
+    """Group rows into `shards` by the remainder of an evenly spread `number`, with equally many in each task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, MAX_TASKS, cores * math.ceil(shards / SHARDS_PER_TASK / cores))
-    shard = F.pmod(F.xxhash64(key), F.lit(shards))
+    shard = F.pmod(number, F.lit(shards))
     dealt = rows.withColumns({"task": (shard % tasks).cast("int"), "shard": shard})
     return dealt.repartitionById(tasks, "task").groupBy("task", "shard")
 

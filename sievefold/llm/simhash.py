@@ -11,25 +11,31 @@ shell is thus only the variants that clear bits: about 500 instead of 2,016 at r
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievefold.arrays import as_lists, run_bounds
 from sievefold.llm.components import connected_components
-from sievefold.llm.rows import bytes_of, keyed_rows, row_key
-from sievefold.session import stored
+from sievefold.llm.rows import bytes_of, in_shards, keyed_rows, row_key
+from sievefold.llm.winnowing import scrambled
+from sievefold.session import shuffle_partitions, stored
 
 BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+# Beyond this distance a ball has hundreds of thousands of variants.
+LARGEST_DISTANCE = 6
 SHINGLES_AT_ONCE = 60_000
-VARIANTS_PER_TASK = 4_500_000
+FLIPS_AT_ONCE = 1 << 22
+VARIANTS_PER_SHARD = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -86,31 +92,43 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     Whatever reaches a variant is close to each fingerprint that has the variant in its inner ball.
     Linking it to the smallest of those, the hub, connects the same fingerprints as all pairs would.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
-    inner = [mask for size in range(max_distance // 2 + 1) for mask in _masks(size)]
-    outer = _masks(max_distance // 2 + 1) if max_distance % 2 else []
-    expected = fingerprints.count() * (len(inner) + len(outer) / 2 ** (max_distance // 2 + 1))
-    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, math.ceil(expected / VARIANTS_PER_TASK))
-    spread = fingerprints.repartition(tasks, "fingerprint")
-
-    flips, bits = F.col("flips"), F.col("fingerprint")
-    variant = bits.bitwiseXOR(flips).alias("variant")
-    hubs = (
-        spread.withColumn("flips", F.explode(_constant(inner)))
-        .select(variant, "fingerprint")
-        .repartition(tasks, "variant")
-        .groupBy("variant")
-        .agg(F.min("fingerprint").alias("hub"))
-    )
-    arrivals = (
-        spread.withColumn("flips", F.explode(_constant(inner + outer)))
-        .where((F.bit_count(flips) <= max_distance // 2) | (bits.bitwiseAND(flips) == flips))
-        .select(variant, "fingerprint")
-        .repartition(tasks, "variant")
-    )
-    collisions = arrivals.join(hubs.hint("shuffle_hash"), "variant").where("fingerprint <> hub")
-    return collisions.select("fingerprint", "hub").distinct().where(f"bit_count(fingerprint ^ hub) <= {max_distance}")
+    if not 0 <= max_distance <= LARGEST_DISTANCE:
+        raise ValueError(f"the distance must be from 0 to {LARGEST_DISTANCE} bits")
+    half = max_distance // 2
+    places = (chosen for size in range(max_distance - half + 1) for chosen in combinations(range(BITS), size))
+    masks = np.array([sum(1 << place for place in chosen) for chosen in places], np.uint64)
+    is_inner = np.bitwise_count(masks) <= half
+    ball = is_inner.sum() + (~is_inner).sum() / 2 ** (half + 1)
+    shards = max(1, math.ceil(fingerprints.count() * ball / VARIANTS_PER_SHARD))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Variants travel in one array per shard, each with the number of the mask that leads back from it."""
+        for batch in batches:
+            parts = math.ceil(len(batch) * len(masks) / FLIPS_AT_ONCE)
+            for bits in np.array_split(batch["fingerprint"].to_numpy().view(np.uint64), parts):
+                owners, flips = np.nonzero(is_inner | (bits[:, None] & masks == masks))
+                variants = bits[owners] ^ masks[flips]
+                shard = (scrambled(variants) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+                order = shard.argsort(kind="stable")
+                bounds = run_bounds(shard[order])
+                lists = (as_lists(values[order], bounds) for values in (variants, flips.astype(np.uint16)))
+                yield pa.record_batch([np.int64(shard[order[bounds[:-1]]]), *lists], ["shard", "variants", "flips"])
+
+    def collide(shard: pa.Table) -> pa.Table:
+        variants = pc.list_flatten(shard["variants"]).to_numpy()
+        flips = pc.list_flatten(shard["flips"]).to_numpy().view(np.uint16)
+        owners, inner = variants ^ masks.view(np.int64)[flips], np.flatnonzero(is_inner[flips])
+        inner = inner[owners[inner].argsort()]
+        first_match = pc.index_in(variants, pa.array(variants[inner]))
+        pairs = pa.table({"fingerprint": owners, "hub": pc.take(owners[inner], first_match)})
+        return pairs.filter(pc.not_equal(*pairs.columns))
+
+    # Fingerprints are tiny beside their balls, so Spark must not size these tasks by the input.
+    tasks = min(shards, shuffle_partitions(fingerprints.sparkSession))
+    balls = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    emitted = balls.mapInArrow(emit, "shard long, variants array<long>, flips array<short>")
+    collisions = in_shards(emitted, F.col("shard"), shards).applyInArrow(collide, "fingerprint long, hub long")
+    return collisions.distinct().where(f"bit_count(fingerprint ^ hub) <= {max_distance}")
 
 
 def _with_leaders(documents: DataFrame, id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
@@ -130,14 +148,3 @@ def _with_leaders(documents: DataFrame, id: str, text: str, shingle_words: int,
     rooted = stored(linked.withColumn("root", F.coalesce("root", "fingerprint")), "components")
     leaders = stored(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader")), "leaders")
     return printed.join(rooted.join(leaders, "root").select("fingerprint", "leader"), "fingerprint")
-
-
-def _masks(size: int) -> list[int]:
-    """Every signed 64-bit number with `size` bits set."""
-    values = [1 << place for place in range(BITS - 1)] + [-(1 << BITS - 1)]
-    return [sum(chosen) for chosen in combinations(values, size)]
-
-
-def _constant(numbers: Iterable[int]) -> Column:
-    """An array of thousands of numbers, parsed from one text rather than built from as many literals."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")

@@ -203,7 +203,8 @@ def _search_shards(excerpts: DataFrame, window: int, shards: int) -> DataFrame:
         spans = {"start": (firsts - bounds[rows]).astype(np.int32), "stop": (stops - bounds[rows]).astype(np.int32)}
         return pa.table({name: shard[name].take(rows) for name in EXCERPT} | spans)
 
-    return in_shards(excerpts, "anchor", shards).applyInArrow(search, "anchor long, digest long, start int, stop int")
+    by_anchor = in_shards(excerpts, F.xxhash64("anchor"), shards)
+    return by_anchor.applyInArrow(search, "anchor long, digest long, start int, stop int")
 
 
 def _runs_between(data: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
