@@ -17,6 +17,7 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.ui.showConsoleProgress": "false",
