@@ -3,18 +3,18 @@
 import os
 from array import array
 from collections.abc import Sequence
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sievefold.llm.words import bounds_of, split_words
+from sievefold.llm.words import as_list, bounds_of, split_words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 48 << 20
 # The Latin, Greek and Cyrillic blocks end here. Unicode normalisation never joins two of their letters.
 PLAIN_LETTERS_END = 0x530
 # Has every kind of ASCII white space, next to letters, digits, marks and punctuation.
@@ -44,7 +44,7 @@ class Encoder:
         self.spellings = self._letter_spellings()
         self.letters = frozenset(map(chr, self.spellings))
         self.endings = {ending: self._encode_text(ending.encode()) for ending in ("", ".", ",")}
-        self.known: dict[bytes, bytes] = {}
+        self.known = self._table(pa.array([], pa.large_binary()))
         self.by_word = self._encode_text(PROBE) == b"".join(map(self._encode_word, PROBE.split()))
 
     def __reduce__(self) -> tuple:
@@ -53,21 +53,26 @@ class Encoder:
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end and with no special tokens added, and the bounds between texts."""
         if not self.by_word:
-            return _end_to_end([self._encode_text(text) for text in texts])
+            whole = _id_lists([self._encode_text(text) for text in texts])
+            return whole.values.to_numpy(), whole.offsets.to_numpy()
         words = split_words(texts)
-        ids, bounds = _end_to_end(self._recall(words.distinct()))
-        spelled = pa.LargeListArray.from_arrays(bounds, ids).take(words.codes)
+        spelled = self._recall(words.vocabulary).take(words.codes)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.bounds]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place in missing:
-            encoded[place] = self._encode_word(words[place])
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self.known["word"], words)
+        recalled = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), recalled)
+        new = self._table(words.take(missing))
+        ids = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
         # Common words turn up early, so a full memory keeps what it has.
-        room = REMEMBERED_WORDS - len(self.known)
-        self.known.update((words[place], encoded[place]) for place in islice(missing, room))
-        return encoded
+        if len(new) and self.known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.known = pa.concat_tables([self.known, new])
+        return ids.take(np.argsort(np.append(recalled, missing)))
+
+    def _table(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": _id_lists([self._encode_word(word) for word in as_list(words)])})
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
@@ -93,5 +98,6 @@ class Encoder:
         return spellings
 
 
-def _end_to_end(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(map(len, encoded)) // ID_TYPE.itemsize
+def _id_lists(encoded: list[bytes]) -> pa.Array:
+    bounds = bounds_of(map(len, encoded)) // ID_TYPE.itemsize
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.uint32))

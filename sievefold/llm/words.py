@@ -47,6 +47,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         for first, stop in pairwise(run_bounds(ends // size).tolist()):
             part = batch.slice(first, stop - first)
             yield part, as_list(part["data"])
+        # Workers outlive their tasks, and Arrow would keep the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: Sequence[bytes]) -> Words:
