@@ -1,43 +1,52 @@
-"""Connected components by alternating star operations (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii, 2014).
+"""Connected components by alternating star operations (Kiveris and others, 2014).
 
 Edges point from the larger `node` to the smaller `root`. Each step is an aggregation with map-side
 minima and a join that Spark can split, so a node with a great many neighbours needs no large task.
 """
 
+from collections.abc import Callable
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.session import stored
 
+EDGES_PER_TASK = 2_000_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with the smallest node of its component, `root`. Roots themselves have no row."""
     pointing = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = stored(pointing.where("node <> root").distinct(), "links")
-    while not _are_stars(edges):
-        edges = stored(_small_star(stored(_large_star(edges), "links")).distinct(), "links")
+    # No step adds edges, and they are usually far fewer than the session's shuffles are sized for.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
+
+    def step(star: Callable[[DataFrame, DataFrame], DataFrame], before: DataFrame) -> DataFrame:
+        # The minima are stored because Spark does not split a join that reuses an aggregation's shuffle.
+        smallest = stored(before.groupBy("node").agg(F.min("root").alias("smallest")).coalesce(tasks), "minima")
+        return stored(star(before, smallest).distinct().coalesce(tasks), "links")
+
+    stars = cycle([_large_star, _small_star])
+    while not _are_stars(edges, tasks):
+        edges = step(next(stars), edges)
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Move each edge from its root on to that root's smallest neighbour."""
-    onward = _smallest_roots(edges).withColumnRenamed("node", "root")
+    onward = smallest.withColumnRenamed("node", "root")
     return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Point each node, and all of its roots, at the smallest of those roots."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_smallest_roots(edges), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
-
-
-def _smallest_roots(edges: DataFrame) -> DataFrame:
-    """Stored, because Spark does not split a join that reuses the shuffle of an aggregation."""
-    return stored(edges.groupBy("node").agg(F.min("root").alias("smallest")), "smallest-roots")
+    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node has one root at most, and no root has one."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (end, pointing)")
     degrees = ends.groupBy("end").agg(F.sum("pointing").alias("roots"), F.count("*").alias("edges"))
-    return degrees.where("roots > 0 AND edges > 1").isEmpty()
+    return degrees.where("roots > 0 AND edges > 1").coalesce(tasks).isEmpty()
