@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from sievefold.arrays import run_bounds
+from sievefold.arrays import pick, run_bounds
 from sievefold.models.forest.trees import (
     ABSENT,
     BINS,
@@ -20,6 +20,7 @@ from sievefold.models.forest.trees import (
     MAX_DEPTH,
     NO_CUT,
     OPEN,
+    SLICE_ROWS,
     TREE_NODE,
     WHOLE_VOTE,
     Binning,
@@ -61,8 +62,6 @@ TALLIES = np.array(
 DRAW_BITS = 16
 DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
 DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS) + 0.5).astype(np.uint8)
-# Samples are worked on in slices of about this many rows, whose arrays stay in the CPU's cache.
-SLICE_ROWS = 1 << 15
 # Bounds the rows, times the inputs drawn for each, that go into one histogram of a task.
 BATCH_VALUES = 3 << 18
 
@@ -117,7 +116,7 @@ class Sample(NamedTuple):
         kept = np.flatnonzero(node >= 0)
         if len(kept) == len(node):
             return self._replace(node=node)
-        return type(self)(self.offset.take(kept), node.take(kept), self.tally.take(kept))
+        return type(self)(pick(self.offset, kept), pick(node, kept), pick(self.tally, kept))
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -136,7 +135,7 @@ def tree_keys(seed: int, trees: int) -> np.ndarray:
 
 def times_drawn(row_keys: np.ndarray, keys_of_trees: np.ndarray) -> np.ndarray:
     """How often each row is in each tree's bootstrap sample; the arguments broadcast."""
-    return DRAWS.take(((row_keys * keys_of_trees) >> (64 - DRAW_BITS)).view(np.intp))
+    return pick(DRAWS, ((row_keys * keys_of_trees) >> (64 - DRAW_BITS)).view(np.intp))
 
 
 def plant(trees: Sequence[int]) -> np.ndarray:
@@ -152,7 +151,7 @@ def bootstrap(rows: BinnedRows, keys: np.ndarray, spans: Iterable[range]) -> Ite
     def joined(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Sample:
         nodes, places, draws = zip(*parts, strict=True)
         row = np.concatenate(places)
-        tally = TALLIES.take(2 * np.concatenate(draws) + rows.labels.take(row))
+        tally = pick(TALLIES, 2 * np.concatenate(draws) + pick(rows.labels, row))
         return Sample(row * rows.bins.shape[1], np.repeat(nodes, list(map(len, places))), tally)
 
     pending, size = [], 0
@@ -160,7 +159,7 @@ def bootstrap(rows: BinnedRows, keys: np.ndarray, spans: Iterable[range]) -> Ite
         for start in span[::SLICE_ROWS]:
             draws = times_drawn(rows.keys[start : min(start + SLICE_ROWS, span.stop)], key)
             kept = np.flatnonzero(draws > 0)
-            pending.append((node, start + kept, draws.take(kept)))
+            pending.append((node, start + kept, pick(draws, kept)))
             size += len(draws)
             if size >= SLICE_ROWS:
                 yield joined(pending)
@@ -188,12 +187,12 @@ def histogram(
         # `add.at` is many times slower on an unpickled copy of a dtype than on NumPy's own.
         first_cell, tally = sample.node * (slots * BINS), sample.tally.view(np.int64)
         for slot, drawn in enumerate(by_slot):
-            place = drawn.take(sample.node)
+            place = pick(drawn, sample.node)
             place += sample.offset
-            np.add.at(tallies[slot * BINS :], first_cell + bins.take(place), tally)
+            np.add.at(tallies[slot * BINS :], first_cell + pick(bins, place), tally)
     cells = np.flatnonzero(tallies != 0)
     shifts = np.array([[2 * TALLY_BITS], [TALLY_BITS], [0]])
-    return cells, (tallies.take(cells) >> shifts) & ((1 << TALLY_BITS) - 1)
+    return cells, (pick(tallies, cells) >> shifts) & ((1 << TALLY_BITS) - 1)
 
 
 def split(
@@ -266,7 +265,7 @@ def _descend(
     tested = np.maximum(decided["feature"], 0).astype(np.intp)
     switch = switches(2 * np.arange(len(decided)), decided["cut"])
     number = np.where(is_open, np.cumsum(is_open) - 1, -1)
-    moved = (s.moved_to(number.take(step(s.node, s.offset, bins, tested, switch))) for s in samples)
+    moved = (s.moved_to(pick(number, step(s.node, s.offset, bins, tested, switch))) for s in samples)
     return [sample for sample in moved if len(sample.node)]
 
 
@@ -284,13 +283,13 @@ def _best_cuts(
     of each drawn input's cells. The first of equally good cuts wins.
     """
     drawn = cells // BINS
-    smaller_side = np.minimum(running[0] - before[0].take(drawn), after[0].take(drawn) - running[0])
+    smaller_side = np.minimum(running[0] - pick(before[0], drawn), pick(after[0], drawn) - running[0])
     allowed = np.flatnonzero(smaller_side >= growth.min_leaf)
-    drawn = drawn.take(allowed)
+    drawn = pick(drawn, allowed)
     sides = []
     for row, weight in enumerate(growth.class_weights, start=1):
-        so_far = running[row].take(allowed)
-        sides += [weight * (so_far - before[row].take(drawn)), weight * (after[row].take(drawn) - so_far)]
+        so_far = pick(running[row], allowed)
+        sides += [weight * (so_far - pick(before[row], drawn)), weight * (pick(after[row], drawn) - so_far)]
     left_zeros, right_zeros, left_ones, right_ones = sides
     left, right = left_zeros + left_ones, right_zeros + right_ones
     gain = (left_ones * right_zeros - left_zeros * right_ones) ** 2 / (left * right * (left + right))

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from sievefold.arrays import pick
+
 BINS = 64
 # The deepest level whose paths fit in a signed 64-bit integer.
 MAX_DEPTH = 62
@@ -19,6 +21,8 @@ LEAF, OPEN, ABSENT, LARGE = -1, -2, -3, -4
 NO_CUT = 255
 # Class shares are fixed-point numbers, so that votes add up to the same total in any order.
 WHOLE_VOTE = 1 << 30
+# Rows are worked on in slices of about this many, whose arrays stay in the CPU's cache.
+SLICE_ROWS = 1 << 15
 
 TREE_NODE = np.dtype(
     [
@@ -87,10 +91,10 @@ def step(
     node: np.ndarray, offsets: np.ndarray, bins: np.ndarray, tested: np.ndarray, switch: np.ndarray
 ) -> np.ndarray:
     """Move rows one level down. `offsets` say where the rows begin in the flattened `bins`."""
-    cell = tested.take(node)
+    cell = pick(tested, node)
     cell += offsets
-    child = switch.take(node)
-    child += bins.take(cell)
+    child = pick(switch, node)
+    child += pick(bins, cell)
     child >>= 8
     return child
 
@@ -117,7 +121,8 @@ class Grove:
 
     def leaves(self, bins: np.ndarray, trees: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The leaf of every row in each of the chosen trees, as a matrix of trees by rows."""
-        return self.walk(bins, np.arange(len(bins)) * bins.shape[1], self.roots[trees, None])
+        slices = np.array_split(np.arange(len(bins)) * bins.shape[1], 1 + len(bins) // SLICE_ROWS)
+        return np.hstack([self.walk(bins, offsets, self.roots[trees, None]) for offsets in slices])
 
     def shares(self, pruning: Pruning) -> np.ndarray:
         """Per node, the class-1 share of the leaf that takes its place in the pruned forest."""

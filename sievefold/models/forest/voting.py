@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_matrix, gathered
+from sievefold.arrays import as_matrix, gathered, pick
 from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import Growth, times_drawn
@@ -142,7 +142,7 @@ def _count_votes(
                 continue
             cut = pruning._replace(trees=0)
             if cut not in shares_by_cut:
-                shares_by_cut[cut] = grove.shares(cut).take(leaves)
+                shares_by_cut[cut] = pick(grove.shares(cut), leaves)
             shares = shares_by_cut[cut][: trees.searchsorted(pruning.trees)]
             tally[0] += shares.sum(axis=0)
             if bags:
