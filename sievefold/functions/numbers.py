@@ -50,10 +50,11 @@ def f_tail_probability(f_value: Column, between_df: Column, within_df: Column) -
     """
     between_df, within_df = between_df.cast("double"), F.least(within_df, F.lit(LIMITING_DF))
     scaled = between_df * f_value
-    below = _regularized_beta(scaled / (within_df + scaled), between_df / 2, within_df / 2)
-    above = _regularized_beta(within_df / (within_df + scaled), within_df / 2, between_df / 2)
+    below = regularized_beta(scaled / (within_df + scaled), between_df / 2, within_df / 2)
+    above = regularized_beta(within_df / (within_df + scaled), within_df / 2, between_df / 2)
     return F.when(f_value == math.inf, 0.0).when(f_value < 1, 1 - below).when(f_value >= 1, above)
 
 
-def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
+def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    """The chance that a Beta(a, b) variable is at most `x`."""
     return F.java_method(F.lit(BETA_CLASS), F.lit("regularizedBeta"), x, a, b).cast("double")
