@@ -9,13 +9,13 @@ towards its relatives, and an unseen one inherits what is known of them, along w
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievefold.functions.columns import column
+from sievefold.functions.numbers import regularized_beta
 from sievefold.llm.rows import text_of
 from sievefold.llm.urls import (
     COMPOUND_SUFFIXES,
@@ -33,6 +33,7 @@ from sievefold.session import stored
 LEVELS = ("site", "domain", "suffix")
 MAX_BAD_RATE = 0.5
 CONFIDENCE = 0.95
+QUANTILE_BITS = 20
 # A prior's strength is the number of pages that it is worth. The default serves where no parent has two children.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 2.0, 10.0, 1000.0
 
@@ -114,7 +115,9 @@ def judge_urls(
     """Each page's `id`, `host`, `path`, fitting `rule`, `verdict`, and its host's `bad_rate` and `bad_rate_bound`.
 
     The longest fitting rule decides. Without one, a page is blocked if the lower posterior bound on
-    its host's rate of bad pages, at `confidence` in the normal approximation, exceeds `max_bad_rate`.
+    its host's rate of bad pages, at `confidence`, exceeds `max_bad_rate`. The bound is a quantile of
+    the beta posterior itself, which is far from normal for hosts with few or one-sided labels.
+
     A null URL or one without `://` has an empty host and path, and is judged as an unseen host.
     Without any labels nothing is blocked by reputation. Repeated rows each get a row, and an empty
     table gives an empty result.
@@ -124,8 +127,7 @@ def judge_urls(
     parts = parts.withColumns({"site": site_name(F.col("host")), "page": F.xxhash64("id", "path")})
     sites = stored(key_counts(parts, "site"), "sites")
 
-    spread = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("strength") + 1))
-    bound = F.greatest(F.col("bad_rate") - NormalDist().inv_cdf(confidence) * spread, F.lit(0.0))
+    bound = beta_quantile(1 - confidence, F.expr("strength * bad_rate"), F.expr("strength * (1 - bad_rate)"))
     rated = reputation.posteriors(sites.select("site")).select("site", "bad_rate", bound.alias("bad_rate_bound"))
 
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
@@ -144,6 +146,16 @@ def judge_urls(
     )
 
 
+def beta_quantile(share: float, a: Column, b: Column) -> Column:
+    """The value below which `share` of a Beta(a, b) distribution lies, rounded down to `QUANTILE_BITS` bits."""
+
+    def refined(low: Column, bit: Column) -> Column:
+        middle = low + F.pow(F.lit(0.5), bit)
+        return F.when(regularized_beta(middle, a, b) <= share, middle).otherwise(low)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(QUANTILE_BITS)), F.lit(0.0), refined)
+
+
 def _with_ancestors(sites: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
     with_suffix = sites.withColumn("suffix", public_suffix(F.col("site"), compound_suffixes))
     return with_suffix.withColumn("domain", registered_domain(F.col("site"), F.col("suffix")))

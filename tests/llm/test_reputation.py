@@ -2,9 +2,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sievefold.llm import queries
-from sievefold.llm.reputation import HostReputation, judge_urls
+from sievefold.llm.reputation import HostReputation, beta_quantile, judge_urls
 from sievefold.llm.urls import Rule
 from tests.helpers import plan_of
 from tests.llm.corpus import assert_same, stored_rows, table
@@ -83,3 +84,16 @@ def test_the_prior_is_recovered_and_shrinking_beats_raw_rates(spark):
     assert (errors**2).mean() < 0.5 * np.mean([(counts[host][1] / 12 - rate) ** 2 for host, rate in rates.items()])
     variances = found.bad_rate * (1 - found.bad_rate) / (found.strength + 1)
     assert (errors**2 / variances).mean() == pytest.approx(1, abs=0.3)
+
+
+def test_bounds_equal_the_beta_quantiles_that_have_a_closed_form(spark):
+    expected = {
+        (1.0, 1.0): 0.05,
+        (4.0, 1.0): 0.05 ** (1 / 4),
+        (1.0, 30.0): 1 - 0.95 ** (1 / 30),
+        (0.5, 0.5): np.sin(0.05 * np.pi / 2) ** 2,
+        (1e9, 1e9): 0.5 - 1.644854 * 0.5 / np.sqrt(2e9),
+    }
+    shapes = table(spark, expected, "a double, b double")
+    found = shapes.select("a", "b", beta_quantile(0.05, F.col("a"), F.col("b"))).collect()
+    assert {(a, b): bound for a, b, bound in found} == pytest.approx(expected, abs=2e-6)
