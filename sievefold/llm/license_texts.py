@@ -1,6 +1,6 @@
-"""The licences that a scan knows unless it is given others: short texts in full, and usual notices.
+"""The licences that a scan knows unless it is given others: short texts, digests of long ones, and notices.
 
-Names are SPDX identifiers. Long licences are best read from their files; see `licenses.read_catalogue`.
+Names are SPDX identifiers. Further licences can be read from their files; see `licenses.read_catalogue`.
 """
 
 from itertools import product
@@ -65,6 +65,42 @@ FULL_TEXTS = {
     "Apache-2.0": _APACHE_HEADER,
 }
 
+# The digests that a scan gives the published texts of long licences. A second one is of the text up to
+# "END OF TERMS AND CONDITIONS", since the appendix after that is often left out.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "80c444e4d07e17de052f9f31516cdcacb8bd04f14ba98fd4b0b1ec0116d6411f",
+        "aeb8b06f9817e0ca635acc8242d0d2c7c68a33ab5f9926c854406ccb8cc60865",
+    ],
+    "Artistic-1.0-Perl": ["e87cf48f8040b683df8b8b98961958631fd6508b0781da2fa5b56671df7b5301"],
+    "CC0-1.0": ["08947f46b89686b8feb6d7db276cd2c03a2ebcf76de8a8a17d64e93c793e0d9e"],
+    "GFDL-1.2": ["adea4076fc221365fc745fbc312e6f723e8943cb93b324d3858305c0023ab221"],
+    "GFDL-1.3": ["e3fa1d92d34aff6bb2ebd5d787e8a55848620e23264c120e57d08ee8ad0012b3"],
+    "GPL-1.0": [
+        "b9137337ed5a8dfd98e79769ae02ed70a8204d663d26cdf8f27b98deacbea7d2",
+        "43a2aede284c1490d2525de198f986a7a7048c28b67de3f56e8cad940e53a245",
+    ],
+    "GPL-2.0": [
+        "d66a325b63a9ce4dce79664fe81fd5d5b64d44d01f6b1ecc69cd3395eb2a297c",
+        "fd809f3a3e138e7517a795941a4f995db4c78ed173fb4694c31b0c4a731ed2ef",
+    ],
+    "GPL-3.0": [
+        "d54f339975a6db4728b2b34331c62bc87ee432b407782030088e328cce0b7710",
+        "12932ce2e2333ad3cef8e249ac7cdad0cc9695a6b43b8524c2621f8bd86875ed",
+    ],
+    "LGPL-2.0": [
+        "a8c68c146edace0ba39a1cfd62a515dec3b6e4463c506896efd50c0f2c513510",
+        "8c4c8e6b295f20556cc0d2ba4e2515eaeb128a58a932bcbe2a6ba36cbbdfcdb2",
+    ],
+    "LGPL-2.1": [
+        "ee9b76cea32c902fd70e3018c492245e78f05227ed5745dc8adecb658d5e792f",
+        "b5b7f0e53b5d0cb31166db6eec298f0b28e1ec7da63eea32aec6d5e74df8b516",
+    ],
+    "LGPL-3.0": ["a8afee8633f22eb88d21e147d6d7a9211fd052364f78a1714bb6b148c385e4a4"],
+    "MPL-1.1": ["41b7321bf8e80b6f5ba6fb5a26dbabdb6c805184cd62d4ceb8c3d2b8d20d2a3e"],
+    "MPL-2.0": ["df80a9abce8a5eccc0aa9ef436cc2f54fa63c34214442cb21846fc0f999fa3b4"],
+}
+
 # The GNU licences with their versions, and the elements that Creative Commons licences combine.
 _GNU = {"GPL": ("", ["2.0", "3.0"]), "LGPL": ("Lesser", ["2.1", "3.0"]), "AGPL": ("Affero", ["3.0"])}
 _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}

@@ -11,14 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.llm.license_texts import known_texts
+from sievefold.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from sievefold.llm.rows import row_key, text_of
 from sievefold.session import broadcast_if_few, small_table, stored
 
-# At the start of a lower-cased line: a copyright statement up to any "all rights reserved", or a list number.
+# At the start of a lower-cased line: a copyright statement up to any "all rights reserved".
 COPYRIGHT_STATEMENT = r"(?:copyright:?\h*+(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"
-LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=\h)"
-IMMATERIAL = rf"(?m)^[\h#*/;%!<>-]*+(?:{COPYRIGHT_STATEMENT}|{LIST_NUMBER})|[^a-z\n\p{{L}}\p{{N}}]++"
+# A lone "2." or "(b)". Rewrapping moves these to and from the starts of lines, so they go wherever they stand.
+LIST_NUMBER = r"(?<![^\s(])(?=(?:\d{1,2}|[a-z])[.)](?!\S))(?<!version\W{1,20})\w++"
+IMMATERIAL = rf"(?m)^[\h#*/;%!<>-]*+{COPYRIGHT_STATEMENT}|[^a-z\n\p{{L}}\p{{N}}]++|{LIST_NUMBER}"
 RESERVATION = "allrightsreserved"
 
 # Variant spellings and their canonical forms, as they read once blanks and hyphens are gone.
@@ -49,13 +50,16 @@ def canonical_lines(text: Column) -> Column:
 
 def whole_digest(lines: Column) -> Column:
     """The digest of canonical lines as one text, where "all rights reserved" belongs to the copyright line."""
-    body = F.array_join(F.array_remove(lines, RESERVATION), "")
-    return F.sha2(F.coalesce(F.nullif(body, F.lit("")), F.get(lines, 0), F.lit("")), 256)
+    body = F.replace(F.array_join(lines, ""), F.lit(RESERVATION))
+    without_body = F.when(F.size(lines) > 0, RESERVATION).otherwise("")
+    return F.sha2(F.coalesce(F.nullif(body, F.lit("")), without_body), 256)
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The `license` and `text` of every licence text and notice that the library ships."""
-    return small_table(spark, known_texts(), "license string, text string")
+    """Every `license` that the library knows, with a `text` that states it or with the `digest` of a long one."""
+    rows = [(name, text, None) for name, text in known_texts()]
+    rows += [(name, None, digest) for name, digests in LONG_TEXT_DIGESTS.items() for digest in digests]
+    return small_table(spark, rows, "license string, text string, digest string")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,23 +71,19 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(
     documents: DataFrame, catalogue: DataFrame | None = None, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Each document's `id`, its canonical `digest`, and what the `catalogue` of licence texts says of it.
+    """Each document's `id`, its canonical `digest`, and what the `catalogue` of licences says of it.
 
+    A catalogue row has a `license` and its `text`, or in an optional column that text's canonical `digest`.
     `text_license` is the licence of which the entire document is the text, or null; if several
     share that text, the first by name. `licenses` lists, sorted, all that match the document or an
     entire line of it. Null, empty and wordless texts have the digest of nothing and no licence.
-    Repeated rows each get a row, catalogue rows with a null are ignored, and an empty table gives
-    an empty result.
+    Repeated rows each get a row, catalogue rows without a name or with neither words nor a digest
+    are ignored, and an empty table gives an empty result.
     """
     if catalogue is None:
         catalogue = builtin_catalogue(documents.sparkSession)
-    known = (
-        catalogue.select("license", canonical_lines(text_of("text")).alias("lines"))
-        .where("license IS NOT NULL AND size(lines) > 0")
-        .select(whole_digest(F.col("lines")).alias("digest"), "license")
-        .distinct()
-    )
-    known = broadcast_if_few(stored(known.groupBy("digest").agg(F.collect_list("license").alias("found")), "licenses"))
+    known = _catalogue_digests(catalogue).groupBy("digest").agg(F.collect_set("license").alias("found"))
+    known = broadcast_if_few(stored(known, "licenses"))
 
     digests = F.array_prepend(F.transform("lines", lambda line: F.sha2(line, 256)), whole_digest(F.col("lines")))
     is_whole = F.col("place") == 0
@@ -102,3 +102,10 @@ def scan_licenses(
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(F.col("key.id").alias(id), "digest", "text_license", "licenses")
     )
+
+
+def _catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    given = F.lower("digest") if "digest" in catalogue.columns else F.lit(None).cast("string")
+    entries = catalogue.select("license", given.alias("given"), canonical_lines(text_of("text")).alias("lines"))
+    digest = F.when(F.size("lines") > 0, whole_digest(F.col("lines"))).otherwise(F.col("given"))
+    return entries.select("license", digest.alias("digest")).dropna()

@@ -1,12 +1,17 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from sievefold.llm import queries
-from sievefold.llm.license_texts import FULL_TEXTS, RIGHTS_RESERVED
+from sievefold.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS, RIGHTS_RESERVED
 from sievefold.llm.licenses import read_catalogue, scan_licenses
 from tests.helpers import plan_of
 from tests.llm.corpus import assert_same, odd_rows, prose, stored_rows, table
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "All rights reserved.": RIGHTS_RESERVED,
@@ -58,3 +63,29 @@ def test_odd_rows_against_a_catalogue_of_files(spark, tmp_path):
     digests = [hashlib.sha256(text).hexdigest() for text in (b"", b"", b"", b"one")]
     assert_same(scanned.where("doc_id BETWEEN 1 AND 4").select("doc_id", "digest"), enumerate(digests, 1))
     assert scan_licenses(table(spark, [])).collect() == []
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence files")
+def test_long_licences_are_known_rewrapped_and_without_their_appendix(spark):
+    def rewrapped(text: str) -> str:
+        lines = (line if "Copyright" in line else textwrap.fill(line, 45) for line in text.split("\n"))
+        return textwrap.indent("\n".join(lines), "// ").replace("icense", "icence").upper()
+
+    cases = []
+    for name in LONG_TEXT_DIGESTS:
+        files = (SYSTEM_LICENSES / file for file in (name, name.removesuffix(".0"), name.partition("-")[0]))
+        text = next(filter(Path.exists, files)).read_text()
+        terms = "".join(text.partition(END_OF_TERMS)[:2])
+        # The copyright holder is made up for the test.
+        cases += [(name, text), (name, f"Copyright 2031 Nobody Ltd\n{terms}"), (name, rewrapped(text))]
+        cases.append((None, text.replace(" not ", " ", 1)))
+    scanned = scan_licenses(table(spark, [(number, text) for number, (_, text) in enumerate(cases)]))
+    assert_same(scanned.select("doc_id", "text_license"), [(number, name) for number, (name, _) in enumerate(cases)])
+
+
+def test_list_numbers_may_move_but_versions_count(spark):
+    one_line = " ".join(FULL_TEXTS["BSD-3-Clause"].split())
+    notice = "Licensed under the GNU General Public License, version {}. "
+    texts = [one_line, one_line.replace(". ", ".\n"), notice.format(2), notice.format(3), notice.format(4)]
+    scanned = scan_licenses(table(spark, enumerate(texts))).select("doc_id", "text_license")
+    assert_same(scanned, enumerate(["BSD-3-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", None]))
