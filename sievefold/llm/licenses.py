@@ -18,8 +18,10 @@ from sievefold.session import broadcast_if_few, small_table, stored
 # At the start of a lower-cased line: a copyright statement up to any "all rights reserved".
 COPYRIGHT_STATEMENT = r"(?:copyright:?\h*+(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"
 # A lone "2." or "(b)". Rewrapping moves these to and from the starts of lines, so they go wherever they stand.
-LIST_NUMBER = r"(?<![^\s(])(?=(?:\d{1,2}|[a-z])[.)](?!\S))(?<!version\W{1,20})\w++"
-IMMATERIAL = rf"(?m)^[\h#*/;%!<>-]*+{COPYRIGHT_STATEMENT}|[^a-z\n\p{{L}}\p{{N}}]++|{LIST_NUMBER}"
+LIST_NUMBER = r"(?=(?:[a-z]|\d\d?)[.)](?!\S))(?<![^\s(])(?<!version\W{1,20})\w++"
+PUNCTUATION = r"[^a-z\n\p{L}\p{N}]++"
+# List numbers are looked for only where a word can begin, which spares a test at every letter.
+IMMATERIAL = rf"(?m)^(?:[\h#*/;%!<>-]*+{COPYRIGHT_STATEMENT}|{LIST_NUMBER})|{PUNCTUATION}(?:{LIST_NUMBER})?+"
 RESERVATION = "allrightsreserved"
 
 # Variant spellings and their canonical forms, as they read once blanks and hyphens are gone.
