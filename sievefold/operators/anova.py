@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
-from sievefold.functions.columns import column
+from sievefold.functions.columns import column, constant_array, quoted, sql_array
 from sievefold.functions.numbers import f_tail_probability, finite
 from sievefold.operators.ordering import rank_statistics
 from sievefold.operators.profile import with_variance_verdict
@@ -23,16 +23,11 @@ def anova_screen(dataset: Dataset, weak_above: float = WEAK_P_VALUE) -> DataFram
     Gaps take the median over all rows; rows without a label are left out after that.
     """
     numeric = dataset.numeric()
-    fills = medians(numeric.with_features(f for f in numeric.features if not f.is_indicator))
-    median = F.get(F.lit([fills.get(n) for n in numeric.names]).cast("array<double>"), "position")
-    # Centring leaves F as it is, and keeps small differences between large means accurate.
-    cells = (
-        numeric.cells(column(dataset.label).alias("label"))
-        .withColumn("value", F.coalesce("value", median) - F.zeroifnull(median))
-        .dropna(subset=["label", "value"])
-    )
+    classes = _class_moments(_filled_cells(numeric))
+    if any(feature.is_indicator for feature in numeric.features):
+        classes = classes.unionByName(_indicator_moments(numeric))
     p_value = f_tail_probability(F.col("f_value"), F.col("classes") - 1, F.col("n") - F.col("classes"))
-    tested = _f_statistics(cells).select("position", "f_value", p_value.alias("p_value"))
+    tested = _f_statistics(classes).select("position", "f_value", p_value.alias("p_value"))
     p_value = F.col("p_value")
     screened = numeric.per_feature(tested).withColumns(
         {
@@ -56,23 +51,69 @@ def vector_screen(rows: DataFrame, vector: str, label: str, divisor: float = 1.0
     """
     cells = rows.select(F.col(label).alias("label"), F.posexplode(vector).alias("position", "value"))
     variance = F.try_divide(F.col("between") + F.col("within"), F.col("n") - 1) / divisor**2
-    statistics = _f_statistics(cells).withColumn("variance", variance)
+    statistics = _f_statistics(_class_moments(cells)).withColumn("variance", variance)
     judged = with_variance_verdict(statistics, F.col("is_constant"))
     return judged.select("position", "variance", "verdict", "f_value")
 
 
-def _f_statistics(cells: DataFrame) -> DataFrame:
-    """Sums of squares and F per `position`, from one map-side aggregation of labelled cells."""
-    value, n = F.col("value"), F.col("n")
+def _filled_cells(numeric: Dataset) -> DataFrame:
+    """The labelled cells of all features but the indicators, with the median in their gaps."""
+    measures, position = _part(numeric, indicators=False)
+    fills = medians(measures)
+    median = F.get(F.lit([fills.get(n) for n in measures.names]).cast("array<double>"), "position")
+    # Centring leaves F as it is, and keeps small differences between large means accurate.
+    return (
+        measures.cells(column(numeric.label).alias("label"))
+        .withColumns({"value": F.coalesce("value", median) - F.zeroifnull(median), "position": position})
+        .dropna(subset=["label", "value"])
+    )
+
+
+def _indicator_moments(numeric: Dataset) -> DataFrame:
+    """The `_class_moments` of the indicators, which follow from each class's count of ones."""
+    flags, position = _part(numeric, indicators=True)
+    ones = sql_array([f"sum({quoted(flag.column)})" for flag in flags.features], "bigint")
+    return (
+        flags.rows.groupBy(column(numeric.label).alias("label"))
+        .agg(F.count("*").alias("n"), ones.alias("ones"))
+        .dropna(subset="label")
+        .select("label", "n", F.posexplode(F.col("ones").cast("array<double>")).alias("position", "ones"))
+        .withColumn("position", position)
+        .selectExpr(
+            "position",
+            "label",
+            "n",
+            "double(ones = n) AS low",
+            "double(ones > 0) AS high",
+            "ones / n AS mean",
+            "ones * (n - ones) / n / n AS variance",
+        )
+    )
+
+
+def _part(numeric: Dataset, indicators: bool) -> tuple[Dataset, Column]:
+    """The indicators, or the other features, and what a `position` among them is among all features."""
+    places = [place for place, feature in enumerate(numeric.features) if feature.is_indicator == indicators]
+    position = F.get(constant_array(list(map(str, places)), "int"), "position")
+    return numeric.with_features(numeric.features[place] for place in places), position
+
+
+def _class_moments(cells: DataFrame) -> DataFrame:
+    """Count, range, mean and variance per `position` and `label`, from one map-side aggregation of cells."""
+    value = F.col("value")
     uniform = F.min(value) == F.max(value)
-    classes = cells.groupBy("position", "label").agg(
+    return cells.groupBy("position", "label").agg(
         F.count("*").alias("n"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         F.avg(value).alias("mean"),
         F.when(uniform, 0.0).otherwise(F.var_pop(value)).alias("variance"),
     )
-    feature = Window.partitionBy("position")
+
+
+def _f_statistics(classes: DataFrame) -> DataFrame:
+    """Sums of squares and F per `position`, from the moments of its classes."""
+    n, feature = F.col("n"), Window.partitionBy("position")
     grand_mean = F.sum(n * F.col("mean")).over(feature) / F.sum(n).over(feature)
     return (
         classes.withColumn("offset", F.col("mean") - grand_mean)
