@@ -8,29 +8,34 @@ Repetition alone would keep unique adverts and comments, and would cut quoted pa
 articles. So markup that declares furniture or an article is believed too, and inside the body
 only what nearly every page of the host repeats is removed.
 
-A large host is dealt into slices that each see enough of its pages to learn the template, so no
-task grows with a host. Every page is in exactly one slice.
+A host that fits one slice is judged in one task. A larger one is suffix-sorted slice by slice, so no
+task grows with a host, and Spark adds up the counts over the whole host before any block is judged.
+Both ways give the same texts.
 """
 
 import math
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from sievefold.functions.columns import column
-from sievefold.llm.html_blocks import Block, BlockReader, Element, Zone
-from sievefold.llm.rows import bytes_of, in_shards, text_of, type_of
+from sievefold.llm.host_windows import Windows, common_windows, lone_windows, page_chunks, page_windows, with_windows
+from sievefold.llm.html_blocks import Block, BlockReader, Element, Zone, layout_of, parts_of, restored_blocks
+from sievefold.llm.rows import bytes_of, in_shards, or_empty, text_of, type_of
 from sievefold.llm.suffix_arrays import repeated_substrings
 from sievefold.llm.urls import url_host
 from sievefold.llm.winnowing import window_minima
-from sievefold.llm.words import as_list, bounds_of, split_words, sums_between
-from sievefold.session import broadcast_if_few, stored
+from sievefold.llm.words import as_list, bounds_of, slices, split_words, sums_between
+from sievefold.session import broadcast_if_few, stored, working_table
 
 MIN_REPEAT_TOKENS = 6
 PAGES_PER_SLICE = 128
@@ -65,6 +70,30 @@ class _Page:
         return self.is_prose(place) and not self.repeated[place] and self.stale[place] < COVERED_SHARE
 
 
+@dataclass
+class _Tally:
+    """What the distinct pages of a host have at one path of tags.
+
+    `containers` are those with text of their own on pages that declare no article, and `unique` is that
+    text in hundredths of a character. All are whole numbers, so their sums do not depend on the order.
+    """
+
+    blocks: int = 0
+    repeats: int = 0
+    containers: int = 0
+    unique: int = 0
+
+    def stale(self) -> float:
+        return self.repeats / max(self.blocks, 1)
+
+    def richness(self) -> float:
+        return self.unique / max(self.containers, 1)
+
+
+# By host and path of tags.
+_Tallies = defaultdict[tuple[int, int], _Tally]
+
+
 def extract_main_text(
     pages: DataFrame,
     id: str = "page_id",
@@ -80,6 +109,7 @@ def extract_main_text(
     empty html gives an empty text. Pages without a host are treated as one host. Repeated rows and
     other exact copies count as one page, so they never make each other's text boilerplate, and a
     page alone on its host is judged by its markup only. An empty table gives an empty result.
+    `pages_per_slice` and `shard_bytes` only divide the work; no text depends on them.
     """
     hosted = pages.select(
         column(id).alias("id"),
@@ -89,34 +119,147 @@ def extract_main_text(
     )
     # An empty page takes room in a task too.
     size = F.sum(F.length("data") + 256)
-    slices = F.ceil(F.greatest(F.count("*") / pages_per_slice, size / SLICE_BYTES))
-    hosts = stored(hosted.groupBy("host").agg(size.alias("bytes"), slices.alias("slices")), "hosts")
-    shards = max(1, math.ceil((hosts.agg(F.sum("bytes")).first()[0] or 0) / shard_bytes))
+    is_large = (F.count("*") > pages_per_slice) | (size > SLICE_BYTES)
+    hosts = stored(hosted.groupBy("host").agg(size.alias("bytes"), is_large.alias("is_large")), "hosts")
+    small_bytes, n_large = hosts.selectExpr("sum(bytes) FILTER (WHERE NOT is_large)", "count_if(is_large)").first()
+    shards = max(1, math.ceil((small_bytes or 0) / shard_bytes))
 
     def extract(shard: pa.Table) -> pa.Table:
-        texts = _main_texts(as_list(shard["data"].combine_chunks()), shard["slice"].to_pylist(), min_repeat_tokens)
+        texts = _main_texts(as_list(shard["data"].combine_chunks()), shard["host"].to_pylist(), min_repeat_tokens)
         return shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    sliced = hosted.join(broadcast_if_few(hosts.where("slices > 1")), "host", "left").selectExpr(
-        "id", "url", "data", "xxhash64(host, pmod(xxhash64(id, url, data), coalesce(slices, 1))) AS slice"
-    )
+    large = broadcast_if_few(hosts.where("is_large").select("host"))
     schema = f"id {type_of(hosted, 'id')}, url string, text string"
-    return in_shards(sliced, F.col("slice"), shards).applyInArrow(extract, schema).toDF(id, url, "text")
+    texts = in_shards(hosted.join(large, "host", "anti"), F.col("host"), shards).applyInArrow(extract, schema)
+    if n_large:
+        others = _large_host_texts(hosted.join(large, "host", "semi"), schema, min_repeat_tokens, pages_per_slice)
+        texts = texts.union(others) if small_bytes else others
+    return texts.toDF(id, url, "text")
+
+
+def _large_host_texts(hosted: DataFrame, schema: str, length: int, pages_per_slice: int) -> DataFrame:
+    """What `_main_texts` would give if one task could hold each host."""
+    pages = _parsed(hosted)
+    originals = pages.groupBy("host", "digest").agg(F.min(F.struct("source", "row"))["row"].alias("row"))
+    copies = stored(pages.select("row").join(originals.hint("merge"), "row", "anti"), "copies")
+    distinct = pages.join(broadcast_if_few(copies), "row", "anti")
+    least = F.ceil(F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.count("*"))).alias("least")
+    counted = distinct.groupBy("host").agg(F.count("*").alias("n_pages"), least)
+    template = common_windows(distinct, broadcast_if_few(stored(counted, "hosts")), length, pages_per_slice)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, streams in page_chunks(batches):
+            texts = []
+            for row, (page, _) in enumerate(_restored_pages(chunk, streams, length)):
+                tallies = defaultdict(_Tally)
+                if "tallies" in chunk.schema.names:
+                    page.repeated = chunk["repeated"][row].as_py()
+                    for tally in chunk["tallies"][row].as_py():
+                        path = tally.pop("path")
+                        tallies[page.host, path] = _Tally(**tally)
+                texts.append(_text(page, tallies))
+            yield chunk.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    def judged(rows: DataFrame, *evidence: str) -> DataFrame:
+        needed = rows.select("id", "url", "host", "bytes", "parts", "layout", *evidence)
+        return with_windows(needed, template, "template").mapInArrow(judge, schema)
+
+    # Where the markup declares the body, only the template is removed, and rarer repeats decide nothing.
+    texts, unmarked = judged(pages.where("NOT unmarked")), pages.where("unmarked")
+    unmarked_hosts = stored(unmarked.select("host").distinct(), "hosts")
+    if unmarked_hosts.isEmpty():
+        return texts
+
+    witnesses = distinct.join(broadcast_if_few(unmarked_hosts), "host", "semi")
+    marks = _repeat_marks(witnesses, template, length, pages_per_slice)
+    names = [field.name for field in fields(_Tally)]
+    by_path = marks.select("host", F.inline("tallies")).groupBy("host", "path")
+    totals = stored(by_path.agg(*(F.sum(name).alias(name) for name in names)), "tallies")
+    asked = unmarked.selectExpr("row", "host", "explode(paths) AS path").join(
+        broadcast_if_few(totals), ["host", "path"]
+    )
+    tallies = asked.groupBy("row").agg(F.collect_list(F.struct("path", *names)).alias("tallies"))
+    informed = unmarked.join(marks.drop("tallies"), ["host", "digest"]).join(tallies, "row")
+    return texts.union(judged(informed, "repeated", "tallies"))
+
+
+def _parsed(hosted: DataFrame) -> DataFrame:
+    """Read each page's html once, into a working table. Copies share a `digest`, and `source` ranks them."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sources in slices(batches):
+            reader, rows = BlockReader(), []
+            for source in sources:
+                blocks = reader.read(source.decode(errors="replace"))
+                parts = parts_of(blocks)
+                paths = {each.path for block in blocks for each in (block.element, block.element.parent) if each}
+                unmarked = max((block.element.zone for block in blocks[:-1]), default=None) is Zone.UNDECLARED
+                digest = xxhash.xxh3_128_digest(b"\n".join(parts))
+                rows.append((digest, _rank(source), len(source) + 256, unmarked, parts, layout_of(blocks), list(paths)))
+            yield batch.select(["id", "url", "host"]).append_column("page", pa.array(rows, page_type))
+
+    page = StructType.fromDDL(
+        "digest binary, source binary, bytes long, unmarked boolean, "
+        "parts array<binary>, layout string, paths array<long>"
+    )
+    page_type, spark = to_arrow_type(page), hosted.sparkSession
+    read = hosted.mapInArrow(parse, f"id {type_of(hosted, 'id')}, url string, host long, page {page.simpleString()}")
+    rows = read.select("id", "url", "host", "page.*", F.monotonically_increasing_id().alias("row"))
+    path = working_table(spark, rows.write.option("compression", "zstd"), "pages")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _repeat_marks(pages: DataFrame, template: DataFrame, length: int, pages_per_slice: int) -> DataFrame:
+    """For each distinct page, which blocks its host has `repeated`, and what it adds to the host's `tallies`."""
+    tally = StructType.fromDDL(", ".join(["path long", *(f"{field.name} long" for field in fields(_Tally))]))
+    tallies_type = pa.list_(to_arrow_type(tally))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, streams in page_chunks(batches):
+            repeated, tallies = [], []
+            for (page, windows), lone in zip(_restored_pages(chunk, streams, length), chunk["lone"], strict=True):
+                page.repeated = _covered_blocks(~windows.among(lone), windows.bounds, length)
+                repeated.append(page.repeated)
+                tallies.append([{"path": path, **vars(own)} for (_, path), own in _tallies([page]).items()])
+            marked = chunk.select(["host", "digest"]).append_column("repeated", pa.array(repeated))
+            yield marked.append_column("tallies", pa.array(tallies, tallies_type))
+
+    joined = pages.join(lone_windows(pages, length, pages_per_slice), "row", "left")
+    needed = joined.select("host", "digest", "bytes", "parts", "layout", or_empty("lone"))
+    schema = f"host long, digest binary, repeated array<boolean>, tallies array<{tally.simpleString()}>"
+    return stored(with_windows(needed, template, "template").mapInArrow(mark, schema), "marks")
+
+
+def _restored_pages(chunk: pa.RecordBatch, streams: list[list[bytes]], length: int) -> Iterator[tuple[_Page, Windows]]:
+    """Each parsed page with its template marked, and its windows."""
+    described = zip(streams, as_list(chunk["layout"]), as_list(chunk["host"]), chunk["template"], strict=True)
+    for (parts, layout, host, listed), windows in zip(described, page_windows(streams, length), strict=True):
+        template = _covered_blocks(windows.among(listed), windows.bounds, length)
+        yield _Page(restored_blocks(parts, layout), host, template=template), windows
+
+
+def _covered_blocks(chosen: np.ndarray, bounds: np.ndarray, length: int) -> list[bool]:
+    """Whether a page's `chosen` windows cover each of its blocks."""
+    covered = np.zeros(bounds[-1], bool)
+    covered[np.flatnonzero(chosen)[:, None] + np.arange(length)] = True
+    return (sums_between(covered, bounds)[1::2] >= COVERED_SHARE * np.diff(bounds)[1::2]).tolist()
+
+
+def _rank(source: bytes) -> bytes:
+    """Copies can differ in links and in what they hide. The one of lowest rank is counted for all."""
+    return xxhash.xxh3_64_digest(source)
 
 
 def _main_texts(sources: list[bytes], hosts: list[int], min_repeat_tokens: int) -> list[str]:
     reader, numbers = BlockReader(), {host: number for number, host in enumerate(set(hosts))}
-    pages, streams, rows = [], {}, []
-    for source, host in zip(sources, hosts, strict=True):
-        blocks = reader.read(source.decode(errors="replace"))
-        stream = (host, *(part.encode() for block in blocks for part in (" ".join(block.markup), block.text)))
-        rows.append(streams.setdefault(stream, len(pages)))
-        if rows[-1] == len(pages):
-            pages.append(_Page(blocks, numbers[host]))
+    streams, rows = {}, [None] * len(sources)
+    for row in sorted(range(len(sources)), key=lambda row: _rank(sources[row])):
+        blocks = reader.read(sources[row].decode(errors="replace"))
+        rows[row] = streams.setdefault((hosts[row], *parts_of(blocks)), _Page(blocks, numbers[hosts[row]])), blocks
+    pages = list(streams.values())
     _mark_repeats(pages, [part for stream in streams for part in stream[1:]], min_repeat_tokens)
-    richness = _container_richness(pages)
-    texts = ["\n".join(page.blocks[place].text for place in _kept_blocks(page, richness)) for page in pages]
-    return [texts[row] for row in rows]
+    tallies = _tallies(pages)
+    return [_text(replace(page, blocks=blocks), tallies) for page, blocks in rows]
 
 
 def _mark_repeats(pages: list[_Page], parts: list[bytes], length: int) -> None:
@@ -143,11 +286,8 @@ def _mark_repeats(pages: list[_Page], parts: list[bytes], length: int) -> None:
         (sums_between(reach >= least, tokens.bounds)[1::2] >= needed).tolist()
         for least in (2, np.repeat(nearly_all, np.diff(page_bounds)))
     )
-    places = [hash((page.host, block.element.path)) for page in pages for block in page.blocks]
-    place = np.unique(places, return_inverse=True)[1]
-    stale = (np.bincount(place, repeated) / np.bincount(place))[place].tolist()
     for page, (first, stop) in zip(pages, pairwise(block_bounds), strict=True):
-        page.repeated, page.template, page.stale = repeated[first:stop], template[first:stop], stale[first:stop]
+        page.repeated, page.template = repeated[first:stop], template[first:stop]
 
 
 def _unique_text(page: _Page) -> Counter[Element]:
@@ -160,22 +300,30 @@ def _unique_text(page: _Page) -> Counter[Element]:
     return +sizes
 
 
-def _container_richness(pages: list[_Page]) -> dict[tuple[int, int], float]:
-    """For each host and path of tags, the mean unique text in a container there, where no article is declared."""
-    totals, counts = Counter(), Counter()
+def _tallies(pages: Iterable[_Page]) -> _Tallies:
+    tallies = defaultdict(_Tally)
     for page in pages:
+        for block, repeated in zip(page.blocks, page.repeated, strict=True):
+            tally = tallies[page.host, block.element.path]
+            tally.blocks += 1
+            tally.repeats += repeated
         if _best_zone(page) is not Zone.ARTICLE:
             for element, size in _unique_text(page).items():
-                totals[page.host, element.path] += round(100 * size)
-                counts[page.host, element.path] += 1
-    return {place: total / counts[place] for place, total in totals.items()}
+                tally = tallies[page.host, element.path]
+                tally.containers += 1
+                tally.unique += round(100 * size)
+    return tallies
+
+
+def _text(page: _Page, tallies: _Tallies) -> str:
+    return "\n".join(page.blocks[place].text for place in _kept_blocks(page, tallies))
 
 
 def _best_zone(page: _Page) -> Zone:
     return max(block.element.zone for block in page.blocks)
 
 
-def _kept_blocks(page: _Page, richness: dict[tuple[int, int], float]) -> list[int]:
+def _kept_blocks(page: _Page, tallies: _Tallies) -> list[int]:
     zone = _best_zone(page)
     eligible = [place for place, block in enumerate(page.blocks[:-1]) if block.element.zone is zone]
     if zone is not Zone.UNDECLARED:
@@ -184,10 +332,10 @@ def _kept_blocks(page: _Page, richness: dict[tuple[int, int], float]) -> list[in
         size, own_size = (sum(len(page.blocks[place].text) for place in places) for places in (eligible, own))
         return own if own_size >= (1 - COVERED_SHARE) * size else eligible
 
-    sizes = _unique_text(page)
-    if not sizes:
+    if not eligible or not (sizes := _unique_text(page)):
         return []
-    body = max(sizes, key=lambda element: (richness[page.host, element.path], sizes[element]))
+    page.stale = [tallies[page.host, block.element.path].stale() for block in page.blocks]
+    body = max(sizes, key=lambda element: (tallies[page.host, element.path].richness(), sizes[element]))
     inside = range(body.first, body.stop or len(page.blocks))
     first, stop = inside.start, inside.stop
     while first > 0 and page.is_unique_prose(first - 1):

@@ -1,11 +1,14 @@
 """Cutting one page of forgiving HTML into blocks of visible text, with what the markup says of each."""
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
 
+import xxhash
+
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | [!?][^>]*+>?
@@ -122,7 +125,9 @@ class BlockReader:
         if tag in BLOCK_TAGS or declared is Zone.FURNITURE or self.open[tag]:
             parent = self.stack[-1]
             zone = _zone(tag, declared, parent.zone)
-            self.stack.append(Element(tag, parent, zone, hash((parent.path, token)), len(self.blocks)))
+            # Paths are compared across tasks, so they must hash alike everywhere and fit a signed long.
+            path = xxhash.xxh64_intdigest(token.encode(), parent.path) >> 1
+            self.stack.append(Element(tag, parent, zone, path, len(self.blocks)))
             self.open[tag] += 1
             self.markup.append(token)
 
@@ -141,6 +146,34 @@ class BlockReader:
         self.markup.append(f"</{element.tag}>")
 
 
+def parts_of(blocks: list[Block]) -> list[bytes]:
+    """Block after block, its markup and its text."""
+    return [part.encode() for block in blocks for part in (" ".join(block.markup), block.text)]
+
+
+def layout_of(blocks: list[Block]) -> str:
+    """What `parts_of` leaves out, as JSON: the blocks' links, their elements, and those elements' parents."""
+    numbers: dict[Element, int] = {}
+    for block in blocks:
+        for element in filter(None, (block.element.parent, block.element)):
+            numbers.setdefault(element, len(numbers))
+    elements = [(each.tag, numbers.get(each.parent), each.zone, each.path, each.first, each.stop) for each in numbers]
+    return json.dumps([elements, [(numbers[block.element], block.linked) for block in blocks]], separators=(",", ":"))
+
+
+def restored_blocks(parts: list[bytes], layout: str) -> list[Block]:
+    """The blocks that `parts_of` and `layout_of` describe."""
+    described, placed = json.loads(layout)
+    zones = list(Zone)
+    elements = [Element(tag, None, zones[zone], path, first, stop) for tag, _, zone, path, first, stop in described]
+    for element, (_, parent, *_) in zip(elements, described, strict=True):
+        element.parent = None if parent is None else elements[parent]
+    return [
+        Block(text.decode(), markup.decode().split(), elements[number], linked)
+        for markup, text, (number, linked) in zip(parts[::2], parts[1::2], placed, strict=True)
+    ]
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, Zone | None]:
     """A start tag as one token with its names but no numbers, and the zone that it declares, if any."""
     names = [re.findall("[a-z]+", name) for value in NAMING_ATTRIBUTE.findall(attributes) for name in value.split()]

@@ -1,6 +1,7 @@
 """All pages that these tests build are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -51,6 +52,38 @@ def test_repetition_finds_unmarked_furniture_in_every_slice_of_a_large_host(spar
     assert texts == {seed: "\n".join(story(seed)) for seed in range(150)}
 
 
+def test_a_notice_on_only_two_pages_of_a_large_host_is_removed(spark):
+    page = "<div class=x>{}</div><div class=y><p>{}</p></div>".format
+    rows = [(seed, "http://big.test/", page(prose(12, 5_000 + seed // 2), prose(40, seed))) for seed in range(600)]
+    extracted = extract_main_text(table(spark, rows, PAGE_SCHEMA))
+    assert_same(extracted.drop("url"), [(seed, prose(40, seed)) for seed in range(600)])
+
+
+@pytest.mark.parametrize("pages_per_slice", [1, 7, 1_000])
+def test_the_texts_do_not_depend_on_the_size_of_a_slice(spark, pages_per_slice):
+    def articles(pleading: int) -> list[str]:
+        plea = "<p>If you liked this story, please tell a friend about us.</p>"
+        return [f"<article><p>{prose(40, seed)}</p>{plea * (seed < pleading)}</article>" for seed in range(20)]
+
+    chance = random.Random(1)
+    pieces = [*SOUP, "<main>", "<div class=x>", "<h1>", *(prose(8, seed) for seed in range(25))]
+    columns = "<div class=x>{}</div><nav>n</nav><div class=y><p>{}</p></div>".format
+    hosts = {
+        "template": [*articles(18), *articles(18)[-1:] * 30],
+        "no-template": [*articles(17), *(f"{articles(17)[0]}<!-- {copy} -->" for copy in range(30))],
+        "adverts": [f"<div class=x>{prose(9, 500 + n // 3)}</div><div class=y><p>{prose(40, n)}" for n in range(10)],
+        "columns": [columns(prose(9 if seed else 90, 500 + seed), prose(40, seed)) for seed in range(10)],
+        "copies": [f"<div><p>{prose(30, 1)}{tag}{prose(9, 2)}" for tag in ("<p>", "<p hidden>", "<p><a>")] * 3,
+        "soup": ["", "<nav>n", *(" ".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(60))],
+        "alone": [unmarked_page(story(1), 1)],
+    }
+    rows, expected = [], []
+    for host, pages in hosts.items():
+        rows += [(number, f"http://{host}.test/", page) for number, page in enumerate(pages)]
+        expected += [(number, f"http://{host}.test/", text) for number, text in enumerate(one_host(*pages))]
+    assert_same(extract_main_text(table(spark, rows, PAGE_SCHEMA), pages_per_slice=pages_per_slice), expected)
+
+
 def test_copies_and_quotations_stay_in_the_article():
     stories = [story(1), story(1), [*story(2), story(3)[1]], story(3)]
     pages = [unmarked_page(blocks, seed) for seed, blocks in enumerate(stories)]
@@ -99,4 +132,5 @@ def test_odd_rows(spark):
     rows += [(4, None, "b")] * 2
     expected = [(*row[:2], text) for row, text in zip(rows, ["", "", "a", long, "b", "b"], strict=True)]
     assert_same(extract_main_text(table(spark, rows, PAGE_SCHEMA)), expected)
+    assert_same(extract_main_text(table(spark, rows, PAGE_SCHEMA), pages_per_slice=1), expected)
     assert extract_main_text(table(spark, [], PAGE_SCHEMA)).collect() == []
