@@ -26,7 +26,8 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 # The largest share of a text's word characters that may lie inside repeated n-grams, by n.
-MAX_GRAM_COVERAGE = MappingProxyType({2: 0.7, 3: 0.6, 5: 0.5, 10: 0.4})
+# First occurrences count too, which at most doubles a share, so 5 and 10 have twice the published limits.
+MAX_GRAM_COVERAGE = MappingProxyType({2: 0.7, 3: 0.6, 5: 0.3, 10: 0.2})
 MAX_LINE_COVERAGE = 0.2
 MEASURED_BYTES = 512 << 10
 # White space and UTF-8 continuation bytes: what is left has one byte per character of a word.

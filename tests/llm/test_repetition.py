@@ -53,10 +53,21 @@ def test_each_rule_rejects_on_its_own(spark):
         (prose(100, 2), False, True),
         (None, True, False),
         (prose(19, 3), True, False),
-        (f"{passage} {prose(70, 4)} {passage}", False, True),
+        (f"{passage} {prose(70, 4)} {passage}", False, False),
         (f"{passage} {prose(69, 4)} {passage}", True, False),
         (" ".join(word for word in prose(20, 5).split() for _ in range(4)), False, False),
         ("\n".join(f"{prose(6, seed)}\nsubscribe to our newsletter" for seed in range(9)), False, False),
     ]
     judged = judge_repetition(table(spark, [(number, case[0]) for number, case in enumerate(cases)]))
     assert_same(judged.select("doc_id", "base_failed", "kept"), [(n, *case[1:]) for n, case in enumerate(cases)])
+
+
+def test_long_grams_reject_texts_that_pass_the_base_rule(spark):
+    def repeating(length: int, times: int) -> str:
+        """A hundred made-up words of equal size, among which one passage recurs."""
+        step = 100 // times
+        return " ".join(f"r{n % step:03}" if n % step < length and n < step * times else f"w{n:03}" for n in range(100))
+
+    cases = [(repeating(10, 2), True), (repeating(11, 2), False), (repeating(5, 6), True), (repeating(5, 7), False)]
+    judged = judge_repetition(table(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert_same(judged.select("doc_id", "base_failed", "kept"), [(n, False, kept) for n, (_, kept) in enumerate(cases)])
