@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset
 from sievefold.evaluation.search import list_candidates
 from sievefold.models.base import SIDES, Model
-from sievefold.models.forest import RandomForest, binning, crowns, growing, voting
+from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, voting
 from sievefold.models.forest.binning import binned_blocks, side_binning
 from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
 from sievefold.models.forest.learner import plan_growth
@@ -317,3 +317,17 @@ def test_features_per_split_take_the_floor(rule, count):
 def test_bad_options_are_rejected(options):
     with pytest.raises(ValueError):
         RandomForest().with_options(**options)
+
+
+def test_shipped_rows_leave_in_waves_that_change_no_tree(training, monkeypatch):
+    growths = [plan_growth(training, [RandomForest(6, 8).trial(training, fold)]) for fold in (1, 2)]
+    blocks, finished = binned_blocks(training, [1, 2]), calls_of(monkeypatch, growing, "finish_trees")
+    at_once = grow_forests(blocks, growths)
+    ((*_, loads, _, _),) = finished
+    room = 0.9 * min(load.bytes for load in loads.values())
+    monkeypatch.setattr(growing, "WAVE_BYTES", room / training.dataset.spark.sparkContext.defaultParallelism)
+    turns = calls_of(monkeypatch, branches, "stored")
+    for folder, in_waves in zip(at_once, grow_forests(blocks, growths), strict=True):
+        assert_same_trees(folder, in_waves)
+    assert [list(call[4]) for call in finished] == [[0, 1], [0], [1]]
+    assert len(turns) == sum(math.ceil(load.bytes / room) for load in loads.values())
