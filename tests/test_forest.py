@@ -8,9 +8,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from sievefold.dataset import Dataset
-from sievefold.evaluation.search import list_candidates
+from sievefold.evaluation.search import list_candidates, validate_candidates
 from sievefold.models.base import SIDES, Model
-from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, voting
+from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, learner, voting
 from sievefold.models.forest.binning import binned_blocks, side_binning
 from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
 from sievefold.models.forest.learner import plan_growth
@@ -19,6 +19,8 @@ from sievefold.models.forest.storage import read_trees
 from sievefold.models.forest.trees import BINS, MAX_DEPTH, OPEN, WHOLE_VOTE, bin_edges
 from sievefold.models.persistence import load_model, save_model
 from sievefold.models.training import TrainingSet
+from sievefold.session import shared_folder
+from sievefold.sources.folders import entries
 from tests.helpers import assert_rows, plan_of
 
 
@@ -331,3 +333,20 @@ def test_shipped_rows_leave_in_waves_that_change_no_tree(training, monkeypatch):
         assert_same_trees(folder, in_waves)
     assert [list(call[4]) for call in finished] == [[0, 1], [0], [1]]
     assert len(turns) == sum(math.ceil(load.bytes / room) for load in loads.values())
+
+
+def test_a_search_keeps_one_batch_of_trees_at_a_time(spark, training, monkeypatch):
+    def tables() -> set[str]:
+        return {name for name in entries(spark, shared_folder(spark)) if name.startswith("trees-")}
+
+    def search() -> list:
+        candidates = [{"n_estimators": trees, "min_samples_leaf": 9} for trees in (2, 3)]
+        fits = validate_candidates(training, RandomForest(max_features="all"), candidates, "accuracy")
+        return sorted(fits.drop("fit_seconds", "score_seconds").collect())
+
+    earlier, kept = tables(), []
+    at_once = search()
+    monkeypatch.setattr(learner, "BATCH_NODES", 1)
+    monkeypatch.setattr(learner, "grow_forests", lambda *plan: kept.append(tables()) or grow_forests(*plan))
+    assert search() == at_once
+    assert [*kept, tables()] == [earlier] * 4
