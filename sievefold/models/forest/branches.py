@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_records, pack_slices, run_bounds, unpack_slices
+from sievefold.arrays import as_records, pack_slices, pick, run_bounds, unpack_slices
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import (
     GROWING_NODE,
@@ -25,7 +25,7 @@ from sievefold.models.forest.splitting import (
     grow_branches,
 )
 from sievefold.models.forest.storage import Tree, as_pieces, groves, piece_schema
-from sievefold.models.forest.trees import OPEN, Grove
+from sievefold.models.forest.trees import OPEN, Grove, RowSets, row_slices
 from sievefold.session import MAX_TASKS, stored
 
 SHIPMENT_SCHEMA = "forest int, shipment bigint, keys binary, labels binary, bins binary"
@@ -86,8 +86,9 @@ def finish_trees(
             for forest in loads:
                 rows = growths[forest].fitted_rows(block)
                 leading = (tree for tree in trees_of(forest) if tree[0] % turns == turn and tree[1]["leads"].any())
-                for _, grove in groves(leading, len(rows.keys), growths[forest].batch_rows):
-                    yield _shipments(forest, rows, grove)
+                if slices := row_slices(rows.bins):
+                    for _, grove in groves(leading, len(rows.keys), growths[forest].batch_rows):
+                        yield _shipments(forest, rows, slices, grove)
 
     def grow(nodes: pa.Table, shipments: pa.Table) -> pa.Table:
         forest = nodes["forest"][0].as_py()
@@ -122,12 +123,14 @@ def finish_trees(
     return reduce(DataFrame.unionByName, grown, pieces)
 
 
-def _shipments(forest: int, rows: BinnedRows, grove: Grove) -> pa.RecordBatch:
+def _shipments(forest: int, rows: BinnedRows, slices: Sequence[RowSets], grove: Grove) -> pa.RecordBatch:
     """One block's rows for each shipment that a node of the grove leads."""
-    reached = grove.leaves(rows.bins)
-    tree, row = np.nonzero(grove.nodes["leads"].take(reached))
-    order = np.argsort(reached[tree, row], kind="stable")
-    row, destinations = row[order], reached[tree[order], row[order]]
+    reached = np.hstack(list(grove.leaves(slices)))
+    shipped = np.flatnonzero(pick(grove.nodes["leads"] > 0, reached))
+    # NumPy sorts narrow integers by radix.
+    destinations = pick(reached, shipped).astype(np.min_scalar_type(len(grove.nodes)))
+    order = np.argsort(destinations, kind="stable")
+    row, destinations = pick(shipped, order) % len(rows.keys), pick(destinations, order)
     bounds = run_bounds(destinations)
     shipments = grove.nodes["shipment"][destinations[bounds[:-1]]]
     cargo = {name: pack_slices(values.take(row, axis=0), bounds) for name, values in rows._asdict().items()}

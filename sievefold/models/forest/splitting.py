@@ -62,6 +62,7 @@ TALLIES = np.array(
 DRAW_BITS = 16
 DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS)])
 DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS) + 0.5).astype(np.uint8)
+LEAST_DRAWN_HASH = np.uint64(int(DRAWS.searchsorted(1)) << (64 - DRAW_BITS))
 # Bounds the rows, times the inputs drawn for each, that go into one histogram of a task.
 BATCH_VALUES = 3 << 18
 
@@ -138,6 +139,11 @@ def times_drawn(row_keys: np.ndarray, keys_of_trees: np.ndarray) -> np.ndarray:
     return pick(DRAWS, ((row_keys * keys_of_trees) >> (64 - DRAW_BITS)).view(np.intp))
 
 
+def is_drawn(hashes: np.ndarray) -> np.ndarray:
+    """Whether `times_drawn` is above zero, given the products of its arguments."""
+    return hashes >= LEAST_DRAWN_HASH
+
+
 def plant(trees: Sequence[int]) -> np.ndarray:
     """Roots, yet to be split, for the given trees."""
     roots = np.zeros(len(trees), GROWING_NODE)

@@ -5,7 +5,8 @@ of a tree that were grown in different tasks are therefore joined just by sortin
 sorted order alone says where each node's children are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,11 @@ NO_CUT = 255
 WHOLE_VOTE = 1 << 30
 # Rows are worked on in slices of about this many, whose arrays stay in the CPU's cache.
 SLICE_ROWS = 1 << 15
+# Bit masks beat walking row by row from this many rows on, down to this level, while it has this few nodes.
+MASKED_ROWS, MASKED_LEVELS, MASKED_NODES = 1 << 13, 16, 256
+# The masks that every `RowSets` begins with. Each leaves empty the side, left or right, that has its number.
+EVERYONE, NOBODY = 0, 1
+SIDES = np.arange(2)
 
 TREE_NODE = np.dtype(
     [
@@ -108,21 +114,67 @@ class Grove:
         is_root, self._splits = nodes["path"] == 1, nodes["feature"] >= 0
         self.roots = np.flatnonzero(is_root)
         first_child = np.cumsum(is_root + 2 * self._splits) - 2
-        self._left = np.where(self._splits, first_child, np.arange(len(nodes)))
+        self._places = np.arange(len(nodes))
+        self._left = np.where(self._splits, first_child, self._places)
         self._feature = np.maximum(nodes["feature"], 0).astype(np.intp)
         self._switch = switches(self._left, np.where(self._splits, nodes["cut"], NO_CUT))
+        self._test = self._feature * BINS + np.where(self._splits, nodes["cut"], BINS - 1)
 
-    def walk(self, bins: np.ndarray, offsets: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The node where each row, given by its offset, ends up from its `start`; the two broadcast."""
+    def walk(self, bins: np.ndarray, offsets: np.ndarray, start: np.ndarray, level: int = 0) -> np.ndarray:
+        """The node where each row, given by its offset, ends up from its `start` on a `level`; the two broadcast."""
         node = np.broadcast_to(start, np.broadcast_shapes(start.shape, offsets.shape))
-        for _ in range(self.depth):
+        for _ in range(level, self.depth):
             node = step(node, offsets, bins, self._feature, self._switch)
         return node
 
-    def leaves(self, bins: np.ndarray, trees: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The leaf of every row in each of the chosen trees, as a matrix of trees by rows."""
-        slices = np.array_split(np.arange(len(bins)) * bins.shape[1], 1 + len(bins) // SLICE_ROWS)
-        return np.hstack([self.walk(bins, offsets, self.roots[trees, None]) for offsets in slices])
+    def leaves(self, slices: Sequence["RowSets"]) -> Iterator[np.ndarray]:
+        """Per slice, the leaf of every row in each tree, as a matrix of trees by rows."""
+        if sum(len(rows.bins) for rows in slices) < MASKED_ROWS:
+            yield from (self.walk(rows.bins, rows.offsets(), self.roots[:, None]) for rows in slices)
+            return
+        descents = [self.descend(slices, root) for root in self.roots]
+        for rows in slices:
+            leaves = np.empty((len(descents), len(rows.bins)), np.intp)
+            for of_tree, (ends, routes) in zip(leaves, map(next, descents), strict=True):
+                ends.take(routes, out=of_tree, mode="wrap")
+            yield leaves
+
+    def descend(self, slices: Sequence["RowSets"], root: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per slice: some nodes, and for each row the place among them of its leaf in one tree.
+
+        Each node divides the mask of its rows, 64 at a stroke, and the turns that a row takes spell
+        out its leaf. From a level with too many nodes on, rows walk singly.
+        """
+        levels, ends, is_complete = [], np.array([root]), True
+        for level in self._levels(slices, ends):
+            if len(levels) == MASKED_LEVELS or len(level.place) > MASKED_NODES * len(slices):
+                is_complete = False
+                break
+            levels.append(level)
+            ends = (self._left[ends, None] + self._splits[ends, None] * SIDES).ravel()
+        for number, rows in enumerate(slices):
+            turns = np.zeros((len(levels), rows.words), np.uint64)
+            for turn, (_, right) in zip(turns, rows.divided(levels, number), strict=False):
+                np.bitwise_or.reduce(right, out=turn)
+            routes = _as_numbers(turns)[: len(rows.bins)]
+            if is_complete:
+                yield ends, routes
+            else:
+                yield self._places, self.walk(rows.bins, rows.offsets(), pick(ends, routes), len(levels))
+
+    def _levels(self, slices: Sequence["RowSets"], roots: np.ndarray) -> Iterator["Level"]:
+        """The splitting nodes, level by level, leaving out for each slice those that its ranges of bins rule out."""
+        mask_of, numbers = np.stack([rows.mask_of for rows in slices]), np.arange(len(slices) + 1)
+        roots = roots[self._splits[roots]]
+        part, place = numbers[:-1].repeat(len(roots)), np.tile(roots, len(slices))
+        source = np.zeros_like(place)
+        while len(place):
+            test, bounds = mask_of[part, self._test[place]], part.searchsorted(numbers)
+            yield Level(place, source, test, bounds.tolist())
+            children = self._left[place, None] + SIDES
+            parent, side = np.nonzero(self._splits[children] & (test[:, None] != SIDES))
+            part, place = part[parent], children[parent, side]
+            source = parent - bounds[part] + side * (bounds[part + 1] - bounds[part])
 
     def shares(self, pruning: Pruning) -> np.ndarray:
         """Per node, the class-1 share of the leaf that takes its place in the pruned forest."""
@@ -146,7 +198,7 @@ class Grove:
         """
         shares, changes = self.shares(pruning), np.zeros(BINS + 1)
         place = self.roots
-        rows = np.tile(sets.everyone, (len(place), 1))
+        rows = np.tile(sets.above[EVERYONE], (len(place), 1))
         low, high = np.zeros(len(place), np.intp), np.full(len(place), BINS)
         while len(place):
             ends = np.flatnonzero(~self._splits[place])
@@ -156,7 +208,7 @@ class Grove:
             place, rows, low, high = place[going], rows[going], low[going], high[going]
             tested, above = self._feature[place], self.nodes["cut"][place] + 1
             is_probed = tested == feature
-            left = rows & sets.up_to[tested, np.where(is_probed, BINS, above) - 1]
+            left = rows & ~sets.above[np.where(is_probed, NOBODY, sets.mask_of[self._test[place]])]
             np.bitwise_xor(rows, left, out=rows, where=~is_probed[:, None])
             rows = np.concatenate([left, rows])
             low = np.concatenate([low, np.where(is_probed, above, low)])
@@ -165,12 +217,78 @@ class Grove:
         return np.cumsum(changes)[probe_bins]
 
 
+class Level(NamedTuple):
+    """The nodes that split on one level, for several slices of rows; `bounds` says which belong to each.
+
+    `source` is a node's place among the left and then the right sides of the slice's level above.
+    """
+
+    place: np.ndarray
+    source: np.ndarray
+    test: np.ndarray
+    bounds: list[int]
+
+
 class RowSets:
-    """Sets of rows as bit masks: `everyone`, and `up_to[input, bin]`, the rows in no higher bin."""
-
-    def __init__(self, bins: np.ndarray) -> None:
-        padded = np.full((bins.shape[1], -(-len(bins) // 64) * 64), NO_CUT, np.uint8)
-        padded[:, : len(bins)] = bins.T
-        self.everyone = np.packbits(np.arange(padded.shape[1]) < len(bins)).view(np.uint64)
-        masks = [np.packbits(padded <= top, axis=1).view(np.uint64) for top in range(BINS)]
-        self.up_to = np.stack(masks, axis=1)
+    """A `span` of binned rows with bit masks: `above[mask_of[input * BINS + bin]]` holds those in a higher bin."""
+
+    def __init__(self, bins: np.ndarray, span: slice = slice(None)) -> None:
+        self.bins, self.span = bins[span], span
+        self.words = -(-len(self.bins) // 64)
+
+    def offsets(self) -> np.ndarray:
+        """Where the rows begin in the flattened bins."""
+        return np.arange(0, self.bins.size, self.bins.shape[1])
+
+    @cached_property
+    def mask_of(self) -> np.ndarray:
+        columns, cuts = np.ascontiguousarray(self.bins.T), np.arange(BINS)
+        some_below, some_above = columns.min(axis=1)[:, None] <= cuts, columns.max(axis=1)[:, None] > cuts
+        divides = (some_below & some_above).ravel()
+        return np.where(divides, NOBODY + np.cumsum(divides), np.where(some_above.ravel(), EVERYONE, NOBODY))
+
+    @cached_property
+    def above(self) -> np.ndarray:
+        masks = np.zeros((self.mask_of.max() + 1, 8 * self.words), np.uint8)
+        used = masks[:, : -(-len(self.bins) // 8)]
+        used[EVERYONE] = np.packbits(np.ones(len(self.bins), bool))
+        for column, places in zip(np.ascontiguousarray(self.bins.T), self.mask_of.reshape(-1, BINS), strict=True):
+            cuts = np.flatnonzero(places > NOBODY).astype(np.uint8)
+            used[places[cuts]] = np.packbits(column > cuts[:, None], axis=1)
+        return masks.view(np.uint64)
+
+    def divided(self, levels: Sequence[Level], number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per level: the nodes of this slice, which has that `number`, and masks of the rows that turn right there."""
+        members = self.above[EVERYONE, None]
+        for place, source, test, bounds in levels:
+            first, stop = bounds[number : number + 2]
+            sides = np.empty((2, stop - first, self.words), np.uint64)
+            left = members.take(source[first:stop], axis=0, out=sides[0], mode="wrap")
+            right = self.above.take(test[first:stop], axis=0, out=sides[1], mode="wrap")
+            right &= left
+            yield place[first:stop], right
+            left ^= right
+            members = sides.reshape(-1, self.words)
+
+
+def alike_together(bins: np.ndarray) -> np.ndarray:
+    """An order of the rows in which a slice reaches few nodes: by their inputs, those with the fewest bins first."""
+    if len(bins) <= SLICE_ROWS:
+        return np.arange(len(bins))
+    columns = np.ascontiguousarray(bins.T)
+    return np.lexsort(sorted(columns, key=lambda column: -np.count_nonzero(np.bincount(column))))
+
+
+def row_slices(bins: np.ndarray) -> list[RowSets]:
+    """The rows in even slices of at most `SLICE_ROWS`, none of them empty."""
+    rows, parts = len(bins), -(-len(bins) // SLICE_ROWS)
+    return [RowSets(bins, slice(part * rows // parts, (part + 1) * rows // parts)) for part in range(parts)]
+
+
+def _as_numbers(masks: np.ndarray) -> np.ndarray:
+    """Per row, the number whose binary digits say which of up to 16 masks hold the row."""
+    low = np.zeros(64 * masks.shape[1], np.uint8)
+    for digit in np.unpackbits(masks[-8:].view(np.uint8), axis=1):
+        low += low
+        low += digit
+    return low if len(masks) <= 8 else (_as_numbers(masks[:-8]).astype(np.uint16) << 8) | low

@@ -3,10 +3,12 @@
 Whatever the size of a forest, scoring is one pass that shuffles and stores nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,13 @@ from pyspark.sql import functions as F
 from sievefold.arrays import as_matrix, gathered, pick
 from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
-from sievefold.models.forest.splitting import Growth, times_drawn
+from sievefold.models.forest.splitting import Growth, is_drawn
 from sievefold.models.forest.storage import groves, read_pieces, read_trees
-from sievefold.models.forest.trees import WHOLE_VOTE, Binning, Pruning, RowSets
+from sievefold.models.forest.trees import WHOLE_VOTE, Binning, Pruning, RowSets, alike_together, row_slices
 from sievefold.operators.metrics import OUT_OF_BAG, VALID
 
 # The trees are read once for this many rows.
-VOTING_ROWS = 1 << 17
+VOTING_ROWS = 1 << 18
 # Trees are walked together until their nodes plus one copy of the rows for each reach this size.
 GROVE_SIZE = 1 << 16
 # Bounds the nodes of a grove times the rows that are probed at a time.
@@ -131,21 +133,33 @@ def _count_votes(
     """
     votes = np.zeros((len(prunings), 3 if bags else 1, len(bins)), np.int64)
     wanted = read_trees(folder, limit=max(pruning.trees for pruning in prunings))
+    order = alike_together(bins)
+    slices = row_slices(bins.take(order, axis=0))
+    row_keys, tree_keys = (bags[0].take(order), bags[1]) if bags else (None, None)
+    # Of the prunings that cut alike, a tree votes only in the smallest that has it. Larger ones add those up later.
+    alike = defaultdict(list)
+    for tally, pruning in sorted(zip(votes, prunings, strict=True), key=itemgetter(1)):
+        alike[pruning._replace(trees=0)].append((pruning.trees, tally))
     for trees, grove in groves(wanted, len(bins), GROVE_SIZE):
-        leaves = grove.leaves(bins)
-        if bags:
-            row_keys, tree_keys = bags
-            left_out = times_drawn(row_keys, tree_keys[trees, None]) == 0
-        shares_by_cut = {}
-        for tally, pruning in zip(votes, prunings, strict=True):
-            if pruning.trees <= trees[0]:
-                continue
-            cut = pruning._replace(trees=0)
-            if cut not in shares_by_cut:
-                shares_by_cut[cut] = pick(grove.shares(cut), leaves)
-            shares = shares_by_cut[cut][: trees.searchsorted(pruning.trees)]
-            tally[0] += shares.sum(axis=0)
+        node_shares = {cut: grove.shares(cut) for cut, sizes in alike.items() if sizes[-1][0] > trees[0]}
+        ballots = [
+            (place, shares, next(tally for size, tally in alike[cut] if size > tree))
+            for place, tree in enumerate(trees.tolist())
+            for cut, shares in node_shares.items()
+            if alike[cut][-1][0] > tree
+        ]
+        for rows, leaves in zip(slices, grove.leaves(slices), strict=True):
             if bags:
-                tally[1] += (shares * left_out[: len(shares)]).sum(axis=0)
-                tally[2] += left_out[: len(shares)].sum(axis=0)
+                left_out = ~is_drawn(row_keys[rows.span] * tree_keys[trees, None])
+            for place, shares, tally in ballots:
+                cast = pick(shares, leaves[place])
+                tally[0, rows.span] += cast
+                if bags:
+                    tally[1, rows.span] += cast * left_out[place]
+                    tally[2, rows.span] += left_out[place]
+    for sizes in alike.values():
+        for (_, smaller), (_, larger) in pairwise(sizes):
+            larger += smaller
+    for tally in votes:
+        tally[:, order] = tally.copy()
     return votes
