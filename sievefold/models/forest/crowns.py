@@ -8,31 +8,37 @@ grown this way is its crown. Crowns are a table with one row per node.
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_columns, as_lists, as_records, schema_of
+from sievefold.arrays import as_columns, as_records, gathered, pack_slices, pick, schema_of, unpack_slices
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import (
     GROWING_NODE,
     MAX_TALLIED_ROWS,
     BinnedRows,
     Growth,
+    Sample,
     bootstrap,
     draw_features,
     histogram,
+    sampled,
     split,
 )
 from sievefold.models.forest.storage import Tree, groves
-from sievefold.models.forest.trees import ABSENT, BINS, LARGE, OPEN, Grove
+from sievefold.models.forest.trees import ABSENT, BINS, LARGE, MASKED_ROWS, OPEN, Grove, RowSets, row_slices
 
 # The histogram cells that a task counts into at a time, and that it receives for one group of nodes.
 CELLS_AT_ONCE = 1 << 22
+CELLS_PER_BATCH = 1 << 17
 # A node's histogram of one block takes about as much room in a shuffle as this many rows.
 HISTOGRAM_ROWS = 16
+# Sifting out the rows of large nodes pays if they are less than this share of a tree's rows.
+SIFTED_SHARE = 0.85
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,21 @@ class Sizing:
         return (nodes["feature"] == OPEN) & (nodes["counts"][:, 0] > np.minimum(worthwhile, fitting))
 
 
+class Histograms(NamedTuple):
+    """Nodes, how many occupied cells each has, and all those `cells` with their three `counts`."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def as_batch(self, forest: int) -> pa.RecordBatch:
+        """One row per node. Spark moves bytes whole, where it would convert an array number by number."""
+        bounds, forests = np.append(0, np.cumsum(self.sizes)), np.full(len(self.nodes), forest, np.int32)
+        packed = {"cells": pack_slices(self.cells, bounds), "cell_counts": pack_slices(self.counts, bounds)}
+        return pa.record_batch({"forest": forests, **as_columns(self.nodes), **packed})
+
+
 def crown_schema() -> str:
     """The `forest` and the fields of a `GROWING_NODE`."""
     return f"forest int, {schema_of(as_columns(np.empty(0, GROWING_NODE)))}"
@@ -79,9 +100,14 @@ def split_level(
         for block in partition:
             for forest in large:
                 growth, rows = growths[forest], growths[forest].fitted_rows(block)
-                for trees, grove in groves(crowns(forest), len(rows.keys), growth.batch_rows):
-                    for columns in _histograms(rows, trees, grove, growth):
-                        yield pa.record_batch({"forest": np.full(len(columns["tree"]), forest, np.int32), **columns})
+                slices = row_slices(rows.bins)
+                counted = (
+                    histograms
+                    for trees, grove in groves(crowns(forest), len(rows.keys), growth.batch_rows)
+                    for histograms in _histograms(rows, slices, trees, grove, growth)
+                )
+                for run in gathered(counted, lambda histograms: len(histograms.cells), CELLS_PER_BATCH):
+                    yield Histograms(*map(np.concatenate, zip(*run, strict=True))).as_batch(forest)
 
     def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = key[0].as_py()
@@ -92,37 +118,54 @@ def split_level(
         outcome["feature"][sizing.is_large(outcome, growth)] = LARGE
         yield pa.record_batch({"forest": np.full(len(outcome), forest, np.int32), **as_columns(outcome)})
 
-    histograms = blocks.map(count, f"{crown_schema()}, cells array<int>, cell_counts array<int>", MAX_TALLIED_ROWS)
+    histograms = blocks.map(count, f"{crown_schema()}, cells binary, cell_counts binary", MAX_TALLIED_ROWS)
     cells = max(nodes * growths[forest].features_per_split * BINS for forest, nodes in large.items())
     parts = math.ceil(cells * sizing.blocks / CELLS_AT_ONCE)
     dealt = histograms.withColumn("part", F.pmod(F.xxhash64("tree", "path"), F.lit(parts)))
     return dealt.groupBy("forest", "part").applyInArrow(decide, crown_schema())
 
 
-def _histograms(rows: BinnedRows, trees: np.ndarray, grove: Grove, growth: Growth) -> Iterator[dict[str, pa.Array]]:
+def _histograms(
+    rows: BinnedRows, slices: Sequence[RowSets], trees: np.ndarray, grove: Grove, growth: Growth
+) -> Iterator[Histograms]:
     """Each large node of a grove with its occupied `cells` and their counts. Only roots appear without any."""
     places = np.flatnonzero(grove.nodes["feature"] == LARGE)
     number = np.full(len(grove.nodes), -1)
     number[places] = np.arange(len(places))
     growing = np.isin(trees, grove.nodes["tree"][places])
     roots, keys = grove.roots[growing], growth.tree_keys[trees[growing]]
-    samples = [
-        sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
-        for sample in bootstrap(rows, keys, [range(len(rows.keys))] * len(keys))
-    ]
+
+    def placed() -> Iterator[Sample]:
+        if len(rows.keys) < MASKED_ROWS:
+            for sample in bootstrap(rows, keys, [range(len(rows.keys))] * len(keys)):
+                yield sample.moved_to(number.take(grove.walk(rows.bins, sample.offset, roots.take(sample.node))))
+            return
+        sizes = grove.nodes["counts"][:, 0]
+        are_few = sizes[places].sum() < SIFTED_SHARE * sizes[roots].sum()
+        for root, key in zip(roots, keys, strict=True):
+            for part, (ends, routes) in zip(slices, grove.descend(slices, root), strict=True):
+                numbers = pick(number, ends)
+                wanted = pick(numbers >= 0, routes) if are_few else None
+                if are_few and not wanted.any():
+                    continue
+                kept, tally = sampled(rows, part.span, key, wanted)
+                node = pick(numbers, pick(routes, kept))
+                kept += part.span.start
+                kept *= rows.bins.shape[1]
+                yield Sample(kept, node, tally)
+
     node_cells = growth.features_per_split * BINS
     step = math.ceil(CELLS_AT_ONCE / node_cells)
+    # Unless they are needed again, samples are counted as they are made, while they are in the CPU's cache.
+    samples = list(placed()) if len(places) > step else placed()
     for first in range(0, len(places), step):
         nodes = grove.nodes[places[first : first + step]]
         inside = (s.moved_to(np.where(s.node < first + step, s.node - first, -1)) for s in samples)
         cells, counts = histogram(inside if len(places) > step else samples, rows.bins, draw_features(nodes, growth))
         sizes = np.bincount(cells // node_cells, minlength=len(nodes))
         reached = (sizes > 0) | (nodes["depth"] == 0)
-        bounds = np.append(0, np.cumsum(sizes[reached]))
-        yield as_columns(nodes[reached]) | {
-            "cells": as_lists((cells % node_cells).astype(np.int32), bounds),
-            "cell_counts": as_lists(counts.T.astype(np.int32), bounds),
-        }
+        occupied = (cells % node_cells).astype(np.int32)
+        yield Histograms(nodes[reached], sizes[reached], occupied, counts.T.astype(np.int32, order="C"))
 
 
 def _summed(batches: Iterator[pa.RecordBatch], growth: Growth) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,9 +178,11 @@ def _summed(batches: Iterator[pa.RecordBatch], growth: Growth) -> tuple[np.ndarr
         number = np.array([numbers.setdefault(name, len(numbers)) for name in names])
         distinct, firsts = np.unique(number, return_index=True)
         nodes.append(as_records(batch, GROWING_NODE)[firsts[distinct >= known]])
-        cells = np.repeat(number * node_cells, batch["cells"].value_lengths()) + batch["cells"].flatten().to_numpy()
+        cells, bounds = unpack_slices(batch["cells"], np.int32)
+        cells = np.repeat(number * node_cells, np.diff(bounds)) + cells
+        cell_counts, _ = unpack_slices(batch["cell_counts"], np.int32)
         totals = np.pad(totals, [(0, 0), (0, (len(numbers) - known) * node_cells)])
-        for total, counts in zip(totals, batch["cell_counts"].flatten().to_numpy().reshape(-1, 3).T, strict=True):
+        for total, counts in zip(totals, cell_counts.reshape(-1, 3).T, strict=True):
             total += np.bincount(cells, counts, len(total)).astype(np.int64)
     occupied = np.flatnonzero(totals[0])
     return np.concatenate(nodes), occupied, totals[:, occupied]

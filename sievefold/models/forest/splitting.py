@@ -24,6 +24,7 @@ from sievefold.models.forest.trees import (
     TREE_NODE,
     WHOLE_VOTE,
     Binning,
+    alike_together,
     bins_column,
     step,
     switches,
@@ -86,10 +87,10 @@ class Growth:
         return block[bins_column(self.held_out)].take(self.columns, axis=1)
 
     def fitted_rows(self, block: np.ndarray) -> "BinnedRows":
-        """The rows of such a block that this forest learns from."""
-        rows = np.flatnonzero(block["fold"] != self.held_out)
-        labels = block["label"][rows].astype(np.uint8)
-        return BinnedRows(block["key"][rows], labels, self.bins(block).take(rows, axis=0))
+        """The rows of such a block that this forest learns from, with alike ones together."""
+        bins, rows = self.bins(block), np.flatnonzero(block["fold"] != self.held_out)
+        rows = rows.take(alike_together(bins.take(rows, axis=0)))
+        return BinnedRows(block["key"][rows], block["label"][rows].astype(np.uint8), bins.take(rows, axis=0))
 
     @property
     def batch_rows(self) -> int:
@@ -151,22 +152,30 @@ def plant(trees: Sequence[int]) -> np.ndarray:
     return roots
 
 
+def sampled(
+    rows: BinnedRows, span: slice, key: np.uint64, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a span, of all or the `wanted` rows, that the tree with this key samples, and their tallies."""
+    hashes = rows.keys[span] * key
+    kept = np.flatnonzero(is_drawn(hashes) if wanted is None else is_drawn(hashes) & wanted)
+    hashes = pick(hashes, kept)
+    hashes >>= 64 - DRAW_BITS
+    return kept, pick(TALLIES, 2 * pick(DRAWS, hashes.view(np.intp)) + pick(rows.labels[span], kept))
+
+
 def bootstrap(rows: BinnedRows, keys: np.ndarray, spans: Iterable[range]) -> Iterator[Sample]:
     """Sample the i-th span of rows into node i, for the tree with the i-th key, slice by slice."""
 
-    def joined(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Sample:
-        nodes, places, draws = zip(*parts, strict=True)
-        row = np.concatenate(places)
-        tally = pick(TALLIES, 2 * np.concatenate(draws) + pick(rows.labels, row))
-        return Sample(row * rows.bins.shape[1], np.repeat(nodes, list(map(len, places))), tally)
+    def joined(parts: list[Sample]) -> Sample:
+        return Sample(*map(np.concatenate, zip(*parts, strict=True))) if len(parts) > 1 else parts[0]
 
     pending, size = [], 0
     for node, (key, span) in enumerate(zip(keys, spans, strict=True)):
         for start in span[::SLICE_ROWS]:
-            draws = times_drawn(rows.keys[start : min(start + SLICE_ROWS, span.stop)], key)
-            kept = np.flatnonzero(draws > 0)
-            pending.append((node, start + kept, pick(draws, kept)))
-            size += len(draws)
+            stop = min(start + SLICE_ROWS, span.stop)
+            kept, tally = sampled(rows, slice(start, stop), key)
+            pending.append(Sample((start + kept) * rows.bins.shape[1], np.full(len(kept), node), tally))
+            size += stop - start
             if size >= SLICE_ROWS:
                 yield joined(pending)
                 pending, size = [], 0
@@ -186,17 +195,20 @@ def draw_features(nodes: np.ndarray, growth: Growth) -> np.ndarray:
 def histogram(
     samples: Iterable[Sample], bins: np.ndarray, features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells, numbered by node, then drawn input, then bin, and their three counts."""
+    """The occupied cells, numbered by node, then drawn input, then bin, and their three counts.
+
+    Rows in node -1 fall into spare cells at the end, which is cheaper than taking them out.
+    """
     nodes, slots = features.shape
-    tallies, by_slot = np.zeros(nodes * slots * BINS, np.int64), np.ascontiguousarray(features.T)
+    tallies, by_slot = np.zeros((nodes + 1) * slots * BINS, np.int64), np.ascontiguousarray(features.T)
     for sample in samples:
         # `add.at` is many times slower on an unpickled copy of a dtype than on NumPy's own.
         first_cell, tally = sample.node * (slots * BINS), sample.tally.view(np.int64)
         for slot, drawn in enumerate(by_slot):
             place = pick(drawn, sample.node)
             place += sample.offset
-            np.add.at(tallies[slot * BINS :], first_cell + pick(bins, place), tally)
-    cells = np.flatnonzero(tallies != 0)
+            np.add.at(tallies[slot * BINS :], np.add(first_cell, pick(bins, place), out=place), tally)
+    cells = np.flatnonzero(tallies[: nodes * slots * BINS] != 0)
     shifts = np.array([[2 * TALLY_BITS], [TALLY_BITS], [0]])
     return cells, (pick(tallies, cells) >> shifts) & ((1 << TALLY_BITS) - 1)
 
