@@ -43,23 +43,26 @@ SIFTED_SHARE = 0.85
 
 @dataclass(frozen=True)
 class Sizing:
-    """What counts as a large node among `blocks` blocks of rows. It has no effect on the trees.
+    """What counts as a large node among `blocks` blocks with `rows` in all. It has no effect on the trees.
 
     No node is finished in one task unless its sampled rows hold at most `branch_values` inputs.
     """
 
     blocks: int
     branch_values: int
+    rows: int = 0
 
     def is_large(self, nodes: np.ndarray, growth: Growth) -> np.ndarray:
         """Which open nodes need another histogram. A root always does.
 
         Just below the roots, trees share their rows, so any node that fits a task is worth moving.
         Further down, its rows must also be smaller than the histograms that it would still need.
+        A tree that is shallow for its rows takes a pass for every level anyway, which serves its small nodes too.
         """
         depth = nodes["depth"]
-        histograms = HISTOGRAM_ROWS * self.blocks * 2.0 ** (growth.max_depth[nodes["tree"]] - depth)
-        worthwhile = np.select([depth == 0, depth == 1], [-1, np.inf], histograms)
+        histograms = HISTOGRAM_ROWS * self.blocks * 2.0 ** growth.max_depth[nodes["tree"]]
+        is_shallow = 2 * histograms < self.rows
+        worthwhile = np.select([depth == 0, depth == 1, is_shallow], [-1, np.inf, -1], histograms / 2.0**depth)
         fitting = min(MAX_TALLIED_ROWS // 2, self.branch_values // len(growth.columns))
         return (nodes["feature"] == OPEN) & (nodes["counts"][:, 0] > np.minimum(worthwhile, fitting))
 

@@ -33,7 +33,7 @@ WAVE_BYTES = 1 << 28
 def grow_forests(blocks: Blocks, growths: Sequence[Growth], branch_values: int = BRANCH_VALUES) -> list[str]:
     """Grow one forest per growth from binned rows; return the folder of each one's trees."""
     spark = blocks.rows.sparkSession
-    sizing = Sizing(max(blocks.partitions, math.ceil(blocks.count / MAX_TALLIED_ROWS)), branch_values)
+    sizing = Sizing(max(blocks.partitions, math.ceil(blocks.count / MAX_TALLIED_ROWS)), branch_values, blocks.count)
     large = {forest: len(growth.tree_keys) for forest, growth in enumerate(growths)}
     fair_share = sum(large.values()) * blocks.count // (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     widest = max(len(growth.columns) for growth in growths)
