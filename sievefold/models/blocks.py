@@ -15,6 +15,8 @@ BLOCK_ROWS = 1 << 15
 BLOCK_BYTES = 1 << 26
 # Fewer values than this are not worth a task of their own.
 TASK_VALUES = 1 << 14
+# Partitions are dealt by hash, so they need some room to spare if each is to make one block.
+FULLNESS = 0.99
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,14 @@ class Blocks:
             return cls(rows.repartition(wanted, "key"), dtype, count, wanted)
         return cls(rows.coalesce(min(present, worthwhile)), dtype, count, min(present, worthwhile))
 
+    def evened(self, block_rows: int) -> Self:
+        """Deal a large table evenly into as few partitions of up to `block_rows` as keep all cores busy."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        if self.count < cores * BLOCK_ROWS:
+            return self
+        partitions = cores * math.ceil(self.count / (cores * FULLNESS * block_rows))
+        return replace(self, rows=self.rows.repartition(partitions, "key"), partitions=partitions)
+
     def cached(self) -> Self:
         """Keep the rows on the executors until `release`."""
         return replace(self, rows=self.rows.persist())

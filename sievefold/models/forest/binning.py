@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sievefold.arrays import as_columns, schema_of
 from sievefold.models.blocks import Blocks
+from sievefold.models.forest.splitting import MAX_TALLIED_ROWS
 from sievefold.models.forest.trees import BINS, Binning, bin_edges, bins_column
 from sievefold.models.training import TrainingSet
 from sievefold.session import small_table
@@ -46,7 +47,8 @@ def binned_blocks(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
 
 
 def _binned(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
-    raw, kept = training.uncached_blocks(), ["key", "label", "fold"]
+    """Every block reads all trees and sends a histogram for each node, so blocks should be few and full."""
+    raw, kept = training.uncached_blocks().evened(MAX_TALLIED_ROWS), ["key", "label", "fold"]
     binnings = {bins_column(held_out): side_binning(training, held_out) for held_out in sides}
     shape = raw.dtype["values"].shape
     dtype = np.dtype([*((name, raw.dtype[name]) for name in kept), *((name, "u1", shape) for name in binnings)])

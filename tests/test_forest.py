@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
@@ -350,3 +351,12 @@ def test_a_search_keeps_one_batch_of_trees_at_a_time(spark, training, monkeypatc
     monkeypatch.setattr(learner, "grow_forests", lambda *plan: kept.append(tables()) or grow_forests(*plan))
     assert search() == at_once
     assert [*kept, tables()] == [earlier] * 4
+
+
+def test_uneven_partitions_are_dealt_into_one_even_block_per_core(spark, planted, monkeypatch):
+    monkeypatch.setattr("sievefold.models.blocks.BLOCK_ROWS", 1)
+    with TrainingSet.whole(planted) as whole:
+        blocks = binned_blocks(whole, [None])
+        counted = blocks.map(lambda found: (pa.record_batch({"n": [len(block)]}) for block in found), "n bigint")
+        sizes = [row.n for row in counted.collect()]
+    assert (len(sizes), sum(sizes)) == (spark.sparkContext.defaultParallelism, whole.size())
