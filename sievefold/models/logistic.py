@@ -10,7 +10,8 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,11 @@ NEWTON_INPUTS = 1_000
 QUASI_NEWTON_STEPS = 20
 QUASI_NEWTON_TOLERANCE = 1e-11
 HESSIAN_CELLS_PER_PASS = 1 << 22
+# Derivatives are summed over slices of this many rows, whose arrays stay in the CPU's cache.
+SLICE_ROWS = 1_000
+SCORING_ROWS = 1 << 16
+# Up to this many inputs, the models of a side may share the products of all pairs of them.
+PAIRED_INPUTS = 64
 
 
 @dataclass(frozen=True)
@@ -104,20 +110,21 @@ class LogisticRegression(Learner):
     def score_many(
         cls, training: TrainingSet, models: Sequence[Model], sides: Sequence[str], exact: bool
     ) -> DataFrame:
-        fitted = [(training.projection(m.trial.preparation), m.trial.held_out, m.weights) for m in models]
+        panels = _panels([(training.projection(m.trial.preparation), m.trial.held_out, m.weights) for m in models])
 
         def score_block(block: np.ndarray) -> Iterator[Scored]:
-            for number, (projection, held_out, weights) in enumerate(fitted):
-                for side in sides:
-                    rows = block[(block["fold"] == held_out) == (side == VALID)]
-                    margin = projection.prepared(rows) @ weights[:-1] + weights[-1]
-                    yield Scored(number, side, rows["label"], _sigmoid(margin))
+            for fold, label, values in _fold_slices(block, len(block)):
+                for panel, side in product(panels, sides):
+                    if (fold == panel.held_out) == (side == VALID):
+                        design = panel.projection.design(values)
+                        for number, weights in zip(panel.places, panel.weights, strict=True):
+                            yield Scored(number, side, label, _sigmoid(weights @ design))
 
         def score_partition(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
                 yield from score_batches(score_block(block), exact)
 
-        return with_side_names(training.blocks.map(score_partition, SCORE_SCHEMA))
+        return with_side_names(training.blocks.map(score_partition, SCORE_SCHEMA, SCORING_ROWS))
 
     @classmethod
     def efforts(cls, models: Sequence[Model]) -> list[Effort]:
@@ -240,33 +247,91 @@ def _starting_weights(trial: Trial) -> np.ndarray:
 
 def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     """One pass over the rows, and one step for each model."""
-    points = [(descent.projection, descent.held_out, descent.path[-1]) for descent in descents]
-    widths = [len(weights) for *_, weights in points]
-    ends = np.cumsum([1 + width + width * width for width in widths])
+    panels = _panels([(descent.projection, descent.held_out, descent.path[-1]) for descent in descents])
+    ends = np.cumsum([panel.size for panel in panels])
 
     def measure(block: np.ndarray) -> np.ndarray:
-        return np.concatenate([_derivatives(block, *point) for point in points])
-
-    totals = np.split(training.blocks.sum(measure, int(ends[-1])), ends[:-1])
-    for descent, width, total in zip(descents, widths, totals, strict=True):
-        descent.advance(total[0], total[1 : 1 + width], total[1 + width :].reshape(width, width))
+        totals = [np.zeros(panel.size) for panel in panels]
+        for fold, label, values in _fold_slices(block, SLICE_ROWS):
+            for panel, total in zip(panels, totals, strict=True):
+                if fold != panel.held_out:
+                    total += _derivatives(panel.projection.design(values), label, panel).ravel()
+        return np.concatenate(totals)
+
+    for panel, totals in zip(panels, np.split(training.blocks.sum(measure, int(ends[-1])), ends[:-1]), strict=True):
+        models, width = panel.weights.shape
+        for (number, places), total in zip(panel.places.items(), totals.reshape(models, -1), strict=True):
+            hessian = np.empty((width, width))
+            hessian[panel.pairs] = hessian.T[panel.pairs] = total[1 + width :]
+            descents[number].advance(total[0], total[1 + places], hessian[np.ix_(places, places)])
+
+
+class _Panel(NamedTuple):
+    """The models of one training side, on all their inputs together so that rows are prepared once.
+
+    `places` says, by a model's number, where its own weights stand in its row of `weights`. The others are zero.
+    `pairs` marks the lower triangle of the Hessian.
+    """
 
+    projection: Projection
+    held_out: int | None
+    places: dict[int, np.ndarray]
+    weights: np.ndarray
+    pairs: np.ndarray
 
-def _derivatives(
-    block: np.ndarray, projection: Projection, held_out: int | None, weights: np.ndarray
-) -> np.ndarray:
-    """The log loss of a block's training rows, its gradient and its Hessian, end to end."""
-    inputs, label, is_fitted = projection.prepared(block), block["label"], block["fold"] != held_out
-    margin = inputs @ weights[:-1] + weights[-1]
-    probability = _sigmoid(margin)
-    loss = (np.logaddexp(0, margin) - margin * label) @ is_fitted
-    error = (probability - label) * is_fitted
-    gradient = np.append(error @ inputs, error.sum())
-    spread = np.sqrt(probability * (1 - probability)) * is_fitted
-    weighted = np.multiply(inputs, spread[:, None], out=inputs)
-    edge = spread @ weighted
-    hessian = np.block([[weighted.T @ weighted, edge[:, None]], [edge, spread @ spread]])
-    return np.concatenate([[loss], gradient, hessian.ravel()])
+    @property
+    def size(self) -> int:
+        """How many numbers the `_derivatives` of all models take."""
+        models, width = self.weights.shape
+        return models * (1 + width + width * (width + 1) // 2)
+
+
+def _panels(models: Sequence[tuple[Projection, int | None, np.ndarray]]) -> list[_Panel]:
+    """Group models, each given as its projection, held-out fold and weights, by that fold."""
+    panels = []
+    for held_out in dict.fromkeys(fold for _, fold, _ in models):
+        inputs, places = {}, {}
+        for number, (projection, fold, _) in enumerate(models):
+            if fold == held_out:
+                places[number] = [inputs.setdefault(i, len(inputs)) for i in zip(*projection, strict=True)]
+        places = {number: np.array([*own, len(inputs)]) for number, own in places.items()}
+        weights = np.zeros((len(places), len(inputs) + 1))
+        for row, (number, own) in zip(weights, places.items(), strict=True):
+            row[own] = models[number][2]
+        columns, *scaling = np.array(list(inputs)).reshape(-1, len(Projection._fields)).T
+        projection = Projection(columns.astype(np.intp), *scaling)
+        panels.append(_Panel(projection, held_out, places, weights, np.tri(len(inputs) + 1, dtype=bool)))
+    return panels
+
+
+def _fold_slices(block: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A block in slices of at most `limit` rows of one fold: the fold, the labels and the transposed values."""
+    for fold in np.unique(block["fold"]).tolist():
+        rows = np.flatnonzero(block["fold"] == fold)
+        for chosen in np.array_split(rows, math.ceil(len(rows) / limit)):
+            yield fold, block["label"][chosen], np.ascontiguousarray(block["values"][chosen].T)
+
+
+def _derivatives(design: np.ndarray, label: np.ndarray, panel: _Panel) -> np.ndarray:
+    """Per model: the log loss of a slice of rows, its gradient and the lower triangle of its Hessian.
+
+    `design` is overwritten: turning over the rows of class 1 makes every margin that of the wrong class.
+    """
+    design *= 1.0 - 2.0 * label
+    margin = panel.weights @ design
+    odds = np.exp(-np.abs(margin))
+    likelier = 1 / (1 + odds)
+    odds *= likelier
+    # Each factor is at least a half, so the product over `SLICE_ROWS` rows cannot underflow.
+    loss = np.maximum(margin, 0).sum(axis=1) - np.log(likelier.prod(axis=1))
+    gradient = np.where(margin > 0, likelier, odds) @ design.T
+    spread = np.multiply(odds, likelier, out=odds)
+    if len(design) <= min(2 * len(margin), PAIRED_INPUTS):
+        hessians = spread @ np.concatenate([row * design[: place + 1] for place, row in enumerate(design)]).T
+    else:
+        weighted = (design * root for root in np.sqrt(spread))
+        hessians = np.array([(rows @ rows.T)[panel.pairs] for rows in weighted])
+    return np.concatenate([loss[:, None], gradient, hessians], axis=1)
 
 
 def _lasso_step(

@@ -37,6 +37,16 @@ class Projection(NamedTuple):
         inputs /= self.scale
         return inputs
 
+    def design(self, values: np.ndarray) -> np.ndarray:
+        """The same from transposed `values`: one row per input, and a last one of ones."""
+        design = np.empty((len(self.columns) + 1, values.shape[1]))
+        inputs = values.take(self.columns, axis=0, out=design[:-1], mode="wrap")
+        np.copyto(inputs, self.fill[:, None], where=np.isnan(inputs))
+        inputs -= self.centre[:, None]
+        inputs /= self.scale[:, None]
+        design[-1] = 1
+        return design
+
 
 class TrainingSet:
     """The rows labelled 0 or 1, their `fold`, and the statistics that all fits on them share.

@@ -4,6 +4,7 @@ from pyspark.ml import classification
 
 from sievefold.dataset import Dataset
 from sievefold.models import logistic
+from sievefold.models.base import Trial
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
 from sievefold.models.training import TrainingSet
@@ -98,3 +99,20 @@ def test_bad_options_are_rejected(options):
 def test_bad_options_of_a_plugged_in_classifier_are_rejected(options):
     with pytest.raises(ValueError):
         SparkClassifier(classification.DecisionTreeClassifier()).with_options(**options)
+
+
+def test_models_of_a_side_share_their_prepared_rows_and_equal_those_fitted_alone(planted, monkeypatch):
+    shared, group = [], logistic._panels
+    monkeypatch.setattr(logistic, "_panels", lambda models: shared.append(group(models)) or shared[-1])
+    with TrainingSet.in_folds(planted, folds=2) as training:
+        trials = [
+            Trial(LogisticRegression(c=c), training.statistics.preparation(fold).without(*dropped), fold)
+            for c in (0.01, 30.0)
+            for dropped in (["signal"], [], ["kind"], planted.names)
+            for fold in (1, 2)
+        ]
+        together = LogisticRegression.fit_many(training, trials)
+        assert [len(panel.weights) for panel in shared[0]] == [8, 8]
+        for model in together[::5]:
+            (alone,) = LogisticRegression.fit_many(training, [model.trial])
+            assert model.weights == pytest.approx(alone.weights, abs=1e-10)
