@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievefold.arrays import as_lists
 from sievefold.dataset import Dataset, Feature
 from sievefold.distributions import Distribution
 from sievefold.functions.columns import column, name_at
@@ -27,7 +28,8 @@ SearchSpace = Mapping[str, Sequence | Distribution]
 Grid = Mapping[Feature, Sequence[float]]
 
 SIDES = (TRAIN, VALID, OUT_OF_BAG)
-SCORE_SCHEMA = "trial int, side tinyint, outcome int, score double, n bigint"
+# Tasks hand over scores in arrays: a row of its own for each would cost Spark more than the scoring.
+SCORE_SCHEMA = "trial int, side tinyint, outcome int, scores array<double>, n bigint"
 
 
 @dataclass(frozen=True)
@@ -152,27 +154,31 @@ class Scored(NamedTuple):
 
 
 def score_batches(scored: Iterable[Scored], exact: bool) -> Iterator[pa.RecordBatch]:
-    """In a task: emit scores under `SCORE_SCHEMA`, row by row or as the four confusion counts."""
+    """In a task: emit scores under `SCORE_SCHEMA`, all those of each class or the four confusion counts."""
     trials, sides, counts = [], [], []
     for trial, side, outcome, score in scored:
         if exact:
-            yield _score_batch([trial], [side], outcome, score, np.ones(len(score), np.int64))
+            zeros, ones = score.compress(outcome == 0), score.compress(outcome != 0)
+            by_class = as_lists(np.concatenate([zeros, ones], dtype=np.float64), [0, len(zeros), len(score)])
+            yield _score_batch([trial], [side], np.arange(2), by_class, np.ones(2, np.int64))
         else:
             trials.append(trial)
             sides.append(side)
             counts.append(np.bincount(2 * outcome + (score > EVEN_ODDS), minlength=4))
     if counts:
         outcome, predicted = np.divmod(np.tile(np.arange(4), len(counts)), 2)
-        yield _score_batch(trials, sides, outcome, predicted, np.concatenate(counts))
+        singly = as_lists(predicted.astype(np.float64), np.arange(len(predicted) + 1))
+        yield _score_batch(trials, sides, outcome, singly, np.concatenate(counts))
 
 
 def with_side_names(scores: DataFrame) -> DataFrame:
-    """Spell out the sides that `score_batches` emits as numbers, and drop its empty counts."""
-    return scores.where(F.col("n") > 0).withColumn("side", name_at(SIDES, F.col("side")))
+    """One row per `score` that `score_batches` emits, with its side spelled out. Empty counts are dropped."""
+    named = scores.where(F.col("n") > 0).withColumn("side", name_at(SIDES, F.col("side")))
+    return named.select("trial", "side", "outcome", F.explode("scores").alias("score"), "n")
 
 
 def _score_batch(
-    trials: Sequence[int], sides: Sequence[str], outcome: np.ndarray, score: np.ndarray, n: np.ndarray
+    trials: Sequence[int], sides: Sequence[str], outcome: np.ndarray, scores: pa.Array, n: np.ndarray
 ) -> pa.RecordBatch:
     repeats = len(n) // len(trials)
     return pa.record_batch(
@@ -180,7 +186,7 @@ def _score_batch(
             "trial": np.array(trials, np.int32).repeat(repeats),
             "side": np.array([SIDES.index(side) for side in sides], np.int8).repeat(repeats),
             "outcome": outcome.astype(np.int32),
-            "score": score.astype(np.float64),
+            "scores": scores,
             "n": n,
         }
     )

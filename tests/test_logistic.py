@@ -4,7 +4,7 @@ from pyspark.ml import classification
 
 from sievefold.dataset import Dataset
 from sievefold.models import logistic
-from sievefold.models.base import Trial
+from sievefold.models.base import SCORE_SCHEMA, Scored, Trial, score_batches, with_side_names
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
 from sievefold.models.training import TrainingSet
@@ -116,3 +116,12 @@ def test_models_of_a_side_share_their_prepared_rows_and_equal_those_fitted_alone
         for model in together[::5]:
             (alone,) = LogisticRegression.fit_many(training, [model.trial])
             assert model.weights == pytest.approx(alone.weights, abs=1e-10)
+
+
+@pytest.mark.parametrize("classes", [1, 2])
+def test_exact_scores_leave_a_task_in_one_row_per_class(spark, classes):
+    outcome, score = np.arange(100) % classes, np.linspace(0, 1, 100)
+    (batch,) = score_batches([Scored(7, "valid", outcome, score)], exact=True)
+    assert len(batch) == 2
+    expected = [(7, "valid", *pair, 1) for pair in zip(outcome.tolist(), score.tolist(), strict=True)]
+    assert_rows(with_side_names(spark.createDataFrame(batch.to_pylist(), SCORE_SCHEMA)), expected, tolerance=0)
