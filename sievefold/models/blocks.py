@@ -13,6 +13,9 @@ from sievefold.arrays import as_records, gathered
 
 BLOCK_ROWS = 1 << 15
 BLOCK_BYTES = 1 << 26
+# Packed rows are compressed in runs of about this many bytes.
+RUN_BYTES = 1 << 20
+CODEC = "lz4"
 # Fewer values than this are not worth a task of their own.
 TASK_VALUES = 1 << 14
 # Partitions are dealt by hash, so they need some room to spare if each is to make one block.
@@ -31,6 +34,7 @@ class Blocks:
     dtype: np.dtype
     count: int
     partitions: int
+    is_packed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, count: int, width: int, element: str = "f8") -> Self:
@@ -51,9 +55,24 @@ class Blocks:
         partitions = cores * math.ceil(self.count / (cores * FULLNESS * block_rows))
         return replace(self, rows=self.rows.repartition(partitions, "key"), partitions=partitions)
 
+    def packed(self, convert: Callable[[np.ndarray], np.ndarray], dtype: np.dtype) -> Self:
+        """The records of `dtype` that `convert` makes of each block, as compressed runs of rows.
+
+        Spark then holds and hands over a few bytes for a row of indicators, instead of converting each in every pass.
+        """
+
+        def pack(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for records in map(convert, blocks):
+                content = pa.compress(records.tobytes(), CODEC, asbytes=True)
+                yield pa.record_batch({"size": [records.nbytes], "content": [content]})
+
+        runs = self.map(pack, "size bigint, content binary", math.ceil(RUN_BYTES / self.dtype.itemsize))
+        return replace(self, rows=runs, dtype=dtype, is_packed=True)
+
     def cached(self) -> Self:
-        """Keep the rows on the executors until `release`."""
-        return replace(self, rows=self.rows.persist())
+        """Keep the rows, `packed`, on the executors until `release`."""
+        packed = self if self.is_packed else self.packed(np.asarray, self.dtype)
+        return replace(packed, rows=packed.rows.persist())
 
     def release(self) -> None:
         """Free the cache. Anything that still reads the blocks computes them again."""
@@ -72,7 +91,16 @@ class Blocks:
             parts = (batch.slice(start, limit) for batch in batches for start in range(0, len(batch), limit))
             yield from task(as_records(pa.concat_batches(block), dtype) for block in gathered(parts, len, limit))
 
-        return self.rows.mapInArrow(run, schema)
+        def run_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            runs = (
+                np.frombuffer(pa.decompress(content.as_buffer(), size.as_py(), CODEC), (np.uint8, (dtype.itemsize,)))
+                for batch in batches
+                for size, content in zip(*batch.columns, strict=True)
+            )
+            parts = (rows[start : start + limit] for rows in runs for start in range(0, len(rows), limit))
+            yield from task(np.concatenate(block).ravel().view(dtype) for block in gathered(parts, len, limit))
+
+        return self.rows.mapInArrow(run_packed if self.is_packed else run, schema)
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], size: int, block_rows: int = BLOCK_ROWS) -> np.ndarray:
         """Add up, over all blocks, the vector of `size` numbers that `measure` makes of each."""

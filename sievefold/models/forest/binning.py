@@ -1,14 +1,11 @@
 """Cut points from each training side's own rows, and the rows binned once for each side."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_columns, schema_of
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import MAX_TALLIED_ROWS
 from sievefold.models.forest.trees import BINS, Binning, bin_edges, bins_column
@@ -53,15 +50,14 @@ def _binned(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
     shape = raw.dtype["values"].shape
     dtype = np.dtype([*((name, raw.dtype[name]) for name in kept), *((name, "u1", shape) for name in binnings)])
 
-    def apply(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            binned = np.empty(len(block), dtype)
-            binned[kept] = block[kept]
-            for name, binning in binnings.items():
-                binned[name] = binning.apply(block["values"])
-            yield pa.record_batch(as_columns(binned))
+    def apply(block: np.ndarray) -> np.ndarray:
+        binned = np.empty(len(block), dtype)
+        binned[kept] = block[kept]
+        for name, binning in binnings.items():
+            binned[name] = binning.apply(block["values"])
+        return binned
 
-    return replace(raw, rows=raw.map(apply, schema_of(as_columns(np.empty(0, dtype)))), dtype=dtype)
+    return raw.packed(apply, dtype)
 
 
 def _side_quantiles(training: TrainingSet) -> dict[tuple[int | None, str], list[float]]:

@@ -125,3 +125,13 @@ def test_exact_scores_leave_a_task_in_one_row_per_class(spark, classes):
     assert len(batch) == 2
     expected = [(7, "valid", *pair, 1) for pair in zip(outcome.tolist(), score.tolist(), strict=True)]
     assert_rows(with_side_names(spark.createDataFrame(batch.to_pylist(), SCORE_SCHEMA)), expected, tolerance=0)
+
+
+def test_indicators_are_cached_in_a_fraction_of_their_size_and_come_back_unchanged(spark):
+    rows = spark.range(3000).selectExpr("id", "string(pmod(hash(id), 90)) AS kind", "id % 2 AS label")
+    with TrainingSet.whole(Dataset.describe(rows, "id", "label")) as training:
+        cached, plain = training.blocks, training.uncached_blocks()
+        assert cached.rows.toArrow().nbytes < plain.rows.toArrow().nbytes / 10
+        sums = [each.sum(lambda block: block["key"] % 997 @ block["values"], 89, 100) for each in (cached, plain)]
+    assert sums[0].all()
+    assert np.array_equal(*sums)
