@@ -162,19 +162,23 @@ class Grove:
             else:
                 yield self._places, self.walk(rows.bins, rows.offsets(), pick(ends, routes), len(levels))
 
-    def _levels(self, slices: Sequence["RowSets"], roots: np.ndarray) -> Iterator["Level"]:
-        """The splitting nodes, level by level, leaving out for each slice those that its ranges of bins rule out."""
+    def _levels(self, slices: Sequence["RowSets"], roots: np.ndarray, probed: int = -1) -> Iterator["Level"]:
+        """The splitting nodes, level by level, leaving out for each slice those that its ranges of bins rule out.
+
+        A node that tests the `probed` input keeps all rows on its left side, and both children take them from there.
+        """
         mask_of, numbers = np.stack([rows.mask_of for rows in slices]), np.arange(len(slices) + 1)
         roots = roots[self._splits[roots]]
         part, place = numbers[:-1].repeat(len(roots)), np.tile(roots, len(slices))
         source = np.zeros_like(place)
         while len(place):
-            test, bounds = mask_of[part, self._test[place]], part.searchsorted(numbers)
+            divides, bounds = self._feature[place] != probed, part.searchsorted(numbers)
+            test = np.where(divides, mask_of[part, self._test[place]], NOBODY)
             yield Level(place, source, test, bounds.tolist())
             children = self._left[place, None] + SIDES
-            parent, side = np.nonzero(self._splits[children] & (test[:, None] != SIDES))
+            parent, side = np.nonzero(self._splits[children] & (np.where(divides, test, -1)[:, None] != SIDES))
             part, place = part[parent], children[parent, side]
-            source = parent - bounds[part] + side * (bounds[part + 1] - bounds[part])
+            source = parent - bounds[part] + side * divides[parent] * (bounds[part + 1] - bounds[part])
 
     def shares(self, pruning: Pruning) -> np.ndarray:
         """Per node, the class-1 share of the leaf that takes its place in the pruned forest."""
@@ -189,28 +193,27 @@ class Grove:
         return shares.take(stand_in)
 
     def probed_votes(
-        self, pruning: Pruning, sets: "RowSets", feature: int, probe_bins: np.ndarray
+        self, pruning: Pruning, slices: Sequence["RowSets"], feature: int, probe_bins: np.ndarray
     ) -> np.ndarray:
         """Per probe, the votes summed over all trees and rows if `feature` fell in the probe's bin.
 
         Rows go both ways where a node tests the feature. A leaf then learns how many rows reach it
         for the range of bins that leads there, which serves all probes with a single descent.
         """
+        levels, turned = list(self._levels(slices, self.roots, feature)), np.zeros(len(self.nodes), np.int64)
+        for number, rows in enumerate(slices):
+            for place, right in rows.divided(levels, number):
+                turned[place] += np.bitwise_count(right).sum(axis=1, dtype=np.min_scalar_type(len(rows.bins)))
         shares, changes = self.shares(pruning), np.zeros(BINS + 1)
-        place = self.roots
-        rows = np.tile(sets.above[EVERYONE], (len(place), 1))
+        place, count = self.roots, np.full(len(self.roots), sum(len(rows.bins) for rows in slices))
         low, high = np.zeros(len(place), np.intp), np.full(len(place), BINS)
         while len(place):
-            ends = np.flatnonzero(~self._splits[place])
-            votes = shares[place[ends]] * np.bitwise_count(rows[ends]).sum(axis=1, dtype=np.int64)
-            changes += np.bincount(low[ends], votes, BINS + 1) - np.bincount(high[ends], votes, BINS + 1)
-            going = np.flatnonzero(self._splits[place])
-            place, rows, low, high = place[going], rows[going], low[going], high[going]
-            tested, above = self._feature[place], self.nodes["cut"][place] + 1
-            is_probed = tested == feature
-            left = rows & ~sets.above[np.where(is_probed, NOBODY, sets.mask_of[self._test[place]])]
-            np.bitwise_xor(rows, left, out=rows, where=~is_probed[:, None])
-            rows = np.concatenate([left, rows])
+            going = self._splits[place]
+            votes = shares[place] * count * ~going
+            changes += np.bincount(low, votes, BINS + 1) - np.bincount(high, votes, BINS + 1)
+            place, count, low, high = place[going], count[going], low[going], high[going]
+            is_probed, above = self._feature[place] == feature, self.nodes["cut"][place] + 1
+            count = np.concatenate([count - turned[place], np.where(is_probed, count, turned[place])])
             low = np.concatenate([low, np.where(is_probed, above, low)])
             high = np.concatenate([np.where(is_probed, above, high), high])
             place = np.concatenate([self._left[place], self._left[place] + 1])
@@ -279,9 +282,9 @@ def alike_together(bins: np.ndarray) -> np.ndarray:
     return np.lexsort(sorted(columns, key=lambda column: -np.count_nonzero(np.bincount(column))))
 
 
-def row_slices(bins: np.ndarray) -> list[RowSets]:
-    """The rows in even slices of at most `SLICE_ROWS`, none of them empty."""
-    rows, parts = len(bins), -(-len(bins) // SLICE_ROWS)
+def row_slices(bins: np.ndarray, limit: int = SLICE_ROWS) -> list[RowSets]:
+    """The rows in even slices of at most `limit`, none of them empty."""
+    rows, parts = len(bins), -(-len(bins) // limit)
     return [RowSets(bins, slice(part * rows // parts, (part + 1) * rows // parts)) for part in range(parts)]
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import Growth, is_drawn
 from sievefold.models.forest.storage import groves, read_pieces, read_trees
-from sievefold.models.forest.trees import WHOLE_VOTE, Binning, Pruning, RowSets, alike_together, row_slices
+from sievefold.models.forest.trees import SLICE_ROWS, WHOLE_VOTE, Binning, Pruning, alike_together, row_slices
 from sievefold.operators.metrics import OUT_OF_BAG, VALID
 
 # The trees are read once for this many rows.
@@ -29,6 +29,8 @@ VOTING_ROWS = 1 << 18
 GROVE_SIZE = 1 << 16
 # Bounds the nodes of a grove times the rows that are probed at a time.
 PROBED_BITS = 1 << 26
+# The rows that are sorted into slices for probing, and the slices whose descent is planned together.
+PROBED_ROWS, PROBED_SLICES = 1 << 19, 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,17 +92,19 @@ def probed_probabilities(
 
     def measure(block: np.ndarray) -> np.ndarray:
         bins, votes, sets = binning.apply(block["values"][:, columns]), np.zeros(len(probes)), {}
-        for _, grove in groves(read_trees(folder, limit=pruning.trees), 0, PROBED_BITS // len(bins)):
-            # A large tree takes the rows in parts. Powers of two let trees of similar size share them.
-            parts = min(len(bins), 1 << (len(bins) * len(grove.nodes) // (PROBED_BITS + 1)).bit_length())
-            if parts not in sets:
-                sets[parts] = list(map(RowSets, np.array_split(bins, parts)))
-            for rows, place in product(sets[parts], np.unique(places)):
+        bins, usual = bins.take(alike_together(bins), axis=0), min(len(bins), SLICE_ROWS)
+        for _, grove in groves(read_trees(folder, limit=pruning.trees), 0, PROBED_BITS // usual):
+            # A large tree takes smaller slices. Powers of two let trees of similar size share them.
+            size = max(1, usual >> (usual * len(grove.nodes) // (PROBED_BITS + 1)).bit_length())
+            if size not in sets:
+                sets[size] = row_slices(bins, size)
+            for slices, place in product(batched(sets[size], PROBED_SLICES), np.unique(places)):
                 chosen = places == place
-                votes[chosen] += grove.probed_votes(pruning, rows, place, probe_bins[chosen])
+                votes[chosen] += grove.probed_votes(pruning, slices, place, probe_bins[chosen])
         return votes / WHOLE_VOTE
 
-    return (blocks.sum(measure, len(probes)) / (blocks.count * pruning.trees)).tolist()
+    totals = blocks.evened(PROBED_ROWS).sum(measure, len(probes), PROBED_ROWS)
+    return (totals / (blocks.count * pruning.trees)).tolist()
 
 
 def rows_split(spark: SparkSession, polls: Sequence[Poll]) -> dict[int, int]:
