@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset
 from sievefold.evaluation.search import list_candidates, validate_candidates
 from sievefold.models.base import SIDES, Model
-from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, learner, voting
+from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, learner, splitting, voting
 from sievefold.models.forest.binning import binned_blocks, side_binning
 from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
 from sievefold.models.forest.learner import plan_growth
@@ -360,3 +360,12 @@ def test_uneven_partitions_are_dealt_into_one_even_block_per_core(spark, planted
         counted = blocks.map(lambda found: (pa.record_batch({"n": [len(block)]}) for block in found), "n bigint")
         sizes = [row.n for row in counted.collect()]
     assert (len(sizes), sum(sizes)) == (spark.sparkContext.defaultParallelism, whole.size())
+
+
+def test_drawing_a_constant_input_costs_no_extra_pass(training, monkeypatch):
+    growth = plan_growth(training, [RandomForest(12, 2, max_features=1).trial(training)])
+    blocks, passes = binned_blocks(training, [None]), calls_of(monkeypatch, growing, "split_level")
+    (subtracted,) = grow_forests(blocks, [growth], branch_values=1)
+    assert len(passes) == 2
+    monkeypatch.setattr(splitting, "SUBTRACTED_INPUTS", 0)
+    assert_same_trees(subtracted, *grow_forests(blocks, [growth], branch_values=1))

@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 
 from sievefold.models.forest import crowns, trees, voting
+from sievefold.models.forest.bundles import Bundles
 from sievefold.models.forest.splitting import (
     BinnedRows,
     Growth,
     as_tree_nodes,
+    bootstrap,
     grow_branches,
+    histogram,
     plant,
     times_drawn,
     tree_keys,
@@ -89,3 +92,39 @@ def test_probing_sorted_slices_equals_walking_every_varied_row(rows, feature):
     slices = row_slices(rows.bins[alike_together(rows.bins)], 5_000)
     votes = Grove(np.concatenate(forest)).probed_votes(Pruning(TREES, 9, 2), slices, feature, probes)
     assert votes.tolist() == expected
+
+
+@pytest.mark.parametrize("size", [0, 1, ROWS])
+def test_bundles_give_the_histograms_of_all_inputs_with_fewer_additions(rows, size):
+    block, inputs = BinnedRows(*(values[:size] for values in rows)), rows.bins.shape[1]
+    samples = list(bootstrap(block, tree_keys(1, TREES), [range(size)] * TREES))
+    bundles = Bundles(block.bins, nodes=100)
+    found = bundles.histogram((sample._replace(offset=sample.offset // inputs) for sample in samples), TREES)
+    expected = histogram(samples, block.bins, np.tile(np.arange(inputs), (TREES, 1)))
+    assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
+    assert len(bundles.codes) <= 3
+
+
+@pytest.mark.parametrize("sifted_nodes", [0, crowns.SIFTED_NODES])
+def test_subtraction_grows_the_same_trees_from_under_half_the_rows(rows, monkeypatch, sifted_nodes):
+    monkeypatch.setattr(crowns, "SIFTED_NODES", sifted_nodes)
+    block, growth = BinnedRows(*(values[alike_together(rows.bins)] for values in rows)), growth_to(9)
+    slices, bundles = row_slices(block.bins, 30_000), Bundles(block.bins, nodes=1)
+    nodes, inherited, counted = plant(range(TREES)), [], []
+    while (is_large := nodes["feature"] == LARGE).any():
+        (found,) = crowns._histograms(block, slices, np.arange(TREES), Grove(nodes), growth, bundles)
+        counted.append(found.counts[:, 0].sum())
+        summed = crowns._summed((part.as_batch(0) for part in [found, *inherited]), growth.node_cells)
+        others, *inherited = crowns._decided(*summed, growth, crowns.Sizing(1, branch_values=1))
+        nodes = np.concatenate([nodes[~is_large], others.nodes, *(heirs.nodes for heirs in inherited)])
+        nodes = nodes[np.lexsort([nodes["path"], nodes["tree"]])]
+    assert np.array_equal(as_tree_nodes(nodes, growth), as_tree_nodes(np.concatenate(grown(rows, growth)), growth))
+    assert len(counted) == 9
+    assert 2 * max(counted[1:]) <= counted[0]
+
+
+def test_a_tile_of_alike_rows_meets_a_fraction_of_the_nodes(rows):
+    grove = Grove(grown(rows, growth_to(10))[0])
+    (part,) = row_slices(rows.bins[alike_together(rows.bins)])
+    met = sum(len(level.place) for level in grove._divided(part, grove.roots))
+    assert met / part.tiles < (grove.nodes["feature"] >= 0).sum() / 4
