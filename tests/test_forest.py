@@ -369,3 +369,15 @@ def test_drawing_a_constant_input_costs_no_extra_pass(training, monkeypatch):
     assert len(passes) == 2
     monkeypatch.setattr(splitting, "SUBTRACTED_INPUTS", 0)
     assert_same_trees(subtracted, *grow_forests(blocks, [growth], branch_values=1))
+
+
+def test_a_level_is_split_in_waves_that_change_no_tree_and_leave_no_histograms(spark, training, monkeypatch):
+    growths = [plan_growth(training, [RandomForest(4, 3).trial(training, fold)]) for fold in (1, 2)]
+    blocks = binned_blocks(training, [1, 2])
+    at_once = grow_forests(blocks, growths)
+    monkeypatch.setattr(growing, "WAVE_CELLS", 1)
+    passes = calls_of(monkeypatch, growing, "split_level")
+    for folder, in_waves in zip(at_once, grow_forests(blocks, growths, branch_values=1), strict=True):
+        assert_same_trees(folder, in_waves)
+    assert [list(call[3]) for call in passes] == [[0], [1]] * 3
+    assert not [name for name in entries(spark, shared_folder(spark)) if name.startswith("level-")]
