@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -104,14 +105,21 @@ class Blocks:
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], size: int, block_rows: int = BLOCK_ROWS) -> np.ndarray:
         """Add up, over all blocks, the vector of `size` numbers that `measure` makes of each."""
+        return sum_over(partial(self.map, block_rows=block_rows), measure, size)
 
-        def add_blocks(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            partial = sum(map(measure, blocks), np.zeros(size))
-            places = np.flatnonzero(partial)
-            yield pa.record_batch({"place": places, "value": partial[places]})
 
-        partials = self.map(add_blocks, "place bigint, value double", block_rows)
-        places, sums = partials.groupBy("place").sum("value").toArrow().columns
-        total = np.zeros(size)
-        total[places.to_numpy()] = sums.to_numpy()
-        return total
+def sum_over[T](
+    map_blocks: Callable[[Callable, str], DataFrame], measure: Callable[[T], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the vector of `size` numbers that `measure` makes of each block that `map_blocks` hands to a task."""
+
+    def add_blocks(blocks: Iterator[T]) -> Iterator[pa.RecordBatch]:
+        subtotal = sum(map(measure, blocks), np.zeros(size))
+        places = np.flatnonzero(subtotal)
+        yield pa.record_batch({"place": places, "value": subtotal[places]})
+
+    subtotals = map_blocks(add_blocks, "place bigint, value double")
+    places, sums = subtotals.groupBy("place").sum("value").toArrow().columns
+    total = np.zeros(size)
+    total[places.to_numpy()] = sums.to_numpy()
+    return total

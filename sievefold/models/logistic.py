@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievefold.arrays import as_lists
+from sievefold.arrays import as_lists, run_bounds
 from sievefold.functions.columns import COMPILED_ELEMENTS, sql_array
 from sievefold.models.base import (
     SCORE_SCHEMA,
@@ -33,6 +33,7 @@ from sievefold.models.base import (
     score_batches,
     with_side_names,
 )
+from sievefold.models.factored import FoldRows
 from sievefold.models.training import Projection, TrainingSet
 from sievefold.operators.metrics import VALID
 from sievefold.options import check_choice, check_integer, check_positive
@@ -60,9 +61,10 @@ NEWTON_INPUTS = 1_000
 QUASI_NEWTON_STEPS = 20
 QUASI_NEWTON_TOLERANCE = 1e-11
 HESSIAN_CELLS_PER_PASS = 1 << 22
-# Derivatives are summed over slices of this many rows, whose arrays stay in the CPU's cache.
+# Derivatives are summed over slices whose arrays have about this many values, and so stay in the CPU's cache.
+SLICE_VALUES = 1 << 15
+# A slice has at least this many rows. A product of as many factors of a half or more cannot underflow.
 SLICE_ROWS = 1_000
-SCORING_ROWS = 1 << 16
 # Up to this many inputs, the models of a side may share the products of all pairs of them.
 PAIRED_INPUTS = 64
 
@@ -112,19 +114,23 @@ class LogisticRegression(Learner):
     ) -> DataFrame:
         panels = _panels([(training.projection(m.trial.preparation), m.trial.held_out, m.weights) for m in models])
 
-        def score_block(block: np.ndarray) -> Iterator[Scored]:
-            for fold, label, values in _fold_slices(block, len(block)):
-                for panel, side in product(panels, sides):
-                    if (fold == panel.held_out) == (side == VALID):
-                        design = panel.projection.design(values)
-                        for number, weights in zip(panel.places, panel.weights, strict=True):
-                            yield Scored(number, side, label, _sigmoid(weights @ design))
+        def score_rows(rows: FoldRows) -> Iterator[Scored]:
+            for panel, side in product(panels, sides):
+                if (rows.fold == panel.held_out) == (side == VALID):
+                    common, projection, rare, patterns = _factors(rows, panel.projection)
+                    design = projection.design(rows.values)
+                    for number, weights in zip(panel.places, panel.weights, strict=True):
+                        margin = weights[common] @ design
+                        if len(rare):
+                            margin += (weights[rare] @ patterns).repeat(rows.sizes)
+                        yield Scored(number, side, rows.label, _sigmoid(margin))
 
-        def score_partition(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                yield from score_batches(score_block(block), exact)
+        def score_partition(partition: Iterator[FoldRows]) -> Iterator[pa.RecordBatch]:
+            # Which inputs are rare differs between blocks, but equal rows must get the very same exact score.
+            for rows in partition:
+                yield from score_batches(score_rows(rows.expanded() if exact else rows), exact)
 
-        return with_side_names(training.blocks.map(score_partition, SCORE_SCHEMA, SCORING_ROWS))
+        return with_side_names(training.factored.map(score_partition, SCORE_SCHEMA))
 
     @classmethod
     def efforts(cls, models: Sequence[Model]) -> list[Effort]:
@@ -168,7 +174,7 @@ class LogisticModel(Model):
                 sums += [_sigmoid(rest + shift).sum() for shift in shifts]
             return np.array(sums)
 
-        return (training.blocks.sum(measure, sum(map(len, grid.values()))) / training.size()).tolist()
+        return (training.uncached_blocks().sum(measure, sum(map(len, grid.values()))) / training.size()).tolist()
 
     def coefficients(self, spark: SparkSession, also: Sequence[str] = ()) -> DataFrame:
         """One `term, coefficient` row per input and for the intercept. Terms in `also` default to 0."""
@@ -250,15 +256,11 @@ def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     panels = _panels([(descent.projection, descent.held_out, descent.path[-1]) for descent in descents])
     ends = np.cumsum([panel.size for panel in panels])
 
-    def measure(block: np.ndarray) -> np.ndarray:
-        totals = [np.zeros(panel.size) for panel in panels]
-        for fold, label, values in _fold_slices(block, SLICE_ROWS):
-            for panel, total in zip(panels, totals, strict=True):
-                if fold != panel.held_out:
-                    total += _derivatives(panel.projection.design(values), label, panel).ravel()
-        return np.concatenate(totals)
+    def measure(rows: FoldRows) -> np.ndarray:
+        totals = (np.zeros(p.size) if rows.fold == p.held_out else _derivatives(rows, p).ravel() for p in panels)
+        return np.concatenate(list(totals))
 
-    for panel, totals in zip(panels, np.split(training.blocks.sum(measure, int(ends[-1])), ends[:-1]), strict=True):
+    for panel, totals in zip(panels, np.split(training.factored.sum(measure, int(ends[-1])), ends[:-1]), strict=True):
         models, width = panel.weights.shape
         for (number, places), total in zip(panel.places.items(), totals.reshape(models, -1), strict=True):
             hessian = np.empty((width, width))
@@ -304,34 +306,71 @@ def _panels(models: Sequence[tuple[Projection, int | None, np.ndarray]]) -> list
     return panels
 
 
-def _fold_slices(block: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A block in slices of at most `limit` rows of one fold: the fold, the labels and the transposed values."""
-    for fold in np.unique(block["fold"]).tolist():
-        rows = np.flatnonzero(block["fold"] == fold)
-        for chosen in np.array_split(rows, math.ceil(len(rows) / limit)):
-            yield fold, block["label"][chosen], np.ascontiguousarray(block["values"][chosen].T)
+def _factors(rows: FoldRows, projection: Projection) -> tuple[np.ndarray, Projection, np.ndarray, np.ndarray]:
+    """The places of the common inputs and the intercept, with their projection; those of the rare ones, prepared."""
+    (common, of_values), (rare, of_patterns) = projection.within(~rows.is_rare), projection.within(rows.is_rare)
+    return np.append(common, len(projection.columns)), of_values, rare, of_patterns.design(rows.patterns)[:-1]
 
 
-def _derivatives(design: np.ndarray, label: np.ndarray, panel: _Panel) -> np.ndarray:
-    """Per model: the log loss of a slice of rows, its gradient and the lower triangle of its Hessian.
+def _derivatives(rows: FoldRows, panel: _Panel) -> np.ndarray:
+    """Per model: the log loss of the rows, its gradient and the lower triangle of its Hessian.
 
-    `design` is overwritten: turning over the rows of class 1 makes every margin that of the wrong class.
+    The terms of the rare inputs follow from sums over the rows of each pattern.
     """
-    design *= 1.0 - 2.0 * label
-    margin = panel.weights @ design
-    odds = np.exp(-np.abs(margin))
-    likelier = 1 / (1 + odds)
+    common, projection, rare, patterns = _factors(rows, panel.projection)
+    (models, width), pairs = panel.weights.shape, np.tri(len(common), dtype=bool)
+    weights, shifts = panel.weights[:, common], panel.weights[:, rare] @ patterns
+    pattern = np.arange(len(rows.sizes)).repeat(rows.sizes)
+    loss, slopes, curvatures = np.zeros(models), np.zeros(weights.shape), np.zeros((models, pairs.sum()))
+    pulls, crossed = np.zeros(shifts.shape), np.zeros((*weights.shape, len(rows.sizes)))
+    step = max(SLICE_ROWS, SLICE_VALUES // max(weights.shape))
+    for part in (slice(start, start + step) for start in range(0, len(pattern), step)):
+        # Turning over the rows of class 1 makes every margin that of the wrong class.
+        design, sign = projection.design(rows.values[:, part]), 1.0 - 2.0 * rows.label[part]
+        design *= sign
+        margin = weights @ design
+        if len(rare):
+            margin += shifts.take(pattern[part], axis=1) * sign
+        losses, pull, spread = _loss_terms(margin)
+        loss += losses
+        slopes += pull @ design.T
+        curvatures += _curvatures(design, spread, pairs)
+        if len(rare):
+            firsts = run_bounds(pattern[part])[:-1]
+            met = slice(pattern[part.start], pattern[part.start] + len(firsts))
+            pulls[:, met] += np.add.reduceat(pull * sign, firsts, axis=1)
+            for sums, signed in zip(crossed, spread * sign, strict=True):
+                sums[:, met] += np.add.reduceat(design * signed, firsts, axis=1)
+    if not len(rare):
+        return np.concatenate([loss[:, None], slopes, curvatures], axis=1)
+
+    gradient, hessian = np.empty((models, width)), np.empty((models, width, width))
+    gradient[:, common], gradient[:, rare] = slopes, pulls @ patterns.T
+    hessian[:, *common.take(pairs.nonzero())] = curvatures
+    hessian[:, common[:, None], rare] = hessian[:, rare, common[:, None]] = crossed @ patterns.T
+    hessian[:, rare[:, None], rare] = [(patterns * spreads) @ patterns.T for spreads in crossed[:, -1]]
+    return np.concatenate([loss[:, None], gradient, hessian[:, panel.pairs]], axis=1)
+
+
+def _loss_terms(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the wrong class's margins by model and row: each model's loss, and each row's two derivatives of it."""
+    odds = np.copysign(margin, -1)
+    np.exp(odds, out=odds)
+    likelier = odds + 1
+    np.reciprocal(likelier, out=likelier)
     odds *= likelier
-    # Each factor is at least a half, so the product over `SLICE_ROWS` rows cannot underflow.
-    loss = np.maximum(margin, 0).sum(axis=1) - np.log(likelier.prod(axis=1))
-    gradient = np.where(margin > 0, likelier, odds) @ design.T
-    spread = np.multiply(odds, likelier, out=odds)
-    if len(design) <= min(2 * len(margin), PAIRED_INPUTS):
-        hessians = spread @ np.concatenate([row * design[: place + 1] for place, row in enumerate(design)]).T
-    else:
-        weighted = (design * root for root in np.sqrt(spread))
-        hessians = np.array([(rows @ rows.T)[panel.pairs] for rows in weighted])
-    return np.concatenate([loss[:, None], gradient, hessians], axis=1)
+    products = np.multiply.reduceat(likelier, np.arange(0, margin.shape[1], SLICE_ROWS), axis=1)
+    loss = np.maximum(margin, 0).sum(axis=1) - np.log(products).sum(axis=1)
+    pull = likelier * (margin > 0)
+    return loss, np.maximum(pull, odds, out=pull), np.multiply(odds, likelier, out=odds)
+
+
+def _curvatures(design: np.ndarray, spread: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Per model, the products of the `pairs` of inputs, summed over the rows with its `spread` as their weights."""
+    if len(design) <= min(2 * len(spread), PAIRED_INPUTS):
+        return spread @ np.concatenate([row * design[: place + 1] for place, row in enumerate(design)]).T
+    weighted = (design * root for root in np.sqrt(spread))
+    return np.array([(rows @ rows.T)[pairs] for rows in weighted])
 
 
 def _lasso_step(

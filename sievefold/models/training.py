@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset
 from sievefold.functions.columns import column
 from sievefold.models.blocks import Blocks
+from sievefold.models.factored import FactoredRows
 from sievefold.operators.preparation import FeatureStatistics, Preparation
 from sievefold.operators.splits import holdout, stratified_fold
 from sievefold.options import DEFAULT_FOLDS, DEFAULT_SEED, check_integer
@@ -47,6 +48,12 @@ class Projection(NamedTuple):
         design[-1] = 1
         return design
 
+    def within(self, is_held: np.ndarray) -> tuple[np.ndarray, "Projection"]:
+        """For values that hold only some columns of a block: the places of the inputs there, and their projection."""
+        places = np.flatnonzero(is_held[self.columns])
+        columns, *scaling = (field[places] for field in self)
+        return places, Projection(np.cumsum(is_held)[columns] - 1, *scaling)
+
 
 class TrainingSet:
     """The rows labelled 0 or 1, their `fold`, and the statistics that all fits on them share.
@@ -139,6 +146,11 @@ class TrainingSet:
         """The unprepared inputs, cached once for all folds."""
         return self.derived("blocks", lambda: self.uncached_blocks().cached(), Blocks.release)
 
+    @property
+    def factored(self) -> FactoredRows:
+        """The same in the form that suits linear models."""
+        return self.derived("factored", lambda: FactoredRows.cached(self.uncached_blocks()), FactoredRows.release)
+
     def uncached_blocks(self) -> Blocks:
         """The unprepared inputs, for a single pass."""
         rows = self.dataset.rows.select(

@@ -5,9 +5,10 @@ from pyspark.ml import classification
 from sievefold.dataset import Dataset
 from sievefold.models import logistic
 from sievefold.models.base import SCORE_SCHEMA, Scored, Trial, score_batches, with_side_names
+from sievefold.models.factored import FoldRows
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.mllib import SparkClassifier
-from sievefold.models.training import TrainingSet
+from sievefold.models.training import Projection, TrainingSet
 from sievefold.queries import training as training_queries
 from sievefold.queries.tables import passengers
 from tests.helpers import assert_rows
@@ -135,3 +136,24 @@ def test_indicators_are_cached_in_a_fraction_of_their_size_and_come_back_unchang
         sums = [each.sum(lambda block: block["key"] % 997 @ block["values"], 89, 100) for each in (cached, plain)]
     assert sums[0].all()
     assert np.array_equal(*sums)
+
+
+@pytest.mark.parametrize("terms", [20, 200])
+def test_a_larger_vocabulary_adds_no_values_to_a_row_and_the_derivatives_stay_exact(terms):
+    random = np.random.default_rng(1)
+    values = np.hstack([random.normal(size=(9000, 4)), np.eye(terms)[random.integers(terms, size=9000)]])
+    values[::7, 1] = values[::11, 4:] = np.nan
+    label, columns = random.integers(2, size=9000), random.permutation(terms + 4)[2:]
+    rows = FoldRows.unpacked(*FoldRows.of(1, label, values).packed().to_pylist()[0].values())
+    assert rows.values.shape == (4, 9000)
+
+    projection = Projection(columns, *random.uniform(0.5, 1.5, (3, len(columns))))
+    models = random.normal(size=(2, len(columns) + 1)) / 10
+    (panel,) = logistic._panels([(projection, None, weights) for weights in models])
+    design, expected = projection.design(values.T), []
+    for margin in models @ design:
+        chance = 1 / (1 + np.exp(-margin))
+        loss, hessian = np.logaddexp(0, margin).sum() - label @ margin, design * chance * (1 - chance) @ design.T
+        expected.append([loss, *design @ (chance - label), *hessian[panel.pairs]])
+    for form in (rows, rows.expanded()):
+        assert np.allclose(logistic._derivatives(form, panel), expected, rtol=1e-10, atol=1e-9)
