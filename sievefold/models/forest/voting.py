@@ -25,6 +25,8 @@ from sievefold.operators.metrics import OUT_OF_BAG, VALID
 
 # The trees are read once for this many rows.
 VOTING_ROWS = 1 << 18
+# Rows with one tally and up to this many inputs are sorted in larger blocks, where a tile meets fewer nodes.
+NARROW_INPUTS, SINGLE_TALLY_FACTOR = 16, 4
 # Trees are walked together until their nodes plus one copy of the rows for each reach this size.
 GROVE_SIZE = 1 << 16
 # Bounds the nodes of a grove times the rows that are probed at a time.
@@ -44,11 +46,12 @@ class Poll:
 
 def probability(inputs: Column, folder: str, binning: Binning, pruning: Pruning) -> Column:
     """The mean over the trees of a row's class-1 share, given its unprepared `inputs`."""
+    block_rows = VOTING_ROWS * (SINGLE_TALLY_FACTOR if len(binning.edges) <= NARROW_INPUTS else 1)
 
     @F.arrow_udf("bigint")
     def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         binned = (binning.apply(as_matrix(vectors)) for vectors in batches)
-        for block in gathered(binned, len, VOTING_ROWS):
+        for block in gathered(binned, len, block_rows):
             yield pa.array(_count_votes(folder, np.concatenate(block), [pruning])[0, 0])
 
     return votes(inputs) / (pruning.trees * WHOLE_VOTE)

@@ -17,7 +17,7 @@ from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
 from sievefold.models.forest.learner import plan_growth
 from sievefold.models.forest.splitting import MAX_TALLIED_ROWS, draw_features, plant, split, times_drawn, tree_keys
 from sievefold.models.forest.storage import read_trees
-from sievefold.models.forest.trees import BINS, MAX_DEPTH, OPEN, WHOLE_VOTE, bin_edges
+from sievefold.models.forest.trees import BINS, MAX_DEPTH, OPEN, WHOLE_VOTE, Binning, Pruning, bin_edges
 from sievefold.models.persistence import load_model, save_model
 from sievefold.models.training import TrainingSet
 from sievefold.session import shared_folder
@@ -381,3 +381,12 @@ def test_a_level_is_split_in_waves_that_change_no_tree_and_leave_no_histograms(s
         assert_same_trees(folder, in_waves)
     assert [list(call[3]) for call in passes] == [[0], [1]] * 3
     assert not [name for name in entries(spark, shared_folder(spark)) if name.startswith("level-")]
+
+
+@pytest.mark.parametrize(("inputs", "block_rows"), [(9, 40_000), (40, 10_000)])
+def test_narrow_rows_are_scored_in_larger_blocks_of_bounded_size(spark, monkeypatch, inputs, block_rows):
+    monkeypatch.setattr(voting, "VOTING_ROWS", 10_000)
+    monkeypatch.setattr(voting, "_count_votes", lambda _, bins, __: np.full((1, 1, len(bins)), len(bins) * WHOLE_VOTE))
+    halves = Binning(np.zeros(inputs), [np.array([0.5])] * inputs)
+    size = voting.probability(F.array_repeat(F.col("id") / 2, inputs), "", halves, Pruning(1, 1, 2))
+    assert_rows(spark.range(0, 80_000, 1, 1).select(size).distinct(), [(float(block_rows),)])
