@@ -24,7 +24,10 @@ class Bundles:
 
     def __init__(self, bins: np.ndarray, nodes: float) -> None:
         bundles = _bundled(bins, np.clip(len(bins) / nodes / ROWS_PER_CODE, *CODES))
-        self.codes, self._node_cells = [codes for codes, _ in bundles], bins.shape[1] * BINS
+        # A row's codes lie side by side, in whole words, so that one lookup fetches them all.
+        self._by_row = np.zeros((len(bins), 4 * -(-len(bundles) // 4)), np.uint16)
+        self.codes, self._node_cells = self._by_row.T[: len(bundles)], bins.shape[1] * BINS
+        np.stack([codes for codes, _ in bundles], out=self.codes)
         *self._starts, self._size = np.cumsum([0, *(cells.shape[1] for _, cells in bundles)]).tolist()
         placed = zip(self._starts, bundles, strict=True)
         sources = np.concatenate([start + np.indices(cells.shape)[1].ravel() for start, (_, cells) in placed])
@@ -38,8 +41,9 @@ class Bundles:
         tallies = np.zeros((nodes, self._size), np.int64)
         for sample in samples:
             first_cell, tally = sample.node * self._size, sample.tally.view(np.int64)
-            for start, codes in zip(self._starts, self.codes, strict=True):
-                cell = pick(codes, sample.offset).astype(np.intp)
+            cell, by_row = np.empty_like(first_cell), self._by_row.take(sample.offset, axis=0, mode="wrap")
+            for start, codes in zip(self._starts, by_row.T, strict=False):
+                cell[:] = codes
                 cell += first_cell
                 np.add.at(tallies.ravel()[start:], cell, tally)
         reached = np.flatnonzero(tallies.any(axis=1))

@@ -12,6 +12,7 @@ most rows sit out each pass. Counts are whole numbers, and the trees are exactly
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from sievefold.models.forest.bundles import Bundles
 from sievefold.models.forest.splitting import (
     GROWING_NODE,
     MAX_TALLIED_ROWS,
+    SAMPLED_ROWS,
     BinnedRows,
     Growth,
     Sample,
@@ -33,13 +35,12 @@ from sievefold.models.forest.splitting import (
     draw_features,
     histogram,
     occupied_cells,
-    sample_masks,
     sampled,
     split,
     split_fully,
 )
 from sievefold.models.forest.storage import Tree, groves
-from sievefold.models.forest.trees import ABSENT, BINS, LARGE, MASKED_ROWS, OPEN, Grove, Members, RowSets, row_slices
+from sievefold.models.forest.trees import ABSENT, BINS, LARGE, MASKED_ROWS, OPEN, Grove, RowSets, row_slices
 
 # The histogram cells that a task counts into at a time, and that it receives for one group of nodes.
 CELLS_AT_ONCE = 1 << 22
@@ -52,6 +53,8 @@ HISTOGRAM_ROWS = 16
 SIFTED_NODES = 1 << 12
 # Crowns are counted together until their nodes plus one copy of the rows for each reach this size.
 GROVE_SIZE = 1 << 19
+# A copy counts as no more rows than this, so a few trees share each slice of a large block while it is at hand.
+GROVE_ROWS = GROVE_SIZE // 5
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ def split_level(
         growth, rows = growths[forest], growths[forest].fitted_rows(block)
         slices = row_slices(rows.bins)
         bundles = Bundles(rows.bins, large[forest] / len(growth.tree_keys)) if growth.subtracts else None
-        for trees, grove in groves(crowns(forest), len(rows.keys), GROVE_SIZE):
+        for trees, grove in groves(crowns(forest), min(len(rows.keys), GROVE_ROWS), GROVE_SIZE):
             yield from _histograms(rows, slices, trees, grove, growth, bundles)
 
     def count(partition: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +203,14 @@ def _histograms(
             for offset, tree, tally in bootstrap(rows, keys[roots], [range(len(rows.keys))] * len(roots)):
                 node = number.take(grove.walk(rows.bins, offset, roots.take(tree)))
                 yield Sample(offset // width, tree, tally).moved_to(node)
+        elif not grove.depth:
+            for start, root in product(range(0, len(rows.keys), SAMPLED_ROWS), roots):
+                kept, tally = sampled(rows, slice(start, start + SAMPLED_ROWS), keys[root])
+                kept += start
+                yield Sample(kept, np.full(len(kept), number[root]), tally)
         elif len(grove.nodes) <= SIFTED_NODES * len(grove.roots):
-            masks = sample_masks(rows.keys, keys[roots])
-            first_word = (roots.searchsorted(np.arange(len(number)), "right") - 1) * masks.shape[1]
-            for place, word, mask in (found for part in slices for found in grove.members(part, roots, is_counted)):
-                drawn = mask & pick(masks, pick(first_word, place) + word)
-                yield from as_samples(rows, Members(place, word, drawn), keys, number)
+            for members in (found for part in slices for found in grove.members(part, roots, is_counted)):
+                yield from as_samples(rows, members, keys, number)
         else:
             for span, leaves in grove.leaves(slices):
                 for key, node in zip(keys[grove.roots], pick(number, leaves), strict=True):

@@ -68,6 +68,8 @@ DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS
 LEAST_DRAWN_HASH = np.uint64(int(DRAWS.searchsorted(1)) << (64 - DRAW_BITS))
 # Bounds the rows, times the inputs drawn for each, that go into one histogram of a task.
 BATCH_VALUES = 3 << 18
+# Rows are sampled and counted this many at a time, so that all arrays made of them stay in the CPU's cache.
+SAMPLED_ROWS = 3 << 13
 # Counting all inputs in the smaller of two siblings pays up to this many of them, in all and per input drawn.
 SUBTRACTED_INPUTS, SUBTRACTED_PER_DRAW = 64, 9
 
@@ -175,29 +177,25 @@ def sampled(
     return kept, _tallies(pick(hashes, kept), pick(rows.labels[span], kept))
 
 
-def sample_masks(row_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The rows that the trees with these keys sample, as a matrix of trees by words of 64 rows."""
-    flags = np.zeros((len(keys), 64 * -(-len(row_keys) // 64)), bool)
-    for start in range(0, len(row_keys), SLICE_ROWS):
-        part = row_keys[start : start + SLICE_ROWS]
-        for of_tree, key in zip(flags, keys, strict=True):
-            of_tree[start : start + len(part)] = is_drawn(part * key)
-    return np.packbits(flags, axis=1).view(np.uint64)
-
-
 def as_samples(rows: BinnedRows, members: Members, keys: np.ndarray, numbers: np.ndarray) -> Iterator[Sample]:
-    """Sampled members of nodes, given the tree's key and the node's number at each place. Offsets count whole rows."""
+    """The members of nodes that are sampled, given the tree's key and the node's number at each place.
+
+    No row but the members is hashed. Offsets count whole rows.
+    """
     sizes = np.bitwise_count(members.mask).astype(np.intp)
     # Unpacking a word costs about as much room as handling eight of its rows.
-    for first, stop in pairwise(run_bounds(np.cumsum(sizes + 8) // SLICE_ROWS).tolist()):
+    for first, stop in pairwise(run_bounds(np.cumsum(sizes + 8) // SAMPLED_ROWS).tolist()):
         place, word, mask, size = (values[first:stop] for values in (*members, sizes))
-        row = np.flatnonzero(np.unpackbits(mask.view(np.uint8)).view(bool))
-        row += pick(64 * (word - np.arange(len(word))), row >> 6)
+        (row,) = np.unpackbits(mask.view(np.uint8)).view(bool).nonzero()
+        row += (64 * (word - np.arange(len(word)))).repeat(size)
         firsts = run_bounds(place)[:-1]
         place, size = pick(place, firsts), np.add.reduceat(size, firsts)
-        hashes = pick(rows.keys, row)
-        hashes *= pick(keys, place).repeat(size)
-        yield Sample(row, pick(numbers, place).repeat(size), _tallies(hashes, pick(rows.labels, row)))
+        hashes, of_trees = pick(rows.keys, row), pick(keys, place)
+        hashes *= of_trees[0] if (of_trees == of_trees[0]).all() else of_trees.repeat(size)
+        (kept,) = is_drawn(hashes).nonzero()
+        row, size = pick(row, kept), kept.searchsorted(size.cumsum())
+        size[1:] -= size[:-1]
+        yield Sample(row, pick(numbers, place).repeat(size), _tallies(pick(hashes, kept), pick(rows.labels, row)))
 
 
 def bootstrap(rows: BinnedRows, keys: np.ndarray, spans: Iterable[range]) -> Iterator[Sample]:

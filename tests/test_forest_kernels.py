@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sievefold.models.forest import crowns, trees, voting
+from sievefold.models.forest import crowns, splitting, trees, voting
 from sievefold.models.forest.bundles import Bundles
 from sievefold.models.forest.splitting import (
     BinnedRows,
@@ -128,3 +128,15 @@ def test_a_tile_of_alike_rows_meets_a_fraction_of_the_nodes(rows):
     (part,) = row_slices(rows.bins[alike_together(rows.bins)])
     met = sum(len(level.place) for level in grove._divided(part, grove.roots))
     assert met / part.tiles < (grove.nodes["feature"] >= 0).sum() / 4
+
+
+def test_only_the_rows_of_counted_nodes_are_hashed(rows, monkeypatch):
+    growth = growth_to(3)
+    nodes = grown(rows, growth)[0]
+    nodes["feature"][-1] = LARGE
+    grove, hashed, is_drawn = Grove(nodes), [], splitting.is_drawn
+    reached = grove.walk(rows.bins, np.arange(ROWS) * rows.bins.shape[1], grove.roots)
+    monkeypatch.setattr(splitting, "is_drawn", lambda hashes: hashed.append(len(hashes)) or is_drawn(hashes))
+    (found,) = crowns._histograms(rows, row_slices(rows.bins), np.array([0]), grove, growth)
+    assert sum(hashed) == (reached == len(nodes) - 1).sum() < ROWS / 2
+    assert found.counts[:, 0].sum() == growth.features_per_split * nodes["counts"][-1, 0]
