@@ -4,23 +4,31 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sievefold.arrays import as_records, gathered
+from sievefold.arrays import as_records, gathered, pack_slices, run_bounds, unpack_slices
 
 BLOCK_ROWS = 1 << 15
 BLOCK_BYTES = 1 << 26
 # Packed rows are compressed in runs of about this many bytes.
 RUN_BYTES = 1 << 20
+RUN_SCHEMA = "size bigint, content binary"
 CODEC = "lz4"
 # Fewer values than this are not worth a task of their own.
 TASK_VALUES = 1 << 14
 # Partitions are dealt by hash, so they need some room to spare if each is to make one block.
 FULLNESS = 0.99
+# A partition takes this many ranges of a sorted table, from all over it, so that all have about the same work.
+RANGES_PER_PARTITION = 16
+# The ends of the ranges are found in a sample of about this many rows for each, but of no more than these bytes.
+SAMPLED_PER_RANGE, SAMPLE_BYTES = 128, 1 << 24
 
 
 @dataclass(frozen=True)
@@ -48,28 +56,69 @@ class Blocks:
             return cls(rows.repartition(wanted, "key"), dtype, count, wanted)
         return cls(rows.coalesce(min(present, worthwhile)), dtype, count, min(present, worthwhile))
 
+    @property
+    def is_large(self) -> bool:
+        """Whether there are rows enough for a block on every core."""
+        return self.count >= self._cores * BLOCK_ROWS
+
     def evened(self, block_rows: int) -> Self:
         """Deal a large table evenly into as few partitions of up to `block_rows` as keep all cores busy."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        if self.count < cores * BLOCK_ROWS:
+        if not self.is_large:
             return self
-        partitions = cores * math.ceil(self.count / (cores * FULLNESS * block_rows))
+        partitions = self._even_partitions(block_rows)
         return replace(self, rows=self.rows.repartition(partitions, "key"), partitions=partitions)
 
-    def packed(self, convert: Callable[[np.ndarray], np.ndarray], dtype: np.dtype) -> Self:
+    def packed(self, convert: Callable[[np.ndarray], np.ndarray], dtype: np.dtype, block_rows: int = 0) -> Self:
         """The records of `dtype` that `convert` makes of each block, as compressed runs of rows.
 
         Spark then holds and hands over a few bytes for a row of indicators, instead of converting each in every pass.
+        Blocks are as small as runs unless `block_rows` is given.
         """
 
         def pack(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for records in map(convert, blocks):
-                content = pa.compress(records.tobytes(), CODEC, asbytes=True)
-                yield pa.record_batch({"size": [records.nbytes], "content": [content]})
+                yield from _compressed(records)
 
-        runs = self.map(pack, "size bigint, content binary", math.ceil(RUN_BYTES / self.dtype.itemsize))
+        runs = self.map(pack, RUN_SCHEMA, block_rows or math.ceil(RUN_BYTES / self.dtype.itemsize))
         return replace(self, rows=runs, dtype=dtype, is_packed=True)
 
+    def packed_in_ranges(
+        self,
+        convert: Callable[[np.ndarray], np.ndarray],
+        dtype: np.dtype,
+        ranking: Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]],
+        block_rows: int,
+    ) -> Self:
+        """Like `evened` and `packed`, but each partition holds some sorted ranges of the whole table.
+
+        Given a sample of the records, `ranking` returns a function that gives each record the number to
+        sort it by. The sample only lays the rows out; all of them are kept.
+        """
+        partitions = self._even_partitions(block_rows)
+        ranges = RANGES_PER_PARTITION * partitions
+        wanted = min(SAMPLED_PER_RANGE * ranges, max(SAMPLE_BYTES // self.dtype.itemsize, SAMPLED_PER_RANGE))
+        drawn = self.rows.sample(min(1.0, wanted / self.count), seed=0).toArrow()
+        sample = convert(as_records(pa.concat_batches(drawn.to_batches()), self.dtype))
+        rank = ranking(sample)
+        ends = np.sort(rank(sample))[np.arange(1, ranges) * len(sample) // ranges]
+
+        def deal(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for records in map(convert, blocks):
+                order = np.argsort(ranks := rank(records))
+                bounds = run_bounds(numbers := ends.searchsorted(ranks[order]).astype(np.int32))
+                content = pack_slices(records.take(order), bounds)
+                yield pa.record_batch({"range": numbers[bounds[:-1]], "content": content})
+
+        def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, pieces in groupby(_pieces_of_ranges(batches), itemgetter(0)):
+                for parts in gathered(map(itemgetter(1), pieces), len, BLOCK_BYTES):
+                    records = np.concatenate(parts).view(dtype)
+                    yield from _compressed(records.take(np.argsort(rank(records))))
+
+        dealt = self.map(deal, "range int, content binary").repartitionById(partitions, F.col("range") % partitions)
+        runs = dealt.sortWithinPartitions("range").mapInArrow(arrange, RUN_SCHEMA)
+        return replace(self, rows=runs, dtype=dtype, partitions=partitions, is_packed=True)
+
     def cached(self) -> Self:
         """Keep the rows, `packed`, on the executors until `release`."""
         packed = self if self.is_packed else self.packed(np.asarray, self.dtype)
@@ -107,6 +156,13 @@ class Blocks:
         """Add up, over all blocks, the vector of `size` numbers that `measure` makes of each."""
         return sum_over(partial(self.map, block_rows=block_rows), measure, size)
 
+    @property
+    def _cores(self) -> int:
+        return self.rows.sparkSession.sparkContext.defaultParallelism
+
+    def _even_partitions(self, block_rows: int) -> int:
+        return self._cores * math.ceil(self.count / (self._cores * FULLNESS * block_rows))
+
 
 def sum_over[T](
     map_blocks: Callable[[Callable, str], DataFrame], measure: Callable[[T], np.ndarray], size: int
@@ -123,3 +179,18 @@ def sum_over[T](
     total = np.zeros(size)
     total[places.to_numpy()] = sums.to_numpy()
     return total
+
+
+def _compressed(records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The records in runs, under `RUN_SCHEMA`."""
+    step = math.ceil(RUN_BYTES / records.itemsize)
+    for run in (records[start : start + step] for start in range(0, len(records), step)):
+        yield pa.record_batch({"size": [run.nbytes], "content": [pa.compress(run.tobytes(), CODEC, asbytes=True)]})
+
+
+def _pieces_of_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per batch, each `range` with the bytes of its `content`."""
+    for batch in batches:
+        numbers, (content, ends) = batch["range"].to_numpy(), unpack_slices(batch["content"], np.uint8)
+        for first, stop in pairwise(run_bounds(numbers)):
+            yield numbers[first], content[ends[first] : ends[stop]]

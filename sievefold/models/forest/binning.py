@@ -1,6 +1,6 @@
 """Cut points from each training side's own rows, and the rows binned once for each side."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.splitting import MAX_TALLIED_ROWS
-from sievefold.models.forest.trees import BINS, Binning, bin_edges, bins_column
+from sievefold.models.forest.trees import BINS, Binning, Curve, alike_together, bin_edges, bins_column
 from sievefold.models.training import TrainingSet
 from sievefold.session import small_table
 
@@ -44,10 +44,14 @@ def binned_blocks(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
 
 
 def _binned(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
-    """Every block reads all trees and sends a histogram for each node, so blocks should be few and full."""
-    raw, kept = training.uncached_blocks().evened(MAX_TALLIED_ROWS), ["key", "label", "fold"]
+    """Every block reads all trees and sends a histogram for each node, so blocks should be few and full.
+
+    Alike rows are put together once, for all passes. A large table is sorted as a whole: the more rows it
+    has, the fewer nodes a tile or a block of them then meets.
+    """
+    raw, kept = training.uncached_blocks(), ["key", "label", "fold"]
     binnings = {bins_column(held_out): side_binning(training, held_out) for held_out in sides}
-    shape = raw.dtype["values"].shape
+    shape, guide = raw.dtype["values"].shape, min(binnings)
     dtype = np.dtype([*((name, raw.dtype[name]) for name in kept), *((name, "u1", shape) for name in binnings)])
 
     def apply(block: np.ndarray) -> np.ndarray:
@@ -57,7 +61,18 @@ def _binned(training: TrainingSet, sides: Iterable[int | None]) -> Blocks:
             binned[name] = binning.apply(block["values"])
         return binned
 
-    return raw.packed(apply, dtype)
+    def apply_and_sort(block: np.ndarray) -> np.ndarray:
+        binned = apply(block)
+        return binned.take(alike_together(binned[guide]))
+
+    def ranking(sample: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Keys break ties, so any number of rows with equal bins is still shared among the partitions."""
+        curve = Curve.through(sample[guide])
+        return lambda binned: curve.positions(binned[guide]).astype(np.uint64) << 32 | binned["key"] >> 32
+
+    if raw.is_large:
+        return raw.packed_in_ranges(apply, dtype, ranking, MAX_TALLIED_ROWS)
+    return raw.packed(apply_and_sort, dtype, MAX_TALLIED_ROWS)
 
 
 def _side_quantiles(training: TrainingSet) -> dict[tuple[int | None, str], list[float]]:

@@ -26,7 +26,6 @@ from sievefold.models.forest.trees import (
     WHOLE_VOTE,
     Binning,
     Members,
-    alike_together,
     bins_column,
     step,
     switches,
@@ -93,9 +92,8 @@ class Growth:
         return block[bins_column(self.held_out)].take(self.columns, axis=1)
 
     def fitted_rows(self, block: np.ndarray) -> "BinnedRows":
-        """The rows of such a block that this forest learns from, with alike ones together."""
+        """The rows of such a block that this forest learns from, in their order."""
         bins, rows = self.bins(block), np.flatnonzero(block["fold"] != self.held_out)
-        rows = rows.take(alike_together(bins.take(rows, axis=0)))
         return BinnedRows(block["key"][rows], block["label"][rows].astype(np.uint8), bins.take(rows, axis=0))
 
     @property

@@ -390,3 +390,28 @@ def test_narrow_rows_are_scored_in_larger_blocks_of_bounded_size(spark, monkeypa
     halves = Binning(np.zeros(inputs), [np.array([0.5])] * inputs)
     size = voting.probability(F.array_repeat(F.col("id") / 2, inputs), "", halves, Pruning(1, 1, 2))
     assert_rows(spark.range(0, 80_000, 1, 1).select(size).distinct(), [(float(block_rows),)])
+
+
+@pytest.mark.parametrize("value", ["sin(id)", "1.0D"])
+def test_a_large_table_is_sorted_as_a_whole_and_dealt_evenly_even_if_all_rows_tie(spark, monkeypatch, value):
+    def described(blocks):
+        for block in blocks:
+            yield pa.record_batch({"keys": [block["key"].astype(np.int64)], "bins": [block["bins"].ravel().tolist()]})
+
+    monkeypatch.setattr("sievefold.models.blocks.BLOCK_ROWS", 1)
+    rows = spark.range(40_000).selectExpr("id", "id % 2 AS label", f"{value} AS x")
+    with TrainingSet.whole(Dataset.describe(rows, "id", "label")) as whole:
+        found = binned_blocks(whole, [None]).map(described, "keys array<bigint>, bins array<bigint>", 40_000).collect()
+    expected = [key for (key,) in rows.select(F.xxhash64("id")).collect()]
+    assert sorted(key for block in found for key in block.keys) == sorted(expected)
+    assert max(len(block.keys) for block in found) < 1.2 * 40_000 / spark.sparkContext.defaultParallelism
+    assert all(block.bins == sorted(block.bins) for block in found)
+
+
+def test_sorting_the_whole_table_changes_no_tree(planted, training, monkeypatch):
+    growths = [plan_growth(training, [RandomForest(4, 3).trial(training, fold)]) for fold in (1, 2)]
+    usual = grow_forests(binned_blocks(training, [1, 2]), growths)
+    monkeypatch.setattr("sievefold.models.blocks.BLOCK_ROWS", 1)
+    with TrainingSet.in_folds(planted, folds=3) as large:
+        for folder, from_ranges in zip(usual, grow_forests(binned_blocks(large, [1, 2]), growths), strict=True):
+            assert_same_trees(folder, from_ranges)
