@@ -5,6 +5,7 @@ Such a bundle is coded as one input, counted with one addition per row, and take
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,18 +13,45 @@ from sievefold.arrays import pick, run_bounds
 from sievefold.models.forest.splitting import Sample, as_counts
 from sievefold.models.forest.trees import BINS
 
-# A bundle may have between these numbers of combinations. An input tries to join this many of the latest bundles.
-CODES = (2 * BINS, BINS * BINS)
-OPEN_BUNDLES = 3
-# A node's table of combinations must cost less than its rows, so a bundle gets one for this many of them.
-ROWS_PER_CODE = 4
+# A bundle may have this many combinations. An input tries to join this many of the latest bundles.
+MAX_CODES = BINS * BINS
+OPEN_BUNDLES = 6
+# Every node takes each combination apart input by input. That must cost less than the additions that
+# its rows save, so an input that joins a bundle may add one such step for this many of them, or else a few.
+ROWS_PER_STEP, FREE_STEPS = 3, BINS
+# Inputs are matched up on about this many rows, spread over the block.
+MATCHED_ROWS = 1 << 14
+
+
+class Bundle(NamedTuple):
+    """Each row's code, and a matrix of the bundled inputs by codes with the cell, `input * BINS + bin`, meant."""
+
+    codes: np.ndarray
+    cells: np.ndarray
+
+    def likely_steps(self, column: np.ndarray, some: slice) -> float:
+        """The steps that one more input adds, to judge by `some` rows. All rows can only add more."""
+        return self._steps(np.count_nonzero(np.bincount(self.codes[some] * np.intp(BINS) + column[some])))
+
+    def joined(self, place: int, column: np.ndarray, steps: float) -> "Bundle | None":
+        """With the input at `place`, unless that adds more than `steps`."""
+        joint = self.codes * np.intp(BINS)
+        joint += column
+        is_seen = np.bincount(joint) > 0
+        if self._steps(len(seen := np.flatnonzero(is_seen))) > steps:
+            return None
+        cells = np.vstack([self.cells[:, seen // BINS], place * BINS + seen % BINS])
+        return Bundle(pick((np.cumsum(is_seen) - 1).astype(np.uint16), joint), cells)
+
+    def _steps(self, combinations: int) -> float:
+        return combinations * (len(self.cells) + 1) - self.cells.size if combinations <= MAX_CODES else np.inf
 
 
 class Bundles:
     """A block's bins, bundled for trees that divide its rows among about so many `nodes`."""
 
     def __init__(self, bins: np.ndarray, nodes: float) -> None:
-        bundles = _bundled(bins, np.clip(len(bins) / nodes / ROWS_PER_CODE, *CODES))
+        bundles = _bundled(bins, max(len(bins) / nodes / ROWS_PER_STEP, FREE_STEPS))
         # A row's codes lie side by side, in whole words, so that one lookup fetches them all.
         self._by_row = np.zeros((len(bins), 4 * -(-len(bundles) // 4)), np.uint16)
         self.codes, self._node_cells = self._by_row.T[: len(bundles)], bins.shape[1] * BINS
@@ -53,17 +81,18 @@ class Bundles:
         return pick(cells, occupied), as_counts(pick(tallies, occupied))
 
 
-def _bundled(bins: np.ndarray, limit: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per bundle: each row's code, and a matrix of its inputs by codes with the cell, `input * BINS + bin`, meant."""
-    bundles, empty = [], (np.zeros(len(bins), np.uint16), np.empty((0, 1), np.intp))
-    columns = np.ascontiguousarray(bins.T)
-    for place in np.argsort([np.count_nonzero(np.bincount(column)) for column in columns], kind="stable"):
-        for number in range(max(0, len(bundles) - OPEN_BUNDLES), len(bundles) + 1):
-            codes, cells = bundles[number] if number < len(bundles) else empty
-            joint = codes * np.intp(BINS) + columns[place]
-            is_seen = np.bincount(joint) > 0
-            if len(seen := np.flatnonzero(is_seen)) <= limit:
-                cells = np.vstack([cells[:, seen // BINS], place * BINS + seen % BINS])
-                bundles[number : number + 1] = [(pick((np.cumsum(is_seen) - 1).astype(np.uint16), joint), cells)]
-                break
+def _bundled(bins: np.ndarray, steps: float) -> list[Bundle]:
+    """Each input joins the bundle with which it has the fewest combinations, if that adds no more than `steps`."""
+    bundles, empty = [], Bundle(np.zeros(len(bins), np.uint16), np.empty((0, 1), np.intp))
+    columns, some = np.ascontiguousarray(bins.T), slice(None, None, 1 + len(bins) // MATCHED_ROWS)
+    kinds = [np.count_nonzero(np.bincount(column[some])) for column in columns]
+    for place in np.argsort(kinds, kind="stable"):
+        column, allowed = columns[place], steps + kinds[place]
+        latest = range(len(bundles))[-OPEN_BUNDLES:]
+        added, number = min(((bundles[n].likely_steps(column, some), n) for n in latest), default=(np.inf, 0))
+        joined = bundles[number].joined(place, column, allowed) if added <= allowed else None
+        if joined:
+            bundles[number] = joined
+        else:
+            bundles.append(empty.joined(place, column, BINS))
     return bundles

@@ -30,6 +30,8 @@ MASKED_ROWS, MASKED_LEVELS, MASKED_NODES = 1 << 13, 16, 128
 TILE_WORDS, DESCENDING_ROWS = 32, 1 << 18
 # Rows are ordered by this many binary digits of their bins. Inputs with this few bins give theirs first.
 ORDER_DIGITS, FEW_BINS = 32, 4
+# Beyond this many of their digits, as from a vocabulary of indicators, such inputs wait until the others had a turn.
+LEADING_DIGITS = 8
 # The masks that every `RowSets` begins with. Each leaves empty the side, left or right, that has its number.
 EVERYONE, NOBODY = 0, 1
 SIDES = np.arange(2)
@@ -330,6 +332,8 @@ class Curve(NamedTuple):
             top = ((kinds if are_few else BINS) - 1).bit_length() - 1
             for turn in range((kinds - 1).bit_length()):
                 digits.append((-1 if are_few else turn, kinds, place, turn, (rank ^ (rank >> 1)) >> (top - turn) & 1))
+        if sum(turn < 0 for turn, *_ in digits) > LEADING_DIGITS:
+            digits = [(1 if turn < 0 else turn, *rest) for turn, *rest in digits]
         flips = {}
         for number, (_, _, place, _, digit) in enumerate(sorted(digits)[:ORDER_DIGITS]):
             flips[place] = flips.get(place, 0) ^ digit * ((1 << (ORDER_DIGITS - number)) - 1)

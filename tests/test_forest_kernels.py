@@ -140,3 +140,27 @@ def test_only_the_rows_of_counted_nodes_are_hashed(rows, monkeypatch):
     (found,) = crowns._histograms(rows, row_slices(rows.bins), np.array([0]), grove, growth)
     assert sum(hashed) == (reached == len(nodes) - 1).sum() < ROWS / 2
     assert found.counts[:, 0].sum() == growth.features_per_split * nodes["counts"][-1, 0]
+
+
+def with_flags(bins: np.ndarray) -> np.ndarray:
+    return np.hstack([bins, np.random.default_rng(6).integers(0, 2, (len(bins), 36), np.uint8)])
+
+
+def test_many_flags_do_not_scatter_rows_with_alike_numbers(rows):
+    grove, bins = Grove(grown(rows, growth_to(10))[0]), with_flags(rows.bins)
+
+    def met(order: np.ndarray) -> int:
+        (part,) = row_slices(bins[order])
+        return sum(len(level.place) for level in grove._divided(part, grove.roots))
+
+    assert met(alike_together(bins)) < met(np.arange(ROWS)) / 3
+
+
+def test_bundles_of_many_flags_are_exact_and_cheaper_to_take_apart_than_to_fill(rows):
+    block, nodes = rows._replace(bins=with_flags(rows.bins)), 16
+    samples, inputs = list(bootstrap(block, tree_keys(1, TREES), [range(ROWS)] * TREES)), block.bins.shape[1]
+    bundles = Bundles(block.bins, nodes)
+    found = bundles.histogram((sample._replace(offset=sample.offset // inputs) for sample in samples), TREES)
+    expected = histogram(samples, block.bins, np.tile(np.arange(inputs), (TREES, 1)))
+    assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
+    assert len(bundles._sources) < len(bundles.codes) * ROWS / nodes
