@@ -67,6 +67,7 @@ class Sizing:
     blocks: int
     branch_values: int
     rows: int = 0
+    block_rows: int = MAX_TALLIED_ROWS
 
     def is_large(self, nodes: np.ndarray, growth: Growth) -> np.ndarray:
         """Which open nodes need another histogram. A root always does.
@@ -157,7 +158,7 @@ def split_level(
         for outcome in _decided(*_summed(batches, growth.node_cells), growth, sizing):
             yield outcome.as_batch(forest)
 
-    histograms = blocks.map(count, level_schema(), MAX_TALLIED_ROWS)
+    histograms = blocks.map(count, level_schema(), sizing.block_rows)
     if above is not None:
         histograms = histograms.unionByName(above.where(F.col("forest").isin(*large) & (F.length("cells") > 0)))
     cells = max(nodes * growths[forest].node_cells for forest, nodes in large.items())

@@ -18,7 +18,7 @@ from sievefold.arrays import gathered
 from sievefold.models.blocks import Blocks
 from sievefold.models.forest.branches import Load, finish_trees, with_shipments
 from sievefold.models.forest.crowns import Sizing, crown_schema, level_schema, split_level
-from sievefold.models.forest.splitting import GROWING_NODE, MAX_TALLIED_ROWS, Growth, plant
+from sievefold.models.forest.splitting import GROWING_NODE, Growth, plant, useful_rows
 from sievefold.models.forest.storage import FILE_OPTIONS, Tree, by_tree, forest_folder, read_trees
 from sievefold.models.forest.trees import LARGE, OPEN
 from sievefold.session import working_table
@@ -37,7 +37,9 @@ WAVE_CELLS = 1 << 28
 def grow_forests(blocks: Blocks, growths: Sequence[Growth], branch_values: int = BRANCH_VALUES) -> list[str]:
     """Grow one forest per growth from binned rows; return the folder of each one's trees."""
     spark = blocks.rows.sparkSession
-    sizing = Sizing(max(blocks.partitions, math.ceil(blocks.count / MAX_TALLIED_ROWS)), branch_values, blocks.count)
+    block_rows = useful_rows(max(growth.max_depth.max() for growth in growths))
+    block_count = max(blocks.partitions, math.ceil(blocks.count / block_rows))
+    sizing = Sizing(block_count, branch_values, blocks.count, block_rows)
     large = {forest: len(growth.tree_keys) for forest, growth in enumerate(growths)}
     fair_share = sum(large.values()) * blocks.count // (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     widest = max(len(growth.columns) for growth in growths)

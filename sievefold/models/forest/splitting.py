@@ -67,6 +67,8 @@ DRAWS = np.searchsorted(DRAW_LIMITS * (1 << DRAW_BITS), np.arange(1 << DRAW_BITS
 LEAST_DRAWN_HASH = np.uint64(int(DRAWS.searchsorted(1)) << (64 - DRAW_BITS))
 # Bounds the rows, times the inputs drawn for each, that go into one histogram of a task.
 BATCH_VALUES = 3 << 18
+# A block gains nothing from more than this many rows for each leaf of a tree, once it is worth reading the trees for.
+ROWS_PER_LEAF, LEAST_BLOCK_ROWS = 1 << 12, 1 << 17
 # Rows are sampled and counted this many at a time, so that all arrays made of them stay in the CPU's cache.
 SAMPLED_ROWS = 3 << 13
 # Counting all inputs in the smaller of two siblings pays up to this many of them, in all and per input drawn.
@@ -135,6 +137,11 @@ class Sample(NamedTuple):
         return type(self)(pick(self.offset, kept), pick(node, kept), pick(self.tally, kept))
 
 
+def useful_rows(depth: int) -> int:
+    """The most rows that a task should hold at a time for trees of this depth."""
+    return min(MAX_TALLIED_ROWS, max(LEAST_BLOCK_ROWS, ROWS_PER_LEAF << int(depth)))
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of unsigned 64-bit integers."""
     mixed = numbers + np.uint64(0x9E3779B97F4A7C15)

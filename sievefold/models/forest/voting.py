@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sievefold.arrays import as_matrix, gathered, pick
 from sievefold.models.base import SCORE_SCHEMA, Scored, score_batches
 from sievefold.models.blocks import Blocks
-from sievefold.models.forest.splitting import Growth, is_drawn
+from sievefold.models.forest.splitting import Growth, is_drawn, useful_rows
 from sievefold.models.forest.storage import groves, read_pieces, read_trees
 from sievefold.models.forest.trees import DESCENDING_ROWS, WHOLE_VOTE, Binning, Pruning, alike_together, row_slices
 from sievefold.operators.metrics import OUT_OF_BAG, VALID
@@ -46,7 +46,8 @@ class Poll:
 
 def probability(inputs: Column, folder: str, binning: Binning, pruning: Pruning) -> Column:
     """The mean over the trees of a row's class-1 share, given its unprepared `inputs`."""
-    block_rows = VOTING_ROWS * (SINGLE_TALLY_FACTOR if len(binning.edges) <= NARROW_INPUTS else 1)
+    fitting = VOTING_ROWS * (SINGLE_TALLY_FACTOR if len(binning.edges) <= NARROW_INPUTS else 1)
+    block_rows = min(fitting, useful_rows(pruning.max_depth))
 
     @F.arrow_udf("bigint")
     def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

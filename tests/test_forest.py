@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sievefold.dataset import Dataset
 from sievefold.evaluation.search import list_candidates, validate_candidates
 from sievefold.models.base import SIDES, Model
+from sievefold.models.blocks import Blocks
 from sievefold.models.forest import RandomForest, binning, branches, crowns, growing, learner, splitting, voting
 from sievefold.models.forest.binning import binned_blocks, side_binning
 from sievefold.models.forest.growing import BRANCH_VALUES, grow_forests
@@ -415,3 +416,13 @@ def test_sorting_the_whole_table_changes_no_tree(planted, training, monkeypatch)
     with TrainingSet.in_folds(planted, folds=3) as large:
         for folder, from_ranges in zip(usual, grow_forests(binned_blocks(large, [1, 2]), growths), strict=True):
             assert_same_trees(folder, from_ranges)
+
+
+def test_shallow_forests_are_grown_and_scored_in_small_blocks(spark, training, monkeypatch):
+    blocks, growth = binned_blocks(training, [None]), plan_growth(training, [RandomForest(2, 2).trial(training)])
+    passes = calls_of(monkeypatch, Blocks, "map")
+    grow_forests(blocks, [growth], branch_values=1)
+    assert [block_rows for *_, block_rows in passes] == [1 << 17] * 2
+    monkeypatch.setattr(voting, "_count_votes", lambda _, bins, __: np.full((1, 1, len(bins)), len(bins) * WHOLE_VOTE))
+    size = voting.probability(F.array(F.col("id") / 2), "", Binning(np.zeros(1), [np.array([0.5])]), Pruning(1, 5, 2))
+    assert spark.range(0, 400_000, 1, 1).select(size.alias("rows")).agg(F.max("rows")).first()[0] <= 1 << 17
