@@ -144,6 +144,11 @@ class LogisticModel(Model):
     weights: np.ndarray
     steps: int = 1
 
+    @property
+    def is_optimum(self) -> bool:
+        """An L1 penalty may leave a choice between inputs that repeat each other."""
+        return self.trial.learner.penalty == "l2" and self.steps < self.trial.learner.max_iter
+
     def probability(self) -> Column:
         """The probability of class 1 as a plain expression, which needs no Python to evaluate."""
         *coefficients, intercept = self.weights.tolist()
@@ -247,8 +252,9 @@ def _fit_without_hessian(training: TrainingSet, trial: Trial) -> LogisticModel:
 def _starting_weights(trial: Trial) -> np.ndarray:
     if trial.start is None:
         return np.zeros(len(trial.preparation.inputs) + 1)
-    known = dict(zip(trial.start.trial.preparation.inputs, trial.start.weights[:-1], strict=True))
-    return np.array([*(known.get(i, 0.0) for i in trial.preparation.inputs), trial.start.weights[-1]])
+    *coefficients, intercept = trial.start.weights
+    known = {(i.feature, i.level): w for i, w in zip(trial.start.trial.preparation.inputs, coefficients, strict=True)}
+    return np.array([*(known.get((i.feature, i.level), 0.0) for i in trial.preparation.inputs), intercept])
 
 
 def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:

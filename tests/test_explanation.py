@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sievefold.evaluation.importance import drop_column_importance
+from sievefold.models import logistic
 from sievefold.models.forest import RandomForest
 from sievefold.models.logistic import LogisticRegression
 from sievefold.models.training import TrainingSet
@@ -139,3 +141,21 @@ def test_a_level_seen_once_is_an_input_in_every_fold(planted):
     assert "cat__kind_rare" in preparations[-1].names
     assert all(preparation.names == preparations[-1].names for preparation in preparations)
     assert len({preparation.inputs[0].centre for preparation in preparations}) == 6
+
+
+@pytest.mark.parametrize(("max_iter", "saves_passes"), [(100, True), (1, False)])
+def test_repeats_continue_only_from_converged_models_and_equal_separate_runs(
+    planted, monkeypatch, max_iter, saves_passes
+):
+    passes, advance = [], logistic._advance
+    monkeypatch.setattr(logistic, "_advance", lambda *arguments: passes.append(1) or advance(*arguments))
+
+    def ranked(repeats: int, seed: int) -> tuple[np.ndarray, int]:
+        passes.clear()
+        learner = LogisticRegression(max_iter=max_iter)
+        rows = drop_column_importance(planted.only(["signal", "hint"]), learner, 3, repeats, seed).collect()
+        return np.array([row.accuracy_without for row in sorted(rows)]), len(passes)
+
+    (together, shared), (first, cold), (second, also_cold) = ranked(2, 7), ranked(1, 7), ranked(1, 8)
+    assert together == pytest.approx((first + second) / 2, abs=1e-9)
+    assert (shared < cold + also_cold) == saves_passes
